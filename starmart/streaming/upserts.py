@@ -1,0 +1,70 @@
+"""A keyed table for frequent small changes, where rewriting the table each time would cost too much."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starmart.functions.sql import Names, as_list, commas
+from starmart.operators.merge import pair_rows
+from starmart.operators.rows import derive, latest_rows
+from starmart.operators.skew import lookup
+from starmart.sources.stored import StoredTable
+from starmart.tables import Field, Table
+
+COMPACT_AFTER_WRITES = 24
+
+
+class UpsertTable:
+    """Changed rows are appended, and the table reads as the latest row of each key.
+
+    A batch thus writes only what it changes. Every so many writes, superseded rows are compacted away.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, name: str, types: Mapping[str, str], key: Names):
+        self.key = as_list(key)
+        self.columns = list(types)
+        bookkeeping = [Field("_written", "bigint", default="0"), Field("_deleted", "boolean", default="false")]
+        fields = [Field(column, kind) for column, kind in types.items()]
+        self.log = StoredTable(spark, folder, Table(name, fields + bookkeeping))
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._current(self.log.read())
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that match the distinct rows of ``wanted`` on its columns.
+
+        Rows are narrowed down before the latest are picked, so a small batch never sorts the whole table.
+        Outside the key, a superseded row may match where the current one doesn't, which takes a second look.
+        """
+        matching = lookup(self.log.read(), wanted, wanted.columns, "left_semi")
+        if set(wanted.columns) <= set(self.key) or self._has_one_row_per_key:
+            return self._current(matching)
+        return lookup(self.rows_for(matching.selectExpr(*self.key).distinct()), wanted, wanted.columns, "left_semi")
+
+    def newer(self, batch: DataFrame, version: str) -> DataFrame:
+        """Each key's latest row in ``batch``, unless the stored one is as new; that one comes as ``previous``."""
+        latest = latest_rows(batch, self.key, version)
+        stored = self.rows_for(batch.selectExpr(*self.key).distinct())
+        pairs = pair_rows(stored, latest, self.key, "right").where(f"in_old IS NULL OR new.{version} > old.{version}")
+        previous = f"if(in_old, struct({commas([f'old.{column}' for column in self.columns])}), NULL) AS previous"
+        return pairs.selectExpr(*(f"new.{column}" for column in self.columns if column in batch.columns), previous)
+
+    def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, **notes: object) -> None:
+        """Store ``rows`` and remove the keys in ``deleted``, in one step. No key may occur twice among them."""
+        changes = derive(rows, _deleted="false")
+        if deleted is not None:
+            changes = changes.unionByName(derive(deleted, _deleted="true"), allowMissingColumns=True)
+        self.log.append(derive(changes, _written=str(self.log.version.number + 1)), **notes)
+        if len(self.log.version.folders) > COMPACT_AFTER_WRITES:
+            self.log.replace(self.read())
+
+    @property
+    def _has_one_row_per_key(self) -> bool:
+        return len(self.log.version.folders) <= 1
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        rows = rows if self._has_one_row_per_key else latest_rows(rows, self.key, "_written")
+        return rows.where("NOT _deleted").selectExpr(*self.columns)
