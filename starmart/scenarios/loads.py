@@ -47,7 +47,8 @@ def read_back(warehouse: Warehouse, *columns: str) -> DataFrame:
     return rows.selectExpr(*columns)
 
 
-def _loaded(spark: SparkSession, source_dir: str, first_run: date, *later_runs: date) -> LoadReport:
+def loaded(spark: SparkSession, source_dir: str, first_run: date, *later_runs: date) -> LoadReport:
+    """Load a new warehouse on each of the run days, and report on the last load."""
     folder = scratch_folder(spark, "warehouse")
     report = run_initial_load(spark, source_dir, folder, first_run)
     for run_day in later_runs:
@@ -57,7 +58,7 @@ def _loaded(spark: SparkSession, source_dir: str, first_run: date, *later_runs:
 
 def initial_load(spark: SparkSession, source_dir: str, run_day: date = FIRST_RUN) -> DataFrame:
     """Table sizes, logged rejects and reconciliations after the first load."""
-    report = _loaded(spark, source_dir, run_day)
+    report = loaded(spark, source_dir, run_day)
     rejects = report.warehouse.read(star.REJECTED_ROWS)
     logged = {f"{feed.name}_REJECTED": rejects.where(f"source_name = {literal(feed.name)}") for feed in (MEMBERS, MENU_ITEMS)}
     return report.measures().unionByName(count_rows(logged, "measure", "n"))
@@ -65,7 +66,7 @@ def initial_load(spark: SparkSession, source_dir: str, run_day: date = FIRST_RUN
 
 def incremental_load(spark: SparkSession, source_dir: str, first_run: date = FIRST_RUN, run_day: date = SECOND_RUN) -> DataFrame:
     """Table sizes and reconciliations before and after a later load."""
-    first = _loaded(spark, source_dir, first_run)
+    first = run_initial_load(spark, source_dir, scratch_folder(spark, "warehouse"), first_run)
     before = first.measures().toDF("measure", "n_before")
     after = run_incremental_load(spark, source_dir, first.warehouse.folder, run_day).measures().toDF("measure", "n_after")
     both = before.unionByName(after, allowMissingColumns=True).where("measure <> 'DIM_DATE'")
@@ -74,7 +75,8 @@ def incremental_load(spark: SparkSession, source_dir: str, first_run: date = FIR
 
 def load_restart(spark: SparkSession, source_dir: str, first_run: date = FIRST_RUN, run_day: date = SECOND_RUN) -> DataFrame:
     """The fact by month after a load that was stopped twice: behind the member dimension, and amid the fact."""
-    folder = _loaded(spark, source_dir, first_run).warehouse.folder
+    folder = scratch_folder(spark, "warehouse")
+    run_initial_load(spark, source_dir, folder, first_run)
     run_until_stopped(spark, source_dir, folder, run_day, star.DIM_MEMBER, once_stored=True)
     run_until_stopped(spark, source_dir, folder, run_day, star.FACT_ORDER_SALES, once_stored=False)
     return star_sales.monthly_fact_summary(run_incremental_load(spark, source_dir, folder, run_day).warehouse)
@@ -82,14 +84,14 @@ def load_restart(spark: SparkSession, source_dir: str, first_run: date = FIRST_R
 
 def fact_full_load(spark: SparkSession, source_dir: str, run_day: date = FIRST_RUN) -> DataFrame:
     """The rows of a rebuilt fact, with the day and ids that their keys point to."""
-    warehouse = _loaded(spark, source_dir, run_day).warehouse
+    warehouse = loaded(spark, source_dir, run_day).warehouse
     return read_back(warehouse, "order_id", "item_id", "order_date", "member_id", *_ORDER_IDS, *MEASURES)
 
 
 def fact_merge(spark: SparkSession, source_dir: str, first_run: date = FIRST_RUN, run_day: date = SECOND_RUN) -> DataFrame:
     """The rows of the fact after a merge, with its ``action`` and the versions that they are bound to."""
     return read_back(
-        _loaded(spark, source_dir, first_run, run_day).warehouse,
+        loaded(spark, source_dir, first_run, run_day).warehouse,
         "order_id",
         "item_id",
         f"{action_on(run_day)} AS action",
@@ -106,7 +108,7 @@ def warehouse_verification(
     spark: SparkSession, source_dir: str, first_run: date = FIRST_RUN, run_day: date = SECOND_RUN
 ) -> DataFrame:
     """Sizes, version counts, reconciliations and orphan keys of the warehouse after two loads."""
-    warehouse = _loaded(spark, source_dir, first_run, run_day).warehouse
+    warehouse = loaded(spark, source_dir, first_run, run_day).warehouse
     return verification.verify_warehouse(spark, source_dir, warehouse.folder, run_day)
 
 
@@ -114,20 +116,20 @@ def warehouse_constraint_audit(
     spark: SparkSession, source_dir: str, first_run: date = FIRST_RUN, run_day: date = SECOND_RUN
 ) -> DataFrame:
     """The violations of each declared constraint of the warehouse after two loads."""
-    return verification.audit_warehouse(spark, _loaded(spark, source_dir, first_run, run_day).warehouse.folder)
+    return verification.audit_warehouse(spark, loaded(spark, source_dir, first_run, run_day).warehouse.folder)
 
 
 def reconcile_order_totals(
     spark: SparkSession, source_dir: str, first_run: date = FIRST_RUN, run_day: date = SECOND_RUN
 ) -> DataFrame:
     """The orders whose fact rows don't add up to their total after two loads."""
-    report = _loaded(spark, source_dir, first_run, run_day)
+    report = loaded(spark, source_dir, first_run, run_day)
     return verification.order_total_differences(report.extracts, report.warehouse)
 
 
 def star_sales_report(spark: SparkSession, source_dir: str, first_run: date = FIRST_RUN, run_day: date = SECOND_RUN) -> DataFrame:
     """Net sales after two loads by year, weekend, membership, cuisine, item type and payment method."""
-    return star_sales.net_sales(_loaded(spark, source_dir, first_run, run_day).warehouse)
+    return star_sales.net_sales(loaded(spark, source_dir, first_run, run_day).warehouse)
 
 
 def fact_orphan_report(spark: SparkSession, source_dir: str, run_day: date = FIRST_RUN) -> DataFrame:

@@ -1,0 +1,49 @@
+"""Every report that SQL can state equals its SQL, on realistic, awkward and empty extracts."""
+
+from __future__ import annotations
+
+import pytest
+
+from starmart.plans import staging, staging_sql
+from starmart.reports import (
+    history_sql,
+    models_sql,
+    profiling_sql,
+    quality_sql,
+    reconciliation_sql,
+    revenue_sql,
+    segments_sql,
+    trade_sql,
+)
+from starmart.reports.catalog import REPORTS
+from tests.comparison import assert_matches_sql, sql_rows
+
+_MODULES = (history_sql, models_sql, profiling_sql, quality_sql, reconciliation_sql, revenue_sql, segments_sql, trade_sql)
+STATEMENTS = {name: getattr(module, name.upper()) for name in REPORTS for module in _MODULES if hasattr(module, name.upper())}
+
+
+def test_only_estimates_and_learned_models_lack_sql():
+    estimates = {"approx_active_members", "approx_spend_cutoffs", "approx_delivery_times"}
+    assert REPORTS.keys() - STATEMENTS.keys() == {*estimates, "member_clusters", "member_churn_scores"}
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_report(spark, source, name):
+    assert_matches_sql(REPORTS[name](spark, source), source, STATEMENTS[name])
+
+
+def test_staged_order_sales(spark, source):
+    assert_matches_sql(staging.stage_order_sales(spark, source), source, staging_sql.STAGE_ORDER_SALES)
+
+
+@pytest.mark.parametrize(
+    "name", ["orders_by_year", "delivery_workload", "above_average_months", "monthly_revenue_change", "spend_quartiles"]
+)
+def test_sorted_reports_keep_their_order(spark, awkward, name):
+    assert [tuple(row) for row in REPORTS[name](spark, awkward).collect()] == sql_rows(awkward, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", ["date_coverage", "net_revenue_running_total", "cohort_retention"])
+def test_time_zone_changes_nothing(spark, awkward, configure, name):
+    configure({"spark.sql.session.timeZone": "America/Santiago"})
+    assert_matches_sql(REPORTS[name](spark, awkward), awkward, STATEMENTS[name])

@@ -1,0 +1,45 @@
+"""What every writing job stores equals its SQL, on realistic, awkward and empty extracts."""
+
+from __future__ import annotations
+
+from functools import cache
+
+import pytest
+
+from starmart.reports import quality_sql
+from starmart.scenarios import (
+    dimensions,
+    dimensions_sql,
+    loads,
+    loads_sql,
+    maintenance,
+    maintenance_sql,
+    orders,
+    orders_sql,
+    replays,
+    replays_sql,
+)
+from tests.comparison import assert_matches_sql
+
+_MODULES = {dimensions: dimensions_sql, loads: loads_sql, maintenance: maintenance_sql, orders: orders_sql, replays: replays_sql}
+
+SCENARIOS = [
+    pytest.param(scenario, getattr(statements, name.upper()), id=name)
+    for module, statements in _MODULES.items()
+    for name, scenario in vars(module).items()
+    if callable(scenario) and not name.startswith("_") and hasattr(statements, name.upper())
+]
+SCENARIOS.append(pytest.param(maintenance.source_verification, quality_sql.SOURCE_INTEGRITY, id="source_verification"))
+
+
+@pytest.fixture(scope="module", autouse=True)
+def shared_loads():
+    """Scenarios that only read a loaded warehouse share one per source and run days."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(loads, "loaded", cache(loads.loaded))
+        yield
+
+
+@pytest.mark.parametrize(("scenario", "sql"), SCENARIOS)
+def test_scenario(spark, source, scenario, sql):
+    assert_matches_sql(scenario(spark, source), source, sql)
