@@ -52,8 +52,9 @@ def literal(value: object) -> str:
 
 
 def one_of(column: str, values: Iterable[object]) -> str:
-    """Whether ``column`` is among ``values``; null if the column is."""
-    return f"{column} IN ({', '.join(map(literal, values))})"
+    """Whether ``column`` is among ``values``; null if the column is, and false if there are no values."""
+    listed = ", ".join(map(literal, values))
+    return f"{column} IN ({listed})" if listed else "false"
 
 
 def all_of(conditions: Iterable[str]) -> str:

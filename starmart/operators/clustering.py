@@ -1,8 +1,8 @@
 """K-means that improves on a given grouping, with one aggregation per step.
 
-Starting from a grouping means the result can only be tighter than that grouping. Coordinates are summed
-as decimals, so the clusters don't depend on how the rows are ordered or partitioned. Only the sums of
-each cluster are ever collected.
+Starting from a grouping means the result can only be tighter than that grouping, which MLlib's random
+start can't promise. Coordinates are summed as whole millionths, so the clusters don't depend on how the
+rows are ordered or partitioned. Only the sums of each cluster are ever collected.
 """
 
 from __future__ import annotations
@@ -23,57 +23,58 @@ class _Points:
 
     def __init__(self, rows: DataFrame, features: Sequence[str]):
         self.axes = [f"_axis_{n}" for n in range(len(features))]
-        self.rows = derive(rows, **dict(zip(self.axes, features)))
-        self.weights = np.zeros(len(features))
-
-    def measure(self, cluster: str, before: str) -> tuple[Centres, float]:
-        """The centres under the assignment ``cluster``, and the share of rows that it moved since ``before``."""
-        sums = [f"double(sum(CAST({value} AS decimal(18,9))))" for a in self.axes for value in (a, f"{a} * {a}")]
-        assigned = derive(self.rows, _cluster=cluster, _before=before)
+        self.rows = derive(rows, **{axis: f"bigint(1e6 * {feature})" for axis, feature in zip(self.axes, features)})
+        moments = (f"array(sum({axis}), sum(CAST({axis} * {axis} AS decimal(20,0))))" for axis in self.axes)
+        self.size, *sums = self.rows.selectExpr("count(1)", *moments).first()
+        spreads = (self.size * int(squares or 0) - int(plain or 0) ** 2 for plain, squares in sums)
+        self.weights = np.array([self.size**2 / spread if spread else 0.0 for spread in spreads])
+
+    def measure(self, cluster: str, before: str) -> tuple[Centres, int]:
+        """The centres under the assignment ``cluster``, and how many rows it has moved since ``before``."""
         found = summarise(
-            assigned, "_cluster", size="count(1)", moved="count_if(_cluster <> _before)", sums=f"array({commas(sums)})"
+            derive(self.rows, _cluster=cluster, _before=before),
+            "_cluster",
+            size="count(1)",
+            moved="count_if(_cluster <> _before)",
+            sums=f"array({commas([f'sum({axis})' for axis in self.axes])})",
         ).collect()
-        found.sort(key=lambda row: row._cluster)
-        size = sum(row.size for row in found)
-        if not size:
-            return {}, 0.0
-        means = np.sum([row.sums for row in found], axis=0) / size
-        variances = means[1::2] - means[::2] ** 2
-        self.weights = np.divide(1, variances, out=np.zeros_like(variances), where=variances > 1e-7)
-        return {row._cluster: np.array(row.sums[::2]) / row.size for row in found}, sum(row.moved for row in found) / size
-
-    def _distances(self, centres: Centres) -> list[str]:
-        def squared(centre: np.ndarray) -> str:
-            gaps = (f"({axis} - {literal(float(at))})" for axis, at in zip(self.axes, centre))
-            return " + ".join(f"{literal(float(weight))} * {gap} * {gap}" for weight, gap in zip(self.weights, gaps))
-
-        return [squared(centre) for centre in centres.values()]
+        return {row._cluster: np.array(row.sums) / row.size for row in sorted(found)}, sum(row.moved for row in found)
+
+    def _scores(self, centres: Centres) -> list[str]:
+        """The squared distance to each centre, less the row's own squared length, which is the same for all."""
+
+        def score(centre: np.ndarray) -> str:
+            slopes = (f"{literal(float(slope))} * {axis}" for slope, axis in zip(-2 * self.weights * centre, self.axes))
+            return " + ".join([literal(float(self.weights @ centre**2)), *slopes])
+
+        return [score(centre) for centre in centres.values()]
 
     def nearest(self, centres: Centres) -> str:
         """The SQL for the cluster whose centre is nearest to a row."""
-        pairs = [f"struct({distance} AS distance, {n} AS cluster)" for n, distance in zip(centres, self._distances(centres))]
+        pairs = [f"struct({score} AS score, {n} AS cluster)" for n, score in zip(centres, self._scores(centres))]
         return f"array_min(array({commas(pairs)})).cluster"
 
     def farthest(self, centres: Centres) -> np.ndarray | None:
         """The point farthest from its nearest centre, unless every point lies on one."""
-        distance = f"array_min(array({commas(self._distances(centres))}))"
-        gap, *point = self.rows.selectExpr(f"max(struct({distance}, {commas(self.axes)}))").first()[0]
-        return np.array(point) if gap > 1e-9 else None
+        length = (f"{literal(float(weight))} * {axis} * {axis}" for weight, axis in zip(self.weights, self.axes))
+        distance = " + ".join([f"array_min(array({commas(self._scores(centres))}))", *length])
+        point = np.array(self.rows.selectExpr(f"max(struct({distance}, {commas(self.axes)}))").first()[0][1:], float)
+        return None if any(np.array_equal(point, centre) for centre in centres.values()) else point
 
 
 def refine_clusters(
-    rows: DataFrame, features: Sequence[str], cluster: str, clusters: int, tolerance: float = 0.01, most_steps: int = 200
+    rows: DataFrame, features: Sequence[str], cluster: str, clusters: int, tolerance: float = 0.015
 ) -> DataFrame:
     """Move rows between the groups numbered 1 to ``clusters`` in column ``cluster`` until they are stable.
 
     Stable means that at most the share ``tolerance`` of the rows is nearer to another group's mean than to
-    its own. ``features`` are SQL expressions of type double. ``rows`` are read once per step, so they
-    should be checkpointed. A group that runs empty restarts at the worst placed point.
+    its own. ``features`` are SQL expressions with values below a thousand in size, such as logarithms.
+    ``rows`` are read once per step, so they should be checkpointed. A group that runs empty starts again
+    from the worst placed point.
     """
-    points = _Points(rows, features)
-    assignment = cluster
+    points, assignment = _Points(rows, features), cluster
     centres, _ = points.measure(assignment, assignment)
-    for _ in range(most_steps if centres else 0):
+    while centres:
         filled = len(centres)
         for empty in sorted(set(range(1, clusters + 1)) - set(centres)):
             if (point := points.farthest(centres)) is not None:
@@ -81,7 +82,7 @@ def refine_clusters(
         restarted = len(centres) > filled
         proposal = points.nearest(centres)
         centres, moved = points.measure(proposal, assignment)
-        if moved <= tolerance and not restarted:
+        if moved <= (0 if restarted else tolerance * points.size):
             break
         assignment = proposal
     return derive(points.rows, **{cluster: assignment}).drop(*points.axes)

@@ -14,9 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.sql import Names, as_list, commas, literal
+from starmart.functions.sql import Names, as_list, commas, first_match, literal
 from starmart.operators.merge import missing_rows
-from starmart.operators.rows import derive, inline_rows, summarise
+from starmart.operators.rows import derive, summarise
 from starmart.operators.skew import lookup
 from starmart.sources.scratch import checkpoint
 
@@ -44,19 +44,19 @@ def number_rows(rows: DataFrame, order_by: Ordering, name: str, first: int = 1,
     """Number rows from ``first`` without gaps; the result is reproducible if ``order_by`` has no ties.
 
     With ``within``, a text column with a handful of values, each of these classes is numbered separately.
-    Only one count per shuffle partition and class is collected and broadcast.
+    Only one count per shuffle partition and class is collected.
     """
     ranged = _sorted_ranges(rows, [within, *order_by] if within else order_by)
-    ranged = ranged.selectExpr("*", f"string({within or 'NULL'}) AS _class")
-    pieces = summarise(ranged, ["_range", "_class"], start="min(_tick)", size="count(1)").collect()
-    counts, shifts = Counter(), []
-    for position, kind, start, size in sorted(pieces, key=lambda piece: piece.start):
-        shifts.append((position, kind, first + counts[kind] - start))
-        counts[kind] += size
-    types = {"_shifted_range": "int", "_shifted_class": "string", "_shift": "bigint"}
-    same_piece = F.expr("_range = _shifted_range AND _class <=> _shifted_class")
-    shifted = ranged.join(F.broadcast(inline_rows(rows.sparkSession, shifts, types)), same_piece, "left")
-    return Numbered(derive(shifted, **{name: "_tick + _shift"}).drop("_range", "_tick", "_class", *types), counts)
+    kind = f"string({within or 'NULL'})"
+    pieces = summarise(ranged, ["_range", f"{kind} AS kind"], start="min(_tick)", size="count(1)").collect()
+    shifts = [0] * (1 + max((piece._range for piece in pieces), default=0))
+    counts, class_starts = Counter(), {}
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        shifts[piece._range] = first + counts.total() - piece.start
+        class_starts.setdefault(f"{kind} <=> {literal(piece.kind)}", str(counts.total()))
+        counts[piece.kind] += piece.size
+    shift = f"array({commas([f'{shift}L' for shift in shifts])})[_range] - {first_match(class_starts.items(), '0')}"
+    return Numbered(derive(ranged, **{name: f"_tick + {shift}"}).drop("_range", "_tick"), counts)
 
 
 def next_key(existing: DataFrame, key: str, first: int | None = 1) -> int:

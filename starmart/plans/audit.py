@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 
 from starmart.functions.sql import first_match, literal, one_of
 from starmart.operators.merge import apply_defaults, update_where
-from starmart.operators.numbering import next_key
 from starmart.operators.rows import derive, inline_rows, summarise, union_all
 from starmart.plans.star import BATCH_CONTROL, FAILED, PENDING, PROCESSED, REJECTED_ROWS, Warehouse
 
 log = logging.getLogger(__name__)
 
+# Both tables note the last id they have given out, so that the next needs no scan.
+_LAST_ID = "last_id"
+
 
 @dataclass(frozen=True)
 class BatchResult:
@@ -39,7 +41,7 @@ class Batches:
     def __init__(self, warehouse: Warehouse, source_names: Sequence[str], run_day: date):
         self._control, self._reject_log = warehouse[BATCH_CONTROL], warehouse[REJECTED_ROWS]
         self.run_day = run_day
-        first = next_key(self._control.read(), "batch_id")
+        first = self._control.version.notes.get(_LAST_ID, 0) + 1
         self.ids = {name: batch_id for batch_id, name in enumerate(source_names, first)}
 
     def start(self) -> None:
@@ -60,8 +62,8 @@ class Batches:
         done = {"batch_status": literal(PROCESSED), "processed_date": "localtimestamp()", **counts}
         self._save(update_where(self._control.read(), one_of("batch_id", finished), **done))
         for batch_id, result in finished.items():
-            seen, written, rejected = result.row_count, result.valid_count, result.rejected_count
-            log.info("batch %d, %s: %d rows, %d written, %d rejected", batch_id, result.source_name, seen, written, rejected)
+            figures = (result.source_name, result.row_count, result.valid_count, result.rejected_count)
+            log.info("batch %d, %s: %d rows, %d written, %d rejected", batch_id, *figures)
 
     def fail(self) -> None:
         """Mark the batches that haven't finished as FAILED."""
@@ -73,12 +75,12 @@ class Batches:
 
     def _save(self, control: DataFrame) -> None:
         # The table grows by one row per source and run, so it stays a single small file.
-        self._control.replace(control.coalesce(1))
+        self._control.replace(control.coalesce(1), **{_LAST_ID: max(self.ids.values())})
 
     def _log_rejects(self, results: Sequence[BatchResult]) -> None:
         if not results:
             return
-        taken, records = next_key(self._reject_log.read(), "reject_id") - 1, []
+        taken, records = self._reject_log.version.notes.get(_LAST_ID, 0), []
         for result in results:
             records.append(
                 derive(
@@ -90,7 +92,7 @@ class Batches:
                 )
             )
             taken += result.rejected_count
-        self._reject_log.append(union_all(records))
+        self._reject_log.append(union_all(records), **{_LAST_ID: taken})
 
 
 @contextmanager

@@ -6,7 +6,6 @@ rejected by the rules in :mod:`starmart.plans.dimensions`.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
@@ -128,9 +127,10 @@ def order_amounts() -> list[str]:
     return ["subtotal AS order_subtotal", *SHARES.values()]
 
 
-def giant_orders(extracts: Extracts) -> Sequence[int]:
-    """The orders with too many lines for one task; normally none."""
-    return hot_keys(extracts.raw("order_item"), "order_id")
+def orders_with_lines(extracts: Extracts, run_day: date) -> Families:
+    """The staged orders and their sold lines. Any order with too many lines for one task is marked as hot."""
+    giants = hot_keys(extracts.raw("order_item"), "order_id")
+    return Families(sale_lines(extracts), order_headers(extracts, run_day), "order_id", giants)
 
 
 def spread_order_amounts(lines: DataFrame, totals: Totals) -> DataFrame:
@@ -145,8 +145,7 @@ def spread_order_amounts(lines: DataFrame, totals: Totals) -> DataFrame:
 
 def order_sales(extracts: Extracts, run_day: date) -> DataFrame:
     """One row per sold line, with the natural keys of its order and its prorated amounts."""
-    orders = Families(sale_lines(extracts), order_headers(extracts, run_day), "order_id", giant_orders(extracts))
-    return orders.transform(spread_order_amounts).selectExpr(
+    return orders_with_lines(extracts, run_day).transform(spread_order_amounts).selectExpr(
         "order_item_id",
         "order_id",
         "order_datetime",

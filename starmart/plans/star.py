@@ -273,7 +273,8 @@ class Warehouse:
         for name in WAREHOUSE_TABLES:
             self[name].create()
 
-    def require_created(self) -> None:
-        """Fail if there is no warehouse here, so that a mistyped folder isn't taken for an empty one."""
-        if not self[FACT_ORDER_SALES].version.number:
-            raise FileNotFoundError(f"there is no warehouse in {self.folder}; run the initial load first")
+    def require(self, table: Table = FACT_ORDER_SALES) -> Warehouse:
+        """Fail unless ``table`` exists, so that a mistyped folder isn't taken for an empty warehouse."""
+        if not self[table].version.number:
+            raise FileNotFoundError(f"there is no {table.name} in {self.folder}; run the initial load first")
+        return self

@@ -68,8 +68,7 @@ def version_counts(warehouse: Warehouse) -> DataFrame:
 
 def verify_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, run_day: date) -> DataFrame:
     """Table sizes, version counts, reconciliation and orphan keys of a warehouse last loaded on ``run_day``."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    warehouse.require_created()
+    warehouse = Warehouse(spark, warehouse_dir).require()
     fact = warehouse.read(FACT_ORDER_SALES)
     orphans = (
         orphan_count(fact, table.id, warehouse.read(table).selectExpr(table.id)).selectExpr(
@@ -89,8 +88,7 @@ def verify_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, r
 
 def audit_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """The violations of every declared constraint of a stored warehouse, audit tables included."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    warehouse.require_created()
+    warehouse = Warehouse(spark, warehouse_dir).require()
     return audit_constraints(star.WAREHOUSE_TABLES, warehouse.read)
 
 

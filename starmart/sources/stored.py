@@ -37,6 +37,7 @@ class Version:
     types: dict[str, str] = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     notes: dict[str, object] = field(default_factory=dict)
+    partition_by: str | None = None
 
 
 def _version_file(number: int) -> str:
@@ -54,7 +55,6 @@ class StoredTable:
         self.spark = spark
         self.declaration = table if isinstance(table, Table) else None
         self.name = table.name if self.declaration else table
-        self._partition_by = table.partition_by if self.declaration else None
         self._folder = Folder(spark, f"{folder}/{self.name}")
         self._known = Version()
 
@@ -71,10 +71,14 @@ class StoredTable:
             self._known = Version(**json.loads(self._folder.read_text(_version_file(number))))
         return self._known
 
+    @property
+    def _partition_by(self) -> str | None:
+        return (self.declaration or self.version).partition_by
+
     def create(self) -> None:
         """Store the declared table without rows, unless it exists."""
         if not self.version.number:
-            self._publish(Version(1, self.declaration.types))
+            self._publish(Version(1, self.declaration.types, partition_by=self._partition_by))
 
     def read(self) -> DataFrame:
         """The rows of the newest version. A filter on the partition column skips whole folders."""
@@ -127,13 +131,14 @@ class StoredTable:
         else:
             writer = rows.write
         writer.parquet(f"{self._folder.path}/{write}")
-        self._publish(Version(base.number + 1, types, kept + self._data_folders(write), {**base.notes, **notes}))
+        folders = kept + self._data_folders(write)
+        self._publish(Version(base.number + 1, types, folders, {**base.notes, **notes}, self._partition_by))
         return self
 
     def _data_folders(self, write: str) -> list[str]:
-        if not self._partition_by:
-            return [write]
-        return [f"{write}/{name}" for name in self._folder.list(write) if name.startswith(f"{self._partition_by}=")]
+        if column := self._partition_by:
+            return [f"{write}/{name}" for name in self._folder.list(write) if name.startswith(f"{column}=")]
+        return [write]
 
     def _publish(self, version: Version) -> None:
         self._folder.publish_text(_version_file(version.number), json.dumps(asdict(version), indent=1))

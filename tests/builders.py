@@ -6,6 +6,7 @@ import re
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
+from fractions import Fraction
 from pathlib import Path
 
 import pyarrow as pa
@@ -133,6 +134,12 @@ def amounts(*values: object) -> list[Decimal | None]:
     return [None if value is None else Decimal(str(value)) for value in values]
 
 
+def rounded(exact: Fraction, decimals: int = 2) -> Decimal:
+    """An exact number rounded once, halves away from zero."""
+    units = int(abs(exact) * 10**decimals + Fraction(1, 2))
+    return Decimal(units if exact >= 0 else -units).scaleb(-decimals)
+
+
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     """The rows of some columns, or of all, sorted with nulls last."""
     rows = map(tuple, (table.selectExpr(*columns) if columns else table).collect())

@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from starmart.session import build_session
 from tests.awkward import awkward_tables
@@ -17,6 +18,10 @@ TEST_SETTINGS = {
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
 }
 
+# An example is a Spark job, so there are few of them and each holds many cases.
+settings.register_profile("spark", max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark():
