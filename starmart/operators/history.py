@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.functions.dates import OPEN_END
 from starmart.functions.sql import any_differs, commas
@@ -17,8 +18,10 @@ from starmart.operators.rows import derive, summarise
 from starmart.operators.scd import SHORTEST_VERSION_DAYS
 from starmart.operators.skew import lookup
 
-# An as-of join compares a row with at most this many versions.
+# An as-of join cuts histories with more versions than this into blocks of as many days. Their keys are
+# broadcast, so their number is bounded.
 _BLOCK_DAYS = 32
+_MOST_CUT_HISTORIES = 100_000
 
 
 def close_versions(starts: DataFrame, key: str) -> DataFrame:
@@ -64,13 +67,14 @@ def replay_syncs(offers: DataFrame, key: str, attributes: Sequence[str]) -> Data
     def state(current: str, since: str, decisions: str) -> str:
         return f"struct({current} AS current, {since} AS since, {decisions} AS decisions)"
 
-    def decision(position: str, effective: str) -> str:
-        return f"array(struct({position} AS position, {effective} AS effective_date))"
+    def decision(n: str, effective: str) -> str:
+        return f"array(struct(offers[{n}] AS offer, {effective} AS effective_date))"
 
+    first_day = "offers[0].first_effective_date"
     decisions = f"""
         aggregate(
             sequence(0, size(offers) - 1),
-            {state("0", "offers[0].first_effective_date", decision("0", "offers[0].first_effective_date"))},
+            {state("0", first_day, decision("0", first_day))},
             (state, n) -> CASE
                 WHEN offers[n].attributes = offers[state.current].attributes THEN state
                 WHEN {earliest} <= offers[n].offered_until
@@ -78,39 +82,30 @@ def replay_syncs(offers: DataFrame, key: str, attributes: Sequence[str]) -> Data
                 ELSE {state("state.current", "state.since", "state.decisions || " + decision("n", "date(NULL)"))}
             END,
             state -> state.decisions)"""
-    return histories.selectExpr(key, "offers", f"inline({decisions})").selectExpr(
-        key,
-        *(f"offers[position].attributes.{column} AS {column}" for column in attributes),
-        "offers[position].offered_from AS offered_from",
-        "effective_date",
-    )
+    decided = histories.selectExpr(key, f"inline({decisions})")
+    return decided.selectExpr(key, "offer.attributes.*", "offer.offered_from", "effective_date")
 
 
 def join_as_of(rows: DataFrame, versions: DataFrame, key: str, day: str, how: str = "left") -> DataFrame:
     """Add to each row the version of its key that was valid on its ``day``.
 
     A key's first version also covers all earlier time, because events can predate the first record of
-    their subject. Long histories are cut into blocks of days and the block joins the key, so a busy key
-    with many versions never has each of its rows compared with each of its versions.
+    their subject. The longest histories are cut into blocks of days and the block joins the key, so a busy
+    key with many versions doesn't have each of its rows compared with each of its versions. Every other
+    history is a single block.
     """
-    whole = f"OVER (PARTITION BY {key})"
-    spanned = derive(
-        versions,
-        _first_start=f"min(effective_date) {whole}",
-        _cut_from=f"if(count(1) {whole} > {_BLOCK_DAYS}, min(expiry_date) {whole}, NULL)",
-        _cut_until=f"max(effective_date) {whole}",
-    )
+    spans = summarise(versions, key, _length="count(1)", _cut_from="min(expiry_date)", _cut_until="max(effective_date)")
+    longest = spans.where(f"_length > {_BLOCK_DAYS}").orderBy(F.desc("_length"), key).limit(_MOST_CUT_HISTORIES)
+
+    def with_cuts(table: DataFrame) -> DataFrame:
+        return table.join(F.broadcast(longest), key, "left")
 
     def block(of: str) -> str:
         return f"coalesce(datediff(least(greatest({of}, _cut_from), _cut_until), _cut_from) div {_BLOCK_DAYS}, 0)"
 
-    cuts = spanned.where("_cut_from IS NOT NULL AND effective_date = _first_start")
-    placed = lookup(rows, cuts.selectExpr(key, "_cut_from", "_cut_until"), key)
-    blocks = spanned.selectExpr(
-        *versions.columns,
-        "effective_date = _first_start AS _is_first",
-        f"explode(sequence({block('effective_date')}, {block('expiry_date')})) AS _block",
-    )
+    marked = derive(versions, _is_first=f"row_number() OVER (PARTITION BY {key} ORDER BY effective_date) = 1")
+    covered = f"explode(sequence({block('effective_date')}, {block('expiry_date')})) AS _block"
+    blocks = with_cuts(marked).selectExpr(*marked.columns, covered)
+    placed = with_cuts(rows).selectExpr(*rows.columns, f"{block(day)} AS _block")
     valid = f"(_is_first OR {day} >= effective_date) AND {day} <= expiry_date"
-    joined = lookup(placed.selectExpr(*rows.columns, f"{block(day)} AS _block"), blocks, [key, "_block"], how, valid)
-    return joined.drop("_block", "_is_first")
+    return lookup(placed, blocks, [key, "_block"], how, valid).drop("_block", "_is_first")

@@ -84,7 +84,7 @@ def _tile(position: str, rows: int, tiles: int) -> str:
 
 
 def ntile(rows: DataFrame, order_by: Ordering, tiles: int, name: str) -> DataFrame:
-    """SQL's ``NTILE`` over the whole table."""
+    """SQL's ``NTILE`` over the whole table. The rows come back sorted by ``order_by``."""
     numbered, counts = number_rows(rows, order_by, name)
     return derive(numbered, **{name: _tile(name, counts.total(), tiles)})
 

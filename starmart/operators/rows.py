@@ -43,6 +43,12 @@ def count_rows(tables: Mapping[str, DataFrame], label: str, count: str) -> DataF
     )
 
 
+def side_by_side(label: str, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Two tables of figures per ``label`` as one, with the columns of both."""
+    both = left.unionByName(right, allowMissingColumns=True)
+    return summarise(both, label, **{figure: f"max({figure})" for figure in both.columns if figure != label})
+
+
 def latest_rows(rows: DataFrame, key: Names, version: str) -> DataFrame:
     """One row per key: the one with the greatest ``version``. Rows that tie must be copies.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.sql import Names, all_of, as_list, commas, one_of, quoted
 from starmart.operators.rows import summarise
+from starmart.sources.scratch import checkpoint
 
 # A group with more rows than this is hot, and is no longer handled by a single task.
 HOT_GROUP_ROWS = 20_000
@@ -83,11 +84,19 @@ class Families:
 
         ``work`` gets its aggregates per parent from ``totals``. For ordinary parents that is
         :func:`window_totals`, so the join and any number of totals share one shuffle. The children of hot
-        parents go through the same work with :func:`join_totals`, and stay spread over the cluster.
+        parents go through the same work but stay spread over the cluster: their parents and totals, at most
+        one row for each entry of ``hot``, are broadcast to them.
         """
         if not self.hot:
             return work(self.children.join(self.parents, self.key), window_totals)
         is_hot = one_of(self.key, self.hot)
         ordinary = self.children.where(f"NOT {is_hot}").join(self.parents, self.key)
-        spread = lookup(self.children.where(is_hot), self.parents.where(is_hot), self.key, "inner")
-        return work(ordinary, window_totals).unionByName(work(spread, join_totals))
+        spread = self.children.where(is_hot).join(F.broadcast(self.parents.where(is_hot)), self.key)
+        return work(ordinary, window_totals).unionByName(work(spread, self._spread_totals))
+
+    def _spread_totals(self, rows: DataFrame, keys: Names, /, **aggregates: str) -> DataFrame:
+        """Totals for hot families. The rows are read twice, so a checkpoint keeps nested totals linear."""
+        rows = checkpoint(rows)
+        if as_list(keys) == [self.key]:
+            return rows.join(F.broadcast(summarise(rows, self.key, **aggregates)), self.key)
+        return join_totals(rows, keys, **aggregates)

@@ -22,6 +22,7 @@ REPORTS = {
         quality.order_rule_violations,
         quality.check_rule_scorecard,
         quality.source_constraint_audit,
+        reconciliation.staging_yield,
         reconciliation.reconcile_line_counts,
         reconciliation.reconcile_payments,
         reconciliation.order_changes,
@@ -39,6 +40,10 @@ REPORTS = {
         revenue.top_item_per_category,
         trade.revenue_cube,
         trade.above_average_customer_value,
+        trade.country_quarter_pivot,
+        trade.monthly_sales_trend,
+        trade.customer_spend_quartiles,
+        trade.top_product_per_category,
         trade.seller_rank_by_country,
         trade.top_seller_per_country,
         segments.spend_quartiles,

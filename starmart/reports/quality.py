@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.functions.sql import commas, literal
 from starmart.operators import constraints
 from starmart.operators.rows import inline_rows, union_all
+from starmart.plans.maintenance import take_snapshot
 from starmart.sources.extracts import Extracts
 from starmart.sources.operational import CUSTOMER_ORDER, ORDER_ITEM, SOURCE_TABLES
+from starmart.sources.scratch import scratch_folder
 
 # The text columns whose length or absence most often stops a load.
 WATCHED_COLUMNS = {
@@ -124,5 +126,9 @@ def source_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def source_constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The number of violations of every declared constraint of the twelve source tables."""
-    return constraints.audit_constraints(SOURCE_TABLES, Extracts(spark, source_dir).latest)
+    """The number of violations of every declared constraint of the twelve source tables.
+
+    Each table takes part in many checks, so its latest rows are worked out once, into a scratch snapshot.
+    """
+    current = take_snapshot(spark, source_dir, scratch_folder(spark, "snapshot"))
+    return constraints.audit_constraints(SOURCE_TABLES, current.get)

@@ -10,13 +10,22 @@ from starmart.functions.money import MONEY, total, wide
 from starmart.functions.sql import first_label
 from starmart.functions.text import code
 from starmart.operators.merge import differing_columns, differs, pair_rows
-from starmart.operators.rows import inline_rows, summarise
+from starmart.operators.rows import count_rows, derive, inline_rows, side_by_side, summarise
+from starmart.plans.dimensions import FEEDS
 from starmart.plans.schedule import CALENDAR_START, FIRST_RUN
 from starmart.plans.staging import midnight
 from starmart.sources.extracts import Extracts
 from starmart.sources.operational import CUSTOMER_ORDER, EXTRACT_DATE
 
 
+def staging_yield(spark: SparkSession, source_dir: str, run_day: date = FIRST_RUN) -> DataFrame:
+    """Per dimension, how many of the ids that a run sees get through staging. The rest leave no reject record."""
+    extracts = Extracts(spark, source_dir, run_day)
+    seen = count_rows({feed.name: extracts.ids(feed.source) for feed in FEEDS}, "source_name", "seen_rows")
+    staged = count_rows({feed.name: feed.staged(extracts) for feed in FEEDS}, "source_name", "staged_rows")
+    return derive(side_by_side("source_name", seen, staged), skipped_rows="seen_rows - staged_rows")
+
+
 def reconcile_line_counts(spark: SparkSession, source_dir: str, run_day: date = FIRST_RUN) -> DataFrame:
     """Why staging leaves out order lines: each line counts under the first reason that fits, or as STAGED."""
     extracts = Extracts(spark, source_dir, run_day)

@@ -3,9 +3,24 @@
 from __future__ import annotations
 
 from starmart.plans.schedule import FIRST_RUN
+from starmart.scenarios import dimensions_sql
 from starmart.sources.extracts_sql import latest
 from starmart.sources.operational import CUSTOMER_ORDER
 
+STAGING_YIELD = " UNION ALL ".join(
+    f"""SELECT *, seen_rows - staged_rows AS skipped_rows FROM (
+        SELECT '{name}' AS source_name, (SELECT count(*) FROM {latest(table, FIRST_RUN)}) AS seen_rows,
+            (SELECT count(*) FROM {staged(FIRST_RUN)}) AS staged_rows)"""
+    for name, table, staged in (
+        ("MEMBER", "member_account", dimensions_sql.members),
+        ("RESTAURANT", "restaurant", dimensions_sql.restaurants),
+        ("MENU_ITEM", "menu_item", dimensions_sql.items),
+        ("VOUCHER", "voucher", dimensions_sql.vouchers),
+        ("DELIVERY_COMPANY", "delivery_company", dimensions_sql.companies),
+        ("PAYMENT", "payment", dimensions_sql.payments),
+    )
+)
+
 RECONCILE_LINE_COUNTS = f"""
 WITH judged AS (
     SELECT l.order_id, l.subtotal, CASE

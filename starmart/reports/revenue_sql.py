@@ -56,10 +56,15 @@ SELECT * FROM months
 WHERE {cents("revenue")} * (SELECT count(*) FROM months) > (SELECT {cents("sum(revenue)")} FROM months)
 ORDER BY revenue DESC, order_month"""
 
-_TENTHS_OF_PERCENT = rounded_ratio(f"1000 * {cents('revenue - previous_revenue')}", cents("previous_revenue"))
+
+def percent_change(amount: str, previous: str) -> str:
+    """The change from one amount to another in percent, rounded exactly to one decimal."""
+    tenths = rounded_ratio(f"1000 * {cents(f'{amount} - {previous}')}", cents(previous))
+    return f"({tenths}::DECIMAL(30,0) * 0.1)::DECIMAL(24,1)"
+
 
 MONTHLY_REVENUE_CHANGE = f"""
-SELECT *, ({_TENTHS_OF_PERCENT}::DECIMAL(30,0) * 0.1)::DECIMAL(24,1) AS pct_change
+SELECT *, {percent_change("revenue", "previous_revenue")} AS pct_change
 FROM (
     SELECT *, lag(revenue) OVER in_time AS previous_revenue, lead(revenue) OVER in_time AS next_revenue
     FROM ({MONTHLY_REVENUE}) WINDOW in_time AS (ORDER BY order_month))

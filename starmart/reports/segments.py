@@ -46,9 +46,8 @@ def _members_by_quartile(extracts: Extracts, *columns: str) -> DataFrame:
 
 
 def spend_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All members with sales in four exact quartiles of spend; quartile 1 spends most."""
-    members = _members_by_quartile(Extracts(spark, source_dir), "full_name")
-    return members.orderBy(F.desc("total_spend"), "member_id")
+    """All members with sales in four exact quartiles of spend, the biggest spenders first."""
+    return _members_by_quartile(Extracts(spark, source_dir), "full_name")
 
 
 def quartile_profile(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.operators.numbering import rank_within, top_per_group
-from starmart.operators.reshape import subtotals
+from starmart.functions.dates import month_start, period_label
+from starmart.functions.money import total, wide
+from starmart.operators import series
+from starmart.operators.numbering import ntile, rank_within, top_per_group
+from starmart.operators.reshape import pivot, subtotals
 from starmart.operators.rows import derive, summarise
 from starmart.operators.skew import lookup
 from starmart.sources.trade import read_trade
@@ -47,11 +53,50 @@ def above_average_customer_value(spark: SparkSession, source_dir: str) -> DataFr
     return compared.where("revenue_per_customer > overall_average")
 
 
-def seller_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Exact sales per country and seller name, each line rounded to cents."""
+def _sales_per(spark: SparkSession, source_dir: str, table: str, key: str) -> DataFrame:
+    """The rows of ``table`` that have line items, with the exact sum of these, each rounded to cents, as ``sold``."""
     lines = read_trade(spark, source_dir, "lineitem").where(_IS_MONEY)
-    sold = summarise(lines, "seller_key", sold="sum(CAST(line_total AS decimal(15,2)))")
-    sellers = _with_country(sold.join(read_trade(spark, source_dir, "supplier"), "seller_key"), spark, source_dir)
+    sums = summarise(lines, key, sold="sum(CAST(line_total AS decimal(15,2)))")
+    return sums.join(read_trade(spark, source_dir, table), key)
+
+
+def country_quarter_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue by customer country with one column per quarter of the order date, all years pooled."""
+    orders = _sales_per(spark, source_dir, "orders", "order_key").where("order_time IS NOT NULL")
+    orders = lookup(orders, read_trade(spark, source_dir, "customer"), "customer_key", "inner")
+    sales = derive(_with_country(orders, spark, source_dir), quarter="quarter(order_time)")
+    return pivot(sales, "country", "quarter", {f"q{quarter}": quarter for quarter in (1, 2, 3, 4)}, "sold")
+
+
+def monthly_sales_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each month's revenue with its running total, its change in percent and its three-month average."""
+    orders = _sales_per(spark, source_dir, "orders", "order_key").where("order_time IS NOT NULL")
+    months = summarise(orders, f"{month_start('order_time')} AS month", revenue=total("sold"))
+    for measure in (series.running_total, series.period_change, partial(series.moving_average, length=3)):
+        months = measure(months, "month", "revenue")
+    return months.orderBy("month").selectExpr(
+        f"{period_label('month')} AS order_month", "revenue", "running_total", "pct_change", "moving_average"
+    )
+
+
+def customer_spend_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All buying customers with their country, in four exact quartiles of spend, the biggest spenders first."""
+    spend = summarise(_sales_per(spark, source_dir, "orders", "order_key"), "customer_key", total_spend=total("sold"))
+    customers = _with_country(spend.join(read_trade(spark, source_dir, "customer"), "customer_key"), spark, source_dir)
+    customers = customers.selectExpr("customer_key", "customer_name", "country", "total_spend")
+    return ntile(customers, [F.desc("total_spend"), "customer_key"], 4, "spend_quartile")
+
+
+def top_product_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The products with the most revenue in their category, ties kept."""
+    products = _sales_per(spark, source_dir, "part", "product_key")
+    products = products.selectExpr("product_key", "category", f"{wide('sold')} AS revenue")
+    return top_per_group(products, "category", "revenue")
+
+
+def seller_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact sales per country and seller name; namesakes within a country count together."""
+    sellers = _with_country(_sales_per(spark, source_dir, "supplier", "seller_key"), spark, source_dir)
     return summarise(sellers, ["country", "seller_name"], total_sales="CAST(sum(sold) AS decimal(24,2))")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from starmart.reports.revenue_sql import percent_change
+
 _CUSTOMER_LINES = """(
     SELECT * FROM lineitem
     JOIN orders ON o_orderkey = l_orderkey JOIN customer ON c_custkey = o_custkey
@@ -22,11 +24,37 @@ FROM (
     FROM {_CUSTOMER_LINES} GROUP BY n_name)
 QUALIFY revenue_per_customer > overall_average"""
 
-SELLER_TOTALS = """
-SELECT n_name AS country, s_name AS seller_name,
-    sum(l_extendedprice::VARCHAR::DECIMAL(18,2))::DECIMAL(24,2) AS total_sales
-FROM lineitem JOIN supplier ON s_suppkey = l_suppkey JOIN nation ON n_nationkey = s_nationkey
-WHERE abs(l_extendedprice) < 1e12 GROUP BY ALL"""
+_PRICED = "(SELECT *, l_extendedprice::VARCHAR::DECIMAL(18,2) AS price FROM lineitem WHERE abs(l_extendedprice) < 1e12)"
+_ORDERED = f"{_PRICED} JOIN orders ON o_orderkey = l_orderkey"
+_BOUGHT = f"{_ORDERED} JOIN customer ON c_custkey = o_custkey JOIN nation ON n_nationkey = c_nationkey"
+
+COUNTRY_QUARTER_PIVOT = f"""
+SELECT n_name AS country,
+    {", ".join(f"(sum(price) FILTER (quarter(o_orderdate) = {n}))::DECIMAL(20,2) AS q{n}" for n in (1, 2, 3, 4))}
+FROM {_BOUGHT} WHERE o_orderdate IS NOT NULL GROUP BY n_name"""
+
+MONTHLY_SALES_TREND = f"""
+SELECT *, (sum(revenue) OVER in_time)::DECIMAL(20,2) AS running_total,
+    {percent_change("revenue", "lag(revenue) OVER in_time")} AS pct_change,
+    avg(revenue) OVER (in_time ROWS 2 PRECEDING) AS moving_average
+FROM (
+    SELECT strftime(o_orderdate, '%Y-%m') AS order_month, sum(price)::DECIMAL(20,2) AS revenue
+    FROM {_ORDERED} WHERE o_orderdate IS NOT NULL GROUP BY ALL)
+WINDOW in_time AS (ORDER BY order_month) ORDER BY order_month"""
+
+CUSTOMER_SPEND_QUARTILES = f"""
+SELECT c_custkey AS customer_key, c_name AS customer_name, n_name AS country, sum(price)::DECIMAL(20,2) AS total_spend,
+    ntile(4) OVER (ORDER BY sum(price) DESC, c_custkey)::INT AS spend_quartile
+FROM {_BOUGHT} GROUP BY c_custkey, c_name, n_name"""
+
+TOP_PRODUCT_PER_CATEGORY = f"""
+SELECT p_partkey AS product_key, p_type AS category, sum(price)::DECIMAL(20,2) AS revenue
+FROM {_PRICED} JOIN part ON p_partkey = l_partkey GROUP BY p_partkey, p_type
+QUALIFY sum(price) = max(sum(price)) OVER (PARTITION BY p_type)"""
+
+SELLER_TOTALS = f"""
+SELECT n_name AS country, s_name AS seller_name, sum(price)::DECIMAL(24,2) AS total_sales
+FROM {_PRICED} JOIN supplier ON s_suppkey = l_suppkey JOIN nation ON n_nationkey = s_nationkey GROUP BY ALL"""
 
 SELLER_RANK_BY_COUNTRY = f"""
 SELECT *, (rank() OVER by_sales)::INT AS rnk, (dense_rank() OVER by_sales)::INT AS dense_rnk,

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.sql import literal
-from starmart.operators.rows import count_rows, summarise
+from starmart.operators.rows import count_rows, side_by_side
 from starmart.operators.scd import action_on
 from starmart.operators.skew import lookup
 from starmart.plans import star, verification
@@ -68,9 +68,8 @@ def incremental_load(spark: SparkSession, source_dir: str, first_run: date = FIR
     """Table sizes and reconciliations before and after a later load."""
     first = run_initial_load(spark, source_dir, scratch_folder(spark, "warehouse"), first_run)
     before = first.measures().toDF("measure", "n_before")
-    after = run_incremental_load(spark, source_dir, first.warehouse.folder, run_day).measures().toDF("measure", "n_after")
-    both = before.unionByName(after, allowMissingColumns=True).where("measure <> 'DIM_DATE'")
-    return summarise(both, "measure", n_before="max(n_before)", n_after="max(n_after)")
+    after = run_incremental_load(spark, source_dir, first.warehouse.folder, run_day).measures()
+    return side_by_side("measure", before, after.toDF("measure", "n_after")).where("measure <> 'DIM_DATE'")
 
 
 def load_restart(spark: SparkSession, source_dir: str, first_run: date = FIRST_RUN, run_day: date = SECOND_RUN) -> DataFrame:

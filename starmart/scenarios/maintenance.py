@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.sql import literal
 from starmart.operators.merge import UPDATED, merge, update_where
-from starmart.operators.rows import count_rows, derive, latest_rows, summarise, union_all
+from starmart.operators.rows import count_rows, derive, latest_rows, side_by_side, union_all
 from starmart.plans.maintenance import MEMBER_DATA, erase_members, take_snapshot
 from starmart.plans.schedule import FIRST_RUN
 from starmart.plans.source_check import verify_source
@@ -21,12 +21,6 @@ from starmart.sources.stored import StoredTable
 _LINE_KEY = ["order_id", "item_id"]
 
 
-def _side_by_side(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Two small tables of counts per ``table_name`` as one."""
-    both = left.unionByName(right, allowMissingColumns=True)
-    return summarise(both, "table_name", **{count: f"sum({count})" for count in both.columns[1:]})
-
-
 def source_snapshot(spark: SparkSession, source_dir: str, snapshot_dir: str | None = None) -> DataFrame:
     """Store each table's current state, and account for its raw rows as repeated, superseded or current."""
     current = take_snapshot(spark, source_dir, snapshot_dir or scratch_folder(spark, "snapshot"))
@@ -36,7 +30,8 @@ def source_snapshot(spark: SparkSession, source_dir: str, snapshot_dir: str | No
         rows = Extracts(spark, source_dir).raw(name)
         return rows.selectExpr(f"{literal(name)} AS table_name", "count(1) AS raw_rows", f"{distinct} AS distinct_rows")
 
-    return _side_by_side(union_all(map(received, current)), count_rows(current, "table_name", "current_rows")).selectExpr(
+    stored = count_rows(current, "table_name", "current_rows")
+    return side_by_side("table_name", union_all(map(received, current)), stored).selectExpr(
         "upper(table_name) AS table_name",
         "raw_rows",
         "raw_rows - distinct_rows AS repeated_rows",
@@ -56,7 +51,7 @@ def purge_members(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "snapshot")
     before = count_rows(take_snapshot(spark, source_dir, folder, MEMBER_DATA), "table_name", "rows_before")
     after = count_rows(erase_members(spark, folder), "table_name", "rows_after")
-    counts = _side_by_side(before, after)
+    counts = side_by_side("table_name", before, after)
     return counts.selectExpr("table_name", "rows_before", "rows_before - rows_after AS deleted_rows", "rows_after")
 
 

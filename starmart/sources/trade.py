@@ -17,7 +17,11 @@ _COLUMNS = {
         ("o_custkey", "bigint", "customer_key"),
         ("o_orderdate", "timestamp_ntz", "order_time"),
     ],
-    "customer": [("c_custkey", "bigint", "customer_key"), ("c_nationkey", "int", "country_key")],
+    "customer": [
+        ("c_custkey", "bigint", "customer_key"),
+        ("c_name", "string", "customer_name"),
+        ("c_nationkey", "int", "country_key"),
+    ],
     "part": [("p_partkey", "bigint", "product_key"), ("p_type", "string", "category")],
     "supplier": [
         ("s_suppkey", "bigint", "seller_key"),

@@ -42,7 +42,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
     def untidy(*values: str, null: bool = True) -> str | None:
         value = pick(values)
-        return mostly(value, f"  {value} ", value.lower(), value + "\t", value + " ", "", "  ", value * 60, *[None] * null)
+        return mostly(value, f"  {value} ", value.lower(), value + "\t", value + "\u00a0", "", "  ", value * 60, *[None] * null)
 
     def amount(top: int = 6000) -> Decimal:
         return mostly(Decimal(rng.randrange(top)) / 100, Decimal(0), Decimal("0.02"), Decimal("-3.35"), LARGEST, share=0.06)
