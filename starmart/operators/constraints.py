@@ -105,7 +105,9 @@ def orphans(children: Sequence[Table], read: Reader, read_ids: Reader) -> DataFr
     )
     names = _stacked({"table_name": literal(table.name), "column_name": literal(key.name)} for table, key in links)
     lost = lookup(wanted, known, ["parent", "missing_id"], "left_anti")
-    return lost.selectExpr(f"{names}[link] AS link", "row_id", "missing_id").selectExpr("link.*", "row_id", "missing_id")
+    return lost.selectExpr(f"{names}[link] AS link", "row_id", "missing_id").selectExpr(
+        "link.*", "row_id", "missing_id"
+    )
 
 
 def orphan_count(rows: DataFrame, column: str, parent_ids: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ from collections.abc import Callable, Iterator, Mapping
 from starmart.tables import Table
 
 
-def _counts(table: Table, tables: Mapping[str, Table], relation: Callable[[str], str]) -> Iterator[tuple[str, str, str]]:
+def _counts(
+    table: Table, tables: Mapping[str, Table], relation: Callable[[str], str]
+) -> Iterator[tuple[str, str, str]]:
     rows = relation(table.name)
     for column in table.fields:
         name = column.name
@@ -26,7 +28,8 @@ def _counts(table: Table, tables: Mapping[str, Table], relation: Callable[[str],
     keys = [("PRIMARY KEY", f"pk_{table.name}", table.primary_key), *(("UNIQUE", *key) for key in table.unique.items())]
     for kind, name, key in keys:
         filled = " OR ".join(f"{column} IS NOT NULL" for column in key)
-        yield kind, name, f"(SELECT 1 FROM {rows} WHERE {filled} QUALIFY count(*) OVER (PARTITION BY {', '.join(key)}) > 1)"
+        shared = f"count(*) OVER (PARTITION BY {', '.join(key)}) > 1"
+        yield kind, name, f"(SELECT 1 FROM {rows} WHERE {filled} QUALIFY {shared})"
 
 
 def constraint_audit(tables: Mapping[str, Table], relation: Callable[[str], str]) -> str:

@@ -37,7 +37,9 @@ def _sorted_ranges(rows: DataFrame, order_by: Ordering) -> DataFrame:
     again after a lost executor cannot see other rows than the first attempt did.
     """
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    return checkpoint(ordered.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _tick"))
+    return checkpoint(
+        ordered.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _tick")
+    )
 
 
 def number_rows(rows: DataFrame, order_by: Ordering, name: str, first: int = 1, within: str | None = None) -> Numbered:

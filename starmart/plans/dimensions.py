@@ -74,7 +74,9 @@ class Type1Feed(Feed):
     def sync(self, extracts: Extracts, warehouse: Warehouse, run_day: date) -> BatchResult:
         if self.unknown:
             self._ensure_unknown_row(warehouse, run_day)
-        return self._store(warehouse, sync_type1(warehouse.read(self.table), self.staged(extracts), self.dimension, run_day))
+        return self._store(
+            warehouse, sync_type1(warehouse.read(self.table), self.staged(extracts), self.dimension, run_day)
+        )
 
     def _ensure_unknown_row(self, warehouse: Warehouse, run_day: date) -> None:
         key, natural_key, attributes = self.dimension.key, self.dimension.natural_key, self.dimension.attributes
@@ -134,7 +136,9 @@ MEMBERS = Type2Feed(
     rules=(*MEMBER_FIELD_RULES, *fits(star.DIM_MEMBER, ["full_name", "email"], ["CK_CUST_TYPE", "CK_CUST_EMAIL"])),
     first_effective_date="date(registration_date)",
     too_soon="CK_CUST_DATES",
-    snapshot={"id": "member_id", "name": "full_name", "email": "email", "type": "member_type", "status": "member_status"},
+    snapshot={
+        "id": "member_id", "name": "full_name", "email": "email", "type": "member_type", "status": "member_status"
+    },
 )
 
 MENU_ITEMS = Type2Feed(
@@ -142,7 +146,9 @@ MENU_ITEMS = Type2Feed(
     source="menu_item",
     clean=staging.clean_menu_items,
     table=star.DIM_MENU_ITEM,
-    dimension=Dimension("item_key", "item_id", ("item_name", "item_category", "item_type", "budget_meal", "super_deal")),
+    dimension=Dimension(
+        "item_key", "item_id", ("item_name", "item_category", "item_type", "budget_meal", "super_deal")
+    ),
     rules=(
         *required("item_id", "item_name", "item_category"),
         *fits(star.DIM_MENU_ITEM, ["item_name", "item_category"], ["CK_ITEM_TYPE", "CK_ITEM_BUDGET", "CK_ITEM_DEAL"]),
@@ -171,7 +177,9 @@ VOUCHERS = Type1Feed(
     source="voucher",
     clean=staging.clean_vouchers,
     table=star.DIM_VOUCHER,
-    dimension=Dimension("voucher_key", "voucher_id", ("voucher_code", "voucher_type", "discount_amount", "minimum_order")),
+    dimension=Dimension(
+        "voucher_key", "voucher_id", ("voucher_code", "voucher_type", "discount_amount", "minimum_order")
+    ),
     unknown=("NO_VOUCHER", "FIXED", 0, 0),
 )
 
@@ -207,13 +215,17 @@ def extend_calendar(warehouse: Warehouse, through_year: int = CALENDAR_FIRST_END
 def sync_dimensions(extracts: Extracts, warehouse: Warehouse, run_day: date, feeds: Sequence[Feed] = FEEDS) -> None:
     """Sync some dimensions outside a whole load, each as a recorded batch."""
     with batches(warehouse, [feed.name for feed in feeds], run_day) as run:
-        run.finish(*concurrently(warehouse.spark, *(partial(feed.sync, extracts, warehouse, run_day) for feed in feeds)))
+        run.finish(
+            *concurrently(warehouse.spark, *(partial(feed.sync, extracts, warehouse, run_day) for feed in feeds))
+        )
 
 
 def register_staging_views(extracts: Extracts, run_day: date) -> list[str]:
     """Offer what a load would read as seven temporary views for SQL users, and return their names."""
     views = {
-        f"stg_{feed.name.lower()}": feed.staged(extracts).selectExpr(feed.dimension.natural_key, *feed.dimension.attributes)
+        f"stg_{feed.name.lower()}": feed.staged(extracts).selectExpr(
+            feed.dimension.natural_key, *feed.dimension.attributes
+        )
         for feed in FEEDS
     }
     views["stg_order_sales"] = staging.order_sales(extracts, run_day)

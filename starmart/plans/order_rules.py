@@ -59,7 +59,9 @@ class Tariff:
         tiers = sorted(self.basket_fees.items(), reverse=True)
         parts = (
             "coalesce(base_fee, 0)",
-            first_match(((f"subtotal >= {least}", literal(fee)) for least, fee in tiers), literal(self.small_basket_fee)),
+            first_match(
+                ((f"subtotal >= {least}", literal(fee)) for least, fee in tiers), literal(self.small_basket_fee)
+            ),
             f"if({one_of('state', self.far_states)}, {literal(self.far_fee)}, {literal(self.near_fee)})",
             f"if(surcharge_flag = 'Y', {literal(self.surcharge)}, 0)",
         )
@@ -101,10 +103,14 @@ def individual_orders(groups: DataFrame, participants: DataFrame, first_order_id
         "CLOSED": (f"if({IS_DELIVERY}, 'PREPARING', 'CONFIRMED')", "PAID"),
         "OPEN": ("if(order_id % 2 = 0, 'CONFIRMED', 'PENDING')", "UNPAID"),
     }
-    order_status = first_match(((f"group_status = '{group}'", order) for group, (order, _) in statuses.items()), "'CANCELLED'")
+    order_status = first_match(
+        ((f"group_status = '{group}'", order) for group, (order, _) in statuses.items()), "'CANCELLED'"
+    )
     times = [_minutes_after("created_datetime", minutes) for minutes in (PARTICIPANT_MINUTES, LEADER_MINUTES)]
     return derive(
-        number_rows(people, ["follows", "group_order_id", "member_id", "participant_id"], "order_id", first_order_id).rows,
+        number_rows(
+            people, ["follows", "group_order_id", "member_id", "participant_id"], "order_id", first_order_id
+        ).rows,
         order_status=order_status,
         payment_status=recode("group_status", {group: payment for group, (_, payment) in statuses.items()}, "FAILED"),
         order_datetime=f"if(follows, {times[0]}, {times[1]})",
@@ -131,15 +137,23 @@ def with_line_subtotals(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def with_delivery_fees(
-    orders: DataFrame, addresses: DataFrame, deliveries: DataFrame, companies: DataFrame, tariff: Tariff = STANDARD_TARIFF
+    orders: DataFrame,
+    addresses: DataFrame,
+    deliveries: DataFrame,
+    companies: DataFrame,
+    tariff: Tariff = STANDARD_TARIFF,
 ) -> DataFrame:
     """Orders with their ``delivery_company_id``; fee and total are recomputed where ``fee_applies``.
 
     Of an order's deliveries, the one with the highest id names the company, the waiver and the surcharge.
     """
     terms = "max_by(struct(delivery_company_id, waiver_flag, surcharge_flag), delivery_id)"
-    found = orders.join(summarise(deliveries, "order_id", terms=terms).selectExpr("order_id", "terms.*"), "order_id", "left")
-    found = lookup(found, companies.selectExpr("delivery_company_id", "base_fee", "true AS has_company"), "delivery_company_id")
+    found = orders.join(
+        summarise(deliveries, "order_id", terms=terms).selectExpr("order_id", "terms.*"), "order_id", "left"
+    )
+    found = lookup(
+        found, companies.selectExpr("delivery_company_id", "base_fee", "true AS has_company"), "delivery_company_id"
+    )
     found = lookup(found, addresses.selectExpr("address_id", "state", "true AS has_address"), "address_id")
     gaps = {
         "UNKNOWN_ADDRESS": "has_address IS NULL",
@@ -168,7 +182,12 @@ def with_voucher_discounts(orders: DataFrame, vouchers: DataFrame) -> DataFrame:
         "voucher_status <=> 'ACTIVE' AS is_active",
     )
     qualifies = all_of(
-        ["is_active", "subtotal >= least_subtotal", "order_status NOT IN ('CANCELLED', 'REFUNDED')", "payment_status <> 'FAILED'"]
+        [
+            "is_active",
+            "subtotal >= least_subtotal",
+            "order_status NOT IN ('CANCELLED', 'REFUNDED')",
+            "payment_status <> 'FAILED'",
+        ]
     )
     judged = derive(
         lookup(orders, terms, "voucher_id"),
@@ -180,7 +199,9 @@ def with_voucher_discounts(orders: DataFrame, vouchers: DataFrame) -> DataFrame:
         ("kind = 'PERCENT'", percent_of("subtotal", "worth")),
         ("kind = 'FIXED'", "least(worth, subtotal + delivery_fee)"),
     ]
-    discounted = _with_amount(judged, "eligible IS NOT NULL", "discount_amount", wide(first_match(discounts, "delivery_fee")))
+    discounted = _with_amount(
+        judged, "eligible IS NOT NULL", "discount_amount", wide(first_match(discounts, "delivery_fee"))
+    )
     return discounted.drop("kind", "worth", "least_subtotal", "is_active")
 
 
@@ -189,7 +210,9 @@ def with_individual_totals(participants: DataFrame, orders: DataFrame) -> DataFr
     key = ["group_order_id", "member_id"]
     largest = summarise(orders.where("group_order_id IS NOT NULL"), key, largest="max(total_amount)")
     found = lookup(participants, largest, key)
-    return derive(found, matched="largest IS NOT NULL", individual_total="coalesce(largest, individual_total)").drop("largest")
+    return derive(
+        found, matched="largest IS NOT NULL", individual_total="coalesce(largest, individual_total)"
+    ).drop("largest")
 
 
 def deliveries_for(orders: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -202,6 +225,7 @@ def deliveries_for(orders: DataFrame, addresses: DataFrame) -> DataFrame:
         "order_datetime",
         f"{recode('order_status', DELIVERY_STATUS, 'CANCELLED')} AS delivery_status",
     )
+    arrival = _minutes_after("order_datetime", DELIVERY_MINUTES)
     return number_rows(needed, ["order_id"], "delivery_id").rows.selectExpr(
         "order_id",
         "delivery_id",
@@ -209,7 +233,7 @@ def deliveries_for(orders: DataFrame, addresses: DataFrame) -> DataFrame:
         "delivery_status",
         "delivery_status IN ('ASSIGNED', 'PICKED_UP', 'DELIVERED') AS has_rider",
         "delivery_fee",
-        f"if(delivery_status = 'DELIVERED', {_minutes_after('order_datetime', DELIVERY_MINUTES)}, NULL) AS delivered_datetime",
+        f"if(delivery_status = 'DELIVERED', {arrival}, NULL) AS delivered_datetime",
     )
 
 
@@ -228,7 +252,9 @@ def payments_for(orders: DataFrame, method: str = CASH_ON_PICKUP) -> DataFrame:
 
 def redemptions_for(orders: DataFrame) -> DataFrame:
     """A redemption for each paid order that a voucher made cheaper, numbered from 1 in order id order."""
-    redeemed = orders.where(IS_REDEMPTION).selectExpr("order_id", "voucher_id", "member_id", "order_datetime", "discount_amount")
+    redeemed = orders.where(IS_REDEMPTION).selectExpr(
+        "order_id", "voucher_id", "member_id", "order_datetime", "discount_amount"
+    )
     return number_rows(redeemed, ["order_id"], "redemption_id").rows.selectExpr(
         "order_id",
         "redemption_id",

@@ -50,7 +50,9 @@ def settle_orders(
     orders = checkpoint(orders.selectExpr(*CUSTOMER_ORDER.columns, "fee_error", "error"))
     settled = orders.drop("fee_error", "error")
 
-    errors = [lookup_errors(lines, ORDER_ITEM), *(lookup_errors(orders, CUSTOMER_ORDER, e) for e in ("fee_error", "error"))]
+    errors = [
+        lookup_errors(lines, ORDER_ITEM), *(lookup_errors(orders, CUSTOMER_ORDER, e) for e in ("fee_error", "error"))
+    ]
     participants = rules.with_individual_totals(extracts.latest("group_order_participant"), settled).drop("matched")
     outputs = {
         "order_item": lambda: priced,

@@ -34,7 +34,9 @@ def table_sizes(warehouse: Warehouse, tables: Sequence[Table] = star.STAR) -> Da
 
 def order_total_differences(extracts: Extracts, warehouse: Warehouse) -> DataFrame:
     """The orders whose fact rows don't add up to their total in the source."""
-    loaded = summarise(warehouse.read(FACT_ORDER_SALES), "order_id", fact_rows="count(1)", fact_total=total("total_amount"))
+    loaded = summarise(
+        warehouse.read(FACT_ORDER_SALES), "order_id", fact_rows="count(1)", fact_total=total("total_amount")
+    )
     charged = extracts.latest("customer_order").selectExpr("order_id", "total_amount AS order_total")
     compared = loaded.join(charged, "order_id").where("fact_total <> order_total")
     return derive(compared, difference=wide("fact_total - order_total"))
@@ -80,7 +82,9 @@ def verify_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, r
     return union_all(
         [
             table_sizes(warehouse).selectExpr("'ROWS' AS section", "measure AS subject", "n"),
-            version_counts(warehouse).selectExpr("subject", "stack(2, 'ACTIVE', active, 'EXPIRED', expired) AS (section, n)"),
+            version_counts(warehouse).selectExpr(
+                "subject", "stack(2, 'ACTIVE', active, 'EXPIRED', expired) AS (section, n)"
+            ),
             checks.selectExpr("'CHECK' AS section", "measure AS subject", "n"),
         ]
     )

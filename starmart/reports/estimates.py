@@ -45,15 +45,21 @@ def approx_active_members(spark: SparkSession, source_dir: str) -> DataFrame:
         orders="sum(placed)",
         active_members=f"theta_sketch_estimate(theta_union_agg(members, {SKETCH_SIZE_LOG2}))",
     )
-    return periods.selectExpr("row_level AS grain", "coalesce(month, year, 'ALL') AS period_label", "orders", "active_members")
+    return periods.selectExpr(
+        "row_level AS grain", "coalesce(month, year, 'ALL') AS period_label", "orders", "active_members"
+    )
 
 
-def approx_spend_cutoffs(spark: SparkSession, source_dir: str, percents: Sequence[int] = (25, 50, 75, 90, 99)) -> DataFrame:
+def approx_spend_cutoffs(
+    spark: SparkSession, source_dir: str, percents: Sequence[int] = (25, 50, 75, 90, 99)
+) -> DataFrame:
     """The spend at several percentiles of the members, without ranking them. Each is some member's spend."""
     members = member_spend(Extracts(spark, source_dir))
     sketch = summarise(members, member_count="count(1)", cents=_percentiles("bigint(total_spend * 100)", percents))
     return sketch.selectExpr("member_count", "posexplode(cents) AS (position, cent)").selectExpr(
-        f"array({commas([str(p) for p in percents])})[position] AS pct", "member_count", f"{wide('cent * 0.01')} AS cutoff"
+        f"array({commas([str(p) for p in percents])})[position] AS pct",
+        "member_count",
+        f"{wide('cent * 0.01')} AS cutoff",
     )
 
 
@@ -69,4 +75,6 @@ def approx_delivery_times(spark: SparkSession, source_dir: str, percents: Sequen
         deliveries="count(1)",
         seconds=_percentiles("(delivered_datetime - order_datetime) div INTERVAL 1 SECOND", percents),
     )
-    return derive(times, **{f"p{percent}_seconds": f"seconds[{n}]" for n, percent in enumerate(percents)}).drop("seconds")
+    return derive(
+        times, **{f"p{percent}_seconds": f"seconds[{n}]" for n, percent in enumerate(percents)}
+    ).drop("seconds")

@@ -24,7 +24,9 @@ CHURN_SCORING_DAY = date(2026, 4, 1)
 CHURN_DAYS = 90
 
 
-def member_clusters(spark: SparkSession, source_dir: str, segments: int = 4, report_day: date = REPORT_DAY) -> DataFrame:
+def member_clusters(
+    spark: SparkSession, source_dir: str, segments: int = 4, report_day: date = REPORT_DAY
+) -> DataFrame:
     """Members in k-means segments of recency, frequency and spend; segment 1 spends most on average.
 
     The measures are taken as logarithms, since a few members have very large ones. Learning starts from
@@ -32,7 +34,9 @@ def member_clusters(spark: SparkSession, source_dir: str, segments: int = 4, rep
     """
     habits = buying_habits(Extracts(spark, source_dir), report_day)
     features = [f"log1p(greatest({measure}, 0))" for measure in ("recency_days", "frequency", "monetary")]
-    members = refine_clusters(ntile(habits, ["monetary", "member_id"], segments, "segment"), features, "segment", segments)
+    members = refine_clusters(
+        ntile(habits, ["monetary", "member_id"], segments, "segment"), features, "segment", segments
+    )
     spends = summarise(members, "segment", spend="avg(monetary)").collect()
     by_spend = sorted(spends, key=lambda row: (-row.spend, row.segment))
     places = ((f"segment = {row.segment}", str(place)) for place, row in enumerate(by_spend, 1))
@@ -53,13 +57,18 @@ def daily_revenue_forecast(spark: SparkSession, source_dir: str, first_day: date
     # Slot 0 is the weekday of the history's last day, slot 1 that of the day before, and so on.
     def sums(slot: int) -> str:
         level, moment = (
-            f"coalesce(sum({value}) FILTER (WHERE age % 7 = {slot}), 0)" for value in ("total_amount", "total_amount * int(age div 7)")
+            f"coalesce(sum({value}) FILTER (WHERE age % 7 = {slot}), 0)"
+            for value in ("total_amount", "total_amount * int(age div 7)")
         )
         return f"struct({slot} AS slot, {level} AS revenue, {moment} AS moment)"
 
-    series = summarise(orders, "restaurant_id", history_days="max(age) + 1", slots=f"array({commas([*map(sums, range(7))])})")
+    series = summarise(
+        orders, "restaurant_id", history_days="max(age) + 1", slots=f"array({commas([*map(sums, range(7))])})"
+    )
     weekdays = derive(
-        series.where(f"history_days >= {SHORTEST_HISTORY_DAYS}").selectExpr("restaurant_id", "history_days", "inline(slots)"),
+        series.where(f"history_days >= {SHORTEST_HISTORY_DAYS}").selectExpr(
+            "restaurant_id", "history_days", "inline(slots)"
+        ),
         weeks="int((history_days - 1 - slot) div 7) + 1",
     )
     fitted = window_totals(
@@ -99,7 +108,10 @@ def _learn_churn(examples: DataFrame) -> str:
     logs = examples.selectExpr("double(churned) AS label", *(f"log1p({name}) AS {name}" for name in _CHURN_FEATURES))
     training = VectorAssembler(inputCols=list(_CHURN_FEATURES), outputCol="features").transform(logs)
     model = GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3).fit(training)
-    terms = [f"{literal(round(float(weight), 5))} * log1p({name})" for weight, name in zip(model.coefficients, _CHURN_FEATURES)]
+    terms = [
+        f"{literal(round(float(weight), 5))} * log1p({name})"
+        for weight, name in zip(model.coefficients, _CHURN_FEATURES)
+    ]
     return f"1 / (1 + exp(-({' + '.join([literal(round(model.intercept, 5)), *terms])})))"
 
 

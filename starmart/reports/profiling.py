@@ -74,7 +74,9 @@ def source_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     extracts = Extracts(spark, source_dir)
 
     def cells(table: str) -> DataFrame:
-        pairs = [f"struct({literal(column)} AS column_name, {column} AS column_value)" for column in CODE_COLUMNS[table]]
+        pairs = [
+            f"struct({literal(column)} AS column_name, {column} AS column_value)" for column in CODE_COLUMNS[table]
+        ]
         return extracts.latest(table).selectExpr(f"inline(array({commas(pairs)}))")
 
     counts = summarise(union_all(map(cells, CODE_COLUMNS)), ["column_name", "column_value"], row_count="count(1)")
@@ -99,7 +101,9 @@ def voucher_usage(spark: SparkSession, source_dir: str) -> DataFrame:
 def delivery_workload(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deliveries per company name, busiest first and idle companies included."""
     extracts = Extracts(spark, source_dir)
-    companies = _with_count(extracts.latest("delivery_company"), extracts.latest("delivery"), "delivery_company_id", "carried")
+    companies = _with_count(
+        extracts.latest("delivery_company"), extracts.latest("delivery"), "delivery_company_id", "carried"
+    )
     return summarise(companies, "company_name", deliveries="sum(carried)").orderBy(F.desc("deliveries"), "company_name")
 
 
@@ -107,7 +111,9 @@ def top_members(spark: SparkSession, source_dir: str, count: int = 10) -> DataFr
     """The members with the most orders; ties go to the lower id."""
     extracts = Extracts(spark, source_dir)
     members = extracts.latest("member_account").selectExpr("member_id", "full_name")
-    return top_rows(_with_count(members, extracts.latest("customer_order"), "member_id", "orders"), "orders", "member_id", count)
+    return top_rows(
+        _with_count(members, extracts.latest("customer_order"), "member_id", "orders"), "orders", "member_id", count
+    )
 
 
 def top_restaurants(spark: SparkSession, source_dir: str, count: int = 10) -> DataFrame:

@@ -29,7 +29,8 @@ SELECT year(order_datetime)::INT AS order_year, count(*) AS order_count
 FROM {latest("customer_order")} GROUP BY ALL ORDER BY order_year"""
 
 SOURCE_VALUE_COUNTS = " UNION ALL ".join(
-    f"SELECT '{column}' AS column_name, {column} AS column_value, count(*) AS row_count FROM {latest(table)} GROUP BY ALL"
+    f"""SELECT '{column}' AS column_name, {column} AS column_value, count(*) AS row_count
+    FROM {latest(table)} GROUP BY ALL"""
     for table, column in (
         ("customer_order", "order_status"),
         ("customer_order", "order_type"),

@@ -117,10 +117,14 @@ def source_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
     extracts = Extracts(spark, source_dir)
     findings = []
     for table, checks in ROW_CHECKS.items():
-        counts = [f"struct({literal(name)} AS check_name, count_if({test}) AS violations)" for name, test in checks.items()]
+        counts = [
+            f"struct({literal(name)} AS check_name, count_if({test}) AS violations)" for name, test in checks.items()
+        ]
         findings.append(extracts.latest(table).selectExpr(f"inline(array({commas(counts)}))"))
     for name, (table, column) in KEY_CHECKS.items():
-        count = constraints.orphan_count(extracts.latest(table), column, extracts.ids(SOURCE_TABLES[table][column].parent))
+        count = constraints.orphan_count(
+            extracts.latest(table), column, extracts.ids(SOURCE_TABLES[table][column].parent)
+        )
         findings.append(count.selectExpr(f"{literal(name)} AS check_name", "violations"))
     return union_all(findings)
 

@@ -46,7 +46,9 @@ UNIQUE_KEY_VIOLATIONS = " UNION ALL ".join(
 )
 
 # A column that ends in _id points to the table whose first column has that name.
-_PARENTS = {**{table.id: table for table in SOURCE_TABLES.values()}, "leader_member_id": SOURCE_TABLES["member_account"]}
+_PARENTS = {
+    **{table.id: table for table in SOURCE_TABLES.values()}, "leader_member_id": SOURCE_TABLES["member_account"]
+}
 
 
 def _dangling(column: str) -> str:
@@ -69,7 +71,11 @@ ORDER_RULE_VIOLATIONS = " UNION ALL ".join(
         ("ck_order_pay_status", "customer_order", "payment_status NOT IN ('UNPAID', 'PAID', 'FAILED', 'REFUNDED')"),
         ("ck_order_money", "customer_order", "least(subtotal, delivery_fee, discount_amount, total_amount) < 0"),
         ("ck_order_total", "customer_order", "total_amount + discount_amount <> subtotal + delivery_fee"),
-        ("ck_order_addr_rule", "customer_order", "order_type <> 'PICKUP' AND (order_type <> 'DELIVERY' OR address_id IS NULL)"),
+        (
+            "ck_order_addr_rule",
+            "customer_order",
+            "order_type <> 'PICKUP' AND (order_type <> 'DELIVERY' OR address_id IS NULL)",
+        ),
         ("ck_oi_qty", "order_item", "quantity <= 0"),
         ("ck_oi_price", "order_item", "unit_price < 0"),
         ("ck_oi_sub", "order_item", "subtotal <> quantity * unit_price::DECIMAL(20,2)"),
@@ -98,7 +104,11 @@ CHECK_RULE_SCORECARD = " UNION ALL ".join(
 SOURCE_INTEGRITY = " UNION ALL ".join(
     f"SELECT '{name}' AS check_name, count(*) AS violations FROM {latest(table)} WHERE {broken}"
     for name, table, broken in (
-        ("Orders with wrong total_amount", "customer_order", "total_amount + discount_amount <> subtotal + delivery_fee"),
+        (
+            "Orders with wrong total_amount",
+            "customer_order",
+            "total_amount + discount_amount <> subtotal + delivery_fee",
+        ),
         ("Delivery orders missing address_id", "customer_order", "order_type = 'DELIVERY' AND address_id IS NULL"),
         ("Order items with wrong subtotal", "order_item", "subtotal <> quantity * unit_price::DECIMAL(20,2)"),
         ("Payments without matching order", "payment", _dangling("order_id")),

@@ -49,7 +49,9 @@ def reconcile_line_counts(spark: SparkSession, source_dir: str, run_day: date =
         .join(paid, "order_id", "left")
         .selectExpr(f"coalesce(line_fault, {first_label(order_faults, 'STAGED')}) AS outcome", "lines", "amount")
     )
-    every_outcome = inline_rows(spark, [[name] for name in (*line_faults, *order_faults, "STAGED")], {"outcome": "string"})
+    every_outcome = inline_rows(
+        spark, [[name] for name in (*line_faults, *order_faults, "STAGED")], {"outcome": "string"}
+    )
     return summarise(
         outcomes.unionByName(every_outcome, allowMissingColumns=True),
         "outcome",
@@ -72,7 +74,9 @@ def reconcile_payments(spark: SparkSession, source_dir: str) -> DataFrame:
         f"CAST(if(payment_status = 'PAID', total_amount, 0) AS {MONEY}) AS due",
         "payment_status",
     )
-    findings = {"UNEXPECTED": "payment_status <> 'PAID'", "MISSING": "successful_payments = 0", "OVERPAID": "collected > due"}
+    findings = {
+        "UNEXPECTED": "payment_status <> 'PAID'", "MISSING": "successful_payments = 0", "OVERPAID": "collected > due"
+    }
     differences = compared.where("collected <> due").selectExpr("*", f"{first_label(findings, 'UNDERPAID')} AS finding")
     return differences.drop("payment_status")
 

@@ -23,7 +23,8 @@ QUARTILE_PROFILE = f"""
 SELECT spend_quartile, state, count(*) AS member_count, avg(total_spend) AS average_spend,
     any_value(quartile_average) AS quartile_average_spend
 FROM (SELECT *, avg(total_spend) OVER (PARTITION BY spend_quartile) AS quartile_average FROM ({SPEND_QUARTILES}))
-LEFT JOIN (SELECT DISTINCT ON (member_id) member_id, state FROM member_address WHERE is_default = 'Y' ORDER BY address_id)
+LEFT JOIN (SELECT DISTINCT ON (member_id) member_id, state FROM member_address
+    WHERE is_default = 'Y' ORDER BY address_id)
     USING (member_id)
 GROUP BY spend_quartile, state"""
 
@@ -56,6 +57,7 @@ reached(member_id, origin) AS (
     UNION
     SELECT b, origin FROM reached JOIN pairs ON a = member_id WHERE origin < b),
 people AS (SELECT member_id, min(origin) AS circle_id FROM reached GROUP BY member_id),
-led AS (SELECT circle_id, count(*) AS circle_groups FROM people JOIN group_order ON leader_member_id = member_id GROUP BY 1)
+led AS (SELECT circle_id, count(*) AS circle_groups
+    FROM people JOIN group_order ON leader_member_id = member_id GROUP BY 1)
 SELECT member_id, circle_id, count(*) OVER (PARTITION BY circle_id) AS circle_size, circle_groups
 FROM people JOIN led USING (circle_id)"""

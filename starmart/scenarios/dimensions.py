@@ -52,7 +52,9 @@ def _type2_rows(spark: SparkSession, source_dir: str, feed: Feed, run_days: Sequ
 
 def _reject_log(spark: SparkSession, source_dir: str, feed: Feed, run_days: Sequence[date]) -> DataFrame:
     rejects = synced(spark, source_dir, [feed], run_days).read(star.REJECTED_ROWS)
-    return rejects.selectExpr("rejected_date AS run_date", "source_row_ref", "validation_rule", "reject_reason", "raw_snapshot")
+    return rejects.selectExpr(
+        "rejected_date AS run_date", "source_row_ref", "validation_rule", "reject_reason", "raw_snapshot"
+    )
 
 
 def scd1_restaurant_merge(spark: SparkSession, source_dir: str, run_days: Sequence[date] = RUN_DAYS) -> DataFrame:
@@ -143,7 +145,9 @@ def menu_item_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
 def assign_surrogate_keys(spark: SparkSession, source_dir: str, first_run: date = FIRST_RUN) -> DataFrame:
     """Dense keys for all payments, given in two loads of which the second continues from the stored keys."""
     dimension = dimensions.PAYMENTS.dimension
-    declaration = Table("payment_keys", [identifier(dimension.natural_key), identifier(dimension.key), Field("load_no", "int")])
+    declaration = Table(
+        "payment_keys", [identifier(dimension.natural_key), identifier(dimension.key), Field("load_no", "int")]
+    )
     keys = StoredTable(spark, scratch_folder(spark, "keys"), declaration)
     for load_no, as_of in enumerate((first_run, None), 1):
         offered = Extracts(spark, source_dir, as_of).ids("payment")

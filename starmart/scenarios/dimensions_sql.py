@@ -56,7 +56,8 @@ def items(run_day: date) -> str:
 def restaurants(run_day: date) -> str:
     return f"""(
     SELECT restaurant_id AS id, {trimmed("restaurant_name")} AS restaurant_name, {trimmed("category_name")} AS category,
-        upper({trimmed("halal_status")}) AS halal_status, rating_avg AS rating, {trimmed("location_area")} AS location_area
+        upper({trimmed("halal_status")}) AS halal_status, rating_avg AS rating,
+            {trimmed("location_area")} AS location_area
     FROM {latest("restaurant", run_day)}
     WHERE category_name IS NOT NULL AND rating_avg BETWEEN 0 AND 5 AND trim(restaurant_name, ' ') <> '')"""
 
@@ -64,7 +65,8 @@ def restaurants(run_day: date) -> str:
 def vouchers(run_day: date) -> str:
     return f"""(
     SELECT * FROM (
-        SELECT voucher_id AS id, {trimmed("voucher_code")} AS voucher_code, upper({trimmed("voucher_type")}) AS voucher_type,
+        SELECT voucher_id AS id, {trimmed("voucher_code")} AS voucher_code,
+            upper({trimmed("voucher_type")}) AS voucher_type,
             coalesce(discount_amount, 0.00) AS discount_amount, coalesce(min_order_amount, 0.00) AS minimum_order
         FROM {latest("voucher", run_day)})
     WHERE id <> -1 AND voucher_code IS NOT NULL AND discount_amount >= 0 AND minimum_order >= 0)"""
@@ -73,7 +75,8 @@ def vouchers(run_day: date) -> str:
 def companies(run_day: date) -> str:
     return f"""(
     SELECT * FROM (
-        SELECT delivery_company_id AS id, {trimmed("company_name")} AS company_name, coalesce(base_fee, 0.00) AS base_fee,
+        SELECT delivery_company_id AS id, {trimmed("company_name")} AS company_name,
+            coalesce(base_fee, 0.00) AS base_fee,
             upper({trimmed("service_status")}) AS service_status
         FROM {latest("delivery_company", run_day)})
     WHERE id <> -1 AND company_name IS NOT NULL AND base_fee >= 0)"""
@@ -113,17 +116,20 @@ def decisions(judged: Callable[[date], str]) -> str:
         SELECT n.*, o.id IS NULL AS is_new, n.fault IS NULL AND n.attributes <> o.attributes AS differs,
             DATE '{SECOND_RUN}' - 1 > o.first_day AS can_expire
         FROM {judged(SECOND_RUN)} n LEFT JOIN run1 o ON o.id = n.id AND o.fault IS NULL)
-    SELECT *, DATE '{FIRST_RUN}' AS run_date, true AS is_new, if(fault IS NULL, first_day, NULL) AS effective_date FROM run1
+    SELECT *, DATE '{FIRST_RUN}' AS run_date, true AS is_new, if(fault IS NULL, first_day, NULL) AS effective_date
+        FROM run1
     UNION ALL BY NAME
     SELECT * REPLACE (if(differs AND NOT can_expire, 'CK_CUST_DATES', fault) AS fault), DATE '{SECOND_RUN}' AS run_date,
-        CASE WHEN fault IS NULL AND is_new THEN first_day WHEN differs AND can_expire THEN run_date END AS effective_date
+        CASE WHEN fault IS NULL AND is_new THEN first_day
+            WHEN differs AND can_expire THEN run_date END AS effective_date
     FROM run2)"""
 
 
 def validity(key: str = "id") -> str:
     """Expiry date and current flag of rows that each start a version on their ``effective_date``."""
     next_start = f"lead(effective_date) OVER (PARTITION BY {key} ORDER BY effective_date)"
-    return f"coalesce({next_start} - 1, DATE '9999-12-31') AS expiry_date, if({next_start} IS NULL, 'Y', 'N') AS current_flag"
+    return f"""coalesce({next_start} - 1, DATE '9999-12-31') AS expiry_date,
+        if({next_start} IS NULL, 'Y', 'N') AS current_flag"""
 
 
 MEMBER_ATTRIBUTES = "full_name, email, member_type, member_status"
@@ -170,6 +176,12 @@ SELECT run_no, source_name, row_number() OVER (ORDER BY run_no, source_name) AS
     (sum(valid_count) OVER same_day)::BIGINT AS day_valid, (sum(rejected_count) OVER same_day)::BIGINT AS day_rejected
 FROM ({_BATCHES}) WINDOW same_day AS (PARTITION BY source_name, run_date)"""
 
+_PERIOD_BOUNDS = ", ".join(
+    f"""date_trunc('{period}', d)::DATE AS {period}_start_date,
+    (date_trunc('{period}', d) + INTERVAL 1 {period})::DATE - 1 AS {period}_end_date"""
+    for period in ("week", "month", "quarter")
+)
+
 CALENDAR_DIMENSION = f"""
 WITH days AS (
     SELECT unnest(generate_series(DATE '2016-01-01',
@@ -179,10 +191,7 @@ SELECT d AS full_date, row_number() OVER (ORDER BY d) AS date_key, day(d)::INT A
     month(d)::INT AS month_number, monthname(d) AS month_name, quarter(d)::INT AS quarter_number,
     year(d)::INT AS year_number, week(d)::INT AS week_number, if(isodow(d) > 5, 'Y', 'N') AS is_weekend,
     'N' AS is_holiday, NULL::VARCHAR AS holiday_name,
-    {", ".join(
-        f"date_trunc('{p}', d)::DATE AS {p}_start_date, (date_trunc('{p}', d) + INTERVAL 1 {p})::DATE - 1 AS {p}_end_date"
-        for p in ("week", "month", "quarter")
-    )},
+    {_PERIOD_BOUNDS},
     {", ".join(f"if({p}(d) <> {p}(d + 1), 'Y', 'N') AS is_end_of_{p}" for p in ("month", "quarter", "year"))}
 FROM days"""
 
@@ -192,7 +201,8 @@ def successive_versions(judged: str) -> str:
     return f"""(
     WITH RECURSIVE offers AS MATERIALIZED (SELECT * FROM {judged} WHERE fault IS NULL),
     versions AS (
-        (SELECT *, first_day AS effective_date FROM offers QUALIFY extract_date = min(extract_date) OVER (PARTITION BY id))
+        (SELECT *, first_day AS effective_date FROM offers
+            QUALIFY extract_date = min(extract_date) OVER (PARTITION BY id))
         UNION ALL
         (SELECT o.*, greatest(o.extract_date, v.effective_date + 2)
         FROM versions v JOIN offers o
@@ -229,4 +239,5 @@ SELECT * EXCLUDE (current_flag) FROM (
 
 ASSIGN_SURROGATE_KEYS = f"""
 SELECT payment_id, 9999 + row_number() OVER (ORDER BY load_no, payment_id) AS payment_key, load_no
-FROM (SELECT payment_id, if(min(extract_date) <= DATE '{FIRST_RUN}', 1, 2) AS load_no FROM payment GROUP BY payment_id)"""
+FROM (SELECT payment_id, if(min(extract_date) <= DATE '{FIRST_RUN}', 1, 2) AS load_no
+    FROM payment GROUP BY payment_id)"""

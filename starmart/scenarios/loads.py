@@ -60,11 +60,15 @@ def initial_load(spark: SparkSession, source_dir: str, run_day: date = FIRST_RUN
     """Table sizes, logged rejects and reconciliations after the first load."""
     report = loaded(spark, source_dir, run_day)
     rejects = report.warehouse.read(star.REJECTED_ROWS)
-    logged = {f"{feed.name}_REJECTED": rejects.where(f"source_name = {literal(feed.name)}") for feed in (MEMBERS, MENU_ITEMS)}
+    logged = {
+        f"{feed.name}_REJECTED": rejects.where(f"source_name = {literal(feed.name)}") for feed in (MEMBERS, MENU_ITEMS)
+    }
     return report.measures().unionByName(count_rows(logged, "measure", "n"))
 
 
-def incremental_load(spark: SparkSession, source_dir: str, first_run: date = FIRST_RUN, run_day: date = SECOND_RUN) -> DataFrame:
+def incremental_load(
+    spark: SparkSession, source_dir: str, first_run: date = FIRST_RUN, run_day: date = SECOND_RUN
+) -> DataFrame:
     """Table sizes and reconciliations before and after a later load."""
     first = run_initial_load(spark, source_dir, scratch_folder(spark, "warehouse"), first_run)
     before = first.measures().toDF("measure", "n_before")
@@ -72,7 +76,9 @@ def incremental_load(spark: SparkSession, source_dir: str, first_run: date = FIR
     return side_by_side("measure", before, after.toDF("measure", "n_after")).where("measure <> 'DIM_DATE'")
 
 
-def load_restart(spark: SparkSession, source_dir: str, first_run: date = FIRST_RUN, run_day: date = SECOND_RUN) -> DataFrame:
+def load_restart(
+    spark: SparkSession, source_dir: str, first_run: date = FIRST_RUN, run_day: date = SECOND_RUN
+) -> DataFrame:
     """The fact by month after a load that was stopped twice: behind the member dimension, and amid the fact."""
     folder = scratch_folder(spark, "warehouse")
     run_initial_load(spark, source_dir, folder, first_run)
@@ -87,7 +93,9 @@ def fact_full_load(spark: SparkSession, source_dir: str, run_day: date = FIRST_R
     return read_back(warehouse, "order_id", "item_id", "order_date", "member_id", *_ORDER_IDS, *MEASURES)
 
 
-def fact_merge(spark: SparkSession, source_dir: str, first_run: date = FIRST_RUN, run_day: date = SECOND_RUN) -> DataFrame:
+def fact_merge(
+    spark: SparkSession, source_dir: str, first_run: date = FIRST_RUN, run_day: date = SECOND_RUN
+) -> DataFrame:
     """The rows of the fact after a merge, with its ``action`` and the versions that they are bound to."""
     return read_back(
         loaded(spark, source_dir, first_run, run_day).warehouse,
@@ -126,7 +134,9 @@ def reconcile_order_totals(
     return verification.order_total_differences(report.extracts, report.warehouse)
 
 
-def star_sales_report(spark: SparkSession, source_dir: str, first_run: date = FIRST_RUN, run_day: date = SECOND_RUN) -> DataFrame:
+def star_sales_report(
+    spark: SparkSession, source_dir: str, first_run: date = FIRST_RUN, run_day: date = SECOND_RUN
+) -> DataFrame:
     """Net sales after two loads by year, weekend, membership, cuisine, item type and payment method."""
     return star_sales.net_sales(loaded(spark, source_dir, first_run, run_day).warehouse)
 

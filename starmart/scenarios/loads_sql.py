@@ -45,7 +45,8 @@ def _run(n: int, day: date) -> str:
             if({found["DELIVERY_COMPANY"]}, delivery_company_id, -1) AS delivery_company_id,
             payment_id, quantity, unit_price, subtotal, {", ".join(f"{a}::DECIMAL(10,2) AS {a}" for a in _AMOUNTS)}
         FROM kept_{n} WHERE order_id IN (
-            SELECT order_id FROM kept_{n} GROUP BY order_id HAVING count(*) = count(DISTINCT item_id) AND bool_and({sound}))),
+            SELECT order_id FROM kept_{n} GROUP BY order_id
+                HAVING count(*) = count(DISTINCT item_id) AND bool_and({sound}))),
     written_{n} AS (FROM loadable_{n} ANTI JOIN {before} USING ({_COMPARED})),
     fact_{n} AS (
         SELECT w.*, coalesce(f.inserted_in, {n}) AS inserted_in, {n} AS written_in
@@ -61,7 +62,8 @@ def after_runs(runs: int) -> str:
 
 def _differences(n: int) -> str:
     return f"""
-    SELECT order_id, count(*) AS fact_rows, sum(f.total_amount)::DECIMAL(20,2) AS fact_total, o.total_amount AS order_total,
+    SELECT order_id, count(*) AS fact_rows, sum(f.total_amount)::DECIMAL(20,2) AS fact_total,
+        o.total_amount AS order_total,
         (fact_total - order_total)::DECIMAL(20,2) AS difference
     FROM fact_{n} f JOIN {latest("customer_order", _RUN_DAYS[n])} o USING (order_id)
     GROUP BY order_id, o.total_amount HAVING difference <> 0"""
@@ -71,7 +73,9 @@ def _sizes(n: int) -> dict[str, str]:
     """A scalar subquery for the size of every loaded table after run ``n``."""
     rows = {f"DIM_{name}": f"{name}_{n}" for name in _ACCEPTED} | {"FACT_ORDER_SALES": f"fact_{n}"}
     if n == 2:
-        rows |= {"DIM_MEMBER": f"({dimensions.SCD2_MEMBER_SYNC})", "DIM_MENU_ITEM": f"({dimensions.SCD2_MENU_ITEM_SYNC})"}
+        rows |= {
+            "DIM_MEMBER": f"({dimensions.SCD2_MEMBER_SYNC})", "DIM_MENU_ITEM": f"({dimensions.SCD2_MENU_ITEM_SYNC})"
+        }
     return {name: f"(SELECT count(*) FROM {relation})" for name, relation in rows.items()}
 
 
@@ -90,7 +94,8 @@ _REJECTED = {
 }
 
 INITIAL_LOAD = after_runs(1) + " UNION ALL ".join(
-    f"SELECT '{measure}' AS measure, {n} AS n" for measure, n in (_CALENDAR | _sizes(1) | _REJECTED | _mismatches(1)).items()
+    f"SELECT '{measure}' AS measure, {n} AS n"
+    for measure, n in (_CALENDAR | _sizes(1) | _REJECTED | _mismatches(1)).items()
 )
 
 INCREMENTAL_LOAD = after_runs(2) + " UNION ALL ".join(
@@ -109,8 +114,10 @@ def _version_after(versions: str, key: str) -> str:
 
 
 _BOUND_FACT = f"""fact_2 f
-JOIN {_version_after(dimensions.SCD2_MEMBER_SYNC, "member_id")} m ON m.member_id = f.member_id AND m.after_run = f.written_in
-JOIN {_version_after(dimensions.SCD2_MENU_ITEM_SYNC, "item_id")} i ON i.item_id = f.item_id AND i.after_run = f.inserted_in"""
+JOIN {_version_after(dimensions.SCD2_MEMBER_SYNC, "member_id")} m
+    ON m.member_id = f.member_id AND m.after_run = f.written_in
+JOIN {_version_after(dimensions.SCD2_MENU_ITEM_SYNC, "item_id")} i
+    ON i.item_id = f.item_id AND i.after_run = f.inserted_in"""
 
 FACT_MERGE = f"""{after_runs(2)}
 SELECT order_id, f.item_id,
@@ -121,7 +128,8 @@ FROM {_BOUND_FACT}"""
 
 LOAD_RESTART = f"""{after_runs(2)}
 SELECT strftime(order_date, '%Y-%m') AS order_month, count(*) AS fact_rows, count(DISTINCT order_id) AS orders,
-    count(DISTINCT member_key) AS member_versions, sum(total_amount)::DECIMAL(20,2) AS total_amount, 0::BIGINT AS orphan_rows
+    count(DISTINCT member_key) AS member_versions, sum(total_amount)::DECIMAL(20,2) AS total_amount,
+        0::BIGINT AS orphan_rows
 FROM {_BOUND_FACT} GROUP BY 1"""
 
 RECONCILE_ORDER_TOTALS = after_runs(2) + _differences(2)
@@ -129,7 +137,10 @@ RECONCILE_ORDER_TOTALS = after_runs(2) + _differences(2)
 _VERIFIED = {
     "ROWS": _CALENDAR | _sizes(2),
     "ACTIVE": {f"DIM_{name}": f"(SELECT count(*) FROM {name}_2)" for name in ("MEMBER", "MENU_ITEM")},
-    "EXPIRED": {f"DIM_{name}": f"{_sizes(2)[f'DIM_{name}']} - (SELECT count(*) FROM {name}_2)" for name in ("MEMBER", "MENU_ITEM")},
+    "EXPIRED": {
+        f"DIM_{name}": f"{_sizes(2)[f'DIM_{name}']} - (SELECT count(*) FROM {name}_2)"
+        for name in ("MEMBER", "MENU_ITEM")
+    },
     "CHECK": _mismatches(2) | {f"ORPHAN_{name}": "0" for name in ("DATE", "MEMBER", "RESTAURANT", "ITEM")},
 }
 

@@ -61,7 +61,9 @@ def clear_pickup_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
     before = groups.replace(Extracts(spark, source_dir).latest("group_order")).read()
     after = groups.replace(update_where(before, "order_type = 'PICKUP'", address_id="NULL")).read()
     compared = after.join(before.selectExpr("group_order_id", "address_id AS old_address_id"), "group_order_id")
-    return compared.selectExpr("group_order_id", "order_type", "address_id", "NOT address_id <=> old_address_id AS changed")
+    return compared.selectExpr(
+        "group_order_id", "order_type", "address_id", "NOT address_id <=> old_address_id AS changed"
+    )
 
 
 def _order_lines(spark: SparkSession, source_dir: str, as_of: date | None = None) -> DataFrame:

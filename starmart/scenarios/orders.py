@@ -44,14 +44,18 @@ def _store_with_errors(rows: DataFrame, output_dir: str | None, table: Table, ke
 def order_settlement(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every order's amounts at current terms, and whether it redeems a voucher."""
     tables = settle_orders(spark, source_dir, output_dir or scratch_folder(spark, "settlement"))
-    return tables["customer_order"].selectExpr("order_id", *ORDER_AMOUNTS, f"({rules.IS_REDEMPTION}) IS TRUE AS redeemed")
+    return tables["customer_order"].selectExpr(
+        "order_id", *ORDER_AMOUNTS, f"({rules.IS_REDEMPTION}) IS TRUE AS redeemed"
+    )
 
 
 def expand_group_orders(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """New orders for the leaders and joined participants of all groups, numbered after the existing orders."""
     first_id = next_key(Extracts(spark, source_dir).raw("customer_order"), "order_id", first=None)
     orders = rules.individual_orders(*_latest(spark, source_dir, "group_order", "group_order_participant"), first_id)
-    unpriced = derive(orders.selectExpr("order_id", "* EXCEPT (order_id)"), **dict.fromkeys(ORDER_AMOUNTS, f"CAST(0 AS {MONEY})"))
+    unpriced = derive(
+        orders.selectExpr("order_id", "* EXCEPT (order_id)"), **dict.fromkeys(ORDER_AMOUNTS, f"CAST(0 AS {MONEY})")
+    )
     return _store(unpriced, output_dir, "customer_order").drop(*ORDER_AMOUNTS)
 
 
@@ -85,14 +89,18 @@ def apply_vouchers(spark: SparkSession, source_dir: str, output_dir: str | None
 
 def sync_participant_totals(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every group participant with the total of their largest order in that group."""
-    participants = rules.with_individual_totals(*_latest(spark, source_dir, "group_order_participant", "customer_order"))
+    participants = rules.with_individual_totals(
+        *_latest(spark, source_dir, "group_order_participant", "customer_order")
+    )
     stored = _store(participants, output_dir, "group_order_participant")
     return stored.selectExpr("participant_id", "group_order_id", "member_id", "matched", "individual_total")
 
 
 def derive_deliveries(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The delivery that each delivery order's status implies."""
-    return _store(rules.deliveries_for(*_latest(spark, source_dir, "customer_order", "member_address")), output_dir, "delivery")
+    return _store(
+        rules.deliveries_for(*_latest(spark, source_dir, "customer_order", "member_address")), output_dir, "delivery"
+    )
 
 
 def derive_payments(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -102,4 +110,6 @@ def derive_payments(spark: SparkSession, source_dir: str, output_dir: str | None
 
 def derive_redemptions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The ledger of vouchers redeemed by paid orders."""
-    return _store(rules.redemptions_for(*_latest(spark, source_dir, "customer_order")), output_dir, "voucher_redemption")
+    return _store(
+        rules.redemptions_for(*_latest(spark, source_dir, "customer_order")), output_dir, "voucher_redemption"
+    )

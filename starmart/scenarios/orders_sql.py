@@ -10,7 +10,8 @@ EXPAND_GROUP_ORDERS = """
 WITH people AS (
     SELECT group_order_id, NULL::BIGINT AS participant_id, leader_member_id AS member_id, 18 AS minutes FROM group_order
     UNION ALL
-    SELECT group_order_id, participant_id, member_id, 22 FROM group_order_participant WHERE participant_status = 'JOINED'),
+    SELECT group_order_id, participant_id, member_id, 22 FROM group_order_participant
+        WHERE participant_status = 'JOINED'),
 numbered AS (
     SELECT *, (SELECT coalesce(max(order_id), 0) FROM customer_order)
         + row_number() OVER (ORDER BY minutes, group_order_id, member_id, participant_id) AS order_id
@@ -40,7 +41,8 @@ GROUP BY order_id, o.subtotal HAVING sum(l.subtotal) <> o.subtotal"""
 
 def _fees(orders: str) -> str:
     return f"""
-    SELECT order_id, delivery_company_id, fee AS delivery_fee, (subtotal + fee - discount_amount)::DECIMAL(20,2) AS total_amount
+    SELECT order_id, delivery_company_id, fee AS delivery_fee,
+        (subtotal + fee - discount_amount)::DECIMAL(20,2) AS total_amount
     FROM (
         SELECT o.order_id, c.delivery_company_id, o.subtotal, o.discount_amount,
             ((d.waiver_flag IS DISTINCT FROM 'Y')::INT * (
@@ -56,7 +58,8 @@ def _fees(orders: str) -> str:
 
 def _discounts(orders: str) -> str:
     return f"""
-    SELECT order_id, voucher_id, eligible, discount AS discount_amount, (gross - discount)::DECIMAL(20,2) AS total_amount
+    SELECT order_id, voucher_id, eligible, discount AS discount_amount,
+        (gross - discount)::DECIMAL(20,2) AS total_amount
     FROM (
         SELECT o.order_id, o.voucher_id, o.subtotal + o.delivery_fee AS gross, coalesce(v.discount_amount, 0) AS worth,
             v.voucher_status = 'ACTIVE' AND o.subtotal >= coalesce(v.min_order_amount, 0)
@@ -74,7 +77,8 @@ ORDER_SETTLEMENT = f"""
 WITH priced AS (
     SELECT o.* REPLACE (coalesce(l.amount, 0)::DECIMAL(20,2) AS subtotal, 0 AS discount_amount)
     FROM {_ORDERS} o
-    LEFT JOIN (SELECT order_id, sum(subtotal) AS amount FROM ({PRICE_ORDER_LINES}) GROUP BY order_id) l USING (order_id)),
+    LEFT JOIN (SELECT order_id, sum(subtotal) AS amount FROM ({PRICE_ORDER_LINES}) GROUP BY order_id) l
+        USING (order_id)),
 charged AS (
     SELECT o.* REPLACE (coalesce(f.delivery_fee, 0)::DECIMAL(20,2) AS delivery_fee)
     FROM priced o LEFT JOIN ({_fees("priced")}) f USING (order_id))

@@ -10,12 +10,14 @@ from starmart.sources.extracts_sql import latest, trimmed
 
 STREAM_PAYMENT_UPSERT = f"""
 SELECT payment_id, 9999 + row_number() OVER (ORDER BY first_seen > DATE '{FIRST_RUN}', payment_id) AS payment_key,
-    upper({trimmed("payment_method")}) AS payment_method, upper({trimmed("payment_status")}) AS payment_status, extract_date
+    upper({trimmed("payment_method")}) AS payment_method, upper({trimmed("payment_status")}) AS payment_status,
+        extract_date
 FROM (
     SELECT DISTINCT ON (payment_id) *, min(extract_date) OVER (PARTITION BY payment_id) AS first_seen
     FROM payment WHERE trim(payment_method, ' ') <> '' ORDER BY extract_date DESC)"""
 
-_ITEM_OFFERS = f"(SELECT *, extract_date AS last_day FROM {dimensions.judged_items('(SELECT DISTINCT * FROM menu_item)')})"
+_ITEMS = dimensions.judged_items("(SELECT DISTINCT * FROM menu_item)")
+_ITEM_OFFERS = f"(SELECT *, extract_date AS last_day FROM {_ITEMS})"
 
 STREAM_MENU_ITEM_HISTORY = f"""
 SELECT id AS item_id, effective_date,

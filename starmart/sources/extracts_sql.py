@@ -12,7 +12,8 @@ def latest(table: str, as_of: date = date.max) -> str:
     if table not in NIGHTLY_TABLES:
         return f"(SELECT * FROM {table})"
     key = SOURCE_TABLES[table].id
-    return f"(SELECT DISTINCT ON ({key}) * FROM {table} WHERE extract_date <= DATE '{as_of}' ORDER BY extract_date DESC)"
+    return f"""(
+    SELECT DISTINCT ON ({key}) * FROM {table} WHERE extract_date <= DATE '{as_of}' ORDER BY extract_date DESC)"""
 
 
 def trimmed(column: str) -> str:

@@ -35,5 +35,7 @@ _COLUMNS = {
 def read_trade(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of the general sales star, with a key called the same in every table that has it."""
     columns = _COLUMNS[name]
-    rows = spark.read.schema(", ".join(f"{stored} {kind}" for stored, kind, _ in columns)).parquet(f"{folder}/{name}.parquet")
+    rows = spark.read.schema(
+        ", ".join(f"{stored} {kind}" for stored, kind, _ in columns)
+    ).parquet(f"{folder}/{name}.parquet")
     return rows.toDF(*(alias for _, _, alias in columns))

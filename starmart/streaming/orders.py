@@ -76,7 +76,9 @@ class DailyRevenue(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str):
         super().__init__(spark, output_dir)
-        self.orders = _state(spark, output_dir, CUSTOMER_ORDER, "restaurant_id", "order_datetime", "order_status", "total_amount")
+        self.orders = _state(
+            spark, output_dir, CUSTOMER_ORDER, "restaurant_id", "order_datetime", "order_status", "total_amount"
+        )
         cell = {"restaurant_id": "bigint", "order_date": "date"}
         types = {**cell, "orders": "bigint", "completed_orders": "bigint", "revenue": WIDE_MONEY}
         self.summary = UpsertTable(spark, output_dir, "daily_revenue", types, list(cell))
@@ -105,7 +107,9 @@ class DailyRevenue(StreamJob):
             revenue=total(f"{completed} * total_amount"),
         )
         both = self.summary.rows_for(differences.selectExpr(*cell)).unionByName(differences)
-        return summarise(both, cell, orders="sum(orders)", completed_orders="sum(completed_orders)", revenue=total("revenue"))
+        return summarise(
+            both, cell, orders="sum(orders)", completed_orders="sum(completed_orders)", revenue=total("revenue")
+        )
 
     def read(self) -> DataFrame:
         return self.summary.read().where("orders > 0")

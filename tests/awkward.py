@@ -42,10 +42,14 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 
     def untidy(*values: str, null: bool = True) -> str | None:
         value = pick(values)
-        return mostly(value, f"  {value} ", value.lower(), value + "\t", value + "\u00a0", "", "  ", value * 60, *[None] * null)
+        return mostly(
+            value, f"  {value} ", value.lower(), value + "\t", value + "\u00a0", "", "  ", value * 60, *[None] * null
+        )
 
     def amount(top: int = 6000) -> Decimal:
-        return mostly(Decimal(rng.randrange(top)) / 100, Decimal(0), Decimal("0.02"), Decimal("-3.35"), LARGEST, share=0.06)
+        return mostly(
+            Decimal(rng.randrange(top)) / 100, Decimal(0), Decimal("0.02"), Decimal("-3.35"), LARGEST, share=0.06
+        )
 
     def moment() -> datetime:
         return mostly(datetime(2025, 7, 1) + timedelta(minutes=rng.randrange(500_000)), *_EDGE_TIMES, share=0.2)
@@ -210,7 +214,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         ),
         "part": table("p_partkey", vouchers, p_type=lambda: mostly(pick(categories), None, share=0.3)),
         "orders": table(
-            "o_orderkey", addresses, o_custkey=lambda: among(members, optional=True), o_orderdate=lambda: mostly(moment(), None)
+            "o_orderkey",
+            addresses,
+            o_custkey=lambda: among(members, optional=True),
+            o_orderdate=lambda: mostly(moment(), None),
         ),
         "lineitem": table(
             "l_orderkey",

@@ -96,7 +96,11 @@ USUAL = {
     "payment_amount": 10,
     "delivery_status": "DELIVERED",
 }
-_USUAL_IN = {"customer_order": {"payment_status": "PAID"}, "payment": {"payment_status": "SUCCESS"}, "delivery": {"address_id": 1}}
+_USUAL_IN = {
+    "customer_order": {"payment_status": "PAID"},
+    "payment": {"payment_status": "SUCCESS"},
+    "delivery": {"address_id": 1},
+}
 
 
 def _column(values: Sequence[object], kind: str) -> pa.Array:
@@ -111,13 +115,17 @@ def _column(values: Sequence[object], kind: str) -> pa.Array:
 def frame(spark: SparkSession, schema: str, rows: Sequence[Sequence[object]]) -> DataFrame:
     """A DataFrame with a schema such as ``"id bigint, name string"``."""
     fields = [field.split(" ") for field in schema.split(", ")]
-    return spark.createDataFrame(pa.table({name: _column([row[n] for row in rows], kind) for n, (name, kind) in enumerate(fields)}))
+    return spark.createDataFrame(
+        pa.table({name: _column([row[n] for row in rows], kind) for n, (name, kind) in enumerate(fields)})
+    )
 
 
 def _extract(name: str, rows: Sequence[Row]) -> pa.Table:
     assert all(row.keys() <= TYPES[name].keys() for row in rows), f"unknown column for {name}"
     filled = [{**USUAL, **_USUAL_IN.get(name, {}), **row} for row in rows]
-    return pa.table({column: _column([row.get(column) for row in filled], kind) for column, kind in TYPES[name].items()})
+    return pa.table(
+        {column: _column([row.get(column) for row in filled], kind) for column, kind in TYPES[name].items()}
+    )
 
 
 def write_tables(folder: Path, **tables: Sequence[Row]) -> str:

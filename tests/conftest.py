@@ -19,7 +19,9 @@ TEST_SETTINGS = {
 }
 
 # An example is a Spark job, so there are few of them and each holds many cases.
-settings.register_profile("spark", max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+settings.register_profile(
+    "spark", max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 settings.load_profile("spark")
 
 

@@ -31,7 +31,9 @@ both_plans = pytest.mark.parametrize("totals", [window_totals, join_totals])
 
 def spread(spark, totals, orders) -> list[list[list]]:
     """For each order, its discount shares, fee shares and totals in line order."""
-    rows = [(n, line, weight, *header) for n, (lines, *header) in enumerate(orders) for line, weight in enumerate(lines)]
+    rows = [
+        (n, line, weight, *header) for n, (lines, *header) in enumerate(orders) for line, weight in enumerate(lines)
+    ]
     shared = spread_order_amounts(frame(spark, SCHEMA, rows[::-1]), totals)
     found = rows_of(shared, "order_id", "order_item_id", *SHARES, "total_amount")
     return [[[row[column] for row in found if row[0] == n] for column in (2, 3, 4)] for n in range(len(orders))]
@@ -40,7 +42,9 @@ def spread(spark, totals, orders) -> list[list[list]]:
 @both_plans
 def test_worked_examples(spark, totals):
     results = spread(spark, totals, [case[:4] for case in CASES.values()])
-    assert dict(zip(CASES, results)) == {name: [amounts(*column) for column in case[4:]] for name, case in CASES.items()}
+    assert dict(zip(CASES, results)) == {
+        name: [amounts(*column) for column in case[4:]] for name, case in CASES.items()
+    }
 
 
 money = st.integers(-500, 20_000).map(lambda cents: Decimal(cents) / 100)

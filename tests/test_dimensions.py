@@ -36,9 +36,13 @@ def sync(spark, tmp_path, warehouse):
 
 def test_a_member_is_added_versioned_and_then_left_alone(sync, warehouse):
     assert sync(MEMBERS, "2025-03-10", {"member_id": 88, "registration_date": "2024-01-15 18:30"}) == (1, 1, 0)
-    assert sync(MEMBERS, "2025-04-01", {"member_id": 88, "email": "new@example.org", "member_status": "SUSPENDED"}) == (1, 1, 0)
+    assert sync(
+        MEMBERS, "2025-04-01", {"member_id": 88, "email": "new@example.org", "member_status": "SUSPENDED"}
+    ) == (1, 1, 0)
     version = warehouse[star.DIM_MEMBER].version
-    assert sync(MEMBERS, "2025-05-01", {"member_id": 88, "email": " NEW@example.org", "member_status": "suspended"}) == (1, 0, 0)
+    assert sync(
+        MEMBERS, "2025-05-01", {"member_id": 88, "email": " NEW@example.org", "member_status": "suspended"}
+    ) == (1, 0, 0)
     assert warehouse[star.DIM_MEMBER].version == version
     columns = ("member_key", "member_status", "effective_date", "expiry_date", "current_flag", "changed_columns")
     assert rows_of(version_history(warehouse, MEMBERS, [88]), *columns) == [
@@ -59,7 +63,9 @@ def test_a_change_waits_until_the_version_is_two_days_old(sync, warehouse):
 
 def test_menu_items_are_versioned_by_name_but_not_by_price(sync, warehouse):
     sync(MENU_ITEMS, "2025-01-01", {"item_id": 1}, {"item_id": 2}, {"item_id": 3})
-    changes = [{"item_id": 1, "price": 99}, {"item_id": 2, "item_name": "Fancy Noodles"}, {"item_id": 3, "item_name": " "}]
+    changes = [
+        {"item_id": 1, "price": 99}, {"item_id": 2, "item_name": "Fancy Noodles"}, {"item_id": 3, "item_name": " "}
+    ]
     assert sync(MENU_ITEMS, "2025-02-01", *changes) == (2, 1, 0)
     assert rows_of(warehouse.read(star.DIM_MENU_ITEM), "item_id", "effective_date", "current_flag") == [
         (1, date(2000, 1, 1), "Y"),
@@ -73,13 +79,21 @@ def test_rejects_are_logged_with_their_first_fault_while_valid_rows_load(spark,
     members = [{"member_status": "PROBATION"}, {"full_name": "  ", "email": None}, {"email": "nobody"}, {}]
     source = write_tables(
         tmp_path,
-        member_account=[{"member_id": n, "full_name": "Al", "email": "a@b.c", **row} for n, row in enumerate(members, 1)],
-        menu_item=[{"item_id": 1, "category_name": " "}, {"item_id": 2, "category_name": None}, {"item_id": 3, "item_type": None}],
+        member_account=[
+            {"member_id": n, "full_name": "Al", "email": "a@b.c", **row} for n, row in enumerate(members, 1)
+        ],
+        menu_item=[
+            {"item_id": 1, "category_name": " "},
+            {"item_id": 2, "category_name": None},
+            {"item_id": 3, "item_type": None},
+        ],
     )
     sync_dimensions(Extracts(spark, source), warehouse, date(2026, 1, 1), [MEMBERS, MENU_ITEMS])
 
     log = warehouse.read(star.REJECTED_ROWS)
-    assert rows_of(log, "reject_id", "batch_id", "source_name", "source_row_ref", "validation_rule", "reject_reason") == [
+    assert rows_of(
+        log, "reject_id", "batch_id", "source_name", "source_row_ref", "validation_rule", "reject_reason"
+    ) == [
         (1, 1, "MEMBER", "member_id=1", "INVALID_STATUS_VALUE", "Invalid member_status: PROBATION"),
         (2, 1, "MEMBER", "member_id=2", "NULL_REQUIRED_FIELD", "NULL full_name"),
         (3, 1, "MEMBER", "member_id=3", "DB_CONSTRAINT_ERROR", "CK_CUST_EMAIL"),
@@ -109,7 +123,9 @@ def test_a_batch_is_pending_while_it_runs_and_failed_if_it_raises(warehouse):
 def test_type_1_overwrites_in_place_and_sees_changes_to_null(sync, warehouse):
     sync(PAYMENTS, "2025-01-01", *({"payment_id": n, "order_id": n} for n in (5, 6, 7)))
     changes = {5: {"payment_status": None}, 6: {"payment_method": " fpx"}, 7: {"payment_method": ""}, 1: {}}
-    assert sync(PAYMENTS, "2025-02-01", *({"payment_id": n, "order_id": n, **row} for n, row in changes.items())) == (3, 2, 0)
+    assert sync(
+        PAYMENTS, "2025-02-01", *({"payment_id": n, "order_id": n, **row} for n, row in changes.items())
+    ) == (3, 2, 0)
     assert rows_of(warehouse.read(star.DIM_PAYMENT).drop("inserted_date")) == [
         (10_000, 5, "FPX", None, date(2025, 2, 1)),
         (10_001, 6, "FPX", "SUCCESS", None),

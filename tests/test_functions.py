@@ -19,7 +19,9 @@ def evaluate(spark, *expressions: str) -> list:
 
 def test_literals_come_back_unchanged(spark):
     texts = ["it's", "back\\slash", "${env:HOME}", "two\nlines", "麺 🍜", "", "100%_"]
-    values = [*texts, None, True, -(2**40), 0.1, Decimal("-1.50"), date(9999, 12, 31), datetime(2026, 3, 29, 2, 30, 0, 1)]
+    values = [
+        *texts, None, True, -(2**40), 0.1, Decimal("-1.50"), date(9999, 12, 31), datetime(2026, 3, 29, 2, 30, 0, 1)
+    ]
     assert evaluate(spark, *map(literal, values)) == values
 
 
@@ -30,7 +32,9 @@ def test_tidying_removes_only_spaces(spark):
 
 
 def test_padding_never_cuts(spark):
-    numbers = [padded("42", 6, zeros=True), padded("-42", 6, zeros=True), padded("1234567", 6, zeros=True), padded("7", 3)]
+    numbers = [
+        padded("42", 6, zeros=True), padded("-42", 6, zeros=True), padded("1234567", 6, zeros=True), padded("7", 3)
+    ]
     assert evaluate(spark, *numbers) == ["000042", "-00042", "1234567", "  7"]
 
 
@@ -43,7 +47,11 @@ def test_null_is_neither_in_nor_out_of_a_list(spark):
 
 
 def test_first_match_wins(spark):
-    choices = [first_label({"a": "1 = NULL", "b": "true", "c": "true"}), first_label({"a": "false"}), recode("NULL", {"x": "y"}, "z")]
+    choices = [
+        first_label({"a": "1 = NULL", "b": "true", "c": "true"}),
+        first_label({"a": "false"}),
+        recode("NULL", {"x": "y"}, "z"),
+    ]
     assert evaluate(spark, *choices) == ["b", None, "z"]
 
 
@@ -57,7 +65,9 @@ def amounts_up_to(digits: int):
 
 
 @given(st.lists(st.tuples(*[amounts_up_to(10)] * 3), min_size=30, max_size=60))
-@example([tuple(map(Decimal, case)) for case in (("0.01", "49999.99", "100000"), ("-0.25", "10", "20"), ("1", "1", "0"))])
+@example(
+    [tuple(map(Decimal, case)) for case in (("0.01", "49999.99", "100000"), ("-0.25", "10", "20"), ("1", "1", "0"))]
+)
 def test_shares_and_percentages_are_rounded_once(spark, cases):
     rows = frame(spark, "a decimal(10,2), b decimal(10,2), c decimal(10,2)", cases)
     for a, b, c, shared, percent in rows_of(rows, "*", share("a", "b", "c"), percent_of("a", "b")):

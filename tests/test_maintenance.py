@@ -20,7 +20,10 @@ def test_an_interrupted_purge_is_finished_by_the_next(spark, tmp_path, monkeypat
         member_account=[{"member_id": 1, "member_status": " deactivated"}, {"member_id": 2, "member_status": None}],
         member_address=[{"address_id": n, "member_id": n} for n in (1, 2, 3)],
         customer_order=[{"order_id": n, "member_id": n} for n in (1, 2, 3)],
-        **{name: [{f"{name}_id": n, "order_id": n} for n in (1, 2, 4)] for name in ("order_item", "payment", "delivery")},
+        **{
+            name: [{f"{name}_id": n, "order_id": n} for n in (1, 2, 4)]
+            for name in ("order_item", "payment", "delivery")
+        },
     )
     files = {path: path.read_bytes() for path in (tmp_path / "source").glob("*/*")}
     take_snapshot(spark, source, tmp_path / "snapshot", MEMBER_DATA)
@@ -35,6 +38,8 @@ def test_an_interrupted_purge_is_finished_by_the_next(spark, tmp_path, monkeypat
         patch.setattr(StoredTable, "replace", fail_on_addresses)
         erase_members(spark, tmp_path / "snapshot")
 
-    left = {name: [row[0] for row in rows_of(rows)] for name, rows in erase_members(spark, tmp_path / "snapshot").items()}
+    left = {
+        name: [row[0] for row in rows_of(rows)] for name, rows in erase_members(spark, tmp_path / "snapshot").items()
+    }
     assert list(left.values()) == [[2], [2, 3], [2, 3], [2, 4], [2, 4], [2, 4]]
     assert {path: path.read_bytes() for path in (tmp_path / "source").glob("*/*")} == files

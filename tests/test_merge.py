@@ -64,7 +64,9 @@ def test_a_null_condition_neither_updates_nor_deletes(target):
 
 
 def test_defaults_fill_omitted_columns_but_not_nulls(spark):
-    table = Table("t", [identifier("id"), text("note", optional=True), flag("deal"), flag("budget"), money("fee", default=0)])
+    table = Table(
+        "t", [identifier("id"), text("note", optional=True), flag("deal"), flag("budget"), money("fee", default=0)]
+    )
     completed = apply_defaults(frame(spark, "deal string, extra int, id int", [(None, 9, 1)]), table)
     assert dict(completed.dtypes) == table.types
     assert rows_of(completed) == [(1, None, None, "N", 0)]

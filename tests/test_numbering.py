@@ -15,7 +15,9 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_numbers_follow_the_order_however_the_input_is_split(spark, partitions):
     ids = random.Random(0).sample(range(-(2**61), 2**61), 500)
-    numbered, counts = number_rows(frame(spark, "id bigint", [[n] for n in ids]).repartition(partitions), ["id"], "n", 100)
+    numbered, counts = number_rows(
+        frame(spark, "id bigint", [[n] for n in ids]).repartition(partitions), ["id"], "n", 100
+    )
     assert rows_of(numbered) == [(value, n) for n, value in enumerate(sorted(ids), 100)]
     assert counts == {None: 500}
 
@@ -64,6 +66,8 @@ def test_ranks_hold_when_groups_and_ties_span_partitions(spark, measure):
 
 
 def test_tops_break_or_keep_ties(spark):
-    rows = frame(spark, "name string, grp string, sales int", [(None, "x", 5), ("b", "x", 5), ("a", "x", 1), ("c", None, 9)])
+    rows = frame(
+        spark, "name string, grp string, sales int", [(None, "x", 5), ("b", "x", 5), ("a", "x", 1), ("c", None, 9)]
+    )
     assert rows_of(top_rows(rows, "sales", "name", 2), "place", "name") == [(1, "c"), (2, "b")]
     assert rows_of(top_per_group(rows, "grp", "sales"), "name") == [("b",), ("c",), (None,)]

@@ -26,7 +26,9 @@ def plan_of(rows: DataFrame) -> str:
 
 
 def largest_task_share(rows: DataFrame) -> float:
-    sizes = [size for _, size in summarise(rows.selectExpr("spark_partition_id() AS task"), "task", n="count(1)").collect()]
+    sizes = [
+        size for _, size in summarise(rows.selectExpr("spark_partition_id() AS task"), "task", n="count(1)").collect()
+    ]
     return max(sizes) / sum(sizes)
 
 
@@ -53,7 +55,9 @@ def as_on_a_cluster(configure, many_partitions):
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, skewed):
     table = latest_rows(spark.range(40_000).selectExpr("id % 20000 AS key", "id AS version"), "key", "version")
-    plain, split = (joined.where("id + version >= 0") for joined in (skewed.join(table, "key"), lookup(skewed, table, "key")))
+    plain, split = (
+        joined.where("id + version >= 0") for joined in (skewed.join(table, "key"), lookup(skewed, table, "key"))
+    )
     assert largest_task_share(plain) > 0.33
     assert largest_task_share(split) < 0.1
 

@@ -66,7 +66,9 @@ def test_settlement_chains_the_rules_and_derives_from_their_result(spark, tmp_pa
 def test_single_rules_store_all_rows_and_their_failed_lookups(spark, tmp_path):
     source = write_orders(tmp_path)
     assert price_order_lines(spark, source, f"{tmp_path}/lines").count() == 3
-    assert rows_of(StoredTable(spark, tmp_path / "lines", "lookup_errors").read()) == [("order_item", 4, "UNKNOWN_ITEM")]
+    assert rows_of(
+        StoredTable(spark, tmp_path / "lines", "lookup_errors").read()
+    ) == [("order_item", 4, "UNKNOWN_ITEM")]
     assert apply_vouchers(spark, source, f"{tmp_path}/orders").count() == 3
     assert StoredTable(spark, tmp_path / "orders", "customer_order").read().count() == 4
     assert rows_of(StoredTable(spark, tmp_path / "orders", "lookup_errors").read(), "row_id") == [(4,)]
@@ -74,6 +76,8 @@ def test_single_rules_store_all_rows_and_their_failed_lookups(spark, tmp_path):
 
 def test_the_tariff_is_the_callers(spark, tmp_path):
     names = ("customer_order", "member_address", "delivery", "delivery_company")
-    flat = Tariff(basket_fees={}, small_basket_fee=Decimal(0), far_states=(), near_fee=Decimal(1), surcharge=Decimal(10))
+    flat = Tariff(
+        basket_fees={}, small_basket_fee=Decimal(0), far_states=(), near_fee=Decimal(1), surcharge=Decimal(10)
+    )
     charged = with_delivery_fees(*map(Extracts(spark, write_orders(tmp_path)).latest, names), flat)
     assert rows_of(charged.where("fee_applies"), "order_id", "delivery_fee") == [(1, 15), (3, 0)]

@@ -47,7 +47,9 @@ def assert_final(job, landing) -> None:
     for key in (column for column in result.columns if column.endswith("_key")):
         assert rows_of(result, f"count(1) = count(DISTINCT {key})", f"min({key})") == [(True, 10_000)]
     columns = [column for column in result.columns if not column.endswith("_key")]
-    assert_same_rows(rows_of(result, *columns), sql_rows(landing, f"SELECT {', '.join(columns)} FROM ({JOBS[type(job)][0]})"))
+    assert_same_rows(
+        rows_of(result, *columns), sql_rows(landing, f"SELECT {', '.join(columns)} FROM ({JOBS[type(job)][0]})")
+    )
 
 
 def everything_stored(spark, folder) -> dict[str, list[tuple]]:
@@ -98,7 +100,9 @@ def test_a_hasty_item_change_is_logged_and_not_retried(spark, tmp_path):
     names = {"2025-01-01": "A", "2025-01-10": "B", "2025-01-11": "C", "2025-01-20": "B"}
     rows = [{"item_name": name, "extract_date": day} for day, name in names.items()]
     job = MenuItemHistory(spark, tmp_path / "output")
-    job.catch_up(write_tables(tmp_path / "landing", menu_item=[*rows, {"item_type": "SNACK", "extract_date": "2025-01-30"}]))
+    job.catch_up(
+        write_tables(tmp_path / "landing", menu_item=[*rows, {"item_type": "SNACK", "extract_date": "2025-01-30"}])
+    )
     assert rows_of(job.read(), "item_name", "string(effective_date)") == [("A", "2000-01-01"), ("B", "2025-01-10")]
     rejects = rows_of(job.rejects.read(), "string(extract_date)", "reject_reason")
     assert rejects == [("2025-01-11", "CK_ITEM_DATES"), ("2025-01-30", "CK_ITEM_TYPE")]
@@ -122,7 +126,10 @@ def test_the_warehouse_stream_equals_batch_loads_however_a_wave_is_cut(spark, tm
         return WarehouseStream(spark, landing, tmp_path / "warehouse")
 
     def deliver(is_due, half: int) -> None:
-        write_tables(landing, **{name: [row for row in TABLES[name][half::2] if is_due(row["extract_date"])] for name in NIGHTLY_TABLES})
+        write_tables(
+            landing,
+            **{name: [row for row in TABLES[name][half::2] if is_due(row["extract_date"])] for name in NIGHTLY_TABLES},
+        )
 
     deliver(lambda day: day <= FIRST_RUN, 0)
     stream().take_in()
