@@ -1,4 +1,4 @@
-"""Literals, conditions and CASE expressions."""
+"""Literals, lists, conditions and CASE expressions."""
 
 from __future__ import annotations
 
@@ -17,9 +17,23 @@ def as_list(names: Names) -> list[str]:
     return [names] if isinstance(names, str) else list(names)
 
 
-def commas(names: Names) -> str:
-    """One name or several, as a SQL list."""
-    return ", ".join(as_list(names))
+def commas(items: str | Iterable[str]) -> str:
+    """One name or expression, or several, as a SQL list."""
+    return items if isinstance(items, str) else ", ".join(items)
+
+
+def array(items: Iterable[str]) -> str:
+    return f"array({commas(items)})"
+
+
+def struct(**fields: object) -> str:
+    """A struct with a field for each named expression."""
+    return f"struct({commas(f'{value} AS {name}' for name, value in fields.items())})"
+
+
+def row_each(structs: Iterable[str]) -> str:
+    """A generator that turns a row into one row per struct, with the structs' fields as columns."""
+    return f"inline({array(structs)})"
 
 
 def quoted(name: str) -> str:
@@ -51,6 +65,11 @@ def literal(value: object) -> str:
     raise TypeError(f"no SQL literal for {value!r}")
 
 
+def value_at(position: str, values: Iterable[object]) -> str:
+    """The one of ``values`` at a ``position`` that counts from 0; null if that is null."""
+    return f"get({array(map(literal, values))}, {position})"
+
+
 def one_of(column: str, values: Iterable[object]) -> str:
     """Whether ``column`` is among ``values``; null if the column is, and false if there are no values."""
     listed = ", ".join(map(literal, values))

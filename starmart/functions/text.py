@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from starmart.functions.sql import literal, one_of
+from starmart.functions.sql import commas, literal, one_of
 
 
 def tidy(column: str) -> str:
@@ -32,7 +32,13 @@ def padded(number: str, width: int, zeros: bool = False) -> str:
     return f"format_string('%{'0' if zeros else ''}{width}d', {number})"
 
 
+def true_labels(conditions: Mapping[str, str]) -> str:
+    """The labels of all true conditions, joined by commas."""
+    labels = (f"if({condition}, {literal(label)}, NULL)" for label, condition in conditions.items())
+    return f"concat_ws(',', {commas(labels)})"
+
+
 def labelled(columns: Mapping[str, str]) -> str:
     """``label=value`` for every column, joined by bars, with the word NULL for a missing value."""
     parts = (f"{literal(label + '=')} || coalesce(string({column}), 'NULL')" for label, column in columns.items())
-    return f"concat_ws('|', {', '.join(parts)})"
+    return f"concat_ws('|', {commas(parts)})"

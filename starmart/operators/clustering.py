@@ -12,7 +12,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from starmart.functions.sql import commas, literal
+from starmart.functions.sql import array, commas, literal, struct
 from starmart.operators.rows import derive, summarise
 
 Centres = dict[int, np.ndarray]
@@ -36,7 +36,7 @@ class _Points:
             "_cluster",
             size="count(1)",
             moved="count_if(_cluster <> _before)",
-            sums=f"array({commas([f'sum({axis})' for axis in self.axes])})",
+            sums=array(f"sum({axis})" for axis in self.axes),
         ).collect()
         return {row._cluster: np.array(row.sums) / row.size for row in sorted(found)}, sum(row.moved for row in found)
 
@@ -51,13 +51,13 @@ class _Points:
 
     def nearest(self, centres: Centres) -> str:
         """The SQL for the cluster whose centre is nearest to a row."""
-        pairs = [f"struct({score} AS score, {n} AS cluster)" for n, score in zip(centres, self._scores(centres))]
-        return f"array_min(array({commas(pairs)})).cluster"
+        scored = array(struct(score=score, cluster=n) for n, score in zip(centres, self._scores(centres)))
+        return f"array_min({scored}).cluster"
 
     def farthest(self, centres: Centres) -> np.ndarray | None:
         """The point farthest from its nearest centre, unless every point lies on one."""
         length = (f"{literal(float(weight))} * {axis} * {axis}" for weight, axis in zip(self.weights, self.axes))
-        distance = " + ".join([f"array_min(array({commas(self._scores(centres))}))", *length])
+        distance = " + ".join([f"array_min({array(self._scores(centres))})", *length])
         point = np.array(self.rows.selectExpr(f"max(struct({distance}, {commas(self.axes)}))").first()[0][1:], float)
         return None if any(np.array_equal(point, centre) for centre in centres.values()) else point
 

@@ -1,6 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every vertex moves to the neighbour with the lowest hash, or stays, and edges inside a merged
+In each pass every vertex moves towards the neighbour with the lowest hash, and edges inside a merged
 vertex vanish. The graph shrinks by a constant factor per pass whatever its shape, so even a long chain
 needs a logarithmic number of passes, and all of them together cost little more than the first. Only
 aggregations and lookups are used; no component or neighbourhood is ever gathered in one task.
@@ -15,20 +15,20 @@ from starmart.operators.skew import lookup
 from starmart.sources.scratch import scratch_folder
 
 
-def _moves(edges: DataFrame, seed: int) -> DataFrame:
-    """Each vertex with the ``target`` that it merges into."""
-    ends = edges.selectExpr(
-        "explode(array(a, b)) AS vertex", f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b) AS lower_end"
-    )
-    return summarise(ends, "vertex", target=f"min_by(lower_end, xxhash64({seed}, lower_end))")
-
-
 def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     """Replace the vertices in ``column`` by their targets, where they have one."""
     moved = lookup(rows, moves.toDF(column, "_moved_to"), column)
     return derive(moved, **{column: f"coalesce(_moved_to, {column})"}).drop("_moved_to")
 
 
+def _moves(edges: DataFrame, seed: int) -> DataFrame:
+    """Each vertex with the ``target`` that it merges into, which is up to two steps down by hash."""
+    lower_end = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
+    ends = edges.selectExpr("explode(array(a, b)) AS vertex", f"{lower_end} AS lower_end")
+    steps = summarise(ends, "vertex", target=f"min_by(lower_end, xxhash64({seed}, lower_end))")
+    return _follow(steps, "target", steps)
+
+
 def _simplified(edges: DataFrame, path: str) -> DataFrame:
     """Edges without loops and repeats, written out so that the next pass starts from a table of known size."""
     edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct().write.parquet(path)

@@ -2,30 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from starmart.functions.sql import all_of, commas, literal
+from starmart.functions.sql import all_of, array, literal, row_each, struct, value_at
 from starmart.functions.text import tidy
-from starmart.operators.rows import inline_rows, summarise, union_all
+from starmart.operators.rows import derive, inline_rows, summarise, union_all
 from starmart.operators.skew import lookup
 from starmart.tables import Field, Table
 
 Reader = Callable[[str], DataFrame]
 
 
-def _stacked(records: Iterable[Mapping[str, str]]) -> str:
-    """An array with one struct per record; a record maps field names to SQL expressions."""
-    structs = (commas([f"{value} AS {name}" for name, value in record.items()]) for record in records)
-    return f"array({commas([f'struct({fields})' for fields in structs])})"
-
-
-def _measured(rows: DataFrame, records: Iterable[Mapping[str, str]]) -> DataFrame:
-    """One row per record of aggregates, all from a single pass over ``rows``."""
-    return rows.selectExpr(f"{_stacked(records)} AS records").selectExpr("inline(records)")
-
-
 def _is_missing(column: Field) -> str:
     return f"{tidy(column.name) if column.type == 'string' else column.name} IS NULL"
 
@@ -35,43 +24,39 @@ def _is_too_long(column: Field) -> str:
 
 
 def text_column_profile(rows: DataFrame, columns: Sequence[Field]) -> DataFrame:
-    """Per text column: how many required values are null or blank, and how many are too long."""
-    return _measured(
-        rows,
-        (
-            {
-                "column_name": literal(column.name),
-                "checked_rows": "count(1)",
-                "missing_rows": "0L" if column.optional else f"count_if({_is_missing(column)})",
-                "too_long_rows": f"count_if({_is_too_long(column)})",
-                "max_length": f"max(length({column.name}))",
-            }
-            for column in columns
-        ),
+    """Per text column, from one pass: how many required values are null or blank, and how many are too long."""
+    profiles = (
+        struct(
+            column_name=literal(column.name),
+            checked_rows="count(1)",
+            missing_rows="0L" if column.optional else f"count_if({_is_missing(column)})",
+            too_long_rows=f"count_if({_is_too_long(column)})",
+            max_length=f"max(length({column.name}))",
+        )
+        for column in columns
     )
+    return rows.selectExpr(row_each(profiles))
 
 
 def rule_scorecard(rows: DataFrame, rules: Mapping[str, str]) -> DataFrame:
-    """Per named rule: the rows for which it is true, false, and undecided because of a null."""
-    return _measured(
-        rows,
-        (
-            {
-                "rule_name": literal(name),
-                "passed_rows": f"count_if({rule})",
-                "failed_rows": f"count_if(NOT ({rule}))",
-                "unknown_rows": f"count_if(({rule}) IS NULL)",
-            }
-            for name, rule in rules.items()
-        ),
+    """Per named rule, from one pass: the rows for which it is true, false, and undecided because of a null."""
+    scores = (
+        struct(
+            rule_name=literal(name),
+            passed_rows=f"count_if({rule})",
+            failed_rows=f"count_if(NOT ({rule}))",
+            unknown_rows=f"count_if(({rule}) IS NULL)",
+        )
+        for name, rule in rules.items()
     )
+    return rows.selectExpr(row_each(scores))
 
 
-def rule_violations(rows: DataFrame, row_id: str, rules: Mapping[str, str]) -> DataFrame:
+def rule_violations(rows: DataFrame, row_id: str, rules: Mapping[object, str]) -> DataFrame:
     """One ``rule_name`` and ``row_id`` for every rule that is false for a row."""
-    broken = commas([f"if(NOT ({rule}), {literal(name)}, NULL)" for name, rule in rules.items()])
+    broken = array(f"if(NOT ({rule}), {literal(name)}, NULL)" for name, rule in rules.items())
     offenders = rows.where(f"NOT {all_of(rules.values())}")
-    named = offenders.selectExpr(f"explode(array({broken})) AS rule_name", f"{row_id} AS row_id")
+    named = offenders.selectExpr(f"explode({broken}) AS rule_name", f"{row_id} AS row_id")
     return named.where("rule_name IS NOT NULL")
 
 
@@ -92,21 +77,22 @@ def orphans(children: Sequence[Table], read: Reader, read_ids: Reader) -> DataFr
     parents = sorted({column.parent for _, column in links})
 
     def pointers(table: Table) -> DataFrame:
-        records = (
-            {"link": str(number), "parent": str(parents.index(column.parent)), "missing_id": column.name}
+        keys = (
+            struct(link=number, parent=parents.index(column.parent), missing_id=column.name)
             for number, (owner, column) in enumerate(links)
             if owner is table
         )
-        return read(table.name).selectExpr(f"{table.id} AS row_id", f"inline({_stacked(records)})")
+        return read(table.name).selectExpr(f"{table.id} AS row_id", row_each(keys)).where("missing_id IS NOT NULL")
 
-    wanted = union_all(pointers(table) for table in children if table.foreign_keys).where("missing_id IS NOT NULL")
-    known = union_all(
-        read_ids(name).toDF("missing_id").selectExpr("*", f"{number} AS parent") for number, name in enumerate(parents)
-    )
-    names = _stacked({"table_name": literal(table.name), "column_name": literal(key.name)} for table, key in links)
-    lost = lookup(wanted, known, ["parent", "missing_id"], "left_anti")
-    return lost.selectExpr(f"{names}[link] AS link", "row_id", "missing_id").selectExpr(
-        "link.*", "row_id", "missing_id"
+    def ids(parent: str) -> DataFrame:
+        return derive(read_ids(parent).toDF("missing_id"), parent=str(parents.index(parent)))
+
+    wanted = union_all(pointers(table) for table in children if table.foreign_keys)
+    return lookup(wanted, union_all(map(ids, parents)), ["parent", "missing_id"], "left_anti").selectExpr(
+        f"{value_at('link', [table.name for table, _ in links])} AS table_name",
+        f"{value_at('link', [column.name for _, column in links])} AS column_name",
+        "row_id",
+        "missing_id",
     )
 
 
@@ -116,18 +102,25 @@ def orphan_count(rows: DataFrame, column: str, parent_ids: DataFrame) -> DataFra
     return uses.join(parent_ids.toDF(column), column, "left_anti").selectExpr("coalesce(sum(uses), 0) AS violations")
 
 
-def _row_constraints(table: Table) -> list[tuple[str, str, str]]:
-    """Kind, name and violating condition of every constraint that one row decides."""
-    found = []
+def _row_constraints(table: Table) -> Iterator[tuple[str, str, str]]:
+    """Kind, name and condition of every constraint that one row decides."""
     for column in table.fields:
+        name = column.name
         if not column.optional:
-            found.append(("NOT NULL", f"nn_{column.name}", _is_missing(column)))
+            yield "NOT NULL", f"nn_{name}", f"NOT {_is_missing(column)}"
         if column.max_length:
-            found.append(("LENGTH", f"len_{column.name}", _is_too_long(column)))
+            yield "LENGTH", f"len_{name}", f"NOT {_is_too_long(column)}"
         if column.type.startswith("decimal"):
-            overflows = f"{column.name} IS NOT NULL AND try_cast({column.name} AS {column.type}) IS NULL"
-            found.append(("PRECISION", f"prec_{column.name}", overflows))
-    return found + [("CHECK", name, f"NOT ({rule})") for name, rule in table.checks.items()]
+            yield "PRECISION", f"prec_{name}", f"{name} IS NULL OR try_cast({name} AS {column.type}) IS NOT NULL"
+    for name, rule in table.checks.items():
+        yield "CHECK", name, rule
+
+
+def _key_constraints(table: Table) -> Iterator[tuple[str, str, Sequence[str]]]:
+    """Kind, name and columns of every key that must be unique."""
+    yield "PRIMARY KEY", f"pk_{table.name}", table.primary_key
+    for name, columns in table.unique.items():
+        yield "UNIQUE", name, columns
 
 
 def audit_constraints(tables: Mapping[str, Table], read: Reader) -> DataFrame:
@@ -144,13 +137,10 @@ def audit_constraints(tables: Mapping[str, Table], read: Reader) -> DataFrame:
 
     for table in tables.values():
         rows = read(table.name)
-        tests = {declare(table, kind, name): test for kind, name, test in _row_constraints(table)}
-        broken = commas([f"if({test}, {number}, NULL)" for number, test in tests.items()])
-        offenders = rows.where(" OR ".join(f"({test})" for test in tests.values()))
-        findings.append(offenders.selectExpr(f"explode(array({broken})) AS number", "1L AS offenders"))
+        rules = {declare(table, kind, name): rule for kind, name, rule in _row_constraints(table)}
+        findings.append(rule_violations(rows, table.id, rules).selectExpr("rule_name AS number", "1L AS offenders"))
 
-        keys = [("PRIMARY KEY", f"pk_{table.name}", table.primary_key)]
-        for kind, name, key in keys + [("UNIQUE", name, key) for name, key in table.unique.items()]:
+        for kind, name, key in _key_constraints(table):
             shared = duplicate_keys(rows, table.id, key)
             findings.append(shared.selectExpr(f"{declare(table, kind, name)} AS number", "row_count AS offenders"))
 

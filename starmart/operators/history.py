@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import OPEN_END
-from starmart.functions.sql import any_differs, commas
+from starmart.functions.sql import any_differs, array, commas, struct
 from starmart.functions.text import yes_no
 from starmart.operators.rows import derive, summarise
 from starmart.operators.scd import SHORTEST_VERSION_DAYS
@@ -64,24 +64,23 @@ def replay_syncs(offers: DataFrame, key: str, attributes: Sequence[str]) -> Data
     histories = summarise(offers, key, offers=f"sort_array(collect_list({offer}))")
     earliest = f"greatest(offers[n].offered_from, date_add(state.since, {SHORTEST_VERSION_DAYS}))"
 
-    def state(current: str, since: str, decisions: str) -> str:
-        return f"struct({current} AS current, {since} AS since, {decisions} AS decisions)"
-
     def decision(n: str, effective: str) -> str:
-        return f"array(struct(offers[{n}] AS offer, {effective} AS effective_date))"
+        return array([struct(offer=f"offers[{n}]", effective_date=effective)])
 
     first_day = "offers[0].first_effective_date"
+    start = struct(current=0, since=first_day, made=decision("0", first_day))
+    accept = struct(current="n", since=earliest, made=f"state.made || {decision('n', earliest)}")
+    refuse = struct(current="state.current", since="state.since", made=f"state.made || {decision('n', 'date(NULL)')}")
     decisions = f"""
         aggregate(
             sequence(0, size(offers) - 1),
-            {state("0", first_day, decision("0", first_day))},
+            {start},
             (state, n) -> CASE
                 WHEN offers[n].attributes = offers[state.current].attributes THEN state
-                WHEN {earliest} <= offers[n].offered_until
-                    THEN {state("n", earliest, "state.decisions || " + decision("n", earliest))}
-                ELSE {state("state.current", "state.since", "state.decisions || " + decision("n", "date(NULL)"))}
+                WHEN {earliest} <= offers[n].offered_until THEN {accept}
+                ELSE {refuse}
             END,
-            state -> state.decisions)"""
+            state -> state.made)"""
     decided = histories.selectExpr(key, f"inline({decisions})")
     return decided.selectExpr(key, "offer.attributes.*", "offer.offered_from", "effective_date")
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.sql import Names, all_of, any_differs, as_list, commas, first_label, literal
+from starmart.functions.sql import Names, all_of, any_differs, as_list, commas, first_label
 from starmart.operators.rows import derive
 from starmart.tables import Table
 
@@ -59,17 +59,16 @@ def pair_rows(old: DataFrame, new: DataFrame, key: Names, how: str = "full") ->
     return old.alias("old").join(new.alias("new"), F.expr(same_key), how)
 
 
+def old_row(columns: Sequence[str]) -> str:
+    """The old side of :func:`pair_rows` as a struct of ``columns``; null where there is none."""
+    return f"if(in_old, struct({commas(f'old.{column}' for column in columns)}), NULL)"
+
+
 def differs(columns: Sequence[str]) -> str:
     """Whether the two sides of :func:`pair_rows` differ in any of ``columns``."""
     return any_differs((f"old.{column}", f"new.{column}") for column in columns)
 
 
-def differing_columns(columns: Sequence[str]) -> str:
-    """The names of the ``columns`` in which the two sides of :func:`pair_rows` differ, joined by commas."""
-    names = (f"if({differs([column])}, {literal(column)}, NULL)" for column in columns)
-    return f"concat_ws(',', {', '.join(names)})"
-
-
 def merge(
     target: DataFrame,
     source: DataFrame,

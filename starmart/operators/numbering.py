@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.sql import Names, as_list, commas, first_match, literal
+from starmart.functions.sql import Names, as_list, commas, first_match, literal, row_each, struct, value_at
 from starmart.operators.merge import missing_rows
 from starmart.operators.rows import derive, summarise
 from starmart.operators.skew import lookup
@@ -23,13 +22,6 @@ from starmart.sources.scratch import checkpoint
 Ordering = Sequence[str | Column]
 
 
-class Numbered(NamedTuple):
-    """Numbered rows, and how many there are in each class (under ``None`` if there are no classes)."""
-
-    rows: DataFrame
-    counts: Counter
-
-
 def _sorted_ranges(rows: DataFrame, order_by: Ordering) -> DataFrame:
     """Rows with their ``_range`` and a ``_tick`` that rises by one from row to row inside it.
 
@@ -37,28 +29,34 @@ def _sorted_ranges(rows: DataFrame, order_by: Ordering) -> DataFrame:
     again after a lost executor cannot see other rows than the first attempt did.
     """
     ordered = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    return checkpoint(
-        ordered.selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _tick")
-    )
-
+    return checkpoint(derive(ordered, _range="spark_partition_id()", _tick="monotonically_increasing_id()"))
 
-def number_rows(rows: DataFrame, order_by: Ordering, name: str, first: int = 1, within: str | None = None) -> Numbered:
-    """Number rows from ``first`` without gaps; the result is reproducible if ``order_by`` has no ties.
 
-    With ``within``, a text column with a handful of values, each of these classes is numbered separately.
-    Only one count per shuffle partition and class is collected.
-    """
-    ranged = _sorted_ranges(rows, [within, *order_by] if within else order_by)
-    kind = f"string({within or 'NULL'})"
+def _number_ranges(ranged: DataFrame, kind: str, name: str, first: int) -> tuple[DataFrame, Counter]:
+    """Turn ticks into numbers that start anew for each ``kind``. One count per range and kind is collected."""
     pieces = summarise(ranged, ["_range", f"{kind} AS kind"], start="min(_tick)", size="count(1)").collect()
-    shifts = [0] * (1 + max((piece._range for piece in pieces), default=0))
-    counts, class_starts = Counter(), {}
+    range_shifts = [0] * (1 + max((piece._range for piece in pieces), default=0))
+    counts, kind_starts = Counter(), {}
     for piece in sorted(pieces, key=lambda piece: piece.start):
-        shifts[piece._range] = first + counts.total() - piece.start
-        class_starts.setdefault(f"{kind} <=> {literal(piece.kind)}", str(counts.total()))
+        rows_before = counts.total()
+        range_shifts[piece._range] = first + rows_before - piece.start
+        kind_starts.setdefault(f"{kind} <=> {literal(piece.kind)}", literal(rows_before))
         counts[piece.kind] += piece.size
-    shift = f"array({commas([f'{shift}L' for shift in shifts])})[_range] - {first_match(class_starts.items(), '0')}"
-    return Numbered(derive(ranged, **{name: f"_tick + {shift}"}).drop("_range", "_tick"), counts)
+    number = f"_tick + {value_at('_range', range_shifts)} - {first_match(kind_starts.items(), '0')}"
+    return derive(ranged, **{name: number}).drop("_range", "_tick"), counts
+
+
+def number_rows(rows: DataFrame, order_by: Ordering, name: str, first: int = 1) -> DataFrame:
+    """Number rows from ``first`` without gaps. The numbers are reproducible if ``order_by`` has no ties."""
+    numbered, _ = _number_ranges(_sorted_ranges(rows, order_by), "true", name, first)
+    return numbered
+
+
+def number_by_kind(
+    rows: DataFrame, kind: str, order_by: Ordering, name: str, first: int = 1
+) -> tuple[DataFrame, Counter]:
+    """Number the rows of each ``kind``, a column with a handful of values, by themselves, and count them."""
+    return _number_ranges(_sorted_ranges(rows, [kind, *order_by]), kind, name, first)
 
 
 def next_key(existing: DataFrame, key: str, first: int | None = 1) -> int:
@@ -74,7 +72,7 @@ def keys_for_new_rows(offered: DataFrame, existing: DataFrame, natural_key: Name
     Keys continue after the highest existing one, so those given earlier never change.
     """
     new = missing_rows(offered, existing, natural_key)
-    return number_rows(new, as_list(natural_key), key, next_key(existing, key, first)).rows
+    return number_rows(new, as_list(natural_key), key, next_key(existing, key, first))
 
 
 def _tile(position: str, rows: int, tiles: int) -> str:
@@ -87,7 +85,7 @@ def _tile(position: str, rows: int, tiles: int) -> str:
 
 def ntile(rows: DataFrame, order_by: Ordering, tiles: int, name: str) -> DataFrame:
     """SQL's ``NTILE`` over the whole table. The rows come back sorted by ``order_by``."""
-    numbered, counts = number_rows(rows, order_by, name)
+    numbered, counts = _number_ranges(_sorted_ranges(rows, order_by), "true", name, first=1)
     return derive(numbered, **{name: _tile(name, counts.total(), tiles)})
 
 
@@ -96,13 +94,11 @@ def ntiles(rows: DataFrame, key: str, scores: Mapping[str, str], tiles: int) ->
 
     ``key`` identifies a row and breaks ties.
     """
-    pairs = (f"struct({literal(name)} AS _scale, {score} AS _score)" for name, score in scores.items())
-    stacked = rows.selectExpr("*", f"inline(array({', '.join(pairs)}))")
-    numbered, counts = number_rows(stacked, ["_score", key], "_position", within="_scale")
+    scales = row_each(struct(_scale=literal(name), _score=score) for name, score in scores.items())
+    numbered, counts = number_by_kind(rows.selectExpr("*", scales), "_scale", ["_score", key], "_position")
     tile = _tile("_position", counts.total() // len(scores), tiles)
-    return summarise(
-        numbered, rows.columns, **{name: f"max(if(_scale = {literal(name)}, {tile}, NULL))" for name in scores}
-    )
+    tile_columns = {name: f"max(if(_scale = {literal(name)}, {tile}, NULL))" for name in scores}
+    return summarise(numbered, rows.columns, **tile_columns)
 
 
 def rank_within(rows: DataFrame, group: Names, measure: str, tie_breaker: str) -> DataFrame:

@@ -15,8 +15,18 @@ from pyspark.sql import DataFrame
 
 from starmart.functions.dates import OPEN_END
 from starmart.functions.sql import first_label, literal, one_of
-from starmart.operators.merge import INSERTED, RETAINED, UNCHANGED, UPDATED, differs, merge, pair_rows, update_where
-from starmart.operators.numbering import next_key, number_rows
+from starmart.operators.merge import (
+    INSERTED,
+    RETAINED,
+    UNCHANGED,
+    UPDATED,
+    differs,
+    merge,
+    old_row,
+    pair_rows,
+    update_where,
+)
+from starmart.operators.numbering import next_key, number_by_kind
 from starmart.operators.rows import derive, union_all
 from starmart.operators.validation import DB_CONSTRAINT_ERROR, IS_REJECTED, IS_VALID
 
@@ -54,13 +64,12 @@ class Sync:
 def sync_type1(stored: DataFrame, source: DataFrame, dimension: Dimension, run_day: date) -> Sync:
     """Insert new natural keys and overwrite the rows whose attributes differ. Keys never change.
 
-    ``source`` has one row per natural key. ``inserted_date`` and ``updated_date`` record the run that
-    added a row and the last one that changed it.
+    ``source`` has each natural key once, with its attributes. ``inserted_date`` and ``updated_date`` record
+    the run that added a row and the last one that changed it.
     """
     first = next_key(stored, dimension.key, dimension.first_key)
-    source = source.selectExpr(dimension.natural_key, *dimension.attributes)
-    merged = merge(stored, source, dimension.natural_key, check_unique=False)
-    rows, counts = number_rows(stamp_changes(merged, run_day), [dimension.natural_key], "_key", first, within="action")
+    merged = stamp_changes(merge(stored, source, dimension.natural_key, check_unique=False), run_day)
+    rows, counts = number_by_kind(merged, "action", [dimension.natural_key], "_key", first)
     inserted = f"action = '{INSERTED}'"
     rows = update_where(rows, inserted, **{dimension.key: "_key"}).drop("_key")
     return Sync(rows.drop("action"), rows.where(inserted).drop("action"), counts)
@@ -81,43 +90,45 @@ def action_on(run_day: date) -> str:
     return first_label({INSERTED: f"inserted_date = {day}", UPDATED: f"updated_date = {day}"}, UNCHANGED)
 
 
+def _decide(current: DataFrame, judged: DataFrame, dimension: Dimension, run_day: date, too_soon: str) -> DataFrame:
+    """Per natural key: the ``action``, the source row as a version or a reject, and the ``current`` version."""
+    day, changed = literal(run_day), differs(dimension.attributes)
+    early = f"{IS_VALID} AND {changed} AND datediff({day}, old.effective_date) < {SHORTEST_VERSION_DAYS}"
+    actions = {
+        RETAINED: "in_new IS NULL",
+        REJECTED: f"{IS_REJECTED} OR {early}",
+        INSERTED: "in_old IS NULL",
+        UPDATED: changed,
+    }
+    natural_key = dimension.natural_key
+    return pair_rows(current, judged, natural_key).selectExpr(
+        f"{first_label(actions, UNCHANGED)} AS action",
+        f"coalesce(new.{natural_key}, old.{natural_key}) AS {natural_key}",
+        *(f"new.{column}" for column in dimension.attributes),
+        f"if(in_old, {day}, first_effective_date) AS effective_date",
+        f"if({early}, '{DB_CONSTRAINT_ERROR}', validation_rule) AS validation_rule",
+        f"if({early}, {literal(too_soon)}, reject_reason) AS reject_reason",
+        f"{old_row(current.columns)} AS current",
+    )
+
+
 def sync_type2(stored: DataFrame, judged: DataFrame, dimension: Dimension, run_day: date, too_soon: str) -> Sync:
     """Add a first version for new natural keys, and a further one where attributes differ.
 
-    ``judged`` has one row per natural key, with the verdict of :func:`~starmart.operators.validation.judge`
+    ``judged`` has one row per natural key, with the verdict of :func:`~starmart.operators.validation.validate`
     and ``first_effective_date``, the day a first version would start. A further version starts on
     ``run_day`` and expires the current one the day before. If that would leave the current version too
     short, the change is rejected with the reason ``too_soon``. Both halves of a change come from one
     decision, so they happen together or not at all.
     """
-    key, natural_key, attributes = dimension.key, dimension.natural_key, dimension.attributes
-    day, changed = literal(run_day), differs(attributes)
-    early = f"{IS_VALID} AND {changed} AND datediff({day}, old.effective_date) < {SHORTEST_VERSION_DAYS}"
-    action = first_label(
-        {
-            RETAINED: "in_new IS NULL",
-            REJECTED: f"{IS_REJECTED} OR {early}",
-            INSERTED: "in_old IS NULL",
-            UPDATED: changed,
-        },
-        UNCHANGED,
-    )
-    decisions = pair_rows(stored.where(IS_CURRENT), judged, natural_key).selectExpr(
-        f"{action} AS action",
-        f"coalesce(new.{natural_key}, old.{natural_key}) AS {natural_key}",
-        *(f"new.{column}" for column in attributes),
-        f"if(in_old, {day}, first_effective_date) AS effective_date",
-        f"if({early}, '{DB_CONSTRAINT_ERROR}', validation_rule) AS validation_rule",
-        f"if({early}, {literal(too_soon)}, reject_reason) AS reject_reason",
-        f"if(in_old, struct({', '.join(f'old.{column}' for column in stored.columns)}), NULL) AS current",
-    )
-    first = next_key(stored, key, dimension.first_key)
-    decisions, counts = number_rows(decisions, [natural_key], "position", within="action")
+    source_columns = (dimension.natural_key, *dimension.attributes)
+    last_key = next_key(stored, dimension.key, dimension.first_key) - 1
+    decisions = _decide(stored.where(IS_CURRENT), judged, dimension, run_day, too_soon)
+    decisions, counts = number_by_kind(decisions, "action", [dimension.natural_key], "position")
 
     added = decisions.where(one_of("action", (INSERTED, UPDATED))).selectExpr(
-        f"position + if(action = '{INSERTED}', {first - 1}, {first - 1 + counts[INSERTED]}) AS {key}",
-        natural_key,
-        *attributes,
+        f"position + if(action = '{INSERTED}', {last_key}, {last_key + counts[INSERTED]}) AS {dimension.key}",
+        *source_columns,
         "effective_date",
         f"{OPEN_END} AS expiry_date",
         "'Y' AS current_flag",
@@ -125,11 +136,11 @@ def sync_type2(stored: DataFrame, judged: DataFrame, dimension: Dimension, run_d
     carried = update_where(
         decisions.where("current IS NOT NULL").selectExpr("action", "current.*"),
         f"action = '{UPDATED}'",
-        expiry_date=f"date_sub({day}, 1)",
+        expiry_date=f"date_sub({literal(run_day)}, 1)",
         current_flag="'N'",
     )
     rejected = decisions.where(f"action = '{REJECTED}'").selectExpr(
-        natural_key, *attributes, "validation_rule", "reject_reason", "position AS reject_no"
+        *source_columns, "validation_rule", "reject_reason", "position AS reject_no"
     )
     expired = stored.where(f"({IS_CURRENT}) IS NOT TRUE")
     return Sync(union_all([expired, carried.drop("action"), added]), added, counts, rejected)

@@ -1,4 +1,4 @@
-"""Judge rows by an ordered list of rules, so that bad ones can be set aside while the rest go on."""
+"""Validate rows by an ordered list of rules, so that bad ones can be set aside while the rest go on."""
 
 from __future__ import annotations
 
@@ -45,7 +45,7 @@ def fits(table: Table, columns: Sequence[str], checks: Sequence[str]) -> list[Ru
     return [Rule(DB_CONSTRAINT_ERROR, literal(name), holds) for name, holds in conditions.items()]
 
 
-def judge(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def validate(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add the ``validation_rule`` and ``reject_reason`` of the first broken rule; null for a valid row."""
     broken = [(f"({rule.holds}) IS NOT TRUE", rule) for rule in rules]
     code = first_match((condition, literal(rule.code)) for condition, rule in broken)

@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from starmart.errors import JobRefused
 from starmart.functions.sql import first_match, literal, one_of
 from starmart.operators.merge import apply_defaults, update_where
 from starmart.operators.rows import derive, inline_rows, summarise, union_all
@@ -17,9 +18,6 @@ from starmart.plans.star import BATCH_CONTROL, FAILED, PENDING, PROCESSED, REJEC
 
 log = logging.getLogger(__name__)
 
-# Both tables note the last id they have given out, so that the next needs no scan.
-_LAST_ID = "last_id"
-
 
 @dataclass(frozen=True)
 class BatchResult:
@@ -36,13 +34,20 @@ class BatchResult:
 
 
 class Batches:
-    """The batches of one run, one per source. Use them through :func:`batches`."""
+    """The batches of one run, one per source. Use them through :func:`batches`.
+
+    Both audit tables note the last id they have given out, so that finding the next takes no scan.
+    """
 
     def __init__(self, warehouse: Warehouse, source_names: Sequence[str], run_day: date):
         self._control, self._reject_log = warehouse[BATCH_CONTROL], warehouse[REJECTED_ROWS]
         self.run_day = run_day
-        first = self._control.version.notes.get(_LAST_ID, 0) + 1
-        self.ids = {name: batch_id for batch_id, name in enumerate(source_names, first)}
+        notes = self._control.version.notes
+        self.ids = {name: batch_id for batch_id, name in enumerate(source_names, notes.get("last_id", 0) + 1)}
+        self._loaded_on = dict(notes.get("loaded_on", {}))
+        for name in source_names:
+            if self._loaded_on.get(name, "") > run_day.isoformat():
+                raise JobRefused(f"{name} was loaded on {self._loaded_on[name]}; a run on {run_day} would undo that")
 
     def start(self) -> None:
         """Store a PENDING row per source. Any that a stopped run left behind for them becomes FAILED."""
@@ -60,6 +65,7 @@ class Batches:
             for count in ("row_count", "valid_count", "rejected_count")
         }
         done = {"batch_status": literal(PROCESSED), "processed_date": "localtimestamp()", **counts}
+        self._loaded_on.update((result.source_name, self.run_day.isoformat()) for result in results)
         self._save(update_where(self._control.read(), one_of("batch_id", finished), **done))
         for batch_id, result in finished.items():
             figures = (result.source_name, result.row_count, result.valid_count, result.rejected_count)
@@ -75,12 +81,12 @@ class Batches:
 
     def _save(self, control: DataFrame) -> None:
         # The table grows by one row per source and run, so it stays a single small file.
-        self._control.replace(control.coalesce(1), **{_LAST_ID: max(self.ids.values())})
+        self._control.replace(control.coalesce(1), last_id=max(self.ids.values()), loaded_on=self._loaded_on)
 
     def _log_rejects(self, results: Sequence[BatchResult]) -> None:
         if not results:
             return
-        taken, records = self._reject_log.version.notes.get(_LAST_ID, 0), []
+        taken, records = self._reject_log.version.notes.get("last_id", 0), []
         for result in results:
             records.append(
                 derive(
@@ -92,7 +98,7 @@ class Batches:
                 )
             )
             taken += result.rejected_count
-        self._reject_log.append(union_all(records), **{_LAST_ID: taken})
+        self._reject_log.append(union_all(records), last_id=taken)
 
 
 @contextmanager

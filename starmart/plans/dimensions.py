@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -9,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starmart.functions.dates import OPEN_END
+from starmart.errors import JobRefused
 from starmart.functions.sql import literal
 from starmart.functions.text import labelled
 from starmart.operators.calendar import date_spine, describe_days
@@ -18,7 +19,7 @@ from starmart.operators.merge import INSERTED, RETAINED, UPDATED, apply_defaults
 from starmart.operators.numbering import number_rows
 from starmart.operators.rows import derive, inline_rows
 from starmart.operators.scd import IS_CURRENT, REJECTED, Dimension, Sync, sync_type1, sync_type2
-from starmart.operators.validation import DB_CONSTRAINT_ERROR, IS_VALID, Rule, fits, judge, known_status, required
+from starmart.operators.validation import DB_CONSTRAINT_ERROR, IS_VALID, Rule, fits, known_status, required, validate
 from starmart.plans import staging, star
 from starmart.plans.audit import BatchResult, batches
 from starmart.plans.schedule import CALENDAR_FIRST_END_YEAR, CALENDAR_LAST_YEAR, CALENDAR_START
@@ -30,7 +31,7 @@ from starmart.tables import Table
 
 
 @dataclass(frozen=True)
-class Feed:
+class Feed(ABC):
     """How a source table feeds a dimension. ``name`` is its source name in the audit tables."""
 
     name: str
@@ -40,8 +41,9 @@ class Feed:
     dimension: Dimension
 
     def staged(self, extracts: Extracts) -> DataFrame:
-        """The cleaned latest row of every id that staging doesn't skip."""
-        return self.clean(extracts.latest(self.source))
+        """Natural key and cleaned attributes of every id whose latest row staging doesn't skip."""
+        cleaned = self.clean(extracts.latest(self.source))
+        return cleaned.selectExpr(self.dimension.natural_key, *self.dimension.attributes)
 
     def current_keys(self, warehouse: Warehouse) -> DataFrame:
         """Each natural key with the surrogate key that new fact rows get for it."""
@@ -50,17 +52,19 @@ class Feed:
             rows = rows.where(IS_CURRENT)
         return rows.selectExpr(self.dimension.natural_key, self.dimension.key)
 
+    @abstractmethod
     def sync(self, extracts: Extracts, warehouse: Warehouse, run_day: date) -> BatchResult:
         """Bring the stored dimension up to date, and tell what was done."""
-        raise NotImplementedError
 
-    def _store(self, warehouse: Warehouse, sync: Sync, rejects: DataFrame | None = None) -> BatchResult:
+    def _store(self, warehouse: Warehouse, sync: Sync, *further_rows: DataFrame) -> None:
         """Write no more than needed: nothing without changes, and only the new rows without updates."""
+        if sync.counts[UPDATED]:
+            warehouse[self.table].replace(union_all([sync.state, *further_rows]))
+        elif sync.counts[INSERTED] or further_rows:
+            warehouse[self.table].append(union_all([sync.added, *further_rows]))
+
+    def _result(self, sync: Sync, rejects: DataFrame | None = None) -> BatchResult:
         counts = sync.counts
-        if counts[UPDATED]:
-            warehouse[self.table].replace(sync.state)
-        elif counts[INSERTED]:
-            warehouse[self.table].append(sync.added)
         written = counts[INSERTED] + counts[UPDATED]
         return BatchResult(self.name, counts.total() - counts[RETAINED], written, counts[REJECTED], rejects)
 
@@ -72,18 +76,19 @@ class Type1Feed(Feed):
     unknown: Sequence[object] = ()
 
     def sync(self, extracts: Extracts, warehouse: Warehouse, run_day: date) -> BatchResult:
-        if self.unknown:
-            self._ensure_unknown_row(warehouse, run_day)
-        return self._store(
-            warehouse, sync_type1(warehouse.read(self.table), self.staged(extracts), self.dimension, run_day)
-        )
+        stored = warehouse.read(self.table)
+        sync = sync_type1(stored, self.staged(extracts), self.dimension, run_day)
+        self._store(warehouse, sync, *self._unknown_row_if_missing(stored, run_day))
+        return self._result(sync)
 
-    def _ensure_unknown_row(self, warehouse: Warehouse, run_day: date) -> None:
-        key, natural_key, attributes = self.dimension.key, self.dimension.natural_key, self.dimension.attributes
-        if warehouse.read(self.table).where(f"{key} = {UNKNOWN}").isEmpty():
-            types = {column: self.table.types[column] for column in (key, natural_key, *attributes, "inserted_date")}
-            row = inline_rows(warehouse.spark, [(UNKNOWN, UNKNOWN, *self.unknown, run_day)], types)
-            warehouse[self.table].append(row)
+    def _unknown_row_if_missing(self, stored: DataFrame, run_day: date) -> list[DataFrame]:
+        dimension = self.dimension
+        if not self.unknown or not stored.where(f"{dimension.key} = {UNKNOWN}").isEmpty():
+            return []
+        columns = (dimension.key, dimension.natural_key, *dimension.attributes, "inserted_date")
+        types = {column: self.table.types[column] for column in columns}
+        row = inline_rows(stored.sparkSession, [(UNKNOWN, UNKNOWN, *self.unknown, run_day)], types)
+        return [apply_defaults(row, self.table)]
 
 
 @dataclass(frozen=True)
@@ -101,12 +106,13 @@ class Type2Feed(Feed):
 
     def judged(self, rows: DataFrame) -> DataFrame:
         """Source rows cleaned, with their verdict and the day a first version would start."""
-        return judge(derive(self.clean(rows), first_effective_date=self.first_effective_date), self.rules)
+        return validate(derive(self.clean(rows), first_effective_date=self.first_effective_date), self.rules)
 
     def sync(self, extracts: Extracts, warehouse: Warehouse, run_day: date) -> BatchResult:
         judged = self.judged(extracts.latest(self.source))
         sync = sync_type2(warehouse.read(self.table), judged, self.dimension, run_day, self.too_soon)
-        return self._store(warehouse, sync, self.reject_records(sync.rejected, "reject_no"))
+        self._store(warehouse, sync)
+        return self._result(sync, self.reject_records(sync.rejected, "reject_no"))
 
     def reject_records(self, rejected: DataFrame, *kept: str) -> DataFrame:
         """Rejected rows as the reject log shows them. The snapshot of a constraint error has no type field."""
@@ -137,7 +143,11 @@ MEMBERS = Type2Feed(
     first_effective_date="date(registration_date)",
     too_soon="CK_CUST_DATES",
     snapshot={
-        "id": "member_id", "name": "full_name", "email": "email", "type": "member_type", "status": "member_status"
+        "id": "member_id",
+        "name": "full_name",
+        "email": "email",
+        "type": "member_type",
+        "status": "member_status",
     },
 )
 
@@ -214,20 +224,14 @@ def extend_calendar(warehouse: Warehouse, through_year: int = CALENDAR_FIRST_END
 
 def sync_dimensions(extracts: Extracts, warehouse: Warehouse, run_day: date, feeds: Sequence[Feed] = FEEDS) -> None:
     """Sync some dimensions outside a whole load, each as a recorded batch."""
+    syncs = [partial(feed.sync, extracts, warehouse, run_day) for feed in feeds]
     with batches(warehouse, [feed.name for feed in feeds], run_day) as run:
-        run.finish(
-            *concurrently(warehouse.spark, *(partial(feed.sync, extracts, warehouse, run_day) for feed in feeds))
-        )
+        run.finish(*concurrently(warehouse.spark, *syncs))
 
 
 def register_staging_views(extracts: Extracts, run_day: date) -> list[str]:
     """Offer what a load would read as seven temporary views for SQL users, and return their names."""
-    views = {
-        f"stg_{feed.name.lower()}": feed.staged(extracts).selectExpr(
-            feed.dimension.natural_key, *feed.dimension.attributes
-        )
-        for feed in FEEDS
-    }
+    views = {f"stg_{feed.name.lower()}": feed.staged(extracts) for feed in FEEDS}
     views["stg_order_sales"] = staging.order_sales(extracts, run_day)
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
@@ -237,17 +241,19 @@ def register_staging_views(extracts: Extracts, run_day: date) -> list[str]:
 def backfill_history(extracts: Extracts, warehouse: Warehouse, feed: Type2Feed) -> None:
     """Rebuild a type 2 dimension from all past extracts, as a sync on every single day would have left it.
 
-    Versions get new keys, so a fact that points to the old ones needs an initial load afterwards.
+    The syncs go on through the ``as_of`` day of the extracts or, without one, until nothing is left to do.
+    All versions get new keys, so this belongs before the initial load.
     """
-    dimension = feed.dimension
-    next_extract = f"lead({EXTRACT_DATE}) OVER (PARTITION BY {dimension.natural_key} ORDER BY {EXTRACT_DATE})"
+    if warehouse[star.FACT_ORDER_SALES].version.folders:
+        raise JobRefused(f"the fact in {warehouse.folder} points to the keys that a backfill would replace")
+    natural_key = feed.dimension.natural_key
+    next_extract = f"lead({EXTRACT_DATE}) OVER (PARTITION BY {natural_key} ORDER BY {EXTRACT_DATE})"
     offers = derive(
         extracts.history(feed.source),
         offered_from=EXTRACT_DATE,
-        offered_until=f"coalesce(date_sub({next_extract}, 1), {OPEN_END})",
+        offered_until=f"coalesce(date_sub({next_extract}, 1), {literal(extracts.as_of or date.max)})",
     )
-    decisions = replay_syncs(feed.judged(offers).where(IS_VALID), dimension.natural_key, dimension.attributes)
-    versions = close_versions(decisions.where("effective_date IS NOT NULL"), dimension.natural_key)
-    in_order = [dimension.natural_key, "effective_date"]
-    keyed = number_rows(apply_defaults(versions, feed.table), in_order, dimension.key, dimension.first_key)
-    warehouse[feed.table].replace(keyed.rows)
+    decisions = replay_syncs(feed.judged(offers).where(IS_VALID), natural_key, feed.dimension.attributes)
+    versions = apply_defaults(close_versions(decisions.where("effective_date IS NOT NULL"), natural_key), feed.table)
+    keyed = number_rows(versions, [natural_key, "effective_date"], feed.dimension.key, feed.dimension.first_key)
+    warehouse[feed.table].replace(keyed)

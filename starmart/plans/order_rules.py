@@ -27,6 +27,14 @@ IS_REDEMPTION = "voucher_id IS NOT NULL AND discount_amount > 0 AND payment_stat
 
 CASH_ON_PICKUP = "if(order_type = 'PICKUP', 'CASH', 'FPX')"
 
+# The status, as SQL, and the payment status of an order, by the status of its group.
+GROUP_ORDER_STATUS = {
+    "CHECKED_OUT": "'COMPLETED'",
+    "CLOSED": f"if({IS_DELIVERY}, 'PREPARING', 'CONFIRMED')",
+    "OPEN": "if(order_id % 2 = 0, 'CONFIRMED', 'PENDING')",
+}
+GROUP_PAYMENT_STATUS = {"CHECKED_OUT": "PAID", "CLOSED": "PAID", "OPEN": "UNPAID"}
+
 # The status of a delivery and of a payment, by the status of their order.
 DELIVERY_STATUS = {
     "COMPLETED": "DELIVERED",
@@ -56,12 +64,11 @@ class Tariff:
     @property
     def fee(self) -> str:
         """The SQL for the fee of an order that is joined to its address, delivery and company."""
-        tiers = sorted(self.basket_fees.items(), reverse=True)
+        largest_first = sorted(self.basket_fees.items(), reverse=True)
+        baskets = [(f"subtotal >= {least}", literal(fee)) for least, fee in largest_first]
         parts = (
             "coalesce(base_fee, 0)",
-            first_match(
-                ((f"subtotal >= {least}", literal(fee)) for least, fee in tiers), literal(self.small_basket_fee)
-            ),
+            first_match(baskets, literal(self.small_basket_fee)),
             f"if({one_of('state', self.far_states)}, {literal(self.far_fee)}, {literal(self.near_fee)})",
             f"if(surcharge_flag = 'Y', {literal(self.surcharge)}, 0)",
         )
@@ -71,8 +78,8 @@ class Tariff:
 STANDARD_TARIFF = Tariff()
 
 
-def _minutes_after(moment: str, minutes: int) -> str:
-    return f"{moment} + INTERVAL {minutes} MINUTES"
+def _minutes_after(moment: str, minutes: int | str) -> str:
+    return f"{moment} + {minutes} * INTERVAL 1 MINUTE"
 
 
 def _with_amount(orders: DataFrame, applies: str, column: str, amount: str) -> DataFrame:
@@ -98,22 +105,14 @@ def individual_orders(groups: DataFrame, participants: DataFrame, first_order_id
         "group_status",
         "created_datetime",
     )
-    statuses = {
-        "CHECKED_OUT": ("'COMPLETED'", "PAID"),
-        "CLOSED": (f"if({IS_DELIVERY}, 'PREPARING', 'CONFIRMED')", "PAID"),
-        "OPEN": ("if(order_id % 2 = 0, 'CONFIRMED', 'PENDING')", "UNPAID"),
-    }
-    order_status = first_match(
-        ((f"group_status = '{group}'", order) for group, (order, _) in statuses.items()), "'CANCELLED'"
-    )
-    times = [_minutes_after("created_datetime", minutes) for minutes in (PARTICIPANT_MINUTES, LEADER_MINUTES)]
+    in_order = ["follows", "group_order_id", "member_id", "participant_id"]
+    minutes = f"if(follows, {PARTICIPANT_MINUTES}, {LEADER_MINUTES})"
+    order_statuses = [(f"group_status = '{group}'", status) for group, status in GROUP_ORDER_STATUS.items()]
     return derive(
-        number_rows(
-            people, ["follows", "group_order_id", "member_id", "participant_id"], "order_id", first_order_id
-        ).rows,
-        order_status=order_status,
-        payment_status=recode("group_status", {group: payment for group, (_, payment) in statuses.items()}, "FAILED"),
-        order_datetime=f"if(follows, {times[0]}, {times[1]})",
+        number_rows(people, in_order, "order_id", first_order_id),
+        order_status=first_match(order_statuses, "'CANCELLED'"),
+        payment_status=recode("group_status", GROUP_PAYMENT_STATUS, "FAILED"),
+        order_datetime=_minutes_after("created_datetime", minutes),
     ).drop("follows", "group_status", "created_datetime")
 
 
@@ -147,14 +146,11 @@ def with_delivery_fees(
 
     Of an order's deliveries, the one with the highest id names the company, the waiver and the surcharge.
     """
-    terms = "max_by(struct(delivery_company_id, waiver_flag, surcharge_flag), delivery_id)"
-    found = orders.join(
-        summarise(deliveries, "order_id", terms=terms).selectExpr("order_id", "terms.*"), "order_id", "left"
-    )
-    found = lookup(
-        found, companies.selectExpr("delivery_company_id", "base_fee", "true AS has_company"), "delivery_company_id"
-    )
-    found = lookup(found, addresses.selectExpr("address_id", "state", "true AS has_address"), "address_id")
+    last = "max_by(struct(delivery_company_id, waiver_flag, surcharge_flag), delivery_id)"
+    terms = summarise(deliveries, "order_id", last=last).selectExpr("order_id", "last.*")
+    fees = companies.selectExpr("delivery_company_id", "base_fee", "true AS has_company")
+    states = addresses.selectExpr("address_id", "state", "true AS has_address")
+    found = lookup(lookup(orders.join(terms, "order_id", "left"), fees, "delivery_company_id"), states, "address_id")
     gaps = {
         "UNKNOWN_ADDRESS": "has_address IS NULL",
         "NO_DELIVERY": "delivery_company_id IS NULL",
@@ -199,9 +195,8 @@ def with_voucher_discounts(orders: DataFrame, vouchers: DataFrame) -> DataFrame:
         ("kind = 'PERCENT'", percent_of("subtotal", "worth")),
         ("kind = 'FIXED'", "least(worth, subtotal + delivery_fee)"),
     ]
-    discounted = _with_amount(
-        judged, "eligible IS NOT NULL", "discount_amount", wide(first_match(discounts, "delivery_fee"))
-    )
+    discount = wide(first_match(discounts, otherwise="delivery_fee"))
+    discounted = _with_amount(judged, "eligible IS NOT NULL", "discount_amount", discount)
     return discounted.drop("kind", "worth", "least_subtotal", "is_active")
 
 
@@ -209,10 +204,8 @@ def with_individual_totals(participants: DataFrame, orders: DataFrame) -> DataFr
     """Participants with the total of their largest order in the group; ``matched`` tells if they have one."""
     key = ["group_order_id", "member_id"]
     largest = summarise(orders.where("group_order_id IS NOT NULL"), key, largest="max(total_amount)")
-    found = lookup(participants, largest, key)
-    return derive(
-        found, matched="largest IS NOT NULL", individual_total="coalesce(largest, individual_total)"
-    ).drop("largest")
+    found = derive(lookup(participants, largest, key), matched="largest IS NOT NULL")
+    return update_where(found, "matched", individual_total="largest").drop("largest")
 
 
 def deliveries_for(orders: DataFrame, addresses: DataFrame) -> DataFrame:
@@ -226,7 +219,7 @@ def deliveries_for(orders: DataFrame, addresses: DataFrame) -> DataFrame:
         f"{recode('order_status', DELIVERY_STATUS, 'CANCELLED')} AS delivery_status",
     )
     arrival = _minutes_after("order_datetime", DELIVERY_MINUTES)
-    return number_rows(needed, ["order_id"], "delivery_id").rows.selectExpr(
+    return number_rows(needed, ["order_id"], "delivery_id").selectExpr(
         "order_id",
         "delivery_id",
         "address_id",
@@ -255,7 +248,7 @@ def redemptions_for(orders: DataFrame) -> DataFrame:
     redeemed = orders.where(IS_REDEMPTION).selectExpr(
         "order_id", "voucher_id", "member_id", "order_datetime", "discount_amount"
     )
-    return number_rows(redeemed, ["order_id"], "redemption_id").rows.selectExpr(
+    return number_rows(redeemed, ["order_id"], "redemption_id").selectExpr(
         "order_id",
         "redemption_id",
         "voucher_id",

@@ -51,7 +51,9 @@ def settle_orders(
     settled = orders.drop("fee_error", "error")
 
     errors = [
-        lookup_errors(lines, ORDER_ITEM), *(lookup_errors(orders, CUSTOMER_ORDER, e) for e in ("fee_error", "error"))
+        lookup_errors(lines, ORDER_ITEM),
+        lookup_errors(orders, CUSTOMER_ORDER, "fee_error"),
+        lookup_errors(orders, CUSTOMER_ORDER),
     ]
     participants = rules.with_individual_totals(extracts.latest("group_order_participant"), settled).drop("matched")
     outputs = {

@@ -8,6 +8,7 @@ from starmart.functions.dates import OPEN_END
 from starmart.functions.money import WIDE_MONEY
 from starmart.functions.sql import one_of
 from starmart.functions.text import is_flag
+from starmart.session import concurrently
 from starmart.sources import operational
 from starmart.sources.stored import StoredTable
 from starmart.tables import Field, Table, day, flag, identifier, moment, money, text
@@ -270,8 +271,7 @@ class Warehouse:
 
     def create(self) -> None:
         """Create the typed, empty tables that don't exist yet."""
-        for name in WAREHOUSE_TABLES:
-            self[name].create()
+        concurrently(self.spark, *(self[name].create for name in WAREHOUSE_TABLES))
 
     def require(self, table: Table = FACT_ORDER_SALES) -> Warehouse:
         """Fail unless ``table`` exists, so that a mistyped folder isn't taken for an empty warehouse."""

@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.money import total, wide
-from starmart.functions.sql import commas, literal
+from starmart.functions.sql import literal, row_each, struct, value_at
 from starmart.operators.constraints import audit_constraints, orphan_count
 from starmart.operators.rows import count_rows, derive, summarise, union_all
 from starmart.operators.skew import lookup
@@ -34,9 +34,8 @@ def table_sizes(warehouse: Warehouse, tables: Sequence[Table] = star.STAR) -> Da
 
 def order_total_differences(extracts: Extracts, warehouse: Warehouse) -> DataFrame:
     """The orders whose fact rows don't add up to their total in the source."""
-    loaded = summarise(
-        warehouse.read(FACT_ORDER_SALES), "order_id", fact_rows="count(1)", fact_total=total("total_amount")
-    )
+    fact = warehouse.read(FACT_ORDER_SALES)
+    loaded = summarise(fact, "order_id", fact_rows="count(1)", fact_total=total("total_amount"))
     charged = extracts.latest("customer_order").selectExpr("order_id", "total_amount AS order_total")
     compared = loaded.join(charged, "order_id").where("fact_total <> order_total")
     return derive(compared, difference=wide("fact_total - order_total"))
@@ -56,14 +55,11 @@ def reconciliation(extracts: Extracts, warehouse: Warehouse) -> DataFrame:
 
 
 def version_counts(warehouse: Warehouse) -> DataFrame:
-    """Current, expired and all versions of each type 2 dimension."""
+    """The number ``n`` of versions of each type 2 dimension in the ``section`` ACTIVE and EXPIRED."""
+    flags = {"ACTIVE": "Y", "EXPIRED": "N"}
+    counts = [struct(section=literal(name), n=f"count_if(current_flag = '{flag}')") for name, flag in flags.items()]
     return union_all(
-        warehouse.read(table).selectExpr(
-            f"{literal(table.name.upper())} AS subject",
-            "count_if(current_flag = 'Y') AS active",
-            "count_if(current_flag = 'N') AS expired",
-            "count(1) AS versions",
-        )
+        warehouse.read(table).selectExpr(f"{literal(table.name.upper())} AS subject", row_each(counts))
         for table in (star.DIM_MEMBER, star.DIM_MENU_ITEM)
     )
 
@@ -82,9 +78,7 @@ def verify_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, r
     return union_all(
         [
             table_sizes(warehouse).selectExpr("'ROWS' AS section", "measure AS subject", "n"),
-            version_counts(warehouse).selectExpr(
-                "subject", "stack(2, 'ACTIVE', active, 'EXPIRED', expired) AS (section, n)"
-            ),
+            version_counts(warehouse),
             checks.selectExpr("'CHECK' AS section", "measure AS subject", "n"),
         ]
     )
@@ -108,17 +102,16 @@ def unresolved_ids(extracts: Extracts, warehouse: Warehouse, run_day: date) -> D
     )
 
     def uses(rows: DataFrame) -> DataFrame:
-        keys = {number: feed.dimension.natural_key for number, feed in enumerate(FEEDS)}
-        ids = [f"struct({number} AS feed, {key} AS missing_id)" for number, key in keys.items() if key in rows.columns]
-        used = rows.selectExpr("order_id", "line_count", "subtotal", f"inline(array({commas(ids)}))")
+        keys = [feed.dimension.natural_key for feed in FEEDS]
+        ids = [struct(feed=number, missing_id=key) for number, key in enumerate(keys) if key in rows.columns]
+        used = rows.selectExpr("order_id", "line_count", "subtotal", row_each(ids))
         return lookup(used.where("missing_id IS NOT NULL"), known, ["feed", "missing_id"], "left_anti")
 
     orders = summarise(lines, "order_id", line_count="count(1)", subtotal="sum(subtotal)").join(headers, "order_id")
     by_item = lookup(uses(derive(lines, line_count="1L")), headers.selectExpr("order_id"), "order_id", "left_semi")
-    names = f"array({commas([literal(feed.name) for feed in FEEDS])})"
     return summarise(
         uses(orders).unionByName(by_item),
-        [f"{names}[feed] AS dimension_name", "missing_id"],
+        [f"{value_at('feed', [feed.name for feed in FEEDS])} AS dimension_name", "missing_id"],
         line_count="sum(line_count)",
         orders="count(DISTINCT order_id)",
         subtotal=total("subtotal"),

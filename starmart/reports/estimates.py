@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.dates import YEAR, month_start, period_label
 from starmart.functions.money import wide
-from starmart.functions.sql import commas
+from starmart.functions.sql import array, literal, value_at
 from starmart.operators.reshape import subtotals
 from starmart.operators.rows import derive, summarise
 from starmart.operators.skew import lookup
@@ -23,7 +23,7 @@ PERCENTILE_ACCURACY = 2000
 
 
 def _percentiles(value: str, percents: Sequence[int]) -> str:
-    return f"approx_percentile({value}, array({commas([f'{p / 100}D' for p in percents])}), {PERCENTILE_ACCURACY})"
+    return f"approx_percentile({value}, {array(literal(percent / 100) for percent in percents)}, {PERCENTILE_ACCURACY})"
 
 
 def approx_active_members(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -57,9 +57,7 @@ def approx_spend_cutoffs(
     members = member_spend(Extracts(spark, source_dir))
     sketch = summarise(members, member_count="count(1)", cents=_percentiles("bigint(total_spend * 100)", percents))
     return sketch.selectExpr("member_count", "posexplode(cents) AS (position, cent)").selectExpr(
-        f"array({commas([str(p) for p in percents])})[position] AS pct",
-        "member_count",
-        f"{wide('cent * 0.01')} AS cutoff",
+        f"{value_at('position', percents)} AS pct", "member_count", f"{wide('cent * 0.01')} AS cutoff"
     )
 
 
@@ -75,6 +73,5 @@ def approx_delivery_times(spark: SparkSession, source_dir: str, percents: Sequen
         deliveries="count(1)",
         seconds=_percentiles("(delivered_datetime - order_datetime) div INTERVAL 1 SECOND", percents),
     )
-    return derive(
-        times, **{f"p{percent}_seconds": f"seconds[{n}]" for n, percent in enumerate(percents)}
-    ).drop("seconds")
+    columns = {f"p{percent}_seconds": f"seconds[{n}]" for n, percent in enumerate(percents)}
+    return derive(times, **columns).drop("seconds")

@@ -22,9 +22,8 @@ def _price_versions(extracts: Extracts) -> DataFrame:
 def _membership_versions(extracts: Extracts) -> DataFrame:
     """Each member's periods as NORMAL or VIP. Rows with any other type are passed over."""
     accounts = derive(extracts.raw("member_account"), member_type="trim(member_type)")
-    return versions_by_change(
-        accounts.where(one_of("member_type", MEMBER_TYPES)), "member_id", EXTRACT_DATE, ["member_type"]
-    )
+    typed = accounts.where(one_of("member_type", MEMBER_TYPES))
+    return versions_by_change(typed, "member_id", EXTRACT_DATE, ["member_type"])
 
 
 def _dated_orders(extracts: Extracts, *columns: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.functions.sql import commas, first_match, literal
+from starmart.functions.money import total
+from starmart.functions.sql import array, first_match, literal, struct
 from starmart.operators.clustering import refine_clusters
 from starmart.operators.numbering import ntile
 from starmart.operators.rows import derive, summarise
@@ -34,9 +35,8 @@ def member_clusters(
     """
     habits = buying_habits(Extracts(spark, source_dir), report_day)
     features = [f"log1p(greatest({measure}, 0))" for measure in ("recency_days", "frequency", "monetary")]
-    members = refine_clusters(
-        ntile(habits, ["monetary", "member_id"], segments, "segment"), features, "segment", segments
-    )
+    equal_groups = ntile(habits, ["monetary", "member_id"], segments, "segment")
+    members = refine_clusters(equal_groups, features, "segment", segments)
     spends = summarise(members, "segment", spend="avg(monetary)").collect()
     by_spend = sorted(spends, key=lambda row: (-row.spend, row.segment))
     places = ((f"segment = {row.segment}", str(place)) for place, row in enumerate(by_spend, 1))
@@ -55,20 +55,13 @@ def daily_revenue_forecast(spark: SparkSession, source_dir: str, first_day: date
     orders = derive(orders, age=age).where(f"age BETWEEN 0 AND {(first_day - CALENDAR_START).days - 1}")
 
     # Slot 0 is the weekday of the history's last day, slot 1 that of the day before, and so on.
-    def sums(slot: int) -> str:
-        level, moment = (
-            f"coalesce(sum({value}) FILTER (WHERE age % 7 = {slot}), 0)"
-            for value in ("total_amount", "total_amount * int(age div 7)")
-        )
-        return f"struct({slot} AS slot, {level} AS revenue, {moment} AS moment)"
-
-    series = summarise(
-        orders, "restaurant_id", history_days="max(age) + 1", slots=f"array({commas([*map(sums, range(7))])})"
-    )
+    def slot_sums(slot: int) -> str:
+        amount = f"if(age % 7 = {slot}, total_amount, NULL)"
+        return struct(slot=slot, revenue=total(amount), moment=f"coalesce(sum({amount} * int(age div 7)), 0)")
+
+    series = summarise(orders, "restaurant_id", history_days="max(age) + 1", slots=array(map(slot_sums, range(7))))
     weekdays = derive(
-        series.where(f"history_days >= {SHORTEST_HISTORY_DAYS}").selectExpr(
-            "restaurant_id", "history_days", "inline(slots)"
-        ),
+        series.where(f"history_days >= {SHORTEST_HISTORY_DAYS}").selectExpr("*", "inline(slots)").drop("slots"),
         weeks="int((history_days - 1 - slot) div 7) + 1",
     )
     fitted = window_totals(
@@ -88,13 +81,14 @@ _CHURN_FEATURES = ("recency_days", "tenure_days", "orders", "orders_in_year", "o
 def _standing(day: date) -> str:
     """An aggregate of a member's orders: their features before ``day``, and whether they churned from it."""
     age = f"datediff({literal(day)}, date(order_datetime))"
-    return f"""struct(
-        min({age}) FILTER (WHERE {age} > 0) AS recency_days,
-        max({age}) AS tenure_days,
-        count_if({age} > 0) AS orders,
-        count_if({age} BETWEEN 1 AND 365) AS orders_in_year,
-        count_if({age} BETWEEN 1 AND {CHURN_DAYS}) AS orders_in_quarter,
-        count_if({age} BETWEEN {1 - CHURN_DAYS} AND 0) = 0 AS churned)"""
+    return struct(
+        recency_days=f"min({age}) FILTER (WHERE {age} > 0)",
+        tenure_days=f"max({age})",
+        orders=f"count_if({age} > 0)",
+        orders_in_year=f"count_if({age} BETWEEN 1 AND 365)",
+        orders_in_quarter=f"count_if({age} BETWEEN 1 AND {CHURN_DAYS})",
+        churned=f"count_if({age} BETWEEN {1 - CHURN_DAYS} AND 0) = 0",
+    )
 
 
 def _learn_churn(examples: DataFrame) -> str:

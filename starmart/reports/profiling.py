@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import DAY, period_label
 from starmart.functions.money import total
-from starmart.functions.sql import commas, literal
+from starmart.functions.sql import literal, row_each, struct
 from starmart.functions.text import code, padded
 from starmart.operators.numbering import top_rows
 from starmart.operators.rows import count_rows, derive, summarise, union_all
@@ -74,10 +74,8 @@ def source_value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     extracts = Extracts(spark, source_dir)
 
     def cells(table: str) -> DataFrame:
-        pairs = [
-            f"struct({literal(column)} AS column_name, {column} AS column_value)" for column in CODE_COLUMNS[table]
-        ]
-        return extracts.latest(table).selectExpr(f"inline(array({commas(pairs)}))")
+        values = (struct(column_name=literal(column), column_value=column) for column in CODE_COLUMNS[table])
+        return extracts.latest(table).selectExpr(row_each(values))
 
     counts = summarise(union_all(map(cells, CODE_COLUMNS)), ["column_name", "column_value"], row_count="count(1)")
     return counts.orderBy("column_name", F.desc("row_count"), "column_value")
@@ -101,9 +99,8 @@ def voucher_usage(spark: SparkSession, source_dir: str) -> DataFrame:
 def delivery_workload(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deliveries per company name, busiest first and idle companies included."""
     extracts = Extracts(spark, source_dir)
-    companies = _with_count(
-        extracts.latest("delivery_company"), extracts.latest("delivery"), "delivery_company_id", "carried"
-    )
+    companies, deliveries = extracts.latest("delivery_company"), extracts.latest("delivery")
+    companies = _with_count(companies, deliveries, "delivery_company_id", "carried")
     return summarise(companies, "company_name", deliveries="sum(carried)").orderBy(F.desc("deliveries"), "company_name")
 
 
@@ -111,9 +108,8 @@ def top_members(spark: SparkSession, source_dir: str, count: int = 10) -> DataFr
     """The members with the most orders; ties go to the lower id."""
     extracts = Extracts(spark, source_dir)
     members = extracts.latest("member_account").selectExpr("member_id", "full_name")
-    return top_rows(
-        _with_count(members, extracts.latest("customer_order"), "member_id", "orders"), "orders", "member_id", count
-    )
+    members = _with_count(members, extracts.latest("customer_order"), "member_id", "orders")
+    return top_rows(members, "orders", "member_id", count)
 
 
 def top_restaurants(spark: SparkSession, source_dir: str, count: int = 10) -> DataFrame:

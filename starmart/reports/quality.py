@@ -6,7 +6,7 @@ from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.functions.sql import commas, literal
+from starmart.functions.sql import literal, row_each, struct
 from starmart.operators import constraints
 from starmart.operators.rows import inline_rows, union_all
 from starmart.plans.maintenance import take_snapshot
@@ -117,14 +117,11 @@ def source_integrity(spark: SparkSession, source_dir: str) -> DataFrame:
     extracts = Extracts(spark, source_dir)
     findings = []
     for table, checks in ROW_CHECKS.items():
-        counts = [
-            f"struct({literal(name)} AS check_name, count_if({test}) AS violations)" for name, test in checks.items()
-        ]
-        findings.append(extracts.latest(table).selectExpr(f"inline(array({commas(counts)}))"))
+        counts = (struct(check_name=literal(name), violations=f"count_if({test})") for name, test in checks.items())
+        findings.append(extracts.latest(table).selectExpr(row_each(counts)))
     for name, (table, column) in KEY_CHECKS.items():
-        count = constraints.orphan_count(
-            extracts.latest(table), column, extracts.ids(SOURCE_TABLES[table][column].parent)
-        )
+        parent_ids = extracts.ids(SOURCE_TABLES[table][column].parent)
+        count = constraints.orphan_count(extracts.latest(table), column, parent_ids)
         findings.append(count.selectExpr(f"{literal(name)} AS check_name", "violations"))
     return union_all(findings)
 

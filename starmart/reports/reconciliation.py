@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.money import MONEY, total, wide
 from starmart.functions.sql import first_label
-from starmart.functions.text import code
-from starmart.operators.merge import differing_columns, differs, pair_rows
+from starmart.functions.text import code, true_labels
+from starmart.operators.merge import differs, pair_rows
 from starmart.operators.rows import count_rows, derive, inline_rows, side_by_side, summarise
 from starmart.plans.dimensions import FEEDS
 from starmart.plans.schedule import CALENDAR_START, FIRST_RUN
@@ -49,9 +49,8 @@ def reconcile_line_counts(spark: SparkSession, source_dir: str, run_day: date =
         .join(paid, "order_id", "left")
         .selectExpr(f"coalesce(line_fault, {first_label(order_faults, 'STAGED')}) AS outcome", "lines", "amount")
     )
-    every_outcome = inline_rows(
-        spark, [[name] for name in (*line_faults, *order_faults, "STAGED")], {"outcome": "string"}
-    )
+    names = (*line_faults, *order_faults, "STAGED")
+    every_outcome = inline_rows(spark, [[name] for name in names], {"outcome": "string"})
     return summarise(
         outcomes.unionByName(every_outcome, allowMissingColumns=True),
         "outcome",
@@ -75,7 +74,9 @@ def reconcile_payments(spark: SparkSession, source_dir: str) -> DataFrame:
         "payment_status",
     )
     findings = {
-        "UNEXPECTED": "payment_status <> 'PAID'", "MISSING": "successful_payments = 0", "OVERPAID": "collected > due"
+        "UNEXPECTED": "payment_status <> 'PAID'",
+        "MISSING": "successful_payments = 0",
+        "OVERPAID": "collected > due",
     }
     differences = compared.where("collected <> due").selectExpr("*", f"{first_label(findings, 'UNDERPAID')} AS finding")
     return differences.drop("payment_status")
@@ -90,9 +91,10 @@ def order_changes(spark: SparkSession, source_dir: str, since: date = FIRST_RUN)
     new = Extracts(spark, source_dir, after=since).latest("customer_order")
     columns = [column for column in CUSTOMER_ORDER.columns if column not in ("order_id", EXTRACT_DATE)]
     changes = pair_rows(old, new, "order_id", "right").where(f"in_old IS NULL OR {differs(columns)}")
+    changed_columns = true_labels({column: differs([column]) for column in columns})
     return changes.selectExpr(
         "new.order_id",
         "if(in_old, 'CHANGED', 'NEW') AS change_type",
-        f"if(in_old, {differing_columns(columns)}, NULL) AS changed_columns",
+        f"if(in_old, {changed_columns}, NULL) AS changed_columns",
         f"{wide('new.total_amount - coalesce(old.total_amount, 0)')} AS total_change",
     )

@@ -110,7 +110,8 @@ def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     cells = summarise(_with_state(_category_revenue(extracts), extracts), ["state", "category"], amount="sum(revenue)")
     levels = {"DETAIL": ["state", "category"], "SUBTOTAL": ["state"], "TOTAL": []}
     category_labels = [
-        ("row_level = 'DETAIL'", "coalesce(category, '(none)')"), ("row_level = 'SUBTOTAL'", "'(subtotal)'")
+        ("row_level = 'DETAIL'", "coalesce(category, '(none)')"),
+        ("row_level = 'SUBTOTAL'", "'(subtotal)'"),
     ]
     return subtotals(cells, levels, revenue=total("amount")).selectExpr(
         "row_level",
@@ -127,9 +128,7 @@ def revenue_grouping_sets(spark: SparkSession, source_dir: str) -> DataFrame:
     levels = {"DETAIL": ["restaurant_id", "category"], "SUBTOTAL": ["restaurant_id"]}
     extracts = Extracts(spark, source_dir)
     lines = lookup(extracts.latest("order_item"), _categories(extracts), "item_id")
-    sales = lookup(
-        lines, extracts.latest("customer_order").selectExpr("order_id", "restaurant_id"), "order_id", "inner"
-    )
+    sales = lookup(lines, extracts.latest("customer_order").drop("subtotal"), "order_id", "inner")
     return subtotals(sales, levels, orders="count(DISTINCT order_id)", revenue=total("subtotal")).selectExpr(
         "restaurant_id", "row_level = 'SUBTOTAL' AS is_subtotal", "category", "orders", "revenue"
     )

@@ -41,10 +41,9 @@ def buying_habits(extracts: Extracts, report_day: date) -> DataFrame:
 
 
 def _members_by_quartile(extracts: Extracts, *columns: str) -> DataFrame:
-    members = extracts.latest("member_account").selectExpr("member_id", *columns).join(
-        member_spend(extracts), "member_id"
-    )
-    return ntile(members, [F.desc("total_spend"), "member_id"], 4, "spend_quartile")
+    members = extracts.latest("member_account").selectExpr("member_id", *columns)
+    buyers = members.join(member_spend(extracts), "member_id")
+    return ntile(buyers, [F.desc("total_spend"), "member_id"], 4, "spend_quartile")
 
 
 def spend_quartiles(spark: SparkSession, source_dir: str) -> DataFrame:

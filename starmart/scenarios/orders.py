@@ -98,9 +98,8 @@ def sync_participant_totals(spark: SparkSession, source_dir: str, output_dir: st
 
 def derive_deliveries(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The delivery that each delivery order's status implies."""
-    return _store(
-        rules.deliveries_for(*_latest(spark, source_dir, "customer_order", "member_address")), output_dir, "delivery"
-    )
+    deliveries = rules.deliveries_for(*_latest(spark, source_dir, "customer_order", "member_address"))
+    return _store(deliveries, output_dir, "delivery")
 
 
 def derive_payments(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -110,6 +109,5 @@ def derive_payments(spark: SparkSession, source_dir: str, output_dir: str | None
 
 def derive_redemptions(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """The ledger of vouchers redeemed by paid orders."""
-    return _store(
-        rules.redemptions_for(*_latest(spark, source_dir, "customer_order")), output_dir, "voucher_redemption"
-    )
+    redemptions = rules.redemptions_for(*_latest(spark, source_dir, "customer_order"))
+    return _store(redemptions, output_dir, "voucher_redemption")

@@ -8,15 +8,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.errors import JobRefused, SchemaMismatch
 from starmart.functions.sql import ddl, literal
 from starmart.operators.rows import latest_rows
 from starmart.session import concurrently
 from starmart.sources.files import Folder
 from starmart.sources.operational import EXTRACT_DATE, NIGHTLY_TABLES, SOURCE_TABLES
-
-
-class SchemaMismatch(ValueError):
-    """An extract lacks a declared column or holds it with another type."""
+from starmart.sources.stored import StoredTable
 
 
 class Extracts:
@@ -24,6 +22,9 @@ class Extracts:
 
     With ``as_of``, rows extracted after that day stay invisible, as they were to a run on that day. With
     ``after``, only rows extracted later than that day are visible.
+
+    The folder may also be a snapshot from :func:`starmart.plans.maintenance.take_snapshot`. That holds only
+    the latest rows, and gives them without the shuffle that finding them otherwise takes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, as_of: date | None = None, after: date | None = None):
@@ -41,16 +42,15 @@ class Extracts:
 
     def raw(self, name: str) -> DataFrame:
         """Every visible row under the declared schema, repeats and superseded rows included."""
-        rows = self.spark.read.schema(ddl(SOURCE_TABLES[name].types)).parquet(self.path(name))
-        if self.as_of and name in NIGHTLY_TABLES:
-            rows = rows.where(f"{EXTRACT_DATE} <= {literal(self.as_of)}")
-        if self.after and name in NIGHTLY_TABLES:
-            rows = rows.where(f"{EXTRACT_DATE} > {literal(self.after)}")
-        return rows
+        if self._snapshot(name):
+            raise JobRefused(f"{self.folder} is a snapshot, but this job needs the past extracts of {name}")
+        return self._extracted(name)
 
     def latest(self, name: str) -> DataFrame:
         """The current state of a table: one row per id, from its newest visible extract."""
-        rows = self.raw(name)
+        if snapshot := self._snapshot(name):
+            return snapshot.read()
+        rows = self._extracted(name)
         return latest_rows(rows, SOURCE_TABLES[name].id, EXTRACT_DATE) if name in NIGHTLY_TABLES else rows
 
     def history(self, name: str) -> DataFrame:
@@ -59,8 +59,9 @@ class Extracts:
 
     def ids(self, name: str) -> DataFrame:
         """The distinct ids of a table, which cost less to find than its latest rows."""
-        ids = self.raw(name).selectExpr(SOURCE_TABLES[name].id)
-        return ids.distinct() if name in NIGHTLY_TABLES else ids
+        if name not in NIGHTLY_TABLES or self._snapshot(name):
+            return self.latest(name).selectExpr(SOURCE_TABLES[name].id)
+        return self._extracted(name).selectExpr(SOURCE_TABLES[name].id).distinct()
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The files that arrive in a table's folder, as a stream under the declared schema."""
@@ -75,8 +76,25 @@ class Extracts:
         if problems := [problem for found in findings for problem in found]:
             raise SchemaMismatch(f"in {self.folder}: " + "; ".join(problems))
 
+    def _extracted(self, name: str) -> DataFrame:
+        rows = self.spark.read.schema(ddl(SOURCE_TABLES[name].types)).parquet(self.path(name))
+        if self.as_of and name in NIGHTLY_TABLES:
+            rows = rows.where(f"{EXTRACT_DATE} <= {literal(self.as_of)}")
+        if self.after and name in NIGHTLY_TABLES:
+            rows = rows.where(f"{EXTRACT_DATE} > {literal(self.after)}")
+        return rows
+
+    def _snapshot(self, name: str) -> StoredTable | None:
+        table = StoredTable(self.spark, self.folder, name)
+        if not table.version.number or Folder(self.spark, self.folder).exists(f"{name}.parquet"):
+            return None
+        if self.as_of or self.after:
+            raise JobRefused(f"{self.folder} is a snapshot, which can't show {name} as of another day")
+        return table
+
     def _mismatches(self, name: str) -> list[str]:
-        found = dict(self.spark.read.parquet(self.path(name)).dtypes)
+        rows = self.latest(name) if self._snapshot(name) else self.spark.read.parquet(self.path(name))
+        found = dict(rows.dtypes)
         return [
             f"{name}.{column} should be {declared} but is {found.get(column, 'missing')}"
             for column, declared in SOURCE_TABLES[name].types.items()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.functions.sql import ddl
+
 # The columns that reports use, under the names they go by: (stored name, type, name here).
 _COLUMNS = {
     "lineitem": [
@@ -35,7 +37,5 @@ _COLUMNS = {
 def read_trade(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of the general sales star, with a key called the same in every table that has it."""
     columns = _COLUMNS[name]
-    rows = spark.read.schema(
-        ", ".join(f"{stored} {kind}" for stored, kind, _ in columns)
-    ).parquet(f"{folder}/{name}.parquet")
-    return rows.toDF(*(alias for _, _, alias in columns))
+    schema = ddl({stored: kind for stored, kind, _ in columns})
+    return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet").toDF(*(alias for _, _, alias in columns))

@@ -6,8 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.functions.sql import Names, as_list, commas
-from starmart.operators.merge import pair_rows
+from starmart.functions.sql import Names, as_list
+from starmart.operators.merge import old_row, pair_rows
 from starmart.operators.rows import derive, latest_rows
 from starmart.operators.skew import lookup
 from starmart.sources.stored import StoredTable
@@ -49,7 +49,7 @@ class UpsertTable:
         latest = latest_rows(batch, self.key, version)
         stored = self.rows_for(batch.selectExpr(*self.key).distinct())
         pairs = pair_rows(stored, latest, self.key, "right").where(f"in_old IS NULL OR new.{version} > old.{version}")
-        previous = f"if(in_old, struct({commas([f'old.{column}' for column in self.columns])}), NULL) AS previous"
+        previous = f"{old_row(self.columns)} AS previous"
         return pairs.selectExpr(*(f"new.{column}" for column in self.columns if column in batch.columns), previous)
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, **notes: object) -> None:

@@ -7,8 +7,15 @@ from datetime import date
 import pytest
 
 from starmart.plans import audit, star
-from starmart.plans.dimensions import MEMBERS, MENU_ITEMS, PAYMENTS, VOUCHERS
-from starmart.plans.dimensions import extend_calendar, register_staging_views, sync_dimensions
+from starmart.plans.dimensions import (
+    MEMBERS,
+    MENU_ITEMS,
+    PAYMENTS,
+    VOUCHERS,
+    extend_calendar,
+    register_staging_views,
+    sync_dimensions,
+)
 from starmart.plans.star import Warehouse
 from starmart.reports.star_sales import version_history
 from starmart.sources.extracts import Extracts

@@ -2,7 +2,9 @@ from __future__ import annotations
 
 import pytest
 
+from starmart.errors import JobRefused
 from starmart.plans.maintenance import MEMBER_DATA, erase_members, take_snapshot
+from starmart.reports.catalog import REPORTS
 from starmart.sources.stored import StoredTable
 from tests.builders import rows_of, write_tables
 
@@ -14,6 +16,16 @@ def test_a_snapshot_replaces_the_previous_one(spark, tmp_path):
         assert rows_of(stored["menu_item"], "price") == [(price,)]
 
 
+def test_reports_read_a_snapshot_without_sorting_out_old_rows(spark, awkward, tmp_path):
+    take_snapshot(spark, awkward, tmp_path)
+    for report in (REPORTS["revenue_rollup"], REPORTS["foreign_key_violations"]):
+        assert rows_of(report(spark, tmp_path)) == rows_of(report(spark, awkward))
+    assert "Window" not in REPORTS["orders_by_year"](spark, tmp_path)._jdf.queryExecution().toString()
+    for report in (REPORTS["menu_price_history"], REPORTS["order_changes"]):
+        with pytest.raises(JobRefused, match="is a snapshot"):
+            report(spark, tmp_path)
+
+
 def test_an_interrupted_purge_is_finished_by_the_next(spark, tmp_path, monkeypatch):
     source = write_tables(
         tmp_path / "source",

@@ -5,8 +5,17 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators.numbering import keys_for_new_rows, next_key, ntile, ntiles, number_rows, rank_within
-from starmart.operators.numbering import top_per_group, top_rows
+from starmart.operators.numbering import (
+    keys_for_new_rows,
+    next_key,
+    ntile,
+    ntiles,
+    number_by_kind,
+    number_rows,
+    rank_within,
+    top_per_group,
+    top_rows,
+)
 from tests.builders import frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -15,16 +24,13 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 @pytest.mark.parametrize("partitions", [1, 5])
 def test_numbers_follow_the_order_however_the_input_is_split(spark, partitions):
     ids = random.Random(0).sample(range(-(2**61), 2**61), 500)
-    numbered, counts = number_rows(
-        frame(spark, "id bigint", [[n] for n in ids]).repartition(partitions), ["id"], "n", 100
-    )
+    numbered = number_rows(frame(spark, "id bigint", [[n] for n in ids]).repartition(partitions), ["id"], "n", 100)
     assert rows_of(numbered) == [(value, n) for n, value in enumerate(sorted(ids), 100)]
-    assert counts == {None: 500}
 
 
-def test_classes_are_numbered_separately(spark):
+def test_kinds_are_numbered_separately(spark):
     rows = spark.range(100).selectExpr("id", "array('a', 'b', NULL)[id % 3] AS kind")
-    numbered, counts = number_rows(rows, ["id"], "n", within="kind")
+    numbered, counts = number_by_kind(rows, "kind", ["id"], "n")
     assert rows_of(numbered, "id", "n") == [(n, n // 3 + 1) for n in range(100)]
     assert counts == {"a": 34, "b": 33, None: 33}
 

@@ -107,6 +107,6 @@ def test_revenue_joins_orders_without_a_shuffle_of_its_own(spark, sample):
 
 @pytest.mark.usefixtures("many_partitions")
 def test_numbering_is_spread_over_tasks_and_rests_on_a_reliable_checkpoint(skewed):
-    numbered = number_rows(skewed, ["key", "id"], "n").rows
+    numbered = number_rows(skewed, ["key", "id"], "n")
     assert largest_task_share(numbered) < 0.25
     assert "ReliableCheckpointRDD" in numbered._jdf.queryExecution().toRdd().toDebugString()

@@ -7,8 +7,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from starmart.errors import SchemaMismatch
 from starmart.session import concurrently
-from starmart.sources.extracts import Extracts, SchemaMismatch
+from starmart.sources.extracts import Extracts
 from starmart.sources.files import Folder
 from starmart.sources.scratch import scratch_folder, shared_folder
 from starmart.sources.stored import StoredTable
