@@ -17,7 +17,7 @@ from starmart.operators.calendar import date_spine, describe_days
 from starmart.operators.history import close_versions, replay_syncs
 from starmart.operators.merge import INSERTED, RETAINED, UPDATED, apply_defaults, missing_rows
 from starmart.operators.numbering import number_rows
-from starmart.operators.rows import derive, inline_rows
+from starmart.operators.rows import derive, inline_rows, union_all
 from starmart.operators.scd import IS_CURRENT, REJECTED, Dimension, Sync, sync_type1, sync_type2
 from starmart.operators.validation import DB_CONSTRAINT_ERROR, IS_VALID, Rule, fits, known_status, required, validate
 from starmart.plans import staging, star
