@@ -12,8 +12,9 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from starmart.functions.sql import array, commas, literal, struct
+from starmart.functions.sql import array, commas, literal, value_at
 from starmart.operators.rows import derive, summarise
+from starmart.sources.scratch import checkpoint
 
 Centres = dict[int, np.ndarray]
 
@@ -23,7 +24,8 @@ class _Points:
 
     def __init__(self, rows: DataFrame, features: Sequence[str]):
         self.axes = [f"_axis_{n}" for n in range(len(features))]
-        self.rows = derive(rows, **{axis: f"bigint(1e6 * {feature})" for axis, feature in zip(self.axes, features)})
+        millionths = {axis: f"bigint(1e6 * {feature})" for axis, feature in zip(self.axes, features)}
+        self.rows = checkpoint(derive(rows, **millionths))
         moments = (f"array(sum({axis}), sum(CAST({axis} * {axis} AS decimal(20,0))))" for axis in self.axes)
         self.size, *sums = self.rows.selectExpr("count(1)", *moments).first()
         spreads = (self.size * int(squares or 0) - int(plain or 0) ** 2 for plain, squares in sums)
@@ -51,8 +53,8 @@ class _Points:
 
     def nearest(self, centres: Centres) -> str:
         """The SQL for the cluster whose centre is nearest to a row."""
-        scored = array(struct(score=score, cluster=n) for n, score in zip(centres, self._scores(centres)))
-        return f"array_min({scored}).cluster"
+        scores = array(self._scores(centres))
+        return value_at(f"int(array_position({scores}, array_min({scores}))) - 1", centres)
 
     def farthest(self, centres: Centres) -> np.ndarray | None:
         """The point farthest from its nearest centre, unless every point lies on one."""
@@ -69,8 +71,7 @@ def refine_clusters(
 
     Stable means that at most the share ``tolerance`` of the rows is nearer to another group's mean than to
     its own. ``features`` are SQL expressions with values below a thousand in size, such as logarithms.
-    ``rows`` are read once per step, so they should be checkpointed. A group that runs empty starts again
-    from the worst placed point.
+    A group that runs empty starts again from the worst placed point.
     """
     points, assignment = _Points(rows, features), cluster
     centres, _ = points.measure(assignment, assignment)

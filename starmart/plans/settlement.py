@@ -12,7 +12,6 @@ from starmart.plans import order_rules as rules
 from starmart.session import concurrently
 from starmart.sources.extracts import Extracts
 from starmart.sources.operational import CUSTOMER_ORDER, ORDER_ITEM
-from starmart.sources.scratch import checkpoint
 from starmart.sources.stored import store
 from starmart.tables import Table
 
@@ -35,38 +34,37 @@ def settle_orders(
     """Price lines, total them, add delivery fees and apply vouchers, then derive what follows from that.
 
     The amounts stored in the source play no part, so settling twice gives the same rows. The tables are
-    written to ``output_dir`` and returned by name.
+    written to ``output_dir`` and returned by name; each step reads what the one before it has stored.
     """
     extracts = Extracts(spark, source_dir)
     addresses = extracts.latest("member_address")
-    lines = checkpoint(rules.priced_lines(extracts.latest("order_item"), extracts.latest("menu_item")))
-    priced = lines.where("error IS NULL").drop("error")
+    lines = rules.priced_lines(extracts.latest("order_item"), extracts.latest("menu_item"))
+    priced = store(lines.where("error IS NULL").drop("error"), output_dir, "order_item")
 
     orders = rules.with_line_subtotals(rules.without_amounts(extracts.latest("customer_order")), priced)
     orders = rules.with_delivery_fees(
         orders, addresses, extracts.latest("delivery"), extracts.latest("delivery_company"), tariff
     )
     orders = rules.with_voucher_discounts(orders.withColumnRenamed("error", "fee_error"), extracts.latest("voucher"))
-    orders = checkpoint(orders.selectExpr(*CUSTOMER_ORDER.columns, "fee_error", "error"))
-    settled = orders.drop("fee_error", "error")
+    orders = orders.selectExpr(*CUSTOMER_ORDER.columns, "fee_error", "error AS voucher_error")
+    settled = store(orders, output_dir, "customer_order")
 
     errors = [
         lookup_errors(lines, ORDER_ITEM),
-        lookup_errors(orders, CUSTOMER_ORDER, "fee_error"),
-        lookup_errors(orders, CUSTOMER_ORDER),
+        lookup_errors(settled, CUSTOMER_ORDER, "fee_error"),
+        lookup_errors(settled, CUSTOMER_ORDER, "voucher_error"),
     ]
-    participants = rules.with_individual_totals(extracts.latest("group_order_participant"), settled).drop("matched")
-    outputs = {
-        "order_item": lambda: priced,
-        "customer_order": lambda: settled,
+    participants = extracts.latest("group_order_participant")
+    derivations = {
         "delivery": lambda: rules.deliveries_for(settled, addresses),
-        "group_order_participant": lambda: participants,
+        "group_order_participant": lambda: rules.with_individual_totals(participants, settled).drop("matched"),
         "payment": lambda: rules.payments_for(settled, payment_method),
         "voucher_redemption": lambda: rules.redemptions_for(settled),
         LOOKUP_ERRORS: lambda: union_all(errors),
     }
 
     def write(name: str) -> DataFrame:
-        return store(outputs[name](), output_dir, name)
+        return store(derivations[name](), output_dir, name)
 
-    return dict(zip(outputs, concurrently(spark, *(partial(write, name) for name in outputs))))
+    derived = concurrently(spark, *(partial(write, name) for name in derivations))
+    return {"order_item": priced, "customer_order": settled, **dict(zip(derivations, derived))}

@@ -6,9 +6,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.plans.maintenance import take_snapshot
 from starmart.reports import profiling, quality
 from starmart.session import concurrently
-from starmart.sources.extracts import Extracts
+from starmart.sources.scratch import scratch_folder
 from starmart.sources.stored import store
 
 REPORTS = {
@@ -25,10 +26,14 @@ REPORTS = {
 
 
 def verify_source(spark: SparkSession, source_dir: str, report_dir: str) -> dict[str, DataFrame]:
-    """Check the schemas of the extracts, then store their profiles and integrity counts in ``report_dir``."""
-    Extracts(spark, source_dir).verify()
+    """Check the schemas of the extracts, then store their profiles and integrity counts in ``report_dir``.
+
+    The reports read a scratch snapshot, so each table's latest rows are found once and not once per report.
+    """
+    snapshot_dir = scratch_folder(spark, "snapshot")
+    take_snapshot(spark, source_dir, snapshot_dir)
 
     def publish(name: str) -> DataFrame:
-        return store(REPORTS[name](spark, source_dir), report_dir, name)
+        return store(REPORTS[name](spark, snapshot_dir), report_dir, name)
 
     return dict(zip(REPORTS, concurrently(spark, *(partial(publish, name) for name in REPORTS))))

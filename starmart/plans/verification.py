@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.money import total, wide
-from starmart.functions.sql import literal, row_each, struct, value_at
+from starmart.functions.sql import literal, row_each, struct
 from starmart.operators.constraints import audit_constraints, orphan_count
+from starmart.operators.merge import update_where
 from starmart.operators.rows import count_rows, derive, summarise, union_all
 from starmart.operators.skew import lookup
 from starmart.plans import star
-from starmart.plans.dimensions import FEEDS
+from starmart.plans.dimensions import FEEDS, MENU_ITEMS, Feed
 from starmart.plans.staging import order_headers, sale_lines
 from starmart.plans.star import FACT_ORDER_SALES, Warehouse
 from starmart.sources.extracts import Extracts
@@ -93,26 +95,24 @@ def audit_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
 def unresolved_ids(extracts: Extracts, warehouse: Warehouse, run_day: date) -> DataFrame:
     """The ids that staged sales refer to but the dimensions lack, with the lines and revenue at stake.
 
-    Five of the six ids belong to the order, so they are checked once per order rather than per line.
+    Five of the six ids belong to the order, so the lines are summed per order before those are checked.
     """
-    lines, headers = sale_lines(extracts), order_headers(extracts, run_day)
-    known = union_all(
-        feed.current_keys(warehouse).selectExpr(f"{number} AS feed", f"{feed.dimension.natural_key} AS missing_id")
-        for number, feed in enumerate(FEEDS)
-    )
-
-    def uses(rows: DataFrame) -> DataFrame:
-        keys = [feed.dimension.natural_key for feed in FEEDS]
-        ids = [struct(feed=number, missing_id=key) for number, key in enumerate(keys) if key in rows.columns]
-        used = rows.selectExpr("order_id", "line_count", "subtotal", row_each(ids))
-        return lookup(used.where("missing_id IS NOT NULL"), known, ["feed", "missing_id"], "left_anti")
 
-    orders = summarise(lines, "order_id", line_count="count(1)", subtotal="sum(subtotal)").join(headers, "order_id")
-    by_item = lookup(uses(derive(lines, line_count="1L")), headers.selectExpr("order_id"), "order_id", "left_semi")
+    def keep_if_missing(rows: DataFrame, feed: Feed) -> DataFrame:
+        key, natural_key = feed.dimension.key, feed.dimension.natural_key
+        found = lookup(rows, feed.current_keys(warehouse), natural_key)
+        return update_where(found, f"{key} IS NOT NULL", **{natural_key: "NULL"}).drop(key)
+
+    lines = keep_if_missing(sale_lines(extracts), MENU_ITEMS)
+    lines = summarise(lines, ["order_id", "item_id"], lines="count(1)", amount="sum(subtotal)")
+    order_feeds = [feed for feed in FEEDS if feed is not MENU_ITEMS]
+    orders = reduce(keep_if_missing, order_feeds, order_headers(extracts, run_day))
+    ids = row_each(struct(dimension_name=literal(feed.name), missing_id=feed.dimension.natural_key) for feed in FEEDS)
+    missing = lookup(lines, orders, "order_id", "inner").selectExpr("order_id", "lines", "amount", ids)
     return summarise(
-        uses(orders).unionByName(by_item),
-        [f"{value_at('feed', [feed.name for feed in FEEDS])} AS dimension_name", "missing_id"],
-        line_count="sum(line_count)",
+        missing.where("missing_id IS NOT NULL"),
+        ["dimension_name", "missing_id"],
+        line_count="sum(lines)",
         orders="count(DISTINCT order_id)",
-        subtotal=total("subtotal"),
+        subtotal=total("amount"),
     )

@@ -17,9 +17,8 @@ from starmart.plans.settlement import LOOKUP_ERRORS, lookup_errors, settle_order
 from starmart.session import concurrently
 from starmart.sources.extracts import Extracts
 from starmart.sources.operational import CUSTOMER_ORDER, ORDER_AMOUNTS, ORDER_ITEM
-from starmart.sources.scratch import checkpoint, scratch_folder
+from starmart.sources.scratch import scratch_folder
 from starmart.sources.stored import store
-from starmart.tables import Table
 
 
 def _latest(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
@@ -30,14 +29,11 @@ def _store(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     return store(rows, output_dir or scratch_folder(rows.sparkSession, "orders"), name)
 
 
-def _store_with_errors(rows: DataFrame, output_dir: str | None, table: Table, keep: str = "true") -> DataFrame:
-    """Store the rows to ``keep``, and beside them a list of those whose lookup failed."""
-    folder, rows = output_dir or scratch_folder(rows.sparkSession, "orders"), checkpoint(rows)
-    stored, _ = concurrently(
-        rows.sparkSession,
-        partial(store, rows.where(keep).drop("error"), folder, table.name),
-        partial(store, lookup_errors(rows, table), folder, LOOKUP_ERRORS),
-    )
+def _store_with_errors(orders: DataFrame, output_dir: str | None) -> DataFrame:
+    """Store all orders, and beside them a list of those whose lookup failed."""
+    folder = output_dir or scratch_folder(orders.sparkSession, "orders")
+    stored = store(orders, folder, CUSTOMER_ORDER.name)
+    store(lookup_errors(stored, CUSTOMER_ORDER), folder, LOOKUP_ERRORS)
     return stored
 
 
@@ -62,7 +58,12 @@ def expand_group_orders(spark: SparkSession, source_dir: str, output_dir: str |
 def price_order_lines(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Order lines at the current menu's prices. Those with an unknown item go to the error table instead."""
     lines = rules.priced_lines(*_latest(spark, source_dir, "order_item", "menu_item"))
-    stored = _store_with_errors(lines, output_dir, ORDER_ITEM, keep="error IS NULL")
+    folder = output_dir or scratch_folder(spark, "orders")
+    stored, _ = concurrently(
+        spark,
+        partial(store, lines.where("error IS NULL").drop("error"), folder, ORDER_ITEM.name),
+        partial(store, lookup_errors(lines, ORDER_ITEM), folder, LOOKUP_ERRORS),
+    )
     return stored.selectExpr("order_item_id", "order_id", "item_id", "quantity", "unit_price", "subtotal")
 
 
@@ -76,14 +77,14 @@ def sync_order_subtotals(spark: SparkSession, source_dir: str, output_dir: str |
 def delivery_fees(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fee and total of every delivery order whose address and company are known."""
     tables = _latest(spark, source_dir, "customer_order", "member_address", "delivery", "delivery_company")
-    orders = _store_with_errors(rules.with_delivery_fees(*tables), output_dir, CUSTOMER_ORDER)
+    orders = _store_with_errors(rules.with_delivery_fees(*tables), output_dir)
     return orders.where("fee_applies").selectExpr("order_id", "delivery_company_id", "delivery_fee", "total_amount")
 
 
 def apply_vouchers(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Eligibility, discount and total of every order with a known voucher."""
     discounted = rules.with_voucher_discounts(*_latest(spark, source_dir, "customer_order", "voucher"))
-    orders = _store_with_errors(discounted, output_dir, CUSTOMER_ORDER).where("eligible IS NOT NULL")
+    orders = _store_with_errors(discounted, output_dir).where("eligible IS NOT NULL")
     return orders.selectExpr("order_id", "voucher_id", "eligible", "discount_amount", "total_amount")
 
 

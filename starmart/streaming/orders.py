@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.functions.money import WIDE_MONEY, total
 from starmart.operators.merge import missing_rows
 from starmart.operators.rows import summarise, union_all
-from starmart.operators.skew import Families, hot_keys
+from starmart.operators.skew import Families, hot_keys, lookup
 from starmart.plans.staging import IS_SALE, SHARES, order_amounts, spread_order_amounts
 from starmart.session import concurrently
 from starmart.sources.operational import CUSTOMER_ORDER, EXTRACT_DATE, ORDER_ITEM
@@ -49,20 +49,22 @@ class OrderProration(StreamJob):
             partial(checkpoint, self.orders.newer(orders, EXTRACT_DATE)),
             partial(checkpoint, self.lines.newer(lines, EXTRACT_DATE)),
         )
-        left = new_lines.where("previous.order_id <> order_id").selectExpr("previous.order_id")
-        touched = union_all([new_orders.selectExpr("order_id"), new_lines.selectExpr("order_id"), left]).distinct()
         if new_orders.isEmpty() and new_lines.isEmpty():
             return
+        left = new_lines.where("previous.order_id <> order_id").selectExpr("previous.order_id")
+        touched = union_all([new_orders.selectExpr("order_id"), new_lines.selectExpr("order_id"), left]).distinct()
 
         def of_touched_orders(state: UpsertTable, new: DataFrame) -> DataFrame:
             return missing_rows(state.rows_for(touched), new, state.key).unionByName(new.drop("previous"))
 
-        sold = checkpoint(of_touched_orders(self.lines, new_lines).where(IS_SALE))
+        sold = of_touched_orders(self.lines, new_lines).where(IS_SALE)
         headers = of_touched_orders(self.orders, new_orders).selectExpr("order_id", *order_amounts())
-        shares = Families(sold, headers, "order_id", hot_keys(sold, "order_id")).transform(spread_order_amounts)
-        shares = checkpoint(shares.selectExpr(*self.shares.columns))
-        corrected = new_lines.where("previous IS NOT NULL").selectExpr("order_item_id")
-        self.shares.upsert(shares, deleted=missing_rows(corrected, shares, "order_item_id"))
+        giants = hot_keys(self.lines.log.read().unionByName(new_lines, allowMissingColumns=True), "order_id")
+        shares = Families(sold, headers, "order_id", giants).transform(spread_order_amounts)
+
+        corrected = new_lines.where("previous IS NOT NULL")
+        gone = lookup(corrected, headers.selectExpr("order_id"), "order_id", "left_anti", where=IS_SALE)
+        self.shares.upsert(shares.selectExpr(*self.shares.columns), deleted=gone.selectExpr("order_item_id"))
         concurrently(self.spark, partial(self.orders.upsert, new_orders), partial(self.lines.upsert, new_lines))
 
     def read(self) -> DataFrame:
