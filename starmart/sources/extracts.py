@@ -32,13 +32,14 @@ class Extracts:
         self.folder = str(folder)
         self.as_of = as_of
         self.after = after
+        self._files = Folder(spark, folder)
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def size(self, name: str) -> int:
         """Bytes that a table's files take."""
-        return Folder(self.spark, self.path(name)).size("")
+        return self._files.size(f"{name}.parquet")
 
     def raw(self, name: str) -> DataFrame:
         """Every visible row under the declared schema, repeats and superseded rows included."""
@@ -65,6 +66,8 @@ class Extracts:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The files that arrive in a table's folder, as a stream under the declared schema."""
+        if not self._files.is_folder(f"{name}.parquet"):
+            raise JobRefused(f"{self.path(name)} must be a folder in which files arrive")
         reader = self.spark.readStream.schema(ddl(SOURCE_TABLES[name].types))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -85,9 +88,11 @@ class Extracts:
         return rows
 
     def _snapshot(self, name: str) -> StoredTable | None:
-        table = StoredTable(self.spark, self.folder, name)
-        if not table.version.number or Folder(self.spark, self.folder).exists(f"{name}.parquet"):
+        if self._files.exists(f"{name}.parquet"):
             return None
+        table = StoredTable(self.spark, self.folder, name)
+        if not table.version.number:
+            raise FileNotFoundError(f"there is no {self.path(name)}")
         if self.as_of or self.after:
             raise JobRefused(f"{self.folder} is a snapshot, which can't show {name} as of another day")
         return table

@@ -21,6 +21,9 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._at(name))
 
+    def is_folder(self, name: str) -> bool:
+        return self.exists(name) and self._system.getFileStatus(self._at(name)).isDirectory()
+
     def list(self, name: str) -> list[str]:
         """The names directly inside the subfolder ``name``."""
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._at(name)))
@@ -29,17 +32,12 @@ class Folder:
         """Bytes in a file, or in all files below a subfolder."""
         return self._system.getContentSummary(self._at(name)).getLength()
 
-    def make(self, name: str) -> str:
-        """Make a subfolder unless it exists, and return its path."""
-        self._system.mkdirs(self._at(name))
-        return f"{self.path}/{name}"
-
     def make_temporary(self, label: str) -> str:
-        """Make a subfolder with a new name, which is removed when the application ends."""
+        """Make a subfolder with a new name, which is removed when the application ends, and return its path."""
         name = f"{label}-{uuid4().hex}"
-        path = self.make(name)
+        self._system.mkdirs(self._at(name))
         self._system.deleteOnExit(self._at(name))
-        return path
+        return f"{self.path}/{name}"
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._at(name))

@@ -80,9 +80,9 @@ class StoredTable:
         if not self.version.number:
             self._publish(Version(1, self.declaration.types, partition_by=self._partition_by))
 
-    def read(self) -> DataFrame:
-        """The rows of the newest version. A filter on the partition column skips whole folders."""
-        version = self.version
+    def read(self, version: Version | None = None) -> DataFrame:
+        """The rows of a version, by default the newest. A filter on the partition column skips whole folders."""
+        version = version or self.version
         types = self.declaration.types if self.declaration else version.types
         if not types:
             raise FileNotFoundError(f"there is no table at {self._folder.path}")

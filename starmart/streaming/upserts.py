@@ -10,12 +10,17 @@ from starmart.functions.sql import Names, as_list
 from starmart.operators.merge import old_row, pair_rows
 from starmart.operators.rows import derive, latest_rows
 from starmart.operators.skew import lookup
-from starmart.sources.stored import StoredTable
+from starmart.sources.stored import StoredTable, Version
 from starmart.tables import Field, Table
 
 COMPACT_AFTER_WRITES = 24
 
 
+def _is_compact(version: Version) -> bool:
+    """Whether no key can occur twice, because all rows come from one write."""
+    return len(version.folders) <= 1
+
+
 class UpsertTable:
     """Changed rows are appended, and the table reads as the latest row of each key.
 
@@ -31,7 +36,8 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._current(self.log.read())
+        version = self.log.version
+        return self._current(self.log.read(version), version)
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match the distinct rows of ``wanted`` on its columns.
@@ -39,9 +45,10 @@ class UpsertTable:
         Rows are narrowed down before the latest are picked, so a small batch never sorts the whole table.
         Outside the key, a superseded row may match where the current one doesn't, which takes a second look.
         """
-        matching = lookup(self.log.read(), wanted, wanted.columns, "left_semi")
-        if set(wanted.columns) <= set(self.key) or self._has_one_row_per_key:
-            return self._current(matching)
+        version = self.log.version
+        matching = lookup(self.log.read(version), wanted, wanted.columns, "left_semi")
+        if set(wanted.columns) <= set(self.key) or _is_compact(version):
+            return self._current(matching, version)
         return lookup(self.rows_for(matching.selectExpr(*self.key).distinct()), wanted, wanted.columns, "left_semi")
 
     def newer(self, batch: DataFrame, version: str) -> DataFrame:
@@ -61,10 +68,6 @@ class UpsertTable:
         if len(self.log.version.folders) > COMPACT_AFTER_WRITES:
             self.log.replace(self.read())
 
-    @property
-    def _has_one_row_per_key(self) -> bool:
-        return len(self.log.version.folders) <= 1
-
-    def _current(self, rows: DataFrame) -> DataFrame:
-        rows = rows if self._has_one_row_per_key else latest_rows(rows, self.key, "_written")
+    def _current(self, rows: DataFrame, version: Version) -> DataFrame:
+        rows = rows if _is_compact(version) else latest_rows(rows, self.key, "_written")
         return rows.where("NOT _deleted").selectExpr(*self.columns)

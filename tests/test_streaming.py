@@ -146,3 +146,31 @@ def test_the_warehouse_stream_equals_batch_loads_however_a_wave_is_cut(spark, tm
     versions = [warehouse[table].version for table in STAR]
     stream().load_wave(SECOND_RUN)
     assert [warehouse[table].version for table in STAR] == versions
+
+
+def test_the_warehouse_stream_copes_with_tables_that_have_had_no_file_yet(spark, tmp_path):
+    for name in NIGHTLY_TABLES:
+        (tmp_path / f"{name}.parquet").mkdir()
+    report = WarehouseStream(spark, tmp_path, tmp_path / "warehouse").load_wave(FIRST_RUN)
+    assert rows_of(report.measures().where("n > 0")) == [
+        ("DIM_DATE", 4018),
+        ("DIM_DELIVERY_COMPANY", 1),
+        ("DIM_VOUCHER", 1),
+    ]
+
+
+def test_a_running_stream_picks_up_new_files(spark, tmp_path):
+    job = DailyRevenue(spark, tmp_path / "output")
+    query = job.start(write_tables(tmp_path / "landing", customer_order=[{"order_id": 1}]), interval="0 seconds")
+    try:
+        query.processAllAvailable()
+        assert rows_of(job.read(), "restaurant_id", "revenue") == [(1, 10)]
+        moved = {"order_id": 1, "restaurant_id": 2, "extract_date": "2026-01-01"}
+        write_tables(tmp_path / "outbox", customer_order=[moved])
+        (tmp_path / "outbox/customer_order.parquet/0000.parquet").rename(
+            tmp_path / "landing/customer_order.parquet/0001.parquet"
+        )
+        query.processAllAvailable()
+        assert rows_of(job.read(), "restaurant_id", "revenue") == [(2, 10)]
+    finally:
+        query.stop()
