@@ -11,9 +11,11 @@ from tests.awkward import awkward_tables
 from tests.builders import write_tables
 
 # Tests run thousands of tiny jobs, so quick compilation and reuse of generated code matter more than peak speed.
+# Stages may be tried often, because one test keeps throwing away their input.
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "4",
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.stage.maxConsecutiveAttempts": "50",
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
 }

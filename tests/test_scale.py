@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from threading import Event
 
 import pytest
 from pyspark.sql import DataFrame
@@ -12,8 +13,9 @@ from starmart.operators.numbering import number_rows
 from starmart.operators.rows import latest_rows, summarise
 from starmart.operators.skew import Families, hot_keys, join_totals, lookup
 from starmart.plans import staging
-from starmart.reports import revenue
-from starmart.scenarios import loads, loads_sql
+from starmart.reports import revenue, segments, segments_sql
+from starmart.scenarios import dimensions, dimensions_sql, loads, loads_sql
+from starmart.session import concurrently
 from starmart.sources.extracts import Extracts
 from tests.builders import rows_of
 from tests.comparison import assert_matches_sql
@@ -110,3 +112,20 @@ def test_numbering_is_spread_over_tasks_and_rests_on_a_reliable_checkpoint(skewe
     numbered = number_rows(skewed, ["key", "id"], "n")
     assert largest_task_share(numbered) < 0.25
     assert "ReliableCheckpointRDD" in numbered._jdf.queryExecution().toRdd().toDebugString()
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_keys_and_ranks_survive_the_loss_of_all_shuffle_files(spark, sample):
+    environment, finished = spark._jsc.sc().env(), Event()
+
+    def lose_executors() -> None:
+        for _ in range(20):
+            if not finished.wait(0.5):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    def work() -> None:
+        assert_matches_sql(dimensions.scd1_payment_merge(spark, sample), sample, dimensions_sql.SCD1_PAYMENT_MERGE)
+        assert_matches_sql(segments.rfm_segments(spark, sample), sample, segments_sql.RFM_SEGMENTS)
+        finished.set()
+
+    concurrently(spark, work, lose_executors)
