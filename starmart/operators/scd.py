@@ -51,28 +51,35 @@ class Dimension:
 class Sync:
     """The outcome of a sync.
 
-    ``state`` is the whole dimension afterwards and ``added`` the part of it that is new. ``counts`` has the
-    number of natural keys per action. ``rejected`` holds source rows with rule, reason and ``reject_no``.
+    ``state`` is the whole dimension afterwards, ``added`` the part of it that is new, and ``last_key`` its
+    highest key. ``counts`` has the number of natural keys per action. ``rejected`` holds source rows with
+    rule, reason and ``reject_no``.
     """
 
     state: DataFrame
     added: DataFrame
+    last_key: int
     counts: Counter
     rejected: DataFrame | None = None
 
 
-def sync_type1(stored: DataFrame, source: DataFrame, dimension: Dimension, run_day: date) -> Sync:
+def sync_type1(stored: DataFrame, source: DataFrame, dimension: Dimension, run_day: date, sparse: bool = False) -> Sync:
     """Insert new natural keys and overwrite the rows whose attributes differ. Keys never change.
 
-    ``source`` has each natural key once, with its attributes. ``inserted_date`` and ``updated_date`` record
-    the run that added a row and the last one that changed it.
+    ``source`` has each natural key once, with its attributes. If it is ``sparse``, holding few of the stored
+    keys, the other rows bypass the change set. ``inserted_date`` and ``updated_date`` record the run that
+    added a row and the last one that changed it.
     """
-    first = next_key(stored, dimension.key, dimension.first_key)
-    merged = stamp_changes(merge(stored, source, dimension.natural_key, check_unique=False), run_day)
-    rows, counts = number_by_kind(merged, "action", [dimension.natural_key], "_key", first)
+    natural_key, first = dimension.natural_key, next_key(stored, dimension.key, dimension.first_key)
+    bypassing = stored.limit(0)
+    if sparse:
+        stored, bypassing = (stored.join(source, natural_key, how) for how in ("left_semi", "left_anti"))
+    merged = stamp_changes(merge(stored, source, natural_key, check_unique=False), run_day)
+    rows, counts = number_by_kind(merged, "action", [natural_key], "_key", first)
     inserted = f"action = '{INSERTED}'"
     rows = update_where(rows, inserted, **{dimension.key: "_key"}).drop("_key")
-    return Sync(rows.drop("action"), rows.where(inserted).drop("action"), counts)
+    state = rows.drop("action").unionByName(bypassing)
+    return Sync(state, rows.where(inserted).drop("action"), first + counts[INSERTED] - 1, counts)
 
 
 def stamp_changes(merged: DataFrame, run_day: date) -> DataFrame:
@@ -143,4 +150,5 @@ def sync_type2(stored: DataFrame, judged: DataFrame, dimension: Dimension, run_d
         *source_columns, "validation_rule", "reject_reason", "position AS reject_no"
     )
     expired = stored.where(f"({IS_CURRENT}) IS NOT TRUE")
-    return Sync(union_all([expired, carried.drop("action"), added]), added, counts, rejected)
+    state = union_all([expired, carried.drop("action"), added])
+    return Sync(state, added, last_key + counts[INSERTED] + counts[UPDATED], counts, rejected)

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -24,6 +24,7 @@ class BatchResult:
     """What the load of one source did. ``valid_count`` counts rows written, not unchanged ones.
 
     ``rejects`` are records for the reject log, with a ``reject_no`` from 1 to ``rejected_count``.
+    ``notes`` are kept for the next run; see :func:`last_processed`.
     """
 
     source_name: str
@@ -31,6 +32,12 @@ class BatchResult:
     valid_count: int
     rejected_count: int
     rejects: DataFrame | None = None
+    notes: Mapping[str, object] = field(default_factory=dict)
+
+
+def last_processed(warehouse: Warehouse, source_name: str) -> dict:
+    """The ``batch_id``, ISO ``run_day`` and notes of a source's last PROCESSED batch; empty if it has none."""
+    return warehouse[BATCH_CONTROL].version.notes.get("processed", {}).get(source_name, {})
 
 
 class Batches:
@@ -44,10 +51,10 @@ class Batches:
         self.run_day = run_day
         notes = self._control.version.notes
         self.ids = {name: batch_id for batch_id, name in enumerate(source_names, notes.get("last_id", 0) + 1)}
-        self._loaded_on = dict(notes.get("loaded_on", {}))
+        self._processed = dict(notes.get("processed", {}))
         for name in source_names:
-            if self._loaded_on.get(name, "") > run_day.isoformat():
-                raise JobRefused(f"{name} was loaded on {self._loaded_on[name]}; a run on {run_day} would undo that")
+            if (loaded_on := last_processed(warehouse, name).get("run_day", "")) > run_day.isoformat():
+                raise JobRefused(f"{name} was loaded on {loaded_on}; a run on {run_day} would undo that")
 
     def start(self) -> None:
         """Store a PENDING row per source. Any that a stopped run left behind for them becomes FAILED."""
@@ -65,8 +72,11 @@ class Batches:
             for count in ("row_count", "valid_count", "rejected_count")
         }
         done = {"batch_status": literal(PROCESSED), "processed_date": "localtimestamp()", **counts}
-        self._loaded_on.update((result.source_name, self.run_day.isoformat()) for result in results)
-        self._save(update_where(self._control.read(), one_of("batch_id", finished), **done))
+        processed = {
+            result.source_name: {"batch_id": batch_id, "run_day": self.run_day.isoformat(), **result.notes}
+            for batch_id, result in finished.items()
+        }
+        self._save(update_where(self._control.read(), one_of("batch_id", finished), **done), **processed)
         for batch_id, result in finished.items():
             figures = (result.source_name, result.row_count, result.valid_count, result.rejected_count)
             log.info("batch %d, %s: %d rows, %d written, %d rejected", batch_id, *figures)
@@ -79,9 +89,11 @@ class Batches:
         unfinished = f"batch_status = '{PENDING}' AND {one_of('source_name', self.ids)}"
         return update_where(self._control.read(), unfinished, batch_status=literal(FAILED))
 
-    def _save(self, control: DataFrame) -> None:
+    def _save(self, control: DataFrame, **newly_processed: dict) -> None:
+        processed = {**self._processed, **newly_processed}
         # The table grows by one row per source and run, so it stays a single small file.
-        self._control.replace(control.coalesce(1), last_id=max(self.ids.values()), loaded_on=self._loaded_on)
+        self._control.replace(control.coalesce(1), last_id=max(self.ids.values()), processed=processed)
+        self._processed = processed
 
     def _log_rejects(self, results: Sequence[BatchResult]) -> None:
         if not results:

@@ -40,6 +40,10 @@ class Feed(ABC):
     table: Table
     dimension: Dimension
 
+    @property
+    def keeps_versions(self) -> bool:
+        return "current_flag" in self.table.columns
+
     def staged(self, extracts: Extracts) -> DataFrame:
         """Natural key and cleaned attributes of every id whose latest row staging doesn't skip."""
         cleaned = self.clean(extracts.latest(self.source))
@@ -48,7 +52,7 @@ class Feed(ABC):
     def current_keys(self, warehouse: Warehouse) -> DataFrame:
         """Each natural key with the surrogate key that new fact rows get for it."""
         rows = warehouse.read(self.table)
-        if "current_flag" in self.table.columns:
+        if self.keeps_versions:
             rows = rows.where(IS_CURRENT)
         return rows.selectExpr(self.dimension.natural_key, self.dimension.key)
 
@@ -66,7 +70,8 @@ class Feed(ABC):
     def _result(self, sync: Sync, rejects: DataFrame | None = None) -> BatchResult:
         counts = sync.counts
         written = counts[INSERTED] + counts[UPDATED]
-        return BatchResult(self.name, counts.total() - counts[RETAINED], written, counts[REJECTED], rejects)
+        seen = counts.total() - counts[RETAINED]
+        return BatchResult(self.name, seen, written, counts[REJECTED], rejects, {"last_key": sync.last_key})
 
 
 @dataclass(frozen=True)
@@ -77,7 +82,7 @@ class Type1Feed(Feed):
 
     def sync(self, extracts: Extracts, warehouse: Warehouse, run_day: date) -> BatchResult:
         stored = warehouse.read(self.table)
-        sync = sync_type1(stored, self.staged(extracts), self.dimension, run_day)
+        sync = sync_type1(stored, self.staged(extracts), self.dimension, run_day, sparse=extracts.after is not None)
         self._store(warehouse, sync, *self._unknown_row_if_missing(stored, run_day))
         return self._result(sync)
 

@@ -12,14 +12,13 @@ from starmart.operators.merge import delete_where
 from starmart.operators.skew import lookup
 from starmart.session import concurrently
 from starmart.sources.extracts import Extracts
-from starmart.sources.operational import SOURCE_TABLES
+from starmart.sources.operational import ORDER_CHILDREN, SOURCE_TABLES
 from starmart.sources.scratch import checkpoint
 from starmart.sources.stored import StoredTable, store
 
 IS_DEACTIVATED = f"{code('member_status')} = 'DEACTIVATED'"
 
 MEMBER_CHILDREN = ("member_address", "customer_order")
-ORDER_CHILDREN = ("order_item", "payment", "delivery")
 MEMBER_DATA = ("member_account", *MEMBER_CHILDREN, *ORDER_CHILDREN)
 
 

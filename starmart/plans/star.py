@@ -232,7 +232,7 @@ REJECTED_ROWS = Table(
     ],
 )
 
-# The orders that the latest fact load held back.
+# The orders that are held back from the fact as of the latest load.
 QUARANTINED_ORDERS = Table(
     "etl_quarantined_orders",
     [
@@ -240,7 +240,6 @@ QUARANTINED_ORDERS = Table(
         text("reason", 60),
         Field("line_count", "bigint"),
         Field("subtotal", WIDE_MONEY),
-        day("run_date"),
     ],
 )
 

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.errors import JobRefused, SchemaMismatch
 from starmart.functions.sql import ddl, literal
 from starmart.operators.rows import latest_rows
+from starmart.operators.skew import lookup
 from starmart.session import concurrently
 from starmart.sources.files import Folder
-from starmart.sources.operational import EXTRACT_DATE, NIGHTLY_TABLES, SOURCE_TABLES
+from starmart.sources.operational import EXTRACT_DATE, NIGHTLY_TABLES, ORDER_CHILDREN, SOURCE_TABLES
 from starmart.sources.stored import StoredTable
 
 
@@ -105,3 +106,21 @@ class Extracts:
             for column, declared in SOURCE_TABLES[name].types.items()
             if found.get(column) != declared
         ]
+
+
+class OrderExtracts(Extracts):
+    """Extracts whose latest rows cover only some orders, but each of those whole."""
+
+    def __init__(self, extracts: Extracts, order_ids: DataFrame):
+        super().__init__(extracts.spark, extracts.folder, extracts.as_of)
+        self._order_ids = order_ids
+
+    def latest(self, name: str) -> DataFrame:
+        """Rows are narrowed down before the latest are picked. One that has moved away comes with its new order."""
+        if name not in ("customer_order", *ORDER_CHILDREN):
+            return super().latest(name)
+        key, everything = SOURCE_TABLES[name].id, self.raw(name)
+        rows = lookup(everything, self._order_ids, "order_id", "left_semi")
+        if name in ORDER_CHILDREN:
+            rows = lookup(everything, rows.selectExpr(key).distinct(), key, "left_semi")
+        return latest_rows(rows, key, EXTRACT_DATE)

@@ -302,3 +302,6 @@ SOURCE_TABLES = {
 
 # The nine tables that arrive as nightly extracts; they are the ones the warehouse is loaded from.
 NIGHTLY_TABLES = tuple(name for name, table in SOURCE_TABLES.items() if EXTRACT_DATE in table.columns)
+
+# The tables whose rows each belong to one order.
+ORDER_CHILDREN = ("order_item", "payment", "delivery")

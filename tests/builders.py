@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.plans.star import QUARANTINED_ORDERS, STAR, Warehouse
 from starmart.sources.operational import SOURCE_TABLES
 
 Row = Mapping[str, object]
@@ -152,3 +153,8 @@ def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     """The rows of some columns, or of all, sorted with nulls last."""
     rows = map(tuple, (table.selectExpr(*columns) if columns else table).collect())
     return sorted(rows, key=lambda row: [(value is None, value) for value in row])
+
+
+def star_rows(warehouse: Warehouse) -> dict[str, list[tuple]]:
+    """Everything in a warehouse but the records of its runs."""
+    return {table.name: rows_of(warehouse.read(table)) for table in (*STAR, QUARANTINED_ORDERS)}
