@@ -28,6 +28,7 @@ from starmart.operators.merge import (
 )
 from starmart.operators.numbering import next_key, number_by_kind
 from starmart.operators.rows import derive, union_all
+from starmart.operators.skew import key_set
 from starmart.operators.validation import DB_CONSTRAINT_ERROR, IS_REJECTED, IS_VALID
 
 REJECTED = "REJECTED"
@@ -73,7 +74,8 @@ def sync_type1(stored: DataFrame, source: DataFrame, dimension: Dimension, run_d
     natural_key, first = dimension.natural_key, next_key(stored, dimension.key, dimension.first_key)
     bypassing = stored.limit(0)
     if sparse:
-        stored, bypassing = (stored.join(source, natural_key, how) for how in ("left_semi", "left_anti"))
+        offered = key_set(source.selectExpr(natural_key))
+        stored, bypassing = (stored.join(offered, natural_key, how) for how in ("left_semi", "left_anti"))
     merged = stamp_changes(merge(stored, source, natural_key, check_unique=False), run_day)
     rows, counts = number_by_kind(merged, "action", [natural_key], "_key", first)
     inserted = f"action = '{INSERTED}'"

@@ -40,6 +40,22 @@ def lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left", wher
     return joined.drop(*private)
 
 
+def broadcast_if_small(keys: DataFrame, at_most: int) -> DataFrame:
+    """Mark a table of ids or days for broadcast if ``at_most`` such rows fit Spark's broadcast threshold.
+
+    Spark can't foresee how little a filter or a join leaves. It would shuffle the large side of the next
+    join before finding out, which is what a known count avoids.
+    """
+    threshold = keys.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return F.broadcast(keys) if 8 * len(keys.columns) * at_most <= threshold else keys
+
+
+def key_set(keys: DataFrame) -> DataFrame:
+    """The distinct rows of ``keys``, computed now and counted, to narrow down large tables with."""
+    distinct = checkpoint(keys.distinct())
+    return broadcast_if_small(distinct, distinct.count())
+
+
 def join_totals(rows: DataFrame, keys: Names, /, **aggregates: str) -> DataFrame:
     """Add its group's aggregates to every row, without ever bringing a group's rows together."""
     keyed = rows.selectExpr("*", f"struct({commas(keys)}) AS _group")

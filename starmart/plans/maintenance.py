@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.text import code
 from starmart.operators.merge import delete_where
-from starmart.operators.skew import lookup
+from starmart.operators.skew import key_set, lookup
 from starmart.session import concurrently
 from starmart.sources.extracts import Extracts
 from starmart.sources.operational import ORDER_CHILDREN, SOURCE_TABLES
-from starmart.sources.scratch import checkpoint
 from starmart.sources.stored import StoredTable, store
 
 IS_DEACTIVATED = f"{code('member_status')} = 'DEACTIVATED'"
@@ -41,9 +40,9 @@ def erase_members(spark: SparkSession, snapshot_dir: str, condition: str = IS_DE
     """
     tables = {name: StoredTable(spark, snapshot_dir, name) for name in MEMBER_DATA}
     accounts = tables["member_account"]
-    members = accounts.read().where(condition).selectExpr("member_id")
+    members = key_set(accounts.read().where(condition).selectExpr("member_id"))
     placed = lookup(tables["customer_order"].read(), members, "member_id", "left_semi")
-    orders = checkpoint(placed.selectExpr("order_id"))
+    orders = key_set(placed.selectExpr("order_id"))
 
     def delete_children(name: str, parents: DataFrame) -> None:
         tables[name].replace(lookup(tables[name].read(), parents, parents.columns, "left_anti"))

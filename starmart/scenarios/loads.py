@@ -59,6 +59,7 @@ def loaded(spark: SparkSession, source_dir: str, first_run: date, *later_runs: d
 def initial_load(spark: SparkSession, source_dir: str, run_day: date = FIRST_RUN) -> DataFrame:
     """Table sizes, logged rejects and reconciliations after the first load."""
     report = loaded(spark, source_dir, run_day)
+    report.log_day_totals()
     rejects = report.warehouse.read(star.REJECTED_ROWS)
     logged = {
         f"{feed.name}_REJECTED": rejects.where(f"source_name = {literal(feed.name)}") for feed in (MEMBERS, MENU_ITEMS)

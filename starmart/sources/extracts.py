@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.errors import JobRefused, SchemaMismatch
 from starmart.functions.sql import ddl, literal
 from starmart.operators.rows import latest_rows
-from starmart.operators.skew import lookup
+from starmart.operators.skew import key_set, lookup
 from starmart.session import concurrently
 from starmart.sources.files import Folder
 from starmart.sources.operational import EXTRACT_DATE, NIGHTLY_TABLES, ORDER_CHILDREN, SOURCE_TABLES
@@ -113,14 +113,17 @@ class OrderExtracts(Extracts):
 
     def __init__(self, extracts: Extracts, order_ids: DataFrame):
         super().__init__(extracts.spark, extracts.folder, extracts.as_of)
-        self._order_ids = order_ids
+
+        def ever_belonging(name: str) -> DataFrame:
+            rows = lookup(self.raw(name), order_ids, "order_id", "left_semi")
+            return key_set(rows.selectExpr(SOURCE_TABLES[name].id))
+
+        child_ids = concurrently(self.spark, *(partial(ever_belonging, name) for name in ORDER_CHILDREN))
+        self._wanted = {"customer_order": order_ids, **dict(zip(ORDER_CHILDREN, child_ids))}
 
     def latest(self, name: str) -> DataFrame:
         """Rows are narrowed down before the latest are picked. One that has moved away comes with its new order."""
-        if name not in ("customer_order", *ORDER_CHILDREN):
+        if name not in self._wanted:
             return super().latest(name)
-        key, everything = SOURCE_TABLES[name].id, self.raw(name)
-        rows = lookup(everything, self._order_ids, "order_id", "left_semi")
-        if name in ORDER_CHILDREN:
-            rows = lookup(everything, rows.selectExpr(key).distinct(), key, "left_semi")
-        return latest_rows(rows, key, EXTRACT_DATE)
+        key = SOURCE_TABLES[name].id
+        return latest_rows(lookup(self.raw(name), self._wanted[name], key, "left_semi"), key, EXTRACT_DATE)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.functions.money import WIDE_MONEY, total
 from starmart.operators.merge import missing_rows
 from starmart.operators.rows import summarise, union_all
-from starmart.operators.skew import Families, hot_keys, lookup
+from starmart.operators.skew import Families, broadcast_if_small, hot_keys, lookup
 from starmart.plans.staging import IS_SALE, SHARES, order_amounts, spread_order_amounts
 from starmart.session import concurrently
 from starmart.sources.operational import CUSTOMER_ORDER, EXTRACT_DATE, ORDER_ITEM
@@ -49,10 +49,11 @@ class OrderProration(StreamJob):
             partial(checkpoint, self.orders.newer(orders, EXTRACT_DATE)),
             partial(checkpoint, self.lines.newer(lines, EXTRACT_DATE)),
         )
-        if new_orders.isEmpty() and new_lines.isEmpty():
-            return
         left = new_lines.where("previous.order_id <> order_id").selectExpr("previous.order_id")
-        touched = union_all([new_orders.selectExpr("order_id"), new_lines.selectExpr("order_id"), left]).distinct()
+        touched = union_all([new_orders.selectExpr("order_id"), new_lines.selectExpr("order_id"), left])
+        if not (mentions := touched.count()):
+            return
+        touched = broadcast_if_small(touched.distinct(), mentions)
 
         def of_touched_orders(state: UpsertTable, new: DataFrame) -> DataFrame:
             return missing_rows(state.rows_for(touched), new, state.key).unionByName(new.drop("previous"))
@@ -87,15 +88,15 @@ class DailyRevenue(StreamJob):
 
     def apply(self, orders: DataFrame) -> None:
         changes = checkpoint(self.orders.newer(orders, EXTRACT_DATE))
-        if changes.isEmpty():
+        if not (count := changes.count()):
             return
         # Differences must not be added twice, so the summary notes the version of the state that it leads to.
         next_version = self.orders.log.version.number + 1
         if self.summary.log.version.notes.get("orders_version") != next_version:
-            self.summary.upsert(self._changed_cells(changes), orders_version=next_version)
+            self.summary.upsert(self._changed_cells(changes, count), orders_version=next_version)
         self.orders.upsert(changes)
 
-    def _changed_cells(self, changes: DataFrame) -> DataFrame:
+    def _changed_cells(self, changes: DataFrame, count: int) -> DataFrame:
         cell = self.summary.key
         signed = changes.selectExpr("* EXCEPT (previous)", "1 AS sign").unionByName(
             changes.where("previous IS NOT NULL").selectExpr("previous.*", "-1 AS sign")
@@ -108,7 +109,8 @@ class DailyRevenue(StreamJob):
             completed_orders=f"sum({completed})",
             revenue=total(f"{completed} * total_amount"),
         )
-        both = self.summary.rows_for(differences.selectExpr(*cell)).unionByName(differences)
+        changed = broadcast_if_small(differences.selectExpr(*cell), 2 * count)
+        both = self.summary.rows_for(changed).unionByName(differences)
         return summarise(
             both, cell, orders="sum(orders)", completed_orders="sum(completed_orders)", revenue=total("revenue")
         )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.functions.sql import Names, as_list
 from starmart.operators.merge import old_row, pair_rows
 from starmart.operators.rows import derive, latest_rows
-from starmart.operators.skew import lookup
+from starmart.operators.skew import key_set, lookup
 from starmart.sources.stored import StoredTable, Version
 from starmart.tables import Field, Table
 
@@ -49,7 +49,7 @@ class UpsertTable:
         matching = lookup(self.log.read(version), wanted, wanted.columns, "left_semi")
         if set(wanted.columns) <= set(self.key) or _is_compact(version):
             return self._current(matching, version)
-        return lookup(self.rows_for(matching.selectExpr(*self.key).distinct()), wanted, wanted.columns, "left_semi")
+        return lookup(self.rows_for(key_set(matching.selectExpr(*self.key))), wanted, wanted.columns, "left_semi")
 
     def newer(self, batch: DataFrame, version: str) -> DataFrame:
         """Each key's latest row in ``batch``, unless the stored one is as new; that one comes as ``previous``."""

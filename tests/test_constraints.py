@@ -3,9 +3,13 @@ from __future__ import annotations
 import pytest
 
 from starmart.operators.constraints import audit_constraints, duplicate_keys, rule_scorecard, rule_violations
+from starmart.operators.constraints_sql import constraint_audit
+from starmart.plans.star import WAREHOUSE_TABLES, Warehouse
 from starmart.reports.quality import SCORECARD_RULES, check_rule_scorecard
 from starmart.tables import Table, identifier, money, text
+from starmart.scenarios import loads
 from tests.builders import frame, rows_of
+from tests.comparison import assert_matches_sql
 
 
 def test_only_false_breaks_a_rule(spark):
@@ -57,3 +61,13 @@ def test_rules_can_be_switched_off_by_name(spark, empty):
     assert check_rule_scorecard(spark, empty, switched_off=SCORECARD_RULES).isEmpty()
     with pytest.raises(ValueError, match="no such check rule: ck_typo"):
         check_rule_scorecard(spark, empty, switched_off=["ck_typo"])
+
+
+def test_the_warehouse_audit_equals_sql_over_the_stored_tables(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(loads, "scratch_folder", lambda spark, label: f"{tmp_path}/{label}")
+    audit = loads.warehouse_constraint_audit(spark, awkward)
+    for name in WAREHOUSE_TABLES:
+        Warehouse(spark, tmp_path / "warehouse").read(name).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert_matches_sql(audit, tmp_path, constraint_audit(WAREHOUSE_TABLES, str))
+    violated = {row.table_name for row in audit.collect() if row.violations}
+    assert violated and not violated & {"dim_date", "dim_member", "dim_menu_item", "fact_order_sales"}

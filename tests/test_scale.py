@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from starmart.operators.numbering import number_rows
 from starmart.operators.rows import latest_rows, summarise
-from starmart.operators.skew import Families, hot_keys, join_totals, lookup
+from starmart.operators.skew import Families, hot_keys, join_totals, key_set, lookup
 from starmart.plans import staging
 from starmart.reports import revenue, segments, segments_sql
 from starmart.scenarios import dimensions, dimensions_sql, loads, loads_sql
@@ -85,6 +85,13 @@ def test_a_load_gives_the_same_fact_when_orders_are_treated_as_hot(spark, awkwar
     assert_matches_sql(loads.fact_full_load(spark, awkward), awkward, loads_sql.FACT_FULL_LOAD)
 
 
+def test_keys_are_broadcast_only_while_they_fit_the_threshold(spark, skewed, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "800"})
+    for keys, is_broadcast in ((100, True), (101, False)):
+        wanted = key_set(skewed.where(f"key < {keys}").selectExpr("key"))
+        assert ("Broadcast" in plan_of(lookup(skewed, wanted, "key", "left_semi"))) == is_broadcast
+
+
 def test_copies_of_a_row_are_dropped_before_the_shuffle(spark, sample):
     plan = plan_of(Extracts(spark, sample).latest("order_item"))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .* Partial", plan)
