@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import OPEN_END
-from starmart.functions.sql import any_differs, array, commas, struct
+from starmart.functions.sql import any_differs, commas, struct
 from starmart.functions.text import yes_no
 from starmart.operators.rows import derive, summarise
 from starmart.operators.scd import SHORTEST_VERSION_DAYS
@@ -62,27 +62,31 @@ def replay_syncs(offers: DataFrame, key: str, attributes: Sequence[str]) -> Data
     """
     offer = f"struct(offered_from, offered_until, first_effective_date, struct({commas(attributes)}) AS attributes)"
     histories = summarise(offers, key, offers=f"sort_array(collect_list({offer}))")
-    earliest = f"greatest(offers[n].offered_from, date_add(state.since, {SHORTEST_VERSION_DAYS}))"
 
-    def decision(n: str, effective: str) -> str:
-        return array([struct(offer=f"offers[{n}]", effective_date=effective)])
+    # The fold writes one verdict per offer: a start day, "same" or "refused". It appends them to a text,
+    # which is far cheaper to extend than an array.
+    def state(current: str, since: str, verdict: str) -> str:
+        return struct(current=current, since=since, verdicts=f"concat_ws(',', state.verdicts, {verdict})")
 
+    earliest = f"greatest(offers[n].offered_from, date_add(state.since, {SHORTEST_VERSION_DAYS}))"
     first_day = "offers[0].first_effective_date"
-    start = struct(current=0, since=first_day, made=decision("0", first_day))
-    accept = struct(current="n", since=earliest, made=f"state.made || {decision('n', earliest)}")
-    refuse = struct(current="state.current", since="state.since", made=f"state.made || {decision('n', 'date(NULL)')}")
-    decisions = f"""
+    verdicts = f"""
         aggregate(
             sequence(0, size(offers) - 1),
-            {start},
+            {struct(current=0, since="date(NULL)", verdicts="string(NULL)")},
             (state, n) -> CASE
-                WHEN offers[n].attributes = offers[state.current].attributes THEN state
-                WHEN {earliest} <= offers[n].offered_until THEN {accept}
-                ELSE {refuse}
+                WHEN n = 0 THEN {state("n", first_day, f"string({first_day})")}
+                WHEN offers[n].attributes = offers[state.current].attributes
+                    THEN {state("state.current", "state.since", "'same'")}
+                WHEN {earliest} <= offers[n].offered_until THEN {state("n", earliest, f"string({earliest})")}
+                ELSE {state("state.current", "state.since", "'refused'")}
             END,
-            state -> state.made)"""
-    decided = histories.selectExpr(key, f"inline({decisions})")
-    return decided.selectExpr(key, "offer.attributes.*", "offer.offered_from", "effective_date")
+            state -> split(state.verdicts, ','))"""
+    paired = f"zip_with(offers, {verdicts}, (offer, verdict) -> {struct(offer='offer', verdict='verdict')})"
+    decided = histories.selectExpr(key, f"inline({paired})").where("verdict <> 'same'")
+    return decided.selectExpr(
+        key, "offer.attributes.*", "offer.offered_from", "date(nullif(verdict, 'refused')) AS effective_date"
+    )
 
 
 def join_as_of(rows: DataFrame, versions: DataFrame, key: str, day: str, how: str = "left") -> DataFrame:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -86,6 +87,13 @@ def test_schema_mismatches_name_table_and_column(spark, tmp_path):
         Extracts(spark, tmp_path).verify(["payment"])
 
 
+def test_extracts_may_be_partitioned_by_extract_date(spark, awkward, tmp_path):
+    plain, partitioned = (Extracts(spark, folder, date(2026, 1, 1)) for folder in (awkward, tmp_path))
+    Extracts(spark, awkward).raw("voucher").write.partitionBy("extract_date").parquet(partitioned.path("voucher"))
+    partitioned.verify(["voucher"])
+    assert rows_of(partitioned.latest("voucher")) == rows_of(plain.latest("voucher"))
+
+
 def test_scratch_folders_are_new_and_inside_the_shared_folder(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second and first.startswith(shared_folder(spark))
@@ -97,6 +105,15 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_gets_a_shared_folder_only_if_it_names_none(tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    for settings in ({"spark.checkpoint.dir": "hdfs:///shared"}, {}):
+        assert shared_folder(SimpleNamespace(sparkContext=context, conf=settings)) == chosen[-1]
+    assert chosen[0] == "hdfs:///shared" and Path(chosen[1]).parent == tmp_path
+
+
 def test_concurrent_steps_all_end_before_a_failure_is_raised(spark):
     counted = []
     with pytest.raises(ZeroDivisionError):
