@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.sql import literal
+from starmart.operators.merge import UNCHANGED
 from starmart.operators.rows import count_rows, side_by_side
 from starmart.operators.scd import action_on
 from starmart.operators.skew import lookup
@@ -112,6 +113,23 @@ def fact_merge(
     )
 
 
+def changes_only_load(
+    spark: SparkSession, source_dir: str, first_run: date = FIRST_RUN, run_day: date = SECOND_RUN
+) -> DataFrame:
+    """The fact rows that a load inserts or updates when it stages only the orders touched since the last one."""
+    folder = scratch_folder(spark, "warehouse")
+    run_initial_load(spark, source_dir, folder, first_run)
+    warehouse = run_incremental_load(spark, source_dir, folder, run_day, changes_only=True).warehouse
+    action = f"{action_on(run_day)} AS action"
+    rows = read_back(warehouse, "order_id", "item_id", action, "order_date", "member_id", *_ORDER_IDS, *MEASURES)
+    return rows.where(f"action <> '{UNCHANGED}'")
+
+
+def quarantined_orders(spark: SparkSession, source_dir: str, run_day: date = FIRST_RUN) -> DataFrame:
+    """The orders that the first load holds back from the fact, with the reason and what is at stake."""
+    return loaded(spark, source_dir, run_day).warehouse.read(star.QUARANTINED_ORDERS)
+
+
 def warehouse_verification(
     spark: SparkSession, source_dir: str, first_run: date = FIRST_RUN, run_day: date = SECOND_RUN
 ) -> DataFrame:

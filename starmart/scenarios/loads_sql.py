@@ -126,6 +126,19 @@ SELECT order_id, f.item_id,
     restaurant_id, voucher_id, delivery_company_id, payment_id, {_MEASURES}
 FROM {_BOUND_FACT}"""
 
+CHANGES_ONLY_LOAD = f"""
+SELECT * EXCLUDE (member_effective_date, item_effective_date) FROM ({FACT_MERGE}) WHERE action <> 'UNCHANGED'
+"""
+
+QUARANTINED_ORDERS = f"""{after_runs(1)}
+SELECT order_id, CASE
+        WHEN count(*) > count(DISTINCT item_id) THEN 'DUPLICATE_ITEM'
+        WHEN count(*) > count(total_amount) THEN 'NULL_AMOUNT'
+        WHEN max(greatest({", ".join(f"abs({amount})" for amount in _AMOUNTS)})) >= 100000000 THEN 'AMOUNT_TOO_LARGE'
+        ELSE 'NEGATIVE_AMOUNT' END AS reason,
+    count(*) AS line_count, sum(subtotal)::DECIMAL(20,2) AS subtotal
+FROM kept_1 ANTI JOIN loadable_1 USING (order_id) GROUP BY order_id"""
+
 LOAD_RESTART = f"""{after_runs(2)}
 SELECT strftime(order_date, '%Y-%m') AS order_month, count(*) AS fact_rows, count(DISTINCT order_id) AS orders,
     count(DISTINCT member_key) AS member_versions, sum(total_amount)::DECIMAL(20,2) AS total_amount,

@@ -45,6 +45,11 @@ def order_settlement(spark: SparkSession, source_dir: str, output_dir: str | Non
     )
 
 
+def settlement_lookup_errors(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The lines and orders for which the settlement finds no item, address, delivery, company or voucher."""
+    return settle_orders(spark, source_dir, output_dir or scratch_folder(spark, "settlement"))[LOOKUP_ERRORS]
+
+
 def expand_group_orders(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """New orders for the leaders and joined participants of all groups, numbered after the existing orders."""
     first_id = next_key(Extracts(spark, source_dir).raw("customer_order"), "order_id", first=None)

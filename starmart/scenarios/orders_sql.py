@@ -87,6 +87,20 @@ SELECT order_id, o.subtotal, o.delivery_fee, coalesce(v.discount_amount, 0)::DEC
     coalesce(v.discount_amount, 0) > 0 AND o.payment_status = 'PAID' AS redeemed
 FROM charged o LEFT JOIN ({_discounts("charged")}) v USING (order_id)"""
 
+SETTLEMENT_LOOKUP_ERRORS = f"""
+SELECT 'order_item' AS table_name, order_item_id AS row_id, 'UNKNOWN_ITEM' AS error
+FROM {latest("order_item")} ANTI JOIN menu_item USING (item_id)
+UNION ALL
+SELECT 'customer_order', order_id, 'UNKNOWN_VOUCHER'
+FROM {_ORDERS} ANTI JOIN voucher USING (voucher_id) WHERE voucher_id IS NOT NULL
+UNION ALL
+SELECT 'customer_order', order_id, CASE
+    WHEN address_id IS NULL OR address_id NOT IN (SELECT address_id FROM member_address) THEN 'UNKNOWN_ADDRESS'
+    WHEN order_id NOT IN (SELECT order_id FROM {latest("delivery")}) THEN 'NO_DELIVERY'
+    ELSE 'UNKNOWN_DELIVERY_COMPANY' END
+FROM {_ORDERS} ANTI JOIN ({DELIVERY_FEES}) USING (order_id) WHERE order_type = 'DELIVERY'
+"""
+
 SYNC_PARTICIPANT_TOTALS = f"""
 SELECT participant_id, group_order_id, member_id, count(o.order_id) > 0 AS matched,
     coalesce(max(o.total_amount), p.individual_total) AS individual_total
