@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.sql import all_of, array, literal, row_each, struct, value_at
 from starmart.functions.text import tidy
 from starmart.operators.rows import derive, inline_rows, summarise, union_all
 from starmart.operators.skew import lookup
+from starmart.session import concurrently
+from starmart.sources.scratch import checkpoint
 from starmart.tables import Field, Table
 
 Reader = Callable[[str], DataFrame]
@@ -123,36 +126,35 @@ def _key_constraints(table: Table) -> Iterator[tuple[str, str, Sequence[str]]]:
         yield "UNIQUE", name, columns
 
 
-def audit_constraints(tables: Mapping[str, Table], read: Reader) -> DataFrame:
-    """One row per declared constraint of ``tables`` with the number of rows that violate it, zeros included.
+def audit_table(table: Table, rows: DataFrame, read_ids: Reader) -> DataFrame:
+    """One row per declared constraint with the number of ``rows`` that violate it, zeros included.
 
-    Every check yields only its offenders, and one aggregation counts them all. A table's not-null, length,
+    Every check yields only its offenders, and one aggregation counts them all. The not-null, length,
     precision and check constraints share a single pass.
     """
-    constraints, findings = [], []
-
-    def declare(table: Table, kind: str, name: str) -> int:
-        constraints.append((len(constraints), table.name, kind, name))
-        return len(constraints) - 1
-
-    for table in tables.values():
-        rows = read(table.name)
-        rules = {declare(table, kind, name): rule for kind, name, rule in _row_constraints(table)}
-        findings.append(rule_violations(rows, table.id, rules).selectExpr("rule_name AS number", "1L AS offenders"))
-
-        for kind, name, key in _key_constraints(table):
-            shared = duplicate_keys(rows, table.id, key)
-            findings.append(shared.selectExpr(f"{declare(table, kind, name)} AS number", "row_count AS offenders"))
-
-        for column in table.foreign_keys:
-            count = orphan_count(rows, column.name, read(column.parent).selectExpr(tables[column.parent].id))
-            number = declare(table, "FOREIGN KEY", f"fk_{column.name}")
-            findings.append(count.selectExpr(f"{number} AS number", "violations AS offenders"))
-
-    types = {"number": "int", "table_name": "string", "constraint_type": "string", "constraint_name": "string"}
-    totals = summarise(union_all(findings), "number", violations="sum(offenders)")
-    return (
-        inline_rows(totals.sparkSession, constraints, types)
-        .join(totals, "number", "left")
-        .selectExpr("table_name", "constraint_type", "constraint_name", "coalesce(violations, 0) AS violations")
+    kinds = {name: kind for kind, name, _ in (*_row_constraints(table), *_key_constraints(table))}
+    rules = {name: rule for _, name, rule in _row_constraints(table)}
+    findings = [rule_violations(rows, table.id, rules).selectExpr("rule_name", "1L")]
+    for _, name, key in _key_constraints(table):
+        findings.append(duplicate_keys(rows, table.id, key).selectExpr(literal(name), "row_count"))
+    for column in table.foreign_keys:
+        name = f"fk_{column.name}"
+        kinds[name] = "FOREIGN KEY"
+        findings.append(orphan_count(rows, column.name, read_ids(column.parent)).selectExpr(literal(name), "*"))
+
+    types = {"constraint_name": "string", "offenders": "bigint", "kind": "string"}
+    declared = inline_rows(rows.sparkSession, [(name, 0, kind) for name, kind in kinds.items()], types)
+    found = union_all(finding.toDF("constraint_name", "offenders") for finding in findings)
+    both = declared.unionByName(found, allowMissingColumns=True)
+    return summarise(both, "constraint_name", constraint_type="max(kind)", violations="sum(offenders)").selectExpr(
+        f"{literal(table.name)} AS table_name", "constraint_type", "constraint_name", "violations"
     )
+
+
+def audit_constraints(spark: SparkSession, tables: Mapping[str, Table], read: Reader) -> DataFrame:
+    """:func:`audit_table` for a whole schema. Each table is a job of its own, which keeps the plans small."""
+
+    def audit(table: Table) -> DataFrame:
+        return checkpoint(audit_table(table, read(table.name), lambda name: read(name).selectExpr(tables[name].id)))
+
+    return union_all(concurrently(spark, *(partial(audit, table) for table in tables.values())))

@@ -132,4 +132,4 @@ def source_constraint_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     Each table takes part in many checks, so its latest rows are worked out once, into a scratch snapshot.
     """
     current = take_snapshot(spark, source_dir, scratch_folder(spark, "snapshot"))
-    return constraints.audit_constraints(SOURCE_TABLES, current.get)
+    return constraints.audit_constraints(spark, SOURCE_TABLES, current.get)

@@ -40,7 +40,7 @@ def test_audit_counts_every_kind_of_violation(spark):
         "shop": frame(spark, "shop_id bigint", [[1], [None]]),
         "sale": frame(spark, "sale_id bigint, shop_id bigint, code string, amount decimal(20,2)", sales),
     }
-    assert rows_of(audit_constraints(tables, rows.get)) == [
+    assert rows_of(audit_constraints(spark, tables, rows.get)) == [
         ("sale", "CHECK", "ck_amount", 1),
         ("sale", "FOREIGN KEY", "fk_shop_id", 2),
         ("sale", "LENGTH", "len_code", 2),
