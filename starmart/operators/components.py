@@ -2,8 +2,9 @@
 
 In each pass every vertex moves towards the neighbour with the lowest hash, and edges inside a merged
 vertex vanish. The graph shrinks by a constant factor per pass whatever its shape, so even a long chain
-needs a logarithmic number of passes, and all of them together cost little more than the first. Only
-aggregations and lookups are used; no component or neighbourhood is ever gathered in one task.
+needs a logarithmic number of passes, and all of them together cost little more than the first. A vertex
+keeps its hash from pass to pass, so a star of any size is gone after two. Only aggregations and lookups
+are used; no component or neighbourhood is ever gathered in one task.
 """
 
 from __future__ import annotations
@@ -21,11 +22,10 @@ def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     return derive(moved, **{column: f"coalesce(_moved_to, {column})"}).drop("_moved_to")
 
 
-def _moves(edges: DataFrame, seed: int) -> DataFrame:
+def _moves(edges: DataFrame) -> DataFrame:
     """Each vertex with the ``target`` that it merges into, which is up to two steps down by hash."""
-    lower_end = f"if(xxhash64({seed}, a) < xxhash64({seed}, b), a, b)"
-    ends = edges.selectExpr("explode(array(a, b)) AS vertex", f"{lower_end} AS lower_end")
-    steps = summarise(ends, "vertex", target=f"min_by(lower_end, xxhash64({seed}, lower_end))")
+    ends = edges.selectExpr("explode(array(a, b)) AS vertex", "if(xxhash64(a) < xxhash64(b), a, b) AS lower_end")
+    steps = summarise(ends, "vertex", target="min_by(lower_end, xxhash64(lower_end))")
     return _follow(steps, "target", steps)
 
 
@@ -44,7 +44,7 @@ def connected_components(rows: DataFrame, vertex: str, edges: DataFrame) -> Data
     passes: list[DataFrame] = []
     edges = _simplified(edges.toDF("a", "b"), f"{folder}/0")
     while not edges.isEmpty():
-        moves = _moves(edges, seed=len(passes))
+        moves = _moves(edges)
         passes.append(moves)
         edges = _simplified(_follow(_follow(edges, "a", moves), "b", moves), f"{folder}/{len(passes)}")
 

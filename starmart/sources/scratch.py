@@ -38,3 +38,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, for results that feed several steps."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def spool(rows: DataFrame, label: str) -> DataFrame:
+    """Like :func:`checkpoint`, but as compressed Parquet: later steps know its size and read only what they need."""
+    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
