@@ -33,7 +33,8 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
 _HAS_LETTER = r"\p{L}"
-_EXCERPT_CHARACTERS = (8, 24, 64, 160, 400)
+_EXCERPT_WORDS = (1, 1, 2, 4, 12, 48)
+_MOST_CHARACTERS_PER_WORD = 12
 _CALIBRATION_EVERY = 5
 
 # Candidates for the factor on a long text's logits, and for the number of subwords that earns half of it.
@@ -41,6 +42,13 @@ _SCALES = np.geomspace(0.25, 8, 16)
 _HALF_POINTS = (0, 4, 8, 16, 32, 64, 128, 256)
 
 
+def _excerpt(words: int, draw: str) -> str:
+    """SQL for so many whole words from a random place in ``text``, or a stretch of it if it has no spaces."""
+    size = _MOST_CHARACTERS_PER_WORD * (words + 2)
+    stretch = f"substring(' ' || text, 1 + int(pmod({draw}, greatest(length(text) - {size // 2}, 1))), {size})"
+    return f"regexp_extract({stretch}, {literal(rf'^(?:\S*\s+)?((?:\S+\s*){{1,{words}}})')})"
+
+
 def _excerpts(labelled: DataFrame, max_documents: int, seed: int) -> pa.Table:
     """``lang``, the document's ``place`` in its language's sample, and ``excerpt``, for at most ``max_documents``.
 
@@ -54,10 +62,7 @@ def _excerpts(labelled: DataFrame, max_documents: int, seed: int) -> pa.Table:
     reach = commas(f"{literal(lang)}, {literal(4 * quota / documents)}" for lang, documents in counts)
     drawn = derive(labelled, draw=f"shiftrightunsigned(xxhash64({seed}, text), 11) / {float(1 << 53)}")
     near = drawn.where(f"draw < map({reach})[lang]" if counts else "false").where(F.col("text").rlike(_HAS_LETTER))
-    cuts = (
-        f"substring(text, 1 + int(pmod(xxhash64(draw, {size}), greatest(length(text) - {size - 1}, 1))), {size})"
-        for size in _EXCERPT_CHARACTERS
-    )
+    cuts = (_excerpt(words, f"xxhash64(draw, {n})") for n, words in enumerate(_EXCERPT_WORDS))
     distinct = near.selectExpr("lang", "draw", f"{array(cuts)} AS excerpts").distinct()
     ranked = derive(distinct, place="row_number() OVER (PARTITION BY lang ORDER BY draw)").where(f"place <= {quota}")
     excerpts = ranked.selectExpr("lang", "place", "explode(excerpts) AS excerpt")
@@ -99,8 +104,8 @@ class LanguageModel:
     ) -> LanguageModel:
         """Learn from ``text`` and ``lang`` of at most ``max_documents`` rows, shared equally among the languages.
 
-        Rows with a null language or without a letter teach nothing. A document contributes under 700 characters, so
-        the sample's size doesn't depend on the corpus.
+        Rows with a null language or without a letter teach nothing. A document contributes under 1000 characters,
+        so the sample's size doesn't depend on the corpus.
         """
         sample = _excerpts(docs.select("text", "lang").where("lang IS NOT NULL"), max_documents, seed)
         if not len(sample):
