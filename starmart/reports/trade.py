@@ -1,4 +1,7 @@
-"""Reports on the general sales star. Every line item row counts, repeats too."""
+"""Reports on the general sales star.
+
+Every line item row with a finite amount counts, repeats too. An exact sum that outgrows its type is an error.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import month_start, period_label
-from starmart.functions.money import total, wide
+from starmart.functions.money import WIDE_MONEY, total, wide
 from starmart.operators import series
 from starmart.operators.numbering import ntile, rank_within, top_per_group
 from starmart.operators.reshape import pivot, subtotals
@@ -18,7 +21,7 @@ from starmart.sources.trade import read_trade
 
 # Spark sorts NaN above every number, so these also leave out NaN.
 _IS_FINITE = "abs(line_total) < double('Infinity')"
-_IS_MONEY = "abs(line_total) < 1e12"
+_IS_BELOW_A_TRILLION = "abs(line_total) < 1e12"
 
 
 def _with_country(rows: DataFrame, spark: SparkSession, source_dir: str) -> DataFrame:
@@ -53,10 +56,11 @@ def above_average_customer_value(spark: SparkSession, source_dir: str) -> DataFr
     return compared.where("revenue_per_customer > overall_average")
 
 
-def _sales_per(spark: SparkSession, source_dir: str, table: str, key: str) -> DataFrame:
+def _sales_per(spark: SparkSession, source_dir: str, table: str, key: str, counted: str = _IS_FINITE) -> DataFrame:
     """The rows of ``table`` that have line items, with the exact sum of these, each rounded to cents, as ``sold``."""
-    lines = read_trade(spark, source_dir, "lineitem").where(_IS_MONEY)
-    sums = summarise(lines, key, sold="sum(CAST(line_total AS decimal(15,2)))")
+    lines = read_trade(spark, source_dir, "lineitem").where(counted)
+    too_large = "raise_error(concat('the line amount ', line_total, ' is too large to add up exactly'))"
+    sums = summarise(lines, key, sold=f"sum(coalesce(try_cast(line_total AS {WIDE_MONEY}), {too_large}))")
     return sums.join(read_trade(spark, source_dir, table), key)
 
 
@@ -94,15 +98,19 @@ def top_product_per_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return top_per_group(products, "category", "revenue")
 
 
-def seller_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+def seller_totals(spark: SparkSession, source_dir: str, counted: str = _IS_FINITE) -> DataFrame:
     """Exact sales per country and seller name; namesakes within a country count together."""
-    sellers = _with_country(_sales_per(spark, source_dir, "supplier", "seller_key"), spark, source_dir)
+    sellers = _with_country(_sales_per(spark, source_dir, "supplier", "seller_key", counted), spark, source_dir)
     return summarise(sellers, ["country", "seller_name"], total_sales="CAST(sum(sold) AS decimal(24,2))")
 
 
 def seller_rank_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every seller's rank, dense rank and row number by total sales within its country."""
-    ranked = rank_within(seller_totals(spark, source_dir), "country", "total_sales", "seller_name")
+    """Every seller's rank, dense rank and row number by total sales within its country.
+
+    The leaderboard alone takes a line of a trillion or more for an error, and leaves it out.
+    """
+    sellers = seller_totals(spark, source_dir, _IS_BELOW_A_TRILLION)
+    ranked = rank_within(sellers, "country", "total_sales", "seller_name")
     return derive(ranked, **{rank: f"int({rank})" for rank in ("rnk", "dense_rnk", "row_num")})
 
 

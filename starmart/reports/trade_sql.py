@@ -24,7 +24,7 @@ FROM (
     FROM {_CUSTOMER_LINES} GROUP BY n_name)
 QUALIFY revenue_per_customer > overall_average"""
 
-_PRICED = "(SELECT *, l_extendedprice::VARCHAR::DECIMAL(18,2) AS price FROM lineitem WHERE abs(l_extendedprice) < 1e12)"
+_PRICED = "(SELECT *, l_extendedprice::VARCHAR::DECIMAL(20,2) AS price FROM lineitem WHERE isfinite(l_extendedprice))"
 _ORDERED = f"{_PRICED} JOIN orders ON o_orderkey = l_orderkey"
 _BOUGHT = f"{_ORDERED} JOIN customer ON c_custkey = o_custkey JOIN nation ON n_nationkey = c_nationkey"
 
@@ -52,14 +52,17 @@ SELECT p_partkey AS product_key, p_type AS category, sum(price)::DECIMAL(20,2) A
 FROM {_PRICED} JOIN part ON p_partkey = l_partkey GROUP BY p_partkey, p_type
 QUALIFY sum(price) = max(sum(price)) OVER (PARTITION BY p_type)"""
 
-SELLER_TOTALS = f"""
+_SELLER_LINES = f"""
 SELECT n_name AS country, s_name AS seller_name, sum(price)::DECIMAL(24,2) AS total_sales
-FROM {_PRICED} JOIN supplier ON s_suppkey = l_suppkey JOIN nation ON n_nationkey = s_nationkey GROUP BY ALL"""
+FROM {_PRICED} JOIN supplier ON s_suppkey = l_suppkey JOIN nation ON n_nationkey = s_nationkey"""
+
+SELLER_TOTALS = f"{_SELLER_LINES} GROUP BY ALL"
 
 SELLER_RANK_BY_COUNTRY = f"""
 SELECT *, (rank() OVER by_sales)::INT AS rnk, (dense_rank() OVER by_sales)::INT AS dense_rnk,
     row_number() OVER (PARTITION BY country ORDER BY total_sales DESC, seller_name NULLS LAST)::INT AS row_num
-FROM ({SELLER_TOTALS}) WINDOW by_sales AS (PARTITION BY country ORDER BY total_sales DESC)"""
+FROM ({_SELLER_LINES} WHERE abs(l_extendedprice) < 1e12 GROUP BY ALL)
+WINDOW by_sales AS (PARTITION BY country ORDER BY total_sales DESC)"""
 
 TOP_SELLER_PER_COUNTRY = f"""
 SELECT * FROM ({SELLER_TOTALS}) QUALIFY total_sales = max(total_sales) OVER (PARTITION BY country)"""
