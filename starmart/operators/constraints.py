@@ -7,8 +7,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.functions.sql import all_of, array, literal, row_each, struct, value_at
+from starmart.functions.sql import all_of, array, literal, row_each, struct
 from starmart.functions.text import tidy
+from starmart.operators.merge import update_where
 from starmart.operators.rows import derive, inline_rows, summarise, union_all
 from starmart.operators.skew import lookup
 from starmart.session import concurrently
@@ -73,30 +74,21 @@ def duplicate_keys(rows: DataFrame, row_id: str, key: Sequence[str]) -> DataFram
 def orphans(children: Sequence[Table], read: Reader, read_ids: Reader) -> DataFrame:
     """Every non-null foreign key without a parent: ``table_name``, ``column_name``, ``row_id``, ``missing_id``.
 
-    ``read_ids`` gives the distinct ids of a parent table. Each child is read once, and all its keys go
-    through one anti-join, in which numbers stand for the names to keep the shuffled rows narrow.
+    ``read_ids`` gives the distinct ids of a parent table. Each child is read once and is joined to its own parents
+    only, so that a small parent can be broadcast. A key that is found becomes null, and what is left is missing.
     """
-    links = [(table, column) for table in children for column in table.foreign_keys]
-    parents = sorted({column.parent for _, column in links})
-
-    def pointers(table: Table) -> DataFrame:
-        keys = (
-            struct(link=number, parent=parents.index(column.parent), missing_id=column.name)
-            for number, (owner, column) in enumerate(links)
-            if owner is table
-        )
-        return read(table.name).selectExpr(f"{table.id} AS row_id", row_each(keys)).where("missing_id IS NOT NULL")
-
-    def ids(parent: str) -> DataFrame:
-        return derive(read_ids(parent).toDF("missing_id"), parent=str(parents.index(parent)))
 
-    wanted = union_all(pointers(table) for table in children if table.foreign_keys)
-    return lookup(wanted, union_all(map(ids, parents)), ["parent", "missing_id"], "left_anti").selectExpr(
-        f"{value_at('link', [table.name for table, _ in links])} AS table_name",
-        f"{value_at('link', [column.name for _, column in links])} AS column_name",
-        "row_id",
-        "missing_id",
-    )
+    def of(table: Table) -> DataFrame:
+        rows = read(table.name).selectExpr(f"{table.id} AS row_id", *(column.name for column in table.foreign_keys))
+        for column in table.foreign_keys:
+            parents = derive(read_ids(column.parent).toDF(column.name), found="true")
+            checked = lookup(rows, parents, column.name, spread_nulls_by="row_id")
+            rows = update_where(checked, "found", **{column.name: "NULL"}).drop("found")
+        keys = row_each(struct(column_name=literal(key.name), missing_id=key.name) for key in table.foreign_keys)
+        missing = rows.selectExpr("row_id", keys).where("missing_id IS NOT NULL")
+        return missing.selectExpr(f"{literal(table.name)} AS table_name", "column_name", "row_id", "missing_id")
+
+    return union_all(of(table) for table in children if table.foreign_keys)
 
 
 def orphan_count(rows: DataFrame, column: str, parent_ids: DataFrame) -> DataFrame:

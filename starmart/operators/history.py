@@ -9,19 +9,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starmart.functions.dates import OPEN_END
 from starmart.functions.sql import any_differs, commas, struct
 from starmart.functions.text import yes_no
 from starmart.operators.rows import derive, summarise
 from starmart.operators.scd import SHORTEST_VERSION_DAYS
-from starmart.operators.skew import lookup
+from starmart.operators.skew import key_set, lookup
 
-# An as-of join cuts histories with more versions than this into blocks of as many days. Their keys are
-# broadcast, so their number is bounded.
+# An as-of join cuts histories with more versions than this into blocks of as many days.
 _BLOCK_DAYS = 32
-_MOST_CUT_HISTORIES = 100_000
 
 
 def close_versions(starts: DataFrame, key: str) -> DataFrame:
@@ -93,15 +90,15 @@ def join_as_of(rows: DataFrame, versions: DataFrame, key: str, day: str, how: st
     """Add to each row the version of its key that was valid on its ``day``.
 
     A key's first version also covers all earlier time, because events can predate the first record of
-    their subject. The longest histories are cut into blocks of days and the block joins the key, so a busy
+    their subject. Long histories are cut into blocks of days and the block joins the key, so a busy
     key with many versions doesn't have each of its rows compared with each of its versions. Every other
     history is a single block.
     """
     spans = summarise(versions, key, _length="count(1)", _cut_from="min(expiry_date)", _cut_until="max(effective_date)")
-    longest = spans.where(f"_length > {_BLOCK_DAYS}").orderBy(F.desc("_length"), key).limit(_MOST_CUT_HISTORIES)
+    cuts = key_set(spans.where(f"_length > {_BLOCK_DAYS}").drop("_length"))
 
     def with_cuts(table: DataFrame) -> DataFrame:
-        return table.join(F.broadcast(longest), key, "left")
+        return lookup(table, cuts, key)
 
     def block(of: str) -> str:
         return f"coalesce(datediff(least(greatest({of}, _cut_from), _cut_until), _cut_from) div {_BLOCK_DAYS}, 0)"

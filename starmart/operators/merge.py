@@ -77,6 +77,7 @@ def merge(
     assign: Sequence[str] | None = None,
     compare: Sequence[str] | None = None,
     insert: bool = True,
+    retain: bool = True,
     remember: Sequence[str] = (),
     check_unique: bool = True,
 ) -> DataFrame:
@@ -85,6 +86,7 @@ def merge(
     :param assign: columns that an update overwrites; by default all that the source has besides the key.
     :param compare: columns whose difference causes an update; by default the assigned ones.
     :param insert: whether unmatched source rows are added. Columns that the source lacks are null in them.
+    :param retain: whether the rows that the source doesn't mention are returned. A change set needs none of them.
     :param remember: columns whose stored value is also returned, as ``previous_<column>``.
     :param check_unique: fail on a repeated source key. Switch it off for sources that cannot have one.
     """
@@ -100,6 +102,24 @@ def merge(
         return f"if({takes_new}, new.{column}, old.{column}) AS {column}"
 
     source = require_unique(source, key) if check_unique else source
-    pairs = derive(pair_rows(target, source, key, "full" if insert else "left"), _action=action)
+    how = ("full" if insert else "left") if retain else ("right" if insert else "inner")
+    pairs = derive(pair_rows(target, source, key, how), _action=action)
     previous = (f"old.{column} AS previous_{column}" for column in remember)
     return pairs.selectExpr(*map(merged, target.columns), *previous, "_action AS action")
+
+
+def overlay(
+    stored: DataFrame, changes: DataFrame, partition: str, key: Names, withdrawn: DataFrame | None = None
+) -> DataFrame:
+    """The ``stored`` rows without the ``withdrawn`` keys, and with ``changes`` put in, ready to be written.
+
+    A key is replaced or withdrawn within its ``partition`` only. This takes no join: the one range shuffle that
+    lays out the files, evenly and in key order, also brings each stored row together with what replaces it.
+    """
+    place = [partition, *as_list(key)]
+    layers = derive(stored, _layer="0").unionByName(changes.selectExpr(*stored.columns, "2 AS _layer"))
+    if withdrawn is not None:
+        layers = layers.unionByName(withdrawn.selectExpr(*place, "1 AS _layer"), allowMissingColumns=True)
+    covered = f"lead(_layer) OVER (PARTITION BY {commas(place)} ORDER BY _layer) IS NOT NULL"
+    stacked = derive(layers.repartitionByRange(*place), _covered=covered)
+    return stacked.where("NOT _covered AND _layer <> 1").drop("_layer", "_covered")

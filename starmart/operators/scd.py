@@ -1,7 +1,7 @@
 """Slowly changing dimensions: overwritten in place (type 1) or kept as dated versions (type 2).
 
-A sync joins the source to the dimension once, decides what happens to each natural key, and checkpoints
-that change set. New keys, the next state, the rejects and the counts are all read from it.
+A sync joins the source to the dimension once, decides what happens to each natural key, and keeps only the
+changes. New keys, the rows to write and the rejects are all read from those; unchanged rows are merely counted.
 """
 
 from __future__ import annotations
@@ -14,22 +14,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from starmart.functions.dates import OPEN_END
-from starmart.functions.sql import first_label, literal, one_of
-from starmart.operators.merge import (
-    INSERTED,
-    RETAINED,
-    UNCHANGED,
-    UPDATED,
-    differs,
-    merge,
-    old_row,
-    pair_rows,
-    update_where,
-)
-from starmart.operators.numbering import next_key, number_by_kind
-from starmart.operators.rows import derive, union_all
+from starmart.functions.sql import commas, first_label, literal, one_of
+from starmart.operators.merge import INSERTED, UNCHANGED, UPDATED, differs, merge, old_row, pair_rows
+from starmart.operators.numbering import next_key, number_by_kind, number_rows
+from starmart.operators.rows import derive, summarise
 from starmart.operators.skew import key_set
 from starmart.operators.validation import DB_CONSTRAINT_ERROR, IS_REJECTED, IS_VALID
+from starmart.sources.scratch import spool
 
 REJECTED = "REJECTED"
 IS_CURRENT = "current_flag = 'Y'"
@@ -52,36 +43,45 @@ class Dimension:
 class Sync:
     """The outcome of a sync.
 
-    ``state`` is the whole dimension afterwards, ``added`` the part of it that is new, and ``last_key`` its
-    highest key. ``counts`` has the number of natural keys per action. ``rejected`` holds source rows with
-    rule, reason and ``reject_no``.
+    ``added`` has the new rows, ``revised`` the stored rows that change, with their new values, and ``last_key`` is
+    the highest key afterwards. ``counts`` has the number of source rows per action. ``rejected`` holds source rows
+    with rule, reason and ``reject_no``.
     """
 
-    state: DataFrame
     added: DataFrame
+    revised: DataFrame
     last_key: int
     counts: Counter
     rejected: DataFrame | None = None
 
 
+def _change_set(decided: DataFrame) -> tuple[DataFrame, Counter]:
+    """The rows whose ``action`` changes something, computed now, and the number of rows per action.
+
+    Of an unchanged row only the action is written, which takes next to no space in Parquet.
+    """
+    change = f"if(action = '{UNCHANGED}', NULL, struct({commas(decided.drop('action').columns)})) AS change"
+    kept = spool(decided.selectExpr("action", change), "changes")
+    counts = Counter(dict(summarise(kept, "action", rows="count(1)").collect()))
+    return kept.where(f"action <> '{UNCHANGED}'").select("action", "change.*"), counts
+
+
 def sync_type1(stored: DataFrame, source: DataFrame, dimension: Dimension, run_day: date, sparse: bool = False) -> Sync:
     """Insert new natural keys and overwrite the rows whose attributes differ. Keys never change.
 
     ``source`` has each natural key once, with its attributes. If it is ``sparse``, holding few of the stored
-    keys, the other rows bypass the change set. ``inserted_date`` and ``updated_date`` record the run that
+    keys, the other stored rows aren't even shuffled. ``inserted_date`` and ``updated_date`` record the run that
     added a row and the last one that changed it.
     """
     natural_key, first = dimension.natural_key, next_key(stored, dimension.key, dimension.first_key)
-    bypassing = stored.limit(0)
     if sparse:
-        offered = key_set(source.selectExpr(natural_key))
-        stored, bypassing = (stored.join(offered, natural_key, how) for how in ("left_semi", "left_anti"))
-    merged = stamp_changes(merge(stored, source, natural_key, check_unique=False), run_day)
-    rows, counts = number_by_kind(merged, "action", [natural_key], "_key", first)
-    inserted = f"action = '{INSERTED}'"
-    rows = update_where(rows, inserted, **{dimension.key: "_key"}).drop("_key")
-    state = rows.drop("action").unionByName(bypassing)
-    return Sync(state, rows.where(inserted).drop("action"), first + counts[INSERTED] - 1, counts)
+        stored = stored.join(key_set(source.selectExpr(natural_key)), natural_key, "left_semi")
+    merged = merge(stored, source, natural_key, retain=False, check_unique=False)
+    changes, counts = _change_set(stamp_changes(merged, run_day))
+    added, revised = (changes.where(f"action = '{action}'").drop("action") for action in (INSERTED, UPDATED))
+    if counts[INSERTED]:
+        added = number_rows(added, [natural_key], dimension.key, first)
+    return Sync(added, revised, first + counts[INSERTED] - 1, counts)
 
 
 def stamp_changes(merged: DataFrame, run_day: date) -> DataFrame:
@@ -100,17 +100,12 @@ def action_on(run_day: date) -> str:
 
 
 def _decide(current: DataFrame, judged: DataFrame, dimension: Dimension, run_day: date, too_soon: str) -> DataFrame:
-    """Per natural key: the ``action``, the source row as a version or a reject, and the ``current`` version."""
+    """Per source row: the ``action``, the row as a version or a reject, and the ``current`` version."""
     day, changed = literal(run_day), differs(dimension.attributes)
     early = f"{IS_VALID} AND {changed} AND datediff({day}, old.effective_date) < {SHORTEST_VERSION_DAYS}"
-    actions = {
-        RETAINED: "in_new IS NULL",
-        REJECTED: f"{IS_REJECTED} OR {early}",
-        INSERTED: "in_old IS NULL",
-        UPDATED: changed,
-    }
+    actions = {REJECTED: f"{IS_REJECTED} OR {early}", INSERTED: "in_old IS NULL", UPDATED: changed}
     natural_key = dimension.natural_key
-    return pair_rows(current, judged, natural_key).selectExpr(
+    return pair_rows(current, judged, natural_key, "right").selectExpr(
         f"{first_label(actions, UNCHANGED)} AS action",
         f"coalesce(new.{natural_key}, old.{natural_key}) AS {natural_key}",
         *(f"new.{column}" for column in dimension.attributes),
@@ -132,8 +127,8 @@ def sync_type2(stored: DataFrame, judged: DataFrame, dimension: Dimension, run_d
     """
     source_columns = (dimension.natural_key, *dimension.attributes)
     last_key = next_key(stored, dimension.key, dimension.first_key) - 1
-    decisions = _decide(stored.where(IS_CURRENT), judged, dimension, run_day, too_soon)
-    decisions, counts = number_by_kind(decisions, "action", [dimension.natural_key], "position")
+    changes, counts = _change_set(_decide(stored.where(IS_CURRENT), judged, dimension, run_day, too_soon))
+    decisions, _ = number_by_kind(changes.drop("current"), "action", [dimension.natural_key], "position")
 
     added = decisions.where(one_of("action", (INSERTED, UPDATED))).selectExpr(
         f"position + if(action = '{INSERTED}', {last_key}, {last_key + counts[INSERTED]}) AS {dimension.key}",
@@ -142,15 +137,12 @@ def sync_type2(stored: DataFrame, judged: DataFrame, dimension: Dimension, run_d
         f"{OPEN_END} AS expiry_date",
         "'Y' AS current_flag",
     )
-    carried = update_where(
-        decisions.where("current IS NOT NULL").selectExpr("action", "current.*"),
-        f"action = '{UPDATED}'",
+    expired = derive(
+        changes.where(f"action = '{UPDATED}'").select("current.*"),
         expiry_date=f"date_sub({literal(run_day)}, 1)",
         current_flag="'N'",
     )
     rejected = decisions.where(f"action = '{REJECTED}'").selectExpr(
         *source_columns, "validation_rule", "reject_reason", "position AS reject_no"
     )
-    expired = stored.where(f"({IS_CURRENT}) IS NOT TRUE")
-    state = union_all([expired, carried.drop("action"), added])
-    return Sync(state, added, last_key + counts[INSERTED] + counts[UPDATED], counts, rejected)
+    return Sync(added, expired, last_key + counts[INSERTED] + counts[UPDATED], counts, rejected)

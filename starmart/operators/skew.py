@@ -2,24 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.sql import Names, all_of, as_list, commas, one_of, quoted
-from starmart.operators.rows import summarise
+from starmart.functions.sql import Names, all_of, as_list, commas, quoted
+from starmart.operators.rows import derive, summarise
 from starmart.sources.scratch import checkpoint
 
 # A group with more rows than this is hot, and is no longer handled by a single task.
 HOT_GROUP_ROWS = 20_000
 
 _SAMPLED_ROWS_PER_HOT_GROUP = 40
-_MOST_HOT_KEYS = 10_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left", where: str = "true") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Names,
+    how: str = "left",
+    where: str = "true",
+    spread_nulls_by: str | None = None,
+) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has one row, or a few, per key. Null keys match nothing.
 
     Spark broadcasts the table if it is small enough, and otherwise splits the partitions of hot keys at
@@ -27,27 +34,39 @@ def lookup(rows: DataFrame, table: DataFrame, on: Names, how: str = "left", wher
     counts on the join's partitioning. A table that was just grouped or deduplicated by the key fails that
     test, and a plain join would leave a hot key in one task. Joining on private copies of the key, which
     the planner cannot trace back to the columns, meets both conditions every time.
+
+    For an id that is often null, name the rows' own id as ``spread_nulls_by``. It stands in for the missing key
+    in the shuffle, so that those rows don't all go to one partition.
     """
     keys = as_list(on)
 
-    def copies(side: str) -> list[str]:
-        return [f"greatest({key}, {key}) AS _{side}_{key}" for key in keys]
+    def copies(side: str, stand_in: str | None = None) -> list[str]:
+        return [f"coalesce(greatest({key}, {key}), {stand_in or 'NULL'}) AS _{side}_{key}" for key in keys]
 
+    conditions = [*(f"_row_{key} = _table_{key}" for key in keys), where]
+    rows = rows.selectExpr("*", *copies("row", spread_nulls_by))
+    if spread_nulls_by:
+        rows = derive(rows, _has_key=all_of(f"{key} IS NOT NULL" for key in keys))
+        conditions.append("_has_key")
     others = [quoted(column) for column in table.columns if column not in keys]
-    condition = F.expr(all_of([*(f"_row_{key} = _table_{key}" for key in keys), where]))
-    joined = rows.selectExpr("*", *copies("row")).join(table.selectExpr(*copies("table"), *others), condition, how)
-    private = [f"_{side}_{key}" for key in keys for side in ("row", "table")]
-    return joined.drop(*private)
+    joined = rows.join(table.selectExpr(*copies("table"), *others), F.expr(all_of(conditions)), how)
+    return joined.drop("_has_key", *(f"_{side}_{key}" for key in keys for side in ("row", "table")))
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    """The session's setting in bytes. It may be written with a unit, as in ``10MB``."""
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)i?b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit)
 
 
 def broadcast_if_small(keys: DataFrame, at_most: int) -> DataFrame:
-    """Mark a table of ids or days for broadcast if ``at_most`` such rows fit Spark's broadcast threshold.
+    """Mark a table of ids, days and amounts for broadcast if ``at_most`` such rows fit Spark's broadcast threshold.
 
     Spark can't foresee how little a filter or a join leaves. It would shuffle the large side of the next
     join before finding out, which is what a known count avoids.
     """
-    threshold = keys.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return F.broadcast(keys) if 8 * len(keys.columns) * at_most <= threshold else keys
+    return F.broadcast(keys) if 8 * len(keys.columns) * at_most <= _broadcast_threshold(keys) else keys
 
 
 def key_set(keys: DataFrame) -> DataFrame:
@@ -68,16 +87,25 @@ def window_totals(rows: DataFrame, keys: Names, /, **aggregates: str) -> DataFra
     return rows.selectExpr("*", *(f"{aggregate} {window} AS {name}" for name, aggregate in aggregates.items()))
 
 
-def hot_keys(rows: DataFrame, key: str, hot_group_rows: int = HOT_GROUP_ROWS) -> list[object]:
-    """The keys with about ``hot_group_rows`` rows or more, estimated from a sample of the key column.
+@dataclass(frozen=True)
+class HotKeys:
+    """A table of hot keys, of any length, and that length. The table is a query and stores nothing."""
+
+    keys: DataFrame
+    count: int
+
 
-    The estimate only chooses between two exact plans. The list is bounded: a key that it leaves out has at
-    most a ten-thousandth of the rows.
+def hot_keys(rows: DataFrame, key: str, member: str, hot_group_rows: int = HOT_GROUP_ROWS) -> HotKeys:
+    """The keys with about ``hot_group_rows`` distinct values of ``member`` or more.
+
+    They are estimated from the members with certain hashes, so copies of a row count once and every evaluation
+    finds the same keys. The estimate only chooses between two exact plans.
     """
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / hot_group_rows)
-    sample = rows.selectExpr(key).where(f"{key} IS NOT NULL").sample(fraction, seed=0)
-    large = summarise(sample, key, sampled="count(1)").where(f"sampled >= {round(hot_group_rows * fraction)}")
-    return [row[key] for row in large.orderBy(F.desc("sampled")).take(_MOST_HOT_KEYS)]
+    one_in = max(hot_group_rows // _SAMPLED_ROWS_PER_HOT_GROUP, 1)
+    sample = rows.where(f"{key} IS NOT NULL AND pmod(xxhash64({member}), {one_in}) = 0")
+    sizes = summarise(sample, key, sampled=f"approx_count_distinct({member}, 0.15)")
+    keys = sizes.where(f"sampled >= {hot_group_rows // one_in}").select(key)
+    return HotKeys(keys, keys.count())
 
 
 Totals = Callable[..., DataFrame]
@@ -87,32 +115,40 @@ Totals = Callable[..., DataFrame]
 class Families:
     """Child rows with their parent rows, such as order lines with their orders, ready for work per parent.
 
-    ``hot`` lists the parents that have too many children for one task; see :func:`hot_keys`.
+    ``hot`` has the parents with too many children for one task. Parents hold only ids, days and amounts.
     """
 
     children: DataFrame
     parents: DataFrame
     key: str
-    hot: Sequence[object] = ()
+    hot: HotKeys
 
-    def transform(self, work: Callable[[DataFrame, Totals], DataFrame]) -> DataFrame:
+    def transform(self, work: Callable[[DataFrame, Totals], DataFrame], nested: bool = False) -> DataFrame:
         """Join each child to its parent and apply ``work(rows, totals)``.
 
         ``work`` gets its aggregates per parent from ``totals``. For ordinary parents that is
         :func:`window_totals`, so the join and any number of totals share one shuffle. The children of hot
-        parents go through the same work but stay spread over the cluster: their parents and totals, at most
-        one row for each entry of ``hot``, are broadcast to them.
+        parents go through the same work but stay spread over the cluster, and their parents and totals are
+        joined to them. The two branches part only after the inputs' own shuffles, which they share.
+
+        Hot children are read once for their totals and once more to receive them, and nothing is stored. If
+        ``work`` takes totals of totals, say that it is ``nested``, and checkpoints keep that from multiplying.
         """
-        if not self.hot:
-            return work(self.children.join(self.parents, self.key), window_totals)
-        is_hot = one_of(self.key, self.hot)
-        ordinary = self.children.where(f"NOT {is_hot}").join(self.parents, self.key)
-        spread = self.children.where(is_hot).join(F.broadcast(self.parents.where(is_hot)), self.key)
-        return work(ordinary, window_totals).unionByName(work(spread, self._spread_totals))
-
-    def _spread_totals(self, rows: DataFrame, keys: Names, /, **aggregates: str) -> DataFrame:
-        """Totals for hot families. The rows are read twice, so a checkpoint keeps nested totals linear."""
-        rows = checkpoint(rows)
-        if as_list(keys) == [self.key]:
-            return rows.join(F.broadcast(summarise(rows, self.key, **aggregates)), self.key)
-        return join_totals(rows, keys, **aggregates)
+        key, hot = self.key, self.hot
+        if not hot.count:
+            return work(self.children.join(self.parents, key), window_totals)
+
+        def one_per_hot_key(rows: DataFrame) -> DataFrame:
+            return broadcast_if_small(rows, hot.count)
+
+        def spread_totals(rows: DataFrame, keys: Names, /, **aggregates: str) -> DataFrame:
+            rows = checkpoint(rows) if nested else rows
+            if as_list(keys) != [key]:
+                return join_totals(rows, keys, **aggregates)
+            return lookup(rows, one_per_hot_key(summarise(rows, key, **aggregates)), key, "inner")
+
+        marked = lookup(self.children, one_per_hot_key(derive(hot.keys, _hot="true")), key)
+        ordinary = marked.where("_hot IS NULL").drop("_hot").join(self.parents, key)
+        hot_parents = self.parents.join(one_per_hot_key(hot.keys), key)
+        spread = lookup(self.children, one_per_hot_key(hot_parents), key, "inner")
+        return work(ordinary, window_totals).unionByName(work(spread, spread_totals))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
@@ -15,6 +15,7 @@ from starmart.functions.sql import first_match, literal, one_of
 from starmart.operators.merge import apply_defaults, update_where
 from starmart.operators.rows import derive, inline_rows, summarise, union_all
 from starmart.plans.star import BATCH_CONTROL, FAILED, PENDING, PROCESSED, REJECTED_ROWS, Warehouse
+from starmart.session import concurrently
 
 log = logging.getLogger(__name__)
 
@@ -35,11 +36,27 @@ class BatchResult:
     notes: Mapping[str, object] = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class StagedBatch:
+    """A source whose ``row_count`` rows are staged. The warehouse is as it was until ``store`` is called."""
+
+    source_name: str
+    row_count: int
+    store: Callable[[], BatchResult]
+
+
 def last_processed(warehouse: Warehouse, source_name: str) -> dict:
     """The ``batch_id``, ISO ``run_day`` and notes of a source's last PROCESSED batch; empty if it has none."""
     return warehouse[BATCH_CONTROL].version.notes.get("processed", {}).get(source_name, {})
 
 
+def refuse_to_go_back(warehouse: Warehouse, source_names: Sequence[str], run_day: date) -> None:
+    """Fail if any of the sources has been loaded on a later day."""
+    for name in source_names:
+        if (loaded_on := last_processed(warehouse, name).get("run_day", "")) > run_day.isoformat():
+            raise JobRefused(f"{name} was loaded on {loaded_on}; a run on {run_day} would undo that")
+
+
 class Batches:
     """The batches of one run, one per source. Use them through :func:`batches`.
 
@@ -52,16 +69,14 @@ class Batches:
         notes = self._control.version.notes
         self.ids = {name: batch_id for batch_id, name in enumerate(source_names, notes.get("last_id", 0) + 1)}
         self._processed = dict(notes.get("processed", {}))
-        for name in source_names:
-            if (loaded_on := last_processed(warehouse, name).get("run_day", "")) > run_day.isoformat():
-                raise JobRefused(f"{name} was loaded on {loaded_on}; a run on {run_day} would undo that")
+        self._started = False
+        refuse_to_go_back(warehouse, source_names, run_day)
 
-    def start(self) -> None:
-        """Store a PENDING row per source. Any that a stopped run left behind for them becomes FAILED."""
-        rows = [(batch_id, name, self.run_day) for name, batch_id in self.ids.items()]
-        types = {column: BATCH_CONTROL.types[column] for column in ("batch_id", "source_name", "run_date")}
-        pending = apply_defaults(inline_rows(self._control.spark, rows, types), BATCH_CONTROL)
-        self._save(self._with_unfinished_failed().unionByName(pending))
+    def store(self, *staged: StagedBatch) -> list[BatchResult]:
+        """Record batches as PENDING, with their row counts, and only then let them write, side by side."""
+        counts = ((f"batch_id = {self.ids[batch.source_name]}", literal(batch.row_count)) for batch in staged)
+        self._save(derive(self._rows(), row_count=first_match(counts, "row_count")))
+        return concurrently(self._control.spark, *(batch.store for batch in staged))
 
     def finish(self, *results: BatchResult) -> None:
         """Log the rejects of batches whose tables are stored, and only then mark them PROCESSED."""
@@ -76,24 +91,33 @@ class Batches:
             result.source_name: {"batch_id": batch_id, "run_day": self.run_day.isoformat(), **result.notes}
             for batch_id, result in finished.items()
         }
-        self._save(update_where(self._control.read(), one_of("batch_id", finished), **done), **processed)
+        self._save(update_where(self._rows(), one_of("batch_id", finished), **done), **processed)
         for batch_id, result in finished.items():
             figures = (result.source_name, result.row_count, result.valid_count, result.rejected_count)
             log.info("batch %d, %s: %d rows, %d written, %d rejected", batch_id, *figures)
 
     def fail(self) -> None:
         """Mark the batches that haven't finished as FAILED."""
-        self._save(self._with_unfinished_failed())
+        self._save(self._with_unfinished_failed(self._rows()))
+
+    def _rows(self) -> DataFrame:
+        """The control table with a row for each batch of this run. Any that a stopped run left PENDING is FAILED."""
+        if self._started:
+            return self._control.read()
+        rows = [(batch_id, name, self.run_day) for name, batch_id in self.ids.items()]
+        types = {column: BATCH_CONTROL.types[column] for column in ("batch_id", "source_name", "run_date")}
+        pending = apply_defaults(inline_rows(self._control.spark, rows, types), BATCH_CONTROL)
+        return self._with_unfinished_failed(self._control.read()).unionByName(pending)
 
-    def _with_unfinished_failed(self) -> DataFrame:
+    def _with_unfinished_failed(self, control: DataFrame) -> DataFrame:
         unfinished = f"batch_status = '{PENDING}' AND {one_of('source_name', self.ids)}"
-        return update_where(self._control.read(), unfinished, batch_status=literal(FAILED))
+        return update_where(control, unfinished, batch_status=literal(FAILED))
 
     def _save(self, control: DataFrame, **newly_processed: dict) -> None:
         processed = {**self._processed, **newly_processed}
         # The table grows by one row per source and run, so it stays a single small file.
         self._control.replace(control.coalesce(1), last_id=max(self.ids.values()), processed=processed)
-        self._processed = processed
+        self._processed, self._started = processed, True
 
     def _log_rejects(self, results: Sequence[BatchResult]) -> None:
         if not results:
@@ -115,9 +139,8 @@ class Batches:
 
 @contextmanager
 def batches(warehouse: Warehouse, source_names: Sequence[str], run_day: date) -> Iterator[Batches]:
-    """Record batches as PENDING for the length of the block; if it raises, the unfinished ones are FAILED."""
+    """The batches of a run, for the length of the block; if it raises, the unfinished ones are FAILED."""
     run = Batches(warehouse, source_names, run_day)
-    run.start()
     try:
         yield run
     except Exception:

@@ -8,22 +8,22 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart.errors import JobRefused
 from starmart.functions.sql import literal
 from starmart.functions.text import labelled
 from starmart.operators.calendar import date_spine, describe_days
 from starmart.operators.history import close_versions, replay_syncs
-from starmart.operators.merge import INSERTED, RETAINED, UPDATED, apply_defaults, missing_rows
+from starmart.operators.merge import INSERTED, UPDATED, apply_defaults, missing_rows, overlay
 from starmart.operators.numbering import number_rows
 from starmart.operators.rows import derive, inline_rows, union_all
 from starmart.operators.scd import IS_CURRENT, REJECTED, Dimension, Sync, sync_type1, sync_type2
 from starmart.operators.validation import DB_CONSTRAINT_ERROR, IS_VALID, Rule, fits, known_status, required, validate
 from starmart.plans import staging, star
-from starmart.plans.audit import BatchResult, batches
+from starmart.plans.audit import BatchResult, StagedBatch, batches
 from starmart.plans.schedule import CALENDAR_FIRST_END_YEAR, CALENDAR_LAST_YEAR, CALENDAR_START
-from starmart.plans.star import UNKNOWN, Warehouse
+from starmart.plans.star import KEY_RANGE, UNKNOWN, Warehouse
 from starmart.session import concurrently
 from starmart.sources.extracts import Extracts
 from starmart.sources.operational import EXTRACT_DATE, MEMBER_STATUSES
@@ -44,10 +44,10 @@ class Feed(ABC):
     def keeps_versions(self) -> bool:
         return "current_flag" in self.table.columns
 
-    def staged(self, extracts: Extracts) -> DataFrame:
-        """Natural key and cleaned attributes of every id whose latest row staging doesn't skip."""
+    def staged(self, extracts: Extracts, columns: Sequence[str] = ()) -> DataFrame:
+        """Natural key and cleaned attributes, or other ``columns``, of every id whose latest row isn't skipped."""
         cleaned = self.clean(extracts.latest(self.source))
-        return cleaned.selectExpr(self.dimension.natural_key, *self.dimension.attributes)
+        return cleaned.selectExpr(self.dimension.natural_key, *(columns or self.dimension.attributes))
 
     def current_keys(self, warehouse: Warehouse) -> DataFrame:
         """Each natural key with the surrogate key that new fact rows get for it."""
@@ -57,21 +57,34 @@ class Feed(ABC):
         return rows.selectExpr(self.dimension.natural_key, self.dimension.key)
 
     @abstractmethod
-    def sync(self, extracts: Extracts, warehouse: Warehouse, run_day: date) -> BatchResult:
-        """Bring the stored dimension up to date, and tell what was done."""
-
-    def _store(self, warehouse: Warehouse, sync: Sync, *further_rows: DataFrame) -> None:
-        """Write no more than needed: nothing without changes, and only the new rows without updates."""
-        if sync.counts[UPDATED]:
-            warehouse[self.table].replace(union_all([sync.state, *further_rows]))
-        elif sync.counts[INSERTED] or further_rows:
-            warehouse[self.table].append(union_all([sync.added, *further_rows]))
+    def stage(self, extracts: Extracts, warehouse: Warehouse, run_day: date) -> StagedBatch:
+        """Work out how the stored dimension must change, without changing it yet."""
 
-    def _result(self, sync: Sync, rejects: DataFrame | None = None) -> BatchResult:
-        counts = sync.counts
-        written = counts[INSERTED] + counts[UPDATED]
-        seen = counts.total() - counts[RETAINED]
-        return BatchResult(self.name, seen, written, counts[REJECTED], rejects, {"last_key": sync.last_key})
+    def sync(self, extracts: Extracts, warehouse: Warehouse, run_day: date) -> BatchResult:
+        """Bring the stored dimension up to date without recording a batch, and tell what was done."""
+        return self.stage(extracts, warehouse, run_day).store()
+
+    def _batch(
+        self, warehouse: Warehouse, sync: Sync, further_rows: Sequence[DataFrame] = (), rejects: DataFrame | None = None
+    ) -> StagedBatch:
+        counts, table = sync.counts, warehouse[self.table]
+
+        def store() -> BatchResult:
+            """Rewrite the key ranges that hold a revised row. New rows in other ranges only add files."""
+            rows = union_all(
+                apply_defaults(part.drop(KEY_RANGE), self.table) for part in (sync.added, sync.revised, *further_rows)
+            )
+            if counts[UPDATED]:
+                outdated = [row[KEY_RANGE] for row in sync.revised.select(KEY_RANGE).distinct().collect()]
+                ranges = overlay(table.read_partitions(outdated), rows, KEY_RANGE, self.dimension.key)
+                table.replace_partitions(ranges, outdated)
+            elif counts[INSERTED] or further_rows:
+                table.replace_partitions(rows, [])
+            warehouse.up_to_date(self.table)
+            written, notes = counts[INSERTED] + counts[UPDATED], {"last_key": sync.last_key}
+            return BatchResult(self.name, counts.total(), written, counts[REJECTED], rejects, notes)
+
+        return StagedBatch(self.name, counts.total(), store)
 
 
 @dataclass(frozen=True)
@@ -80,11 +93,14 @@ class Type1Feed(Feed):
 
     unknown: Sequence[object] = ()
 
-    def sync(self, extracts: Extracts, warehouse: Warehouse, run_day: date) -> BatchResult:
+    def stage(self, extracts: Extracts, warehouse: Warehouse, run_day: date) -> StagedBatch:
+        return self.stage_rows(self.staged(extracts), warehouse, run_day, sparse=extracts.after is not None)
+
+    def stage_rows(self, rows: DataFrame, warehouse: Warehouse, run_day: date, sparse: bool) -> StagedBatch:
+        """Like :meth:`stage`, for rows that are already cleaned; see :func:`~starmart.operators.scd.sync_type1`."""
         stored = warehouse.read(self.table)
-        sync = sync_type1(stored, self.staged(extracts), self.dimension, run_day, sparse=extracts.after is not None)
-        self._store(warehouse, sync, *self._unknown_row_if_missing(stored, run_day))
-        return self._result(sync)
+        sync = sync_type1(stored, rows, self.dimension, run_day, sparse)
+        return self._batch(warehouse, sync, self._unknown_row_if_missing(stored, run_day))
 
     def _unknown_row_if_missing(self, stored: DataFrame, run_day: date) -> list[DataFrame]:
         dimension = self.dimension
@@ -92,8 +108,7 @@ class Type1Feed(Feed):
             return []
         columns = (dimension.key, dimension.natural_key, *dimension.attributes, "inserted_date")
         types = {column: self.table.types[column] for column in columns}
-        row = inline_rows(stored.sparkSession, [(UNKNOWN, UNKNOWN, *self.unknown, run_day)], types)
-        return [apply_defaults(row, self.table)]
+        return [inline_rows(stored.sparkSession, [(UNKNOWN, UNKNOWN, *self.unknown, run_day)], types)]
 
 
 @dataclass(frozen=True)
@@ -113,11 +128,10 @@ class Type2Feed(Feed):
         """Source rows cleaned, with their verdict and the day a first version would start."""
         return validate(derive(self.clean(rows), first_effective_date=self.first_effective_date), self.rules)
 
-    def sync(self, extracts: Extracts, warehouse: Warehouse, run_day: date) -> BatchResult:
+    def stage(self, extracts: Extracts, warehouse: Warehouse, run_day: date) -> StagedBatch:
         judged = self.judged(extracts.latest(self.source))
         sync = sync_type2(warehouse.read(self.table), judged, self.dimension, run_day, self.too_soon)
-        self._store(warehouse, sync)
-        return self._result(sync, self.reject_records(sync.rejected, "reject_no"))
+        return self._batch(warehouse, sync, rejects=self.reject_records(sync.rejected, "reject_no"))
 
     def reject_records(self, rejected: DataFrame, *kept: str) -> DataFrame:
         """Rejected rows as the reject log shows them. The snapshot of a constraint error has no type field."""
@@ -217,6 +231,16 @@ PAYMENTS = Type1Feed(
 
 FEEDS = (MEMBERS, RESTAURANTS, MENU_ITEMS, VOUCHERS, DELIVERY_COMPANIES, PAYMENTS)
 
+# Each staging view's feed and columns. Two show a source column that their dimension doesn't store.
+STAGING_VIEWS = {
+    "vw_stg_member": (MEMBERS, [*_MEMBER_ATTRIBUTES, "registration_date"]),
+    "vw_stg_menu_item": (MENU_ITEMS, MENU_ITEMS.dimension.attributes),
+    "vw_stg_restaurant": (RESTAURANTS, RESTAURANTS.dimension.attributes),
+    "vw_stg_voucher": (VOUCHERS, VOUCHERS.dimension.attributes),
+    "vw_stg_delivery_company": (DELIVERY_COMPANIES, DELIVERY_COMPANIES.dimension.attributes),
+    "vw_stg_payment": (PAYMENTS, ["order_id", *PAYMENTS.dimension.attributes]),
+}
+
 
 def extend_calendar(warehouse: Warehouse, through_year: int = CALENDAR_FIRST_END_YEAR) -> None:
     """Append the days up to the end of a year that the calendar lacks. A day's key depends only on its date."""
@@ -229,18 +253,20 @@ def extend_calendar(warehouse: Warehouse, through_year: int = CALENDAR_FIRST_END
 
 def sync_dimensions(extracts: Extracts, warehouse: Warehouse, run_day: date, feeds: Sequence[Feed] = FEEDS) -> None:
     """Sync some dimensions outside a whole load, each as a recorded batch."""
-    syncs = [partial(feed.sync, extracts, warehouse, run_day) for feed in feeds]
+    stagings = [partial(feed.stage, extracts, warehouse, run_day) for feed in feeds]
     with batches(warehouse, [feed.name for feed in feeds], run_day) as run:
-        run.finish(*concurrently(warehouse.spark, *syncs))
+        run.finish(*run.store(*concurrently(warehouse.spark, *stagings)))
 
 
-def register_staging_views(extracts: Extracts, run_day: date) -> list[str]:
-    """Offer what a load would read as seven temporary views for SQL users, and return their names."""
-    views = {f"stg_{feed.name.lower()}": feed.staged(extracts) for feed in FEEDS}
-    views["stg_order_sales"] = staging.order_sales(extracts, run_day)
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    return list(views)
+def register_staging_views(spark: SparkSession, source_dir: str, run_day: date) -> list[str]:
+    """Offer what the six syncs of ``run_day`` would read as views that store no rows, and return their names.
+
+    Rows that a sync would reject are still there, so the views show why before any load has run.
+    """
+    extracts = Extracts(spark, source_dir, run_day)
+    for name, (feed, columns) in STAGING_VIEWS.items():
+        feed.staged(extracts, columns).createOrReplaceTempView(name)
+    return list(STAGING_VIEWS)
 
 
 def backfill_history(extracts: Extracts, warehouse: Warehouse, feed: Type2Feed) -> None:
@@ -261,4 +287,4 @@ def backfill_history(extracts: Extracts, warehouse: Warehouse, feed: Type2Feed)
     decisions = replay_syncs(feed.judged(offers).where(IS_VALID), natural_key, feed.dimension.attributes)
     versions = apply_defaults(close_versions(decisions.where("effective_date IS NOT NULL"), natural_key), feed.table)
     keyed = number_rows(versions, [natural_key, "effective_date"], feed.dimension.key, feed.dimension.first_key)
-    warehouse[feed.table].replace(keyed)
+    warehouse[feed.table].replace(keyed.drop(KEY_RANGE))

@@ -36,7 +36,7 @@ def erase_members(spark: SparkSession, snapshot_dir: str, condition: str = IS_DE
 
     Children go before their parents. A run that stops midway therefore leaves no new orphans, and the next
     run still finds the members and finishes the job. The files of earlier versions stay on disk until
-    retention removes them; see :meth:`~starmart.sources.stored.StoredTable.unused_folders`.
+    retention removes them; see :func:`folders_with_erased_rows`.
     """
     tables = {name: StoredTable(spark, snapshot_dir, name) for name in MEMBER_DATA}
     accounts = tables["member_account"]
@@ -51,3 +51,8 @@ def erase_members(spark: SparkSession, snapshot_dir: str, condition: str = IS_DE
         concurrently(spark, *(partial(delete_children, name, parents) for name in children))
     accounts.replace(delete_where(accounts.read(), condition))
     return {name: table.read() for name, table in tables.items()}
+
+
+def folders_with_erased_rows(spark: SparkSession, snapshot_dir: str) -> list[str]:
+    """The folders of earlier versions, which must be removed before an erasure is complete."""
+    return [path for name in MEMBER_DATA for path in StoredTable(spark, snapshot_dir, name).unused_folders()]

@@ -45,6 +45,16 @@ DELIVERY_STATUS = {
 }
 PAYMENT_STATUS = {"PAID": "SUCCESS", "FAILED": "FAILED", "REFUNDED": "REFUNDED"}
 
+# What a customer who tracks a delivery is told, by its status.
+TRACKING_NOTES = {
+    "PENDING": "Waiting for rider assignment",
+    "ASSIGNED": "Rider assigned and heading to restaurant",
+    "PICKED_UP": "Rider picked up the order from restaurant",
+    "DELIVERED": "Delivered to customer successfully",
+    "FAILED": "Delivery failed and customer support notified",
+    "CANCELLED": "Delivery cancelled before completion",
+}
+
 # Minutes from a group's creation to its orders, and from an order to what follows from it.
 LEADER_MINUTES, PARTICIPANT_MINUTES = 18, 22
 PAYMENT_MINUTES, REDEMPTION_MINUTES, DELIVERY_MINUTES = 4, 5, 35
@@ -150,7 +160,8 @@ def with_delivery_fees(
     terms = summarise(deliveries, "order_id", last=last).selectExpr("order_id", "last.*")
     fees = companies.selectExpr("delivery_company_id", "base_fee", "true AS has_company")
     states = addresses.selectExpr("address_id", "state", "true AS has_address")
-    found = lookup(lookup(orders.join(terms, "order_id", "left"), fees, "delivery_company_id"), states, "address_id")
+    found = lookup(orders.join(terms, "order_id", "left"), fees, "delivery_company_id", spread_nulls_by="order_id")
+    found = lookup(found, states, "address_id", spread_nulls_by="order_id")
     gaps = {
         "UNKNOWN_ADDRESS": "has_address IS NULL",
         "NO_DELIVERY": "delivery_company_id IS NULL",
@@ -186,7 +197,7 @@ def with_voucher_discounts(orders: DataFrame, vouchers: DataFrame) -> DataFrame:
         ]
     )
     judged = derive(
-        lookup(orders, terms, "voucher_id"),
+        lookup(orders, terms, "voucher_id", spread_nulls_by="order_id"),
         eligible=f"if(is_active IS NULL, NULL, {qualifies} IS TRUE)",
         error=first_label({"UNKNOWN_VOUCHER": "voucher_id IS NOT NULL AND is_active IS NULL"}),
     )
@@ -210,9 +221,20 @@ def with_individual_totals(participants: DataFrame, orders: DataFrame) -> DataFr
 
 def deliveries_for(orders: DataFrame, addresses: DataFrame) -> DataFrame:
     """A delivery for each delivery order with a known address, numbered from 1 in order id order."""
-    deliverable = lookup(orders.where(IS_DELIVERY), addresses.selectExpr("address_id"), "address_id", "left_semi")
-    needed = deliverable.selectExpr(
+    known = addresses.selectExpr("address_id")
+    return _deliveries(lookup(orders.where(IS_DELIVERY), known, "address_id", "left_semi"))
+
+
+def dispatched_deliveries(orders: DataFrame) -> DataFrame:
+    """A delivery, with its carrier and tracking note, for each order that :func:`with_delivery_fees` has charged."""
+    deliveries = _deliveries(orders.where("fee_applies"), "delivery_company_id")
+    return derive(deliveries, tracking_note=recode("delivery_status", TRACKING_NOTES, TRACKING_NOTES["CANCELLED"]))
+
+
+def _deliveries(orders: DataFrame, *copied: str) -> DataFrame:
+    needed = orders.selectExpr(
         "order_id",
+        *copied,
         "address_id",
         "delivery_fee",
         "order_datetime",
@@ -222,6 +244,7 @@ def deliveries_for(orders: DataFrame, addresses: DataFrame) -> DataFrame:
     return number_rows(needed, ["order_id"], "delivery_id").selectExpr(
         "order_id",
         "delivery_id",
+        *copied,
         "address_id",
         "delivery_status",
         "delivery_status IN ('ASSIGNED', 'PICKED_UP', 'DELIVERED') AS has_rider",

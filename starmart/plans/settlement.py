@@ -7,16 +7,29 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.sql import literal
-from starmart.operators.rows import union_all
+from starmart.operators.rows import derive, union_all
 from starmart.plans import order_rules as rules
 from starmart.session import concurrently
 from starmart.sources.extracts import Extracts
 from starmart.sources.operational import CUSTOMER_ORDER, ORDER_ITEM
-from starmart.sources.stored import store
-from starmart.tables import Table
+from starmart.sources.stored import StoredTable, store
+from starmart.tables import Field, Table
 
 LOOKUP_ERRORS = "lookup_errors"
 
+SOURCES = (
+    "customer_order",
+    "order_item",
+    "menu_item",
+    "member_address",
+    "delivery",
+    "delivery_company",
+    "voucher",
+    "group_order_participant",
+)
+
+_PRICED, _UNKNOWN_ITEM = "PRICED", "UNKNOWN_ITEM"
+
 
 def lookup_errors(rows: DataFrame, table: Table, error: str = "error") -> DataFrame:
     """The rows of ``table`` for which a rule's lookup failed, as ``table_name``, ``row_id`` and ``error``."""
@@ -24,6 +37,19 @@ def lookup_errors(rows: DataFrame, table: Table, error: str = "error") -> DataFr
     return failed.selectExpr(f"{literal(table.name)} AS table_name", f"{table.id} AS row_id", f"{error} AS error")
 
 
+def store_priced_lines(extracts: Extracts, output_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Price all lines in one pass, and return the priced ones and the lookup errors of the others.
+
+    The stored table is partitioned by ``outcome``, so each of the two reads only its own files.
+    """
+    lines = rules.priced_lines(extracts.latest("order_item"), extracts.latest("menu_item"))
+    lines = derive(lines, outcome=f"coalesce(error, '{_PRICED}')").drop("error")
+    declaration = Table(ORDER_ITEM.name, [Field(*column) for column in lines.dtypes], partition_by="outcome")
+    table = StoredTable(extracts.spark, output_dir, declaration).replace_partitions(lines, [_PRICED, _UNKNOWN_ITEM])
+    errors = lookup_errors(table.read_partitions([_UNKNOWN_ITEM]), ORDER_ITEM, "outcome")
+    return table.read_partitions([_PRICED]).drop("outcome"), errors
+
+
 def settle_orders(
     spark: SparkSession,
     source_dir: str,
@@ -37,26 +63,24 @@ def settle_orders(
     written to ``output_dir`` and returned by name; each step reads what the one before it has stored.
     """
     extracts = Extracts(spark, source_dir)
-    addresses = extracts.latest("member_address")
-    lines = rules.priced_lines(extracts.latest("order_item"), extracts.latest("menu_item"))
-    priced = store(lines.where("error IS NULL").drop("error"), output_dir, "order_item")
+    extracts.verify(SOURCES)
+    priced, unpriced = store_priced_lines(extracts, output_dir)
 
     orders = rules.with_line_subtotals(rules.without_amounts(extracts.latest("customer_order")), priced)
-    orders = rules.with_delivery_fees(
-        orders, addresses, extracts.latest("delivery"), extracts.latest("delivery_company"), tariff
-    )
+    fee_terms = map(extracts.latest, ("member_address", "delivery", "delivery_company"))
+    orders = rules.with_delivery_fees(orders, *fee_terms, tariff)
     orders = rules.with_voucher_discounts(orders.withColumnRenamed("error", "fee_error"), extracts.latest("voucher"))
-    orders = orders.selectExpr(*CUSTOMER_ORDER.columns, "fee_error", "error AS voucher_error")
-    settled = store(orders, output_dir, "customer_order")
+    outcomes = ("delivery_company_id", "fee_applies", "fee_error", "error AS voucher_error")
+    settled = store(orders.selectExpr(*CUSTOMER_ORDER.columns, *outcomes), output_dir, "customer_order")
 
     errors = [
-        lookup_errors(lines, ORDER_ITEM),
+        unpriced,
         lookup_errors(settled, CUSTOMER_ORDER, "fee_error"),
         lookup_errors(settled, CUSTOMER_ORDER, "voucher_error"),
     ]
     participants = extracts.latest("group_order_participant")
     derivations = {
-        "delivery": lambda: rules.deliveries_for(settled, addresses),
+        "delivery": lambda: rules.dispatched_deliveries(settled),
         "group_order_participant": lambda: rules.with_individual_totals(participants, settled).drop("matched"),
         "payment": lambda: rules.payments_for(settled, payment_method),
         "voucher_redemption": lambda: rules.redemptions_for(settled),

@@ -129,7 +129,7 @@ def order_amounts() -> list[str]:
 
 def orders_with_lines(extracts: Extracts, run_day: date) -> Families:
     """The staged orders and their sold lines. Any order with too many lines for one task is marked as hot."""
-    giants = hot_keys(extracts.raw("order_item"), "order_id")
+    giants = hot_keys(extracts.order_lines(), "order_id", "order_item_id")
     return Families(sale_lines(extracts), order_headers(extracts, run_day), "order_id", giants)
 
 

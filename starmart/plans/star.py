@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.dates import OPEN_END
@@ -22,6 +24,19 @@ _VALIDITY = [day("effective_date"), Field("expiry_date", "date", default=OPEN_EN
 _RUN_STAMPS = [day("inserted_date"), day("updated_date", optional=True)]
 _PERIODS = ("week", "month", "quarter")
 
+KEY_RANGE = "key_range"
+
+
+def _dimension(name: str, fields: Sequence[Field], **constraints: Mapping) -> Table:
+    """A dimension that is partitioned by ranges of its surrogate key, so that an update rewrites only its range.
+
+    Keys are dense and ranges widen as they rise. One rule thus suits every size: 100,000 keys make five ranges, and
+    a billion make 500 of at most four million rows.
+    """
+    key_range = Field(KEY_RANGE, "int", default=f"floor(sqrt(greatest({fields[0].name}, 0)) / 64)")
+    return Table(name, [*fields, key_range], partition_by=KEY_RANGE, **constraints)
+
+
 DIM_DATE = Table(
     "dim_date",
     [
@@ -59,7 +74,7 @@ DIM_DATE = Table(
     },
 )
 
-DIM_MEMBER = Table(
+DIM_MEMBER = _dimension(
     "dim_member",
     [
         identifier("member_key"),
@@ -80,7 +95,7 @@ DIM_MEMBER = Table(
     },
 )
 
-DIM_RESTAURANT = Table(
+DIM_RESTAURANT = _dimension(
     "dim_restaurant",
     [
         identifier("restaurant_key"),
@@ -99,7 +114,7 @@ DIM_RESTAURANT = Table(
     },
 )
 
-DIM_MENU_ITEM = Table(
+DIM_MENU_ITEM = _dimension(
     "dim_menu_item",
     [
         identifier("item_key"),
@@ -121,7 +136,7 @@ DIM_MENU_ITEM = Table(
     },
 )
 
-DIM_VOUCHER = Table(
+DIM_VOUCHER = _dimension(
     "dim_voucher",
     [
         identifier("voucher_key"),
@@ -139,7 +154,7 @@ DIM_VOUCHER = Table(
     },
 )
 
-DIM_DELIVERY_COMPANY = Table(
+DIM_DELIVERY_COMPANY = _dimension(
     "dim_delivery_company",
     [
         identifier("delivery_company_key"),
@@ -153,7 +168,7 @@ DIM_DELIVERY_COMPANY = Table(
     checks={"CK_DELCOMP_FEE": "base_fee >= 0"},
 )
 
-DIM_PAYMENT = Table(
+DIM_PAYMENT = _dimension(
     "dim_payment",
     [
         identifier("payment_key"),
@@ -170,7 +185,7 @@ DIM_PAYMENT = Table(
 )
 
 # One row per order and item. Rows are matched on item_id, not item_key, so that a new version of an item
-# cannot make its past sales look new. order_period is the order's year or month.
+# cannot make its past sales look new. order_period is the order's month.
 FACT_ORDER_SALES = Table(
     "fact_order_sales",
     [
@@ -268,6 +283,9 @@ class Warehouse:
     def read(self, table: Table | str) -> DataFrame:
         return self[table].read()
 
+    def up_to_date(self, table: Table) -> None:
+        """Called when a job is through with a table, whether or not it had to write to it."""
+
     def create(self) -> None:
         """Create the typed, empty tables that don't exist yet."""
         concurrently(self.spark, *(self[name].create for name in WAREHOUSE_TABLES))

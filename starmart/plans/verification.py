@@ -100,7 +100,7 @@ def unresolved_ids(extracts: Extracts, warehouse: Warehouse, run_day: date) -> D
 
     def keep_if_missing(rows: DataFrame, feed: Feed) -> DataFrame:
         key, natural_key = feed.dimension.key, feed.dimension.natural_key
-        found = lookup(rows, feed.current_keys(warehouse), natural_key)
+        found = lookup(rows, feed.current_keys(warehouse), natural_key, spread_nulls_by="order_id")
         return update_where(found, f"{key} IS NOT NULL", **{natural_key: "NULL"}).drop(key)
 
     lines = keep_if_missing(sale_lines(extracts), MENU_ITEMS)

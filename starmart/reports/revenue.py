@@ -53,11 +53,12 @@ def _category_revenue(extracts: Extracts) -> DataFrame:
     """One row per order and item ``category``, which is null for an unknown item."""
     lines = lookup(extracts.latest("order_item"), _categories(extracts), "item_id")
     sums = summarise(lines, ["order_id", "category"], revenue="sum(subtotal)")
-    return lookup(sums, extracts.latest("customer_order"), "order_id", "inner")
+    return sums.join(extracts.latest("customer_order"), "order_id")
 
 
 def _with_state(sales: DataFrame, extracts: Extracts) -> DataFrame:
-    return lookup(sales, extracts.latest("member_address").selectExpr("address_id", "state"), "address_id")
+    states = extracts.latest("member_address").selectExpr("address_id", "state")
+    return lookup(sales, states, "address_id", spread_nulls_by="order_id")
 
 
 def _with_quarter(sales: DataFrame) -> DataFrame:

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.functions.sql import literal
 from starmart.operators.numbering import keys_for_new_rows
-from starmart.operators.rows import derive
+from starmart.operators.rows import derive, summarise
 from starmart.operators.scd import action_on
 from starmart.plans import audit, dimensions, star
 from starmart.plans.dimensions import MEMBERS, MENU_ITEMS, Feed, backfill_history, extend_calendar, sync_dimensions
+from starmart.plans.restart_drill import run_until_stopped
 from starmart.plans.schedule import FIRST_RUN, SECOND_RUN
 from starmart.plans.star import Warehouse
 from starmart.reports.star_sales import version_history
@@ -115,6 +118,43 @@ def batch_audit(spark: SparkSession, source_dir: str, run_days: Sequence[date] =
     )
 
 
+def failed_batch_audit(
+    spark: SparkSession, source_dir: str, first_run: date = FIRST_RUN, run_day: date = SECOND_RUN
+) -> DataFrame:
+    """The control rows of both history syncs when the second run dies right after registering, and is retried."""
+    feeds = [MEMBERS, MENU_ITEMS]
+    warehouse = synced(spark, source_dir, feeds, [first_run])
+    second_run = partial(sync_dimensions, Extracts(spark, source_dir, run_day), run_day=run_day, feeds=feeds)
+    run_until_stopped(second_run, warehouse, star.BATCH_CONTROL, once_stored=True)
+    second_run(warehouse)
+    logged = summarise(warehouse.read(star.REJECTED_ROWS), "batch_id", rejects="count(1)")
+    control = warehouse.read(star.BATCH_CONTROL).join(logged, "batch_id", "left")
+    # The control table stamps batches with the clock. Run days are shown in its place, so that the result repeats.
+    return control.selectExpr(
+        "row_number() OVER (PARTITION BY source_name ORDER BY batch_id) AS run_no",
+        "source_name",
+        "batch_id",
+        "batch_status",
+        "run_date AS loaded_date",
+        "if(processed_date IS NULL, NULL, run_date) AS processed_date",
+        "row_count",
+        "valid_count",
+        "rejected_count",
+        "coalesce(rejects, 0) AS logged_rejects",
+    )
+
+
+def stage_dimensions(spark: SparkSession, source_dir: str, run_day: date = FIRST_RUN) -> DataFrame:
+    """The rows of all six staging views, read through their names. A row has nulls for the other views' columns."""
+
+    def rows_of(view: str) -> DataFrame:
+        row_id, *columns = spark.table(view).columns
+        return spark.table(view).selectExpr(f"{literal(view)} AS view_name", f"{row_id} AS row_id", *columns)
+
+    views = map(rows_of, dimensions.register_staging_views(spark, source_dir, run_day))
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), views)
+
+
 def calendar_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """The standard calendar, extended to the end of the year of the latest order."""
     warehouse = _scratch_warehouse(spark)

@@ -176,6 +176,29 @@ SELECT run_no, source_name, row_number() OVER (ORDER BY run_no, source_name) AS
     (sum(valid_count) OVER same_day)::BIGINT AS day_valid, (sum(rejected_count) OVER same_day)::BIGINT AS day_rejected
 FROM ({_BATCHES}) WINDOW same_day AS (PARTITION BY source_name, run_date)"""
 
+FAILED_BATCH_AUDIT = f"""
+SELECT attempt AS run_no, source_name, row_number() OVER (ORDER BY attempt, source_name) AS batch_id,
+    if(ends, 'PROCESSED', 'FAILED') AS batch_status, run_date AS loaded_date,
+    if(ends, run_date, NULL) AS processed_date, row_count, if(ends, valid_count, 0) AS valid_count,
+    if(ends, rejected_count, 0) AS rejected_count, if(ends, rejected_count, 0) AS logged_rejects
+FROM ({_BATCHES}) JOIN (VALUES (1, 1, true), (2, 2, false), (2, 3, true)) t(run_no, attempt, ends) USING (run_no)"""
+
+_VERDICT = "* EXCLUDE (first_day, extract_date, fault, attributes)"
+_REGISTRATIONS = f"(SELECT member_id AS id, registration_date FROM {latest('member_account', FIRST_RUN)})"
+_PAID_ORDERS = f"(SELECT payment_id AS id, order_id FROM {latest('payment', FIRST_RUN)})"
+_VIEWS = {
+    "member": f"(SELECT {_VERDICT} FROM {members(FIRST_RUN)}) JOIN {_REGISTRATIONS} USING (id)",
+    "menu_item": f"(SELECT {_VERDICT} FROM {items(FIRST_RUN)})",
+    "restaurant": restaurants(FIRST_RUN),
+    "voucher": vouchers(FIRST_RUN),
+    "delivery_company": companies(FIRST_RUN),
+    "payment": f"{_PAID_ORDERS} JOIN {payments(FIRST_RUN)} USING (id)",
+}
+
+STAGE_DIMENSIONS = " UNION ALL BY NAME ".join(
+    f"SELECT 'vw_stg_{name}' AS view_name, id AS row_id, * EXCLUDE (id) FROM {rows}" for name, rows in _VIEWS.items()
+)
+
 _PERIOD_BOUNDS = ", ".join(
     f"""date_trunc('{period}', d)::DATE AS {period}_start_date,
     (date_trunc('{period}', d) + INTERVAL 1 {period})::DATE - 1 AS {period}_end_date"""
@@ -212,19 +235,21 @@ def successive_versions(judged: str) -> str:
     FROM versions)"""
 
 
-def _nightly_versions(judged: str, table: str, key: str) -> str:
+def nightly_versions(judge: Callable[[str], str], table: str, key: str, through: date = date.max) -> str:
+    """The versions that a sync on every day ``through`` the last leaves."""
+    rows = f"(SELECT DISTINCT * FROM {table} WHERE extract_date <= DATE '{through}')"
     return successive_versions(f"""(
-    SELECT * FROM {judged} JOIN (
+    SELECT * FROM {judge(rows)} JOIN (
         SELECT id, extract_date,
-            coalesce(lead(extract_date) OVER (PARTITION BY id ORDER BY extract_date) - 1, DATE '9999-12-31') AS last_day
-        FROM (SELECT DISTINCT {key} AS id, extract_date FROM {table})) USING (id, extract_date))""")
+            coalesce(lead(extract_date) OVER (PARTITION BY id ORDER BY extract_date) - 1, DATE '{through}') AS last_day
+        FROM (SELECT DISTINCT {key} AS id, extract_date FROM {rows})) USING (id, extract_date))""")
 
 
 _VERSION_NO = "row_number() OVER (PARTITION BY id ORDER BY effective_date)::INT AS version_no"
 
 MEMBER_HISTORY_BACKFILL = f"""
 SELECT id AS member_id, {_VERSION_NO}, {MEMBER_ATTRIBUTES}, effective_date, {validity()}
-FROM {_nightly_versions(judged_members("(SELECT DISTINCT * FROM member_account)"), "member_account", "member_id")}"""
+FROM {nightly_versions(judged_members, "member_account", "member_id")}"""
 
 _CHANGES = ", ".join(
     f"if({name} <> lag({name}) OVER (PARTITION BY id ORDER BY effective_date), '{name}', NULL)"
@@ -235,7 +260,7 @@ MENU_ITEM_CHANGE_LOG = f"""
 SELECT * EXCLUDE (current_flag) FROM (
     SELECT id AS item_id, {_VERSION_NO}, effective_date, {validity()},
         nullif(concat_ws(',', {_CHANGES}), '') AS changed_columns
-    FROM {_nightly_versions(judged_items("(SELECT DISTINCT * FROM menu_item)"), "menu_item", "item_id")})"""
+    FROM {nightly_versions(judged_items, "menu_item", "item_id")})"""
 
 ASSIGN_SURROGATE_KEYS = f"""
 SELECT payment_id, 9999 + row_number() OVER (ORDER BY load_no, payment_id) AS payment_key, load_no

@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.sql import literal
 from starmart.operators.merge import UNCHANGED
-from starmart.operators.rows import count_rows, side_by_side
+from starmart.operators.rows import count_rows, side_by_side, summarise
 from starmart.operators.scd import action_on
 from starmart.operators.skew import lookup
-from starmart.plans import star, verification
+from starmart.plans import repair, star, verification
 from starmart.plans.dimensions import FEEDS, MEMBERS, MENU_ITEMS
-from starmart.plans.load import LoadReport, run_incremental_load, run_initial_load
+from starmart.plans.load import LoadReport, run_backfill, run_incremental_load, run_initial_load
 from starmart.plans.restart_drill import run_until_stopped
-from starmart.plans.schedule import FIRST_RUN, SECOND_RUN
-from starmart.plans.staging import MEASURES
+from starmart.plans.schedule import FIRST_RUN, REPORT_DAY, SECOND_RUN
+from starmart.plans.staging import MEASURES, midnight
 from starmart.plans.star import Warehouse
+from starmart.plans.star_reports import write_star_reports
 from starmart.reports import star_sales
 from starmart.scenarios.dimensions import synced
 from starmart.sources.extracts import Extracts
@@ -31,8 +33,8 @@ _SOURCE_TERMS = {
     "dim_voucher": ["voucher_id"],
     "dim_delivery_company": ["delivery_company_id"],
     "dim_restaurant": ["restaurant_id"],
-    "dim_member": ["member_id", "effective_date AS member_effective_date"],
-    "dim_menu_item": ["effective_date AS item_effective_date"],
+    "dim_member": ["member_id", "effective_date AS member_effective_date", "member_type"],
+    "dim_menu_item": ["effective_date AS item_effective_date", "item_category", "super_deal"],
     "dim_payment": ["payment_id"],
 }
 
@@ -82,11 +84,11 @@ def load_restart(
     spark: SparkSession, source_dir: str, first_run: date = FIRST_RUN, run_day: date = SECOND_RUN
 ) -> DataFrame:
     """The fact by month after a load that was stopped twice: behind the member dimension, and amid the fact."""
-    folder = scratch_folder(spark, "warehouse")
-    run_initial_load(spark, source_dir, folder, first_run)
-    run_until_stopped(spark, source_dir, folder, run_day, star.DIM_MEMBER, once_stored=True)
-    run_until_stopped(spark, source_dir, folder, run_day, star.FACT_ORDER_SALES, once_stored=False)
-    return star_sales.monthly_fact_summary(run_incremental_load(spark, source_dir, folder, run_day).warehouse)
+    warehouse = run_initial_load(spark, source_dir, scratch_folder(spark, "warehouse"), first_run).warehouse
+    later_load = partial(run_incremental_load, spark, source_dir, run_day=run_day)
+    run_until_stopped(later_load, warehouse, star.DIM_MEMBER, once_stored=True)
+    run_until_stopped(later_load, warehouse, star.FACT_ORDER_SALES, once_stored=False)
+    return star_sales.monthly_fact_summary(later_load(warehouse.folder).warehouse)
 
 
 def fact_full_load(spark: SparkSession, source_dir: str, run_day: date = FIRST_RUN) -> DataFrame:
@@ -125,6 +127,27 @@ def changes_only_load(
     return rows.where(f"action <> '{UNCHANGED}'")
 
 
+def repair_orders(
+    spark: SparkSession, source_dir: str, first_run: date = FIRST_RUN, run_day: date = SECOND_RUN
+) -> DataFrame:
+    """The fact after repairing the orders from before the first load that it lacks or has with another total."""
+    warehouse = run_initial_load(spark, source_dir, scratch_folder(spark, "warehouse"), first_run).warehouse
+    totals = summarise(warehouse.read(star.FACT_ORDER_SALES), "order_id", fact_total="sum(total_amount)")
+    orders = Extracts(spark, source_dir, run_day).latest("customer_order").join(totals, "order_id", "left")
+    wrong = orders.where(f"order_datetime < {midnight(first_run)} AND NOT fact_total <=> total_amount")
+    repair.repair_orders(spark, source_dir, warehouse.folder, run_day, wrong.select("order_id"))
+    action = f"{action_on(run_day)} AS action"
+    return read_back(warehouse, "order_id", "item_id", action, "order_date", "member_id", *_ORDER_IDS, *MEASURES)
+
+
+def warehouse_backfill(spark: SparkSession, source_dir: str, run_day: date = REPORT_DAY) -> DataFrame:
+    """The fact of a warehouse built with full history: each sale with its member and item as they were on its day."""
+    warehouse = run_backfill(spark, source_dir, scratch_folder(spark, "warehouse"), run_day).warehouse
+    member = ("member_id", "member_effective_date", "member_type")
+    item = ("item_effective_date", "item_category", "super_deal")
+    return read_back(warehouse, "order_id", "item_id", "order_date", *member, *item, "total_amount")
+
+
 def quarantined_orders(spark: SparkSession, source_dir: str, run_day: date = FIRST_RUN) -> DataFrame:
     """The orders that the first load holds back from the fact, with the reason and what is at stake."""
     return loaded(spark, source_dir, run_day).warehouse.read(star.QUARANTINED_ORDERS)
@@ -160,6 +183,14 @@ def star_sales_report(
     return star_sales.net_sales(loaded(spark, source_dir, first_run, run_day).warehouse)
 
 
+def star_bi_reports(
+    spark: SparkSession, source_dir: str, first_run: date = FIRST_RUN, run_day: date = SECOND_RUN
+) -> DataFrame:
+    """Publish the four standard reports on the warehouse after two loads, and return the monthly trend."""
+    warehouse = loaded(spark, source_dir, first_run, run_day).warehouse
+    return write_star_reports(spark, warehouse.folder, scratch_folder(spark, "reports"))["monthly_trend"]
+
+
 def fact_orphan_report(spark: SparkSession, source_dir: str, run_day: date = FIRST_RUN) -> DataFrame:
     """The ids that staged sales name but freshly synced dimensions lack, with the revenue that hangs on each."""
     warehouse = synced(spark, source_dir, FEEDS, [run_day])

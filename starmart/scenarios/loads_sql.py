@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
-from starmart.plans.schedule import FIRST_RUN, SECOND_RUN, THIRD_RUN
+from starmart.plans.schedule import FIRST_RUN, REPORT_DAY, SECOND_RUN, THIRD_RUN
 from starmart.plans.staging_sql import staged_lines
+from starmart.reports.revenue_sql import percent_change
 from starmart.scenarios import dimensions_sql as dimensions
 from starmart.sources.extracts_sql import latest
 
@@ -26,18 +28,22 @@ _MEASURES = ", ".join(("quantity", "unit_price", "subtotal", *_AMOUNTS))
 _COMPARED = f"order_id, item_id, order_date, voucher_id, delivery_company_id, payment_id, {_MEASURES}"
 
 
-def _run(n: int, day: date) -> str:
-    """Common table expressions for the known ids, the loadable lines and the fact after run ``n``."""
+def _run(n: int, day: date, new_ids: Mapping[str, str] | None = None, chosen: str = "true") -> str:
+    """Common table expressions for the known ids, the loadable lines and the fact after run ``n``.
+
+    ``new_ids`` replaces the rows that some dimensions accept, and only the ``chosen`` lines are staged.
+    """
+    entering = {name: accepted(day) for name, (_, accepted) in _ACCEPTED.items()} | dict(new_ids or {})
     known = ", ".join(
-        f"{name}_{n} AS (SELECT id FROM {accepted(day)} {f'UNION FROM {name}_{n - 1}' if n > 1 else ''})"
-        for name, (_, accepted) in _ACCEPTED.items()
+        f"{name}_{n} AS (SELECT id FROM {rows} {f'UNION FROM {name}_{n - 1}' if n > 1 else ''})"
+        for name, rows in entering.items()
     )
     found = {name: f"{column} IN (FROM {name}_{n})" for name, (column, _) in _ACCEPTED.items()}
     sound = " AND ".join(f"coalesce({amount} BETWEEN 0 AND 99999999.99, false)" for amount in _AMOUNTS)
     before = f"fact_{n - 1}" if n > 1 else f"(SELECT *, 1 AS inserted_in, 1 AS written_in FROM loadable_{n} LIMIT 0)"
     return f"""{known}, staged_{n} AS ({staged_lines(day)}),
     kept_{n} AS (
-        FROM staged_{n} WHERE subtotal >= 0
+        FROM staged_{n} WHERE {chosen} AND subtotal >= 0
             AND {found["MEMBER"]} AND {found["RESTAURANT"]} AND {found["MENU_ITEM"]} AND {found["PAYMENT"]}),
     loadable_{n} AS (
         SELECT order_id, item_id, order_datetime::DATE AS order_date, member_id, restaurant_id,
@@ -130,6 +136,35 @@ CHANGES_ONLY_LOAD = f"""
 SELECT * EXCLUDE (member_effective_date, item_effective_date) FROM ({FACT_MERGE}) WHERE action <> 'UNCHANGED'
 """
 
+_WRONG_ORDERS = f"""order_id IN (
+    SELECT order_id FROM {latest("customer_order", SECOND_RUN)} o WHERE order_datetime < DATE '{FIRST_RUN}'
+        AND total_amount IS DISTINCT FROM (SELECT sum(total_amount) FROM fact_1 f WHERE f.order_id = o.order_id))"""
+_REPAIRED_IDS = {name: f"{name}_1" for name in _ACCEPTED} | {
+    "PAYMENT": f"""{dimensions.payments(SECOND_RUN)}
+        WHERE id IN (SELECT payment_id FROM {latest("payment", SECOND_RUN)} WHERE {_WRONG_ORDERS})"""
+}
+
+REPAIR_ORDERS = f"""{after_runs(1)}, {_run(2, SECOND_RUN, _REPAIRED_IDS, _WRONG_ORDERS)}
+SELECT order_id, item_id,
+    CASE WHEN inserted_in = 2 THEN 'INSERTED' WHEN written_in = 2 THEN 'UPDATED' ELSE 'UNCHANGED' END AS action,
+    * EXCLUDE (order_id, item_id, inserted_in, written_in)
+FROM fact_2"""
+
+_HISTORIES = {
+    "MEMBER": dimensions.nightly_versions(dimensions.judged_members, "member_account", "member_id", REPORT_DAY),
+    "MENU_ITEM": dimensions.nightly_versions(dimensions.judged_items, "menu_item", "item_id", REPORT_DAY),
+}
+_IN_FORCE_FROM = "if(effective_date = min(effective_date) OVER (PARTITION BY id), DATE '0001-01-01', effective_date)"
+
+WAREHOUSE_BACKFILL = f"""WITH {_run(1, REPORT_DAY, _HISTORIES)}
+SELECT order_id, item_id, order_date, member_id, m.effective_date AS member_effective_date, member_type,
+    i.effective_date AS item_effective_date, item_category, super_deal, total_amount
+FROM fact_1
+ASOF JOIN (SELECT *, {_IN_FORCE_FROM} AS since FROM {_HISTORIES["MEMBER"]}) m
+    ON m.id = member_id AND order_date >= m.since
+ASOF JOIN (SELECT *, {_IN_FORCE_FROM} AS since FROM {_HISTORIES["MENU_ITEM"]}) i
+    ON i.id = item_id AND order_date >= i.since"""
+
 QUARANTINED_ORDERS = f"""{after_runs(1)}
 SELECT order_id, CASE
         WHEN count(*) > count(DISTINCT item_id) THEN 'DUPLICATE_ITEM'
@@ -174,6 +209,17 @@ JOIN ({dimensions.SCD1_RESTAURANT_MERGE}) r USING (restaurant_id)
 JOIN ({dimensions.SCD1_PAYMENT_MERGE}) p USING (payment_id)
 GROUP BY ALL"""
 
+STAR_BI_REPORTS = f"""{after_runs(2)}
+SELECT *, (sum(revenue) OVER in_time)::DECIMAL(20,2) AS running_total,
+    {percent_change("revenue", "lag(revenue) OVER in_time")} AS pct_change,
+    avg(revenue) OVER (in_time ROWS 2 PRECEDING) AS moving_average
+FROM (
+    SELECT ['DETAIL', 'SUBTOTAL', NULL, 'TOTAL'][grouping(category, item_category) + 1] AS row_level, category,
+        item_category, strftime(order_date, '%Y-%m') AS order_month, sum(total_amount)::DECIMAL(20,2) AS revenue
+    FROM {_BOUND_FACT} JOIN ({dimensions.SCD1_RESTAURANT_MERGE}) r USING (restaurant_id)
+    GROUP BY order_month, ROLLUP (category, item_category))
+WINDOW in_time AS (PARTITION BY row_level, category, item_category ORDER BY order_month)"""
+
 FACT_ORPHAN_REPORT = after_runs(1) + " UNION ALL ".join(
     f"""SELECT '{name}' AS dimension_name, {column} AS missing_id, count(*) AS line_count,
         count(DISTINCT order_id) AS orders, sum(subtotal)::DECIMAL(20,2) AS subtotal

@@ -5,24 +5,23 @@ Tables go to ``output_dir``, or to a scratch folder if none is given.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.money import MONEY
 from starmart.operators.numbering import next_key
 from starmart.operators.rows import derive
 from starmart.plans import order_rules as rules
-from starmart.plans.settlement import LOOKUP_ERRORS, lookup_errors, settle_orders
-from starmart.session import concurrently
+from starmart.plans.settlement import LOOKUP_ERRORS, lookup_errors, settle_orders, store_priced_lines
 from starmart.sources.extracts import Extracts
-from starmart.sources.operational import CUSTOMER_ORDER, ORDER_AMOUNTS, ORDER_ITEM
+from starmart.sources.operational import CUSTOMER_ORDER, ORDER_AMOUNTS
 from starmart.sources.scratch import scratch_folder
 from starmart.sources.stored import store
 
 
 def _latest(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
-    return [Extracts(spark, source_dir).latest(name) for name in names]
+    extracts = Extracts(spark, source_dir)
+    extracts.verify(names)
+    return [extracts.latest(name) for name in names]
 
 
 def _store(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
@@ -50,6 +49,13 @@ def settlement_lookup_errors(spark: SparkSession, source_dir: str, output_dir: s
     return settle_orders(spark, source_dir, output_dir or scratch_folder(spark, "settlement"))[LOOKUP_ERRORS]
 
 
+def settled_deliveries(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The dispatch records that the settlement writes: each delivery's carrier, status, tracking note and fee."""
+    deliveries = settle_orders(spark, source_dir, output_dir or scratch_folder(spark, "settlement"))["delivery"]
+    ids = ("order_id", "delivery_id", "delivery_company_id", "address_id")
+    return deliveries.select(*ids, "delivery_status", "tracking_note", "delivery_fee")
+
+
 def expand_group_orders(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """New orders for the leaders and joined participants of all groups, numbered after the existing orders."""
     first_id = next_key(Extracts(spark, source_dir).raw("customer_order"), "order_id", first=None)
@@ -62,13 +68,10 @@ def expand_group_orders(spark: SparkSession, source_dir: str, output_dir: str |
 
 def price_order_lines(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Order lines at the current menu's prices. Those with an unknown item go to the error table instead."""
-    lines = rules.priced_lines(*_latest(spark, source_dir, "order_item", "menu_item"))
-    folder = output_dir or scratch_folder(spark, "orders")
-    stored, _ = concurrently(
-        spark,
-        partial(store, lines.where("error IS NULL").drop("error"), folder, ORDER_ITEM.name),
-        partial(store, lookup_errors(lines, ORDER_ITEM), folder, LOOKUP_ERRORS),
-    )
+    extracts, folder = Extracts(spark, source_dir), output_dir or scratch_folder(spark, "orders")
+    extracts.verify(["order_item", "menu_item"])
+    stored, unpriced = store_priced_lines(extracts, folder)
+    store(unpriced, folder, LOOKUP_ERRORS)
     return stored.selectExpr("order_item_id", "order_id", "item_id", "quantity", "unit_price", "subtotal")
 
 

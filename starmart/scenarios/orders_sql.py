@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from starmart.plans.order_rules import TRACKING_NOTES
 from starmart.sources.extracts_sql import latest
 
 _ORDERS = latest("customer_order")
@@ -118,6 +119,13 @@ LEFT JOIN (
     USING (order_status)
 WHERE order_type = 'DELIVERY' AND address_id IN (SELECT address_id FROM member_address)"""
 
+SETTLED_DELIVERIES = f"""
+SELECT order_id, row_number() OVER (ORDER BY order_id) AS delivery_id, delivery_company_id, address_id, delivery_status,
+    CASE delivery_status {" ".join(f"WHEN '{status}' THEN '{note}'" for status, note in TRACKING_NOTES.items())}
+        END AS tracking_note,
+    settled.delivery_fee
+FROM ({DELIVERY_FEES}) JOIN ({DERIVE_DELIVERIES}) USING (order_id) JOIN ({ORDER_SETTLEMENT}) settled USING (order_id)"""
+
 DERIVE_PAYMENTS = f"""
 SELECT order_id AS payment_id, order_id, if(order_type = 'PICKUP', 'CASH', 'FPX') AS payment_method,
     total_amount AS payment_amount,

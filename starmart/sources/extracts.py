@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.errors import JobRefused, SchemaMismatch
@@ -13,10 +16,14 @@ from starmart.functions.sql import ddl, literal
 from starmart.operators.rows import latest_rows
 from starmart.operators.skew import key_set, lookup
 from starmart.session import concurrently
+from starmart.sources import absent_columns
 from starmart.sources.files import Folder
 from starmart.sources.operational import EXTRACT_DATE, NIGHTLY_TABLES, ORDER_CHILDREN, SOURCE_TABLES
 from starmart.sources.stored import StoredTable
 
+# Spark's own message names the file, the column and both types.
+_TYPE_MISMATCH = re.compile(r"PARQUET_COLUMN_DATA_TYPE_MISMATCH\] (.*?) SQLSTATE")
+
 
 class Extracts:
     """A folder with one Parquet file or folder per table, called ``<table>.parquet``.
@@ -38,10 +45,6 @@ class Extracts:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def size(self, name: str) -> int:
-        """Bytes that a table's files take."""
-        return self._files.size(f"{name}.parquet")
-
     def raw(self, name: str) -> DataFrame:
         """Every visible row under the declared schema, repeats and superseded rows included."""
         if self._snapshot(name):
@@ -65,17 +68,22 @@ class Extracts:
             return self.latest(name).selectExpr(SOURCE_TABLES[name].id)
         return self._extracted(name).selectExpr(SOURCE_TABLES[name].id).distinct()
 
+    def order_lines(self) -> DataFrame:
+        """``order_id`` and ``order_item_id`` of every line that an order has ever had, possibly repeated."""
+        lines = self.latest("order_item") if self._snapshot("order_item") else self.raw("order_item")
+        return lines.select("order_id", "order_item_id")
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The files that arrive in a table's folder, as a stream under the declared schema."""
+        """The files that arrive in a table's folder, as a stream. One that lacks a declared column fails its batch."""
         if not self._files.is_folder(f"{name}.parquet"):
             raise JobRefused(f"{self.path(name)} must be a folder in which files arrive")
-        reader = self.spark.readStream.schema(ddl(SOURCE_TABLES[name].types))
+        reader = self.spark.readStream.schema(absent_columns.revealing_schema(SOURCE_TABLES[name]))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(self.path(name))
+        return absent_columns.guarded(reader.parquet(self.path(name)), SOURCE_TABLES[name])
 
     def verify(self, names: Iterable[str] = SOURCE_TABLES) -> None:
-        """Fail on a missing column, which Spark would silently read as nulls, or on a wrong type."""
+        """Fail if any file lacks a column, which Spark would silently read as nulls, or has it with a wrong type."""
         findings = concurrently(self.spark, *(partial(self._mismatches, name) for name in names))
         if problems := [problem for found in findings for problem in found]:
             raise SchemaMismatch(f"in {self.folder}: " + "; ".join(problems))
@@ -99,31 +107,46 @@ class Extracts:
         return table
 
     def _mismatches(self, name: str) -> list[str]:
+        """Spark takes a table's schema from just one of its files, so all files of a folder are searched as well."""
+        table = SOURCE_TABLES[name]
         rows = self.latest(name) if self._snapshot(name) else self.spark.read.parquet(self.path(name))
         found = dict(rows.dtypes)
-        return [
+        problems = [
             f"{name}.{column} should be {declared} but is {found.get(column, 'missing')}"
-            for column, declared in SOURCE_TABLES[name].types.items()
+            for column, declared in table.types.items()
             if found.get(column) != declared
         ]
+        if not self._files.is_folder(f"{name}.parquet"):
+            return problems
+        try:
+            revealing = self.spark.read.schema(absent_columns.revealing_schema(table)).parquet(self.path(name))
+            return problems + absent_columns.complaints(revealing, table)
+        except (Py4JJavaError, PySparkException) as failure:
+            if mismatch := _TYPE_MISMATCH.search(str(failure)):
+                return [*problems, mismatch[1]]
+            raise
 
 
 class OrderExtracts(Extracts):
-    """Extracts whose latest rows cover only some orders, but each of those whole."""
+    """Extracts whose latest rows cover only the orders with the distinct ``order_ids``, but each of those whole."""
 
     def __init__(self, extracts: Extracts, order_ids: DataFrame):
         super().__init__(extracts.spark, extracts.folder, extracts.as_of)
+        self.order_ids = order_ids
 
         def ever_belonging(name: str) -> DataFrame:
             rows = lookup(self.raw(name), order_ids, "order_id", "left_semi")
-            return key_set(rows.selectExpr(SOURCE_TABLES[name].id))
+            return key_set(rows.select("order_id", SOURCE_TABLES[name].id))
+
+        children = concurrently(self.spark, *(partial(ever_belonging, name) for name in ORDER_CHILDREN))
+        self._wanted = {"customer_order": order_ids, **dict(zip(ORDER_CHILDREN, children))}
 
-        child_ids = concurrently(self.spark, *(partial(ever_belonging, name) for name in ORDER_CHILDREN))
-        self._wanted = {"customer_order": order_ids, **dict(zip(ORDER_CHILDREN, child_ids))}
+    def order_lines(self) -> DataFrame:
+        return self._wanted["order_item"]
 
     def latest(self, name: str) -> DataFrame:
         """Rows are narrowed down before the latest are picked. One that has moved away comes with its new order."""
         if name not in self._wanted:
             return super().latest(name)
         key = SOURCE_TABLES[name].id
-        return latest_rows(lookup(self.raw(name), self._wanted[name], key, "left_semi"), key, EXTRACT_DATE)
+        return latest_rows(lookup(self.raw(name), self._wanted[name].select(key), key, "left_semi"), key, EXTRACT_DATE)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -28,10 +30,6 @@ class Folder:
         """The names directly inside the subfolder ``name``."""
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._at(name)))
 
-    def size(self, name: str) -> int:
-        """Bytes in a file, or in all files below a subfolder."""
-        return self._system.getContentSummary(self._at(name)).getLength()
-
     def make_temporary(self, label: str) -> str:
         """Make a subfolder with a new name, which is removed when the application ends, and return its path."""
         name = f"{label}-{uuid4().hex}"
@@ -39,6 +37,15 @@ class Folder:
         self._system.deleteOnExit(self._at(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def borrowed(self, label: str) -> Iterator[str]:
+        """Like :meth:`make_temporary`, but the new subfolder is removed as soon as the block ends."""
+        path = self.make_temporary(label)
+        try:
+            yield path
+        finally:
+            self._system.delete(self._new_path(path), True)
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._at(name))
         try:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from contextlib import AbstractContextManager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return Folder(spark, shared_folder(spark)).make_temporary(label)
 
 
+def borrowed_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """A new, empty folder for the length of a block, for large files that no result depends on afterwards."""
+    return Folder(spark, shared_folder(spark)).borrowed(label)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, for results that feed several steps."""
     shared_folder(rows.sparkSession)
@@ -45,3 +51,12 @@ def spool(rows: DataFrame, label: str) -> DataFrame:
     path = f"{scratch_folder(rows.sparkSession, label)}/rows"
     rows.write.option("compression", "zstd").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def release_shuffle_files(spark: SparkSession) -> None:
+    """Free the executors' disks of the shuffles behind results that have been stored.
+
+    Spark removes them once its own garbage collection finds them unused, which it otherwise forces only every
+    half hour. A shuffle that any DataFrame still needs is left alone.
+    """
+    spark._jvm.System.gc()

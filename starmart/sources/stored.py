@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +39,10 @@ class Version:
     notes: dict[str, object] = field(default_factory=dict)
     partition_by: str | None = None
 
+    def folders_of(self, partitions: Collection[object]) -> list[str]:
+        names = {f"{self.partition_by}={value}" for value in partitions}
+        return [folder for folder in self.folders if folder.rpartition("/")[2] in names]
+
 
 def _version_file(number: int) -> str:
     return f"_versions/{number:08d}.json"
@@ -91,25 +95,32 @@ class StoredTable:
         reader = self.spark.read.schema(ddl({**types, _WRITE: "string"})).option("basePath", self._folder.path)
         return reader.parquet(*(f"{self._folder.path}/{name}" for name in version.folders)).drop(_WRITE)
 
+    def read_partitions(self, partitions: Collection[object]) -> DataFrame:
+        """The rows of some partitions. The files of the others aren't even listed."""
+        version = self.version
+        return self.read(replace(version, folders=version.folders_of(partitions)))
+
     def replace(self, rows: DataFrame, **notes: object) -> StoredTable:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        return self._write(rows, self.version, [], notes)
+        return self._write(self._balanced(rows), self.version, [], notes)
 
     def append(self, rows: DataFrame, **notes: object) -> StoredTable:
         """Add ``rows`` and leave the stored files alone."""
         base = self.version
-        return self._write(rows, base, base.folders, notes)
+        return self._write(self._balanced(rows), base, base.folders, notes)
 
     def append_missing(self, rows: DataFrame, key: Names) -> StoredTable:
         """Add the rows whose key the table lacks, so that a repeat adds nothing."""
         return self.append(missing_rows(rows, self.read(), key) if self.version.folders else rows)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> StoredTable:
-        """Empty the named partitions and add ``rows``, which may belong to any partition, in one step."""
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[object], **notes: object) -> StoredTable:
+        """Empty the named partitions and add ``rows``, which may belong to any partition, in one step.
+
+        The rows aren't shuffled: each task writes one file for every partition that it has rows of.
+        """
         base = self.version
-        emptied = {f"{self._partition_by}={value}" for value in partitions}
-        kept = [name for name in base.folders if name.rpartition("/")[2] not in emptied]
-        return self._write(rows, base, kept, {})
+        emptied = set(base.folders_of(partitions))
+        return self._write(self._declared(rows), base, [name for name in base.folders if name not in emptied], notes)
 
     def unused_folders(self) -> list[str]:
         """Folders of older versions and unfinished writes, for a retention job to remove while no job runs."""
@@ -118,19 +129,20 @@ class StoredTable:
         stored = [name for write in writes for name in self._data_folders(write) or [write]]
         return [f"{self._folder.path}/{name}" for name in stored if name not in used]
 
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        return apply_defaults(rows, self.declaration) if self.declaration else rows
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives each partition few files, and still splits a large one over many tasks."""
+        rows = self._declared(rows)
+        return rows.hint("rebalance", self._partition_by) if self._partition_by else rows
+
     def _write(self, rows: DataFrame, base: Version, kept: list[str], notes: dict[str, object]) -> StoredTable:
-        if self.declaration:
-            rows = apply_defaults(rows, self.declaration)
         types = dict(rows.dtypes)
         if kept and types != base.types:
             raise ValueError(f"{self.name} holds {base.types}, but the new rows have {types}")
         write = f"{_WRITE}=w{uuid4().hex}"
-        if self._partition_by:
-            # Rebalancing gives each partition few files, and still splits a large one over many tasks.
-            writer = rows.hint("rebalance", self._partition_by).write.partitionBy(self._partition_by)
-        else:
-            writer = rows.write
-        writer.parquet(f"{self._folder.path}/{write}")
+        rows.write.parquet(f"{self._folder.path}/{write}", partitionBy=self._partition_by)
         folders = kept + self._data_folders(write)
         self._publish(Version(base.number + 1, types, folders, {**base.notes, **notes}, self._partition_by))
         return self

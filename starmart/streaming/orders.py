@@ -12,64 +12,75 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.money import WIDE_MONEY, total
 from starmart.operators.merge import missing_rows
-from starmart.operators.rows import summarise, union_all
-from starmart.operators.skew import Families, broadcast_if_small, hot_keys, lookup
+from starmart.operators.rows import derive, summarise, union_all
+from starmart.operators.skew import Families, hot_keys, lookup
 from starmart.plans.staging import IS_SALE, SHARES, order_amounts, spread_order_amounts
 from starmart.session import concurrently
 from starmart.sources.operational import CUSTOMER_ORDER, EXTRACT_DATE, ORDER_ITEM
 from starmart.sources.scratch import checkpoint
 from starmart.streaming.job import StreamJob
-from starmart.streaming.upserts import UpsertTable
+from starmart.streaming.keyed import IdRanges, KeyedTable, Part, quarter_of
 from starmart.tables import Table
 
+_LINE = ("order_item_id", "order_id", "subtotal")
 
-def _state(spark: SparkSession, folder: str, table: Table, *columns: str) -> UpsertTable:
+
+def _state(job: StreamJob, table: Table, *columns: str) -> KeyedTable:
     """The latest row so far of every id of a source table, reduced to ``columns``."""
     types = {column: table.types[column] for column in (table.id, *columns, EXTRACT_DATE)}
-    return UpsertTable(spark, folder, f"latest_{table.name}", types, table.id)
+    return job.table(f"latest_{table.name}", types, table.id)
+
+
+def _changes(state: KeyedTable, batch: DataFrame) -> tuple[Part, DataFrame]:
+    """The part of a state that a batch touches, and the rows of the batch that are news to it."""
+    part = state.around(batch)
+    return part, checkpoint(part.newer(EXTRACT_DATE))
 
 
 class OrderProration(StreamJob):
-    """Keep every line's share of discount and delivery fee right while headers and lines arrive in any order."""
+    """Keep every line's share of discount and delivery fee right while headers and lines arrive in any order.
+
+    The table of shares is partitioned by order, and also holds the sold lines that still wait for their header.
+    """
 
     sources = ("customer_order", "order_item")
 
-    def __init__(self, spark: SparkSession, output_dir: str):
-        super().__init__(spark, output_dir)
-        self.orders = _state(spark, output_dir, CUSTOMER_ORDER, "subtotal", *SHARES.values())
-        self.lines = _state(spark, output_dir, ORDER_ITEM, "order_id", "quantity", "unit_price", "subtotal")
-        types = {column: ORDER_ITEM.types[column] for column in ("order_item_id", "order_id", "subtotal")}
-        types.update(dict.fromkeys(SHARES, WIDE_MONEY))
-        self.shares = UpsertTable(spark, output_dir, "order_line_shares", types, "order_item_id")
+    def __init__(self, spark: SparkSession, output_dir: str, ranges: IdRanges = IdRanges()):
+        super().__init__(spark, output_dir, ranges)
+        self.orders = _state(self, CUSTOMER_ORDER, "subtotal", *SHARES.values())
+        self.lines = _state(self, ORDER_ITEM, "order_id", "quantity", "unit_price", "subtotal")
+        types = {column: ORDER_ITEM.types[column] for column in _LINE}
+        types.update(dict.fromkeys(SHARES, WIDE_MONEY), has_order="boolean")
+        self.shares = self.table("order_line_shares", types, ["order_id", "order_item_id"])
 
     def apply(self, orders: DataFrame, lines: DataFrame) -> None:
         """Spread again the whole of every order that the batch touches, including one that a line has left."""
-        new_orders, new_lines = concurrently(
-            self.spark,
-            partial(checkpoint, self.orders.newer(orders, EXTRACT_DATE)),
-            partial(checkpoint, self.lines.newer(lines, EXTRACT_DATE)),
+        (order_part, new_orders), (line_part, new_lines) = concurrently(
+            self.spark, partial(_changes, self.orders, orders), partial(_changes, self.lines, lines)
         )
-        left = new_lines.where("previous.order_id <> order_id").selectExpr("previous.order_id")
-        touched = union_all([new_orders.selectExpr("order_id"), new_lines.selectExpr("order_id"), left])
-        if not (mentions := touched.count()):
+        replaced = new_lines.where("previous IS NOT NULL").selectExpr("previous.order_id", "order_item_id")
+        touched = union_all(rows.selectExpr("order_id") for rows in (new_orders, new_lines, replaced))
+        shares, known = concurrently(self.spark, *(partial(t.around, touched) for t in (self.shares, self.orders)))
+        if not shares.size:
             return
-        touched = broadcast_if_small(touched.distinct(), mentions)
 
-        def of_touched_orders(state: UpsertTable, new: DataFrame) -> DataFrame:
-            return missing_rows(state.rows_for(touched), new, state.key).unionByName(new.drop("previous"))
+        def current(stored: Part, new: DataFrame, key: str) -> DataFrame:
+            return missing_rows(stored.matching("order_id"), new, key)
 
-        sold = of_touched_orders(self.lines, new_lines).where(IS_SALE)
-        headers = of_touched_orders(self.orders, new_orders).selectExpr("order_id", *order_amounts())
-        giants = hot_keys(self.lines.log.read().unionByName(new_lines, allowMissingColumns=True), "order_id")
-        shares = Families(sold, headers, "order_id", giants).transform(spread_order_amounts)
+        sold = current(shares, new_lines, "order_item_id").select(*_LINE).union(new_lines.where(IS_SALE).select(*_LINE))
+        headers = current(known, new_orders, "order_id").unionByName(new_orders.drop("previous"))
+        shares.upsert(self._spread(checkpoint(sold), headers.selectExpr("order_id", *order_amounts())), replaced)
+        writes = ((order_part, new_orders), (line_part, new_lines))
+        concurrently(self.spark, *(partial(part.upsert, new) for part, new in writes if part.size))
 
-        corrected = new_lines.where("previous IS NOT NULL")
-        gone = lookup(corrected, headers.selectExpr("order_id"), "order_id", "left_anti", where=IS_SALE)
-        self.shares.upsert(shares.selectExpr(*self.shares.columns), deleted=gone.selectExpr("order_item_id"))
-        concurrently(self.spark, partial(self.orders.upsert, new_orders), partial(self.lines.upsert, new_lines))
+    def _spread(self, sold: DataFrame, headers: DataFrame) -> DataFrame:
+        orders = Families(sold, headers, "order_id", hot_keys(sold, "order_id", "order_item_id"))
+        shared = derive(orders.transform(spread_order_amounts), has_order="true").select(*self.shares.columns)
+        waiting = derive(lookup(sold, headers.select("order_id"), "order_id", "left_anti"), has_order="false")
+        return checkpoint(shared.unionByName(waiting, allowMissingColumns=True))
 
     def read(self) -> DataFrame:
-        return self.shares.read()
+        return self.shares.read().where("has_order").drop("has_order")
 
 
 class DailyRevenue(StreamJob):
@@ -77,42 +88,38 @@ class DailyRevenue(StreamJob):
 
     sources = ("customer_order",)
 
-    def __init__(self, spark: SparkSession, output_dir: str):
-        super().__init__(spark, output_dir)
-        self.orders = _state(
-            spark, output_dir, CUSTOMER_ORDER, "restaurant_id", "order_datetime", "order_status", "total_amount"
-        )
+    def __init__(self, spark: SparkSession, output_dir: str, ranges: IdRanges = IdRanges()):
+        super().__init__(spark, output_dir, ranges)
+        self.orders = _state(self, CUSTOMER_ORDER, "restaurant_id", "order_datetime", "order_status", "total_amount")
         cell = {"restaurant_id": "bigint", "order_date": "date"}
         types = {**cell, "orders": "bigint", "completed_orders": "bigint", "revenue": WIDE_MONEY}
-        self.summary = UpsertTable(spark, output_dir, "daily_revenue", types, list(cell))
+        self.summary = self.table("daily_revenue", types, list(cell), quarter_of("order_date"))
 
     def apply(self, orders: DataFrame) -> None:
-        changes = checkpoint(self.orders.newer(orders, EXTRACT_DATE))
-        if not (count := changes.count()):
+        part, changes = _changes(self.orders, orders)
+        cells = self.summary.around(self._differences(changes))
+        if not cells.size:
             return
         # Differences must not be added twice, so the summary notes the version of the state that it leads to.
-        next_version = self.orders.log.version.number + 1
-        if self.summary.log.version.notes.get("orders_version") != next_version:
-            self.summary.upsert(self._changed_cells(changes, count), orders_version=next_version)
-        self.orders.upsert(changes)
-
-    def _changed_cells(self, changes: DataFrame, count: int) -> DataFrame:
-        cell = self.summary.key
+        next_version = self.orders.stored.version.number + 1
+        if self.summary.notes.get("orders_version") != next_version:
+            both = cells.matching(self.summary.key).unionByName(cells.batch)
+            sums = {"orders": "sum(orders)", "completed_orders": "sum(completed_orders)", "revenue": total("revenue")}
+            cells.upsert(summarise(both, self.summary.key, **sums), orders_version=next_version)
+        part.upsert(changes)
+
+    def _differences(self, changes: DataFrame) -> DataFrame:
+        """What each changed order adds to its cell, and what it takes back from the cell that it was in."""
         signed = changes.selectExpr("* EXCEPT (previous)", "1 AS sign").unionByName(
             changes.where("previous IS NOT NULL").selectExpr("previous.*", "-1 AS sign")
         )
         completed = "if(order_status = 'COMPLETED', sign, 0)"
-        differences = summarise(
-            signed,
-            ["restaurant_id", "date(order_datetime) AS order_date"],
-            orders="sum(sign)",
-            completed_orders=f"sum({completed})",
-            revenue=total(f"{completed} * total_amount"),
-        )
-        changed = broadcast_if_small(differences.selectExpr(*cell), 2 * count)
-        both = self.summary.rows_for(changed).unionByName(differences)
-        return summarise(
-            both, cell, orders="sum(orders)", completed_orders="sum(completed_orders)", revenue=total("revenue")
+        return signed.selectExpr(
+            "restaurant_id",
+            "date(order_datetime) AS order_date",
+            "sign AS orders",
+            f"{completed} AS completed_orders",
+            f"{completed} * total_amount AS revenue",
         )
 
     def read(self) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import date
 
 import pytest
 
+from starmart.operators import numbering
 from starmart.plans import audit, star
 from starmart.plans.dimensions import (
     MEMBERS,
@@ -118,13 +119,44 @@ def test_rejects_are_logged_with_their_first_fault_while_valid_rows_load(spark,
 
 def test_a_batch_is_pending_while_it_runs_and_failed_if_it_raises(warehouse):
     def statuses():
-        return rows_of(warehouse.read(star.BATCH_CONTROL), "source_name", "batch_status", "processed_date IS NOT NULL")
+        control = warehouse.read(star.BATCH_CONTROL)
+        return rows_of(control, "source_name", "batch_status", "row_count", "processed_date IS NOT NULL")
+
+    def store() -> audit.BatchResult:
+        assert statuses() == [("A", "PENDING", 3, False), ("B", "PENDING", 5, False)]
+        return audit.BatchResult("A", 3, 2, 0)
 
     with pytest.raises(OSError), audit.batches(warehouse, ["A", "B"], date(2026, 1, 1)) as run:
-        assert statuses() == [("A", "PENDING", False), ("B", "PENDING", False)]
-        run.finish(audit.BatchResult("A", 3, 2, 0))
+        stored, _ = run.store(audit.StagedBatch("A", 3, store), audit.StagedBatch("B", 5, store))
+        run.finish(stored)
         raise OSError("disk full")
-    assert statuses() == [("A", "PROCESSED", True), ("B", "FAILED", False)]
+    assert statuses() == [("A", "PROCESSED", 3, True), ("B", "FAILED", 5, False)]
+
+
+def test_no_unchanged_row_is_sorted_for_its_key(sync, monkeypatch):
+    sync(PAYMENTS, "2025-01-01", *({"payment_id": n, "order_id": n} for n in range(50)))
+    sync(MEMBERS, "2025-01-01", *({"member_id": n} for n in range(50)))
+    sort, sorted_rows = numbering._sorted_ranges, []
+
+    def counting(rows, order_by):
+        sorted_rows.append(rows.count())
+        return sort(rows, order_by)
+
+    monkeypatch.setattr(numbering, "_sorted_ranges", counting)
+    payments = [{"payment_id": n, "order_id": n, "payment_status": "REFUNDED"} for n in (7, 77)]
+    assert sync(PAYMENTS, "2025-02-01", *payments) == (51, 2, 0)
+    members = [{"member_id": 7, "member_type": "VIP"}, {"member_id": 8, "email": None}, {"member_id": 77}]
+    assert sync(MEMBERS, "2025-02-01", *members) == (51, 2, 1)
+    assert sorted_rows == [1, 3]
+
+
+def test_one_update_rewrites_one_key_range(sync, warehouse):
+    sync(PAYMENTS, "2025-01-01", *({"payment_id": n, "order_id": n} for n in range(30_000)))
+    before = set(warehouse[star.DIM_PAYMENT].version.folders)
+    sync(PAYMENTS, "2025-02-01", {"payment_id": 9_000, "order_id": 9_000, "payment_status": "REFUNDED"})
+    after = set(warehouse[star.DIM_PAYMENT].version.folders)
+    assert (len(before), len(before - after), len(after - before)) == (3, 1, 1)
+    assert rows_of(warehouse.read(star.DIM_PAYMENT), "count(1)", "count(updated_date)") == [(30_000, 1)]
 
 
 def test_type_1_overwrites_in_place_and_sees_changes_to_null(sync, warehouse):
@@ -133,7 +165,7 @@ def test_type_1_overwrites_in_place_and_sees_changes_to_null(sync, warehouse):
     assert sync(
         PAYMENTS, "2025-02-01", *({"payment_id": n, "order_id": n, **row} for n, row in changes.items())
     ) == (3, 2, 0)
-    assert rows_of(warehouse.read(star.DIM_PAYMENT).drop("inserted_date")) == [
+    assert rows_of(warehouse.read(star.DIM_PAYMENT).drop("inserted_date", star.KEY_RANGE)) == [
         (10_000, 5, "FPX", None, date(2025, 2, 1)),
         (10_001, 6, "FPX", "SUCCESS", None),
         (10_002, 7, "FPX", "SUCCESS", None),
@@ -162,5 +194,5 @@ def test_the_calendar_grows_by_missing_days_only(warehouse):
 
 def test_staging_views_can_be_queried_in_sql(spark, tmp_path):
     source = write_tables(tmp_path, restaurant=[{"halal_status": " halal"}, {"restaurant_id": 2, "rating_avg": 5.01}])
-    assert len(register_staging_views(Extracts(spark, source), date(2026, 1, 1))) == 7
-    assert rows_of(spark.sql("SELECT restaurant_id, halal_status FROM stg_restaurant")) == [(1, "HALAL")]
+    assert len(register_staging_views(spark, source, date(2026, 1, 1))) == 6
+    assert rows_of(spark.sql("SELECT restaurant_id, halal_status FROM vw_stg_restaurant")) == [(1, "HALAL")]

@@ -4,20 +4,24 @@ from __future__ import annotations
 
 import re
 from datetime import date
+from functools import partial
 from threading import Event
 
 import pytest
 from pyspark.sql import DataFrame
 
+from starmart.operators.merge import overlay
 from starmart.operators.numbering import number_rows
 from starmart.operators.rows import latest_rows, summarise
 from starmart.operators.skew import Families, hot_keys, join_totals, key_set, lookup
 from starmart.plans import staging
-from starmart.reports import revenue, segments, segments_sql
+from starmart.plans.settlement import store_priced_lines
+from starmart.reports import quality, revenue, segments, segments_sql
 from starmart.scenarios import dimensions, dimensions_sql, loads, loads_sql
 from starmart.session import concurrently
 from starmart.sources.extracts import Extracts
-from tests.builders import rows_of
+from starmart.sources.operational import SOURCE_TABLES
+from tests.builders import rows_of, write_tables
 from tests.comparison import assert_matches_sql
 
 ROWS = 120_000
@@ -71,17 +75,52 @@ def test_totals_reach_a_hot_group_without_gathering_it(skewed):
     assert rows_of(totalled.where("id = 0"), "size") == [(ROWS // 3 + 4,)]
 
 
-def test_hot_families_are_found_and_stay_spread(spark, skewed, configure, many_partitions):
+@pytest.mark.usefixtures("many_partitions")
+def test_rows_without_a_key_are_spread_and_match_nothing(spark, skewed, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
-    assert hot_keys(skewed, "key") == [0]
-    families = Families(skewed, spark.range(20_000).toDF("key"), "key", hot=[0])
+    rows = skewed.selectExpr("id", "nullif(key, 0) AS key")
+    table = spark.range(ROWS).selectExpr("id AS key", "1 AS hit")
+    found = lookup(rows, table, "key", spread_nulls_by="id")
+    assert largest_task_share(lookup(rows, table, "key")) > 0.33 and largest_task_share(found) < 0.16
+    assert rows_of(found, "count(1)", "count(key) - count(hit)") == [(ROWS, 0)]
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.parametrize(("adaptive", "threshold"), [("false", "1k"), ("true", "-1")])
+def test_hot_families_are_found_and_stay_spread(spark, skewed, configure, adaptive, threshold):
+    configure({"spark.sql.adaptive.enabled": adaptive, "spark.sql.autoBroadcastJoinThreshold": threshold})
+    hot = hot_keys(skewed, "key", "id")
+    assert (rows_of(hot.keys), hot.count) == ([(0,)], 1)
+    families = Families(skewed, spark.range(20_000).toDF("key"), "key", hot)
     totalled = families.transform(lambda rows, totals: totals(rows, "key", size="count(1)"))
-    assert largest_task_share(totalled.where("size > 0")) < 0.12
+    assert largest_task_share(totalled.where("id + size > 0")) < 0.12
     assert rows_of(totalled, "count(1)", "max(size)") == [(ROWS, ROWS // 3 + 4)]
 
 
+def test_hot_keys_may_be_many_and_copies_make_none(spark, skewed):
+    assert hot_keys(skewed, "key", "id", hot_group_rows=1).count == 20_000
+    assert hot_keys(skewed.selectExpr("key", "key AS id"), "key", "id", hot_group_rows=2).count == 0
+
+
+def test_the_staging_view_of_a_giant_order_stores_nothing(spark, tmp_path, configure, many_partitions):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    source = write_tables(
+        tmp_path,
+        customer_order=[{"order_id": 1, "subtotal": 400_000, "discount_amount": 1000, "delivery_fee": 7}],
+        order_item=[{"order_item_id": n, "order_id": 1} for n in range(40_000)],
+        payment=[{"payment_id": 1, "order_id": 1}],
+    )
+    staging.stage_order_sales(spark, source)
+    view = spark.table("stg_order_sales")
+    assert "ExistingRDD" not in plan_of(view) and all(source in name for name in view.inputFiles())
+    sums = ("count(1)", "sum(discount_amount_prorated)", "sum(delivery_fee_prorated)")
+    assert rows_of(view, *sums) == [(40_000, 1000, 7)]
+    assert largest_task_share(view.where("total_amount IS NOT NULL")) < 0.2
+
+
 def test_a_load_gives_the_same_fact_when_orders_are_treated_as_hot(spark, awkward, monkeypatch):
-    monkeypatch.setattr(staging, "hot_keys", lambda rows, key: range(-7, 250, 2))
+    monkeypatch.setattr(staging, "hot_keys", partial(hot_keys, hot_group_rows=3))
+    assert staging.orders_with_lines(Extracts(spark, awkward), date.max).hot.count > 20
     assert_matches_sql(loads.fact_full_load(spark, awkward), awkward, loads_sql.FACT_FULL_LOAD)
 
 
@@ -114,6 +153,34 @@ def test_revenue_joins_orders_without_a_shuffle_of_its_own(spark, sample):
     assert plan_of(revenue.order_revenue(Extracts(spark, sample))).count("Exchange") == 3
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_subtotals_shuffle_the_orders_once(spark, sample):
+    plan = plan_of(revenue.revenue_rollup(spark, sample))
+    assert len(re.findall(r"Exchange hashpartitioning\(\w*order_id#\d+L, \d", plan)) == 2
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_each_child_meets_only_its_own_parents(spark, sample):
+    plan = plan_of(quality.foreign_key_violations(spark, sample))
+    keys = [len(table.foreign_keys) for table in SOURCE_TABLES.values() if table.foreign_keys]
+    assert plan.count("Join ") == sum(keys) and plan.count("FileScan") == sum(keys) + len(keys)
+
+
+def test_priced_lines_and_their_errors_come_from_separate_files_of_one_write(spark, awkward, tmp_path):
+    priced, errors = store_priced_lines(Extracts(spark, awkward), tmp_path)
+    folders = [{tuple(name.split("/")[-3:-1]) for name in rows.inputFiles()} for rows in (priced, errors)]
+    ((write, outcome),), ((same_write, other_outcome),) = folders
+    assert write == same_write and (outcome, other_outcome) == ("outcome=PRICED", "outcome=UNKNOWN_ITEM")
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_rewriting_partitions_takes_one_even_shuffle_and_no_join(skewed):
+    changes, withdrawn = skewed.where("id < 10").selectExpr("*", "1 AS value"), skewed.where("id BETWEEN 5 AND 14")
+    state = overlay(skewed.selectExpr("*", "0 AS value"), changes, "key", "id", withdrawn)
+    assert plan_of(state).count("Exchange") == 1 and "Join" not in plan_of(state)
+    assert rows_of(state, "count(1)", "sum(value)") == [(ROWS - 5, 10)] and largest_task_share(state) < 0.25
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_numbering_is_spread_over_tasks_and_rests_on_a_reliable_checkpoint(skewed):
     numbered = number_rows(skewed, ["key", "id"], "n")

@@ -14,7 +14,7 @@ from starmart.sources.extracts import Extracts
 from starmart.sources.files import Folder
 from starmart.sources.scratch import scratch_folder, shared_folder
 from starmart.sources.stored import StoredTable
-from starmart.streaming import upserts
+from starmart.streaming.keyed import IdRanges, KeyedTable
 from starmart.tables import Table, identifier, text
 from tests.builders import frame, rows_of
 
@@ -70,15 +70,16 @@ def test_two_writers_cannot_publish_the_same_version(spark, tmp_path):
     assert Folder(spark, tmp_path).read_text("1.json") == "first"
 
 
-def test_upserts_deletes_and_compaction(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(upserts, "COMPACT_AFTER_WRITES", 2)
-    table = upserts.UpsertTable(spark, tmp_path, "sales", SALES.types, "id")
-    table.upsert(sales(spark, (1, "a"), (2, "a"), (3, "a")))
-    table.upsert(sales(spark, (1, "b")), deleted=frame(spark, "id bigint", [[2]]))
-    assert rows_of(table.read()) == [(1, "b"), (3, "a")]
-    assert rows_of(table.rows_for(frame(spark, "period string", [["a"]]))) == [(3, "a")]
-    table.upsert(sales(spark, (4, "c")))
-    assert rows_of(table.log.read(), "id", "period") == rows_of(table.read()) == [(1, "b"), (3, "a"), (4, "c")]
+def test_a_keyed_table_upserts_withdraws_and_keeps_its_partitioning(spark, tmp_path):
+    def table(width: int) -> KeyedTable:
+        return KeyedTable(spark, tmp_path, "sales", SALES.types, "id", IdRanges(width).of("id"))
+
+    first, second = sales(spark, (1, "a"), (2, "a"), (13, "a")), sales(spark, (1, "b"), (2, "b"), (-40, "b"))
+    table(10).around(first).upsert(first)
+    part = table(1).around(second)
+    assert rows_of(part.matching("id")) == rows_of(part.stored, "id", "period") == [(1, "a"), (2, "a")]
+    part.upsert(second.where("id <> 2"), withdrawn=second)
+    assert rows_of(table(1).read()) == [(-40, "b"), (1, "b"), (13, "a")]
 
 
 def test_schema_mismatches_name_table_and_column(spark, tmp_path):

@@ -6,18 +6,21 @@ from collections.abc import Sequence
 
 import pytest
 
-from starmart.plans.schedule import FIRST_RUN, SECOND_RUN
-from starmart.plans.star import STAR
+from starmart.plans.load import run_incremental_load, run_initial_load
+from starmart.plans.schedule import FIRST_RUN, SECOND_RUN, THIRD_RUN
+from starmart.plans.star import BATCH_CONTROL, REJECTED_ROWS, STAR
 from starmart.scenarios import loads_sql, replays_sql
 from starmart.scenarios.loads import read_back
+from starmart.scenarios.replays import waves
 from starmart.sources.extracts import Extracts
 from starmart.sources.operational import NIGHTLY_TABLES
 from starmart.sources.stored import StoredTable
 from starmart.streaming.dimensions import MemberQuarantine, MenuItemHistory, PaymentUpsert
+from starmart.streaming.keyed import IdRanges
 from starmart.streaming.orders import DailyRevenue, OrderProration
 from starmart.streaming.warehouse import WarehouseStream
 from tests.awkward import awkward_tables
-from tests.builders import rows_of, write_tables
+from tests.builders import rows_of, star_rows, write_tables
 from tests.comparison import assert_same_rows, sql_rows
 
 TABLES = awkward_tables(seed=2)
@@ -59,21 +62,21 @@ def everything_stored(spark, folder) -> dict[str, list[tuple]]:
 @pytest.mark.parametrize("job", JOBS)
 def test_stops_restarts_and_replays(spark, tmp_path, monkeypatch, job):
     landing, output = tmp_path / "landing", tmp_path / "output"
-    job(spark, output).catch_up(write_tables(landing, **part(job, 0, 3)))
+    job(spark, output, IdRanges(width=16, count=5)).catch_up(write_tables(landing, **part(job, 0, 3)))
     first = job(spark, output).read()
     identity = [column for column in first.columns if column.endswith("_key")] and first.columns[:2]
 
     for number in (1, 2):
         write_tables(landing, **part(job, number, 3))
-    append = StoredTable.append
+    publish = StoredTable._publish
 
-    def fail_on_last_table(table, rows, **notes):
+    def fail_on_last_table(table, version):
         if table.name == JOBS[job][1]:
             raise OSError("disk full")
-        return append(table, rows, **notes)
+        publish(table, version)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
-        patch.setattr(StoredTable, "append", fail_on_last_table)
+        patch.setattr(StoredTable, "_publish", fail_on_last_table)
         job(spark, output).catch_up(landing, files_per_batch=1)
 
     restarted = job(spark, output)
@@ -88,6 +91,43 @@ def test_stops_restarts_and_replays(spark, tmp_path, monkeypatch, job):
     assert everything_stored(spark, output) == stored
 
 
+@pytest.mark.parametrize("job", JOBS)
+def test_a_small_batch_reads_and_rewrites_only_its_own_partitions(spark, tmp_path, monkeypatch, job):
+    def batch(name: str, numbers: range, day: int, **changed: dict) -> list:
+        rows = {
+            "payment": lambda n: {"payment_id": n, "order_id": n},
+            "menu_item": lambda n: {"item_id": n},
+            "member_account": lambda n: {"member_id": n, "email": None if n % 2 else "ada@example.org"},
+            "customer_order": lambda n: {"order_id": n, "order_datetime": f"{2016 + n // 10}-01-01"},
+            "order_item": lambda n: {"order_item_id": n, "order_id": n},
+        }
+        tables = {
+            source: [
+                {**rows[source](n), "extract_date": f"{2016 + n // 10}-02-{day}", **changed.get(source, {})}
+                for n in numbers
+            ]
+            for source in job.sources
+        }
+        return [*map(Extracts(spark, write_tables(tmp_path / name, **tables)).raw, job.sources)]
+
+    def folders() -> dict[str, set[str]]:
+        names = [path.name for path in (tmp_path / "output").iterdir()]
+        return {name: set(StoredTable(spark, tmp_path / "output", name).version.folders) for name in names}
+
+    stream = job(spark, tmp_path / "output", IdRanges(width=10))
+    stream.apply(*batch("all", range(80), 10))
+    before, read, opened = folders(), StoredTable.read, []
+
+    def noting(table, version=None):
+        opened.append(len((version or table.version).folders))
+        return read(table, version)
+
+    monkeypatch.setattr(StoredTable, "read", noting)
+    stream.apply(*batch("one", range(33, 34), 20, menu_item={"item_name": "New"}, customer_order={"total_amount": 5}))
+    assert max(map(len, before.values())) == 8 and max(opened) == 1
+    assert max(len(after - before[name]) for name, after in folders().items()) == 1
+
+
 def test_every_distinct_member_row_is_routed_exactly_once(spark, tmp_path):
     job = MemberQuarantine(spark, tmp_path / "output")
     for number in (1, 0):
@@ -148,6 +188,21 @@ def test_the_warehouse_stream_equals_batch_loads_however_a_wave_is_cut(spark, tm
     assert [warehouse[table].version for table in STAR] == versions
 
 
+def test_three_waves_equal_three_batch_runs_with_their_counts_and_rejects(spark, tmp_path):
+    due = {name: [row for row in TABLES[name] if row["extract_date"] <= THIRD_RUN] for name in NIGHTLY_TABLES}
+    source, run_days = write_tables(tmp_path / "source", **due), (FIRST_RUN, SECOND_RUN, THIRD_RUN)
+    for wave in waves(spark, source, f"{tmp_path}/landing", NIGHTLY_TABLES, run_days[:-1]):
+        streamed = WarehouseStream(spark, tmp_path / "landing", tmp_path / "streamed").load_wave(run_days[wave])
+        run_load = run_incremental_load if wave else run_initial_load
+        batched = run_load(spark, source, tmp_path / "batched", run_days[wave])
+
+    def everything(warehouse) -> tuple:
+        batches = warehouse.read(BATCH_CONTROL).drop("loaded_date", "processed_date")
+        return star_rows(warehouse), rows_of(batches), rows_of(warehouse.read(REJECTED_ROWS))
+
+    assert everything(streamed.warehouse) == everything(batched.warehouse)
+
+
 def test_the_warehouse_stream_copes_with_tables_that_have_had_no_file_yet(spark, tmp_path):
     for name in NIGHTLY_TABLES:
         (tmp_path / f"{name}.parquet").mkdir()
