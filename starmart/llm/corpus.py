@@ -33,12 +33,14 @@ def read_labels(spark: SparkSession, folder: str) -> DataFrame:
 def folded(text: str) -> str:
     """``text`` with A to Z in lower case and all else untouched; null is empty.
 
-    The byte-wise replacements are about three times as fast as ``translate``, which looks up every character.
+    ``translate`` looks up every character. Byte-wise replacements are about three times as fast, and ``lower`` is
+    faster still for a text that is all ASCII.
     """
-    text = f"coalesce({text}, '')"
+    replaced = text
     for letter in ascii_uppercase:
-        text = f"replace({text}, '{letter}', '{letter.lower()}')"
-    return text
+        replaced = f"replace({replaced}, '{letter}', '{letter.lower()}')"
+    is_ascii = f"octet_length({text}) = length({text}) AND is_valid_utf8({text})"
+    return f"CASE WHEN {text} IS NULL THEN '' WHEN {is_ascii} THEN lower({text}) ELSE {replaced} END"
 
 
 def chosen_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -82,3 +84,8 @@ class IdRanges:
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle, by which its owner states the size of the job."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def dealt_in_turn(rows: DataFrame, number: str, count: int) -> DataFrame:
+    """Partition rows by the ``number`` of one of ``count`` groups of equal size, which a hash would deal unevenly."""
+    return rows.repartitionById(min(count, shuffle_partitions(rows)), number)

@@ -5,7 +5,7 @@ on one more bit; the directory doubles when that bucket already used all the bit
 bucket's key range groups its texts by their bytes, so texts with the same key form a chain of separate
 entries and no collision can merge two of them::
 
-    <folder>/directory/00000002.json           each bucket's key prefix, size and files
+    <folder>/directory/00000002.json           each bucket's key prefix and files
     <folder>/write=w3f9c.../bucket=5/...       key, link, chain_length, text, bytes, keep_id, group_size
 
 Later batches rewrite only the buckets that they touch. Files never change, and a batch takes effect when its
@@ -20,12 +20,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.functions.sql import one_of
-from starmart.llm.corpus import IDENTITY, chosen_documents, folded
+from starmart.llm.corpus import IDENTITY, chosen_documents, dealt_in_turn, folded
 from starmart.operators.rows import derive, inline_rows, summarise
 from starmart.operators.skew import key_set, lookup
 from starmart.sources.files import Folder
-from starmart.sources.scratch import scratch_folder, spool
+from starmart.sources.scratch import borrowed_folder, release_shuffle_files, spool
 
 _ENTRY = {
     "key": "bigint",
@@ -134,17 +133,17 @@ class TextIndex:
                 directory.split(bucket, min(needed, MAX_DEPTH + 1 - bucket.bit_length()))
 
     def _thin_hot_keys(self, offered: DataFrame, keys: DataFrame) -> DataFrame:
-        """Merge the copies of very frequent texts in the tasks that read them, so that they don't flood an owner.
-
-        A key is hot if its copies would overfill a bucket, so there is at most one per ``bucket_bytes`` of input.
-        """
-        copies = summarise(keys, "key", surplus="sum(bytes) - max(bytes)").where(f"surplus > {self.bucket_bytes}")
-        is_hot = one_of("key", [row.key for row in copies.collect()])
-        return offered.where(f"NOT {is_hot}").unionByName(_merged(offered.where(is_hot), "key"))
+        """Where a text's copies would overfill a bucket, merge them in the tasks that read them, not in its owner."""
+        copies = summarise(keys, "key", surplus="sum(bytes) - max(bytes)")
+        hot = key_set(copies.where(f"surplus > {self.bucket_bytes}").select("key"))
+        if hot.isEmpty():
+            return offered
+        frequent, others = (lookup(offered, hot, "key", how) for how in ("left_semi", "left_anti"))
+        return others.unionByName(_merged(frequent, "key"))
 
     def _write_buckets(self, directory: Directory, entries: DataFrame) -> dict[int, str]:
         """Send entries to the owners of their buckets, which merge equal texts and chain the others."""
-        owned = derive(entries, bucket=directory.bucket_of("key")).repartition("bucket")
+        owned = dealt_in_turn(derive(entries, bucket=directory.bucket_of("key")), "bucket", len(directory.writes))
         chained = derive(
             _merged(owned, "bucket", "key"),
             link="row_number() OVER (PARTITION BY bucket, key ORDER BY text) - 1",
@@ -183,12 +182,16 @@ def _verdicts(keys: DataFrame, texts: DataFrame, entries: DataFrame) -> DataFram
         colliding = lookup(texts, key_set(chains.select("key")), "key", "left_semi")
         compared = lookup(colliding, chains.select("key", "text", *outcome), ["key", "text"], "inner")
         found = found.unionByName(compared.selectExpr("identity", "key", "sha2(text, 256) AS text_sha256", *outcome))
-    return found.selectExpr("identity.doc_id", "identity", "text_sha256", *outcome, "identity.doc_id <=> keep_id AS kept")
+    return derive(found.select("identity.doc_id", "identity", "text_sha256", *outcome), kept="doc_id <=> keep_id")
 
 
 def find_copies(docs: DataFrame) -> DataFrame:
-    """The verdicts of :meth:`TextIndex.add` for one corpus, from a new index in the shared scratch folder."""
-    return TextIndex(docs.sparkSession, scratch_folder(docs.sparkSession, "text-index")).add(docs)
+    """The verdicts of :meth:`TextIndex.add` for one corpus, from an index that is kept only as long as needed."""
+    spark = docs.sparkSession
+    with borrowed_folder(spark, "text-index") as folder:
+        verdicts = spool(TextIndex(spark, folder).add(docs), "copies")
+    release_shuffle_files(spark)
+    return verdicts
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
