@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from starmart.llm.bin_packing import pack
 from starmart.llm.blocks import Texts, binary_array, bounds_of, owners, share
+from starmart.llm.corpus import dealt_in_turn
 from starmart.llm.tokenizer import Encoder
 from starmart.operators.rows import derive, summarise
 from starmart.sources.scratch import spool
@@ -95,7 +96,7 @@ def pack_documents(docs: DataFrame, encoder: Encoder, capacity: int = 2048, pool
     # Numbering the repeats of a piece spreads them over the pools without letting the input's order decide anything.
     pools = 1 + pieces.count() // pool_pieces
     repeat = "row_number() OVER (PARTITION BY doc_id, piece, ids_crc32 ORDER BY piece_key)"
-    dealt = derive(pieces.drop("ids"), pool=f"pmod(xxhash64(doc_id, piece, ids_crc32, {repeat}), {pools})")
+    dealt = derive(pieces.drop("ids"), pool=f"int(pmod(xxhash64(doc_id, piece, ids_crc32, {repeat}), {pools}))")
     placed = f"{_PIECE}, piece_key bigint, sequence_id bigint, offset bigint"
-    layout = dealt.repartition(pools, "pool").groupBy("pool").applyInArrow(lambda pool: _place(pool, capacity), placed)
-    return Packing(layout, pieces)
+    by_pool = dealt_in_turn(dealt, "pool", pools).groupBy("pool")
+    return Packing(by_pool.applyInArrow(lambda pool: _place(pool, capacity), placed), pieces)

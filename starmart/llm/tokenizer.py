@@ -18,7 +18,10 @@ _LETTER = byte_class(range(ord("a"), ord("z") + 1), range(ord("A"), ord("Z") + 1
 _STOP = byte_class(b".,")
 
 _REMEMBERED_WORDS = 1_500_000
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 256
+
+# Words are encoded many at a time, with this special token between them. It spans a word boundary, so no word holds it.
+_SEPARATOR = "~ ~"
 
 # A text on which tokenizers that look across word boundaries give themselves away.
 _PROBE = "It's  one, two.\n\n Three 's 3.14, naïve é   x\ty.,z ... New York of the in a .\n"
@@ -65,6 +68,8 @@ class Encoder:
         self._words = pa.array([], pa.binary())
         self._word_ids = pa.array([], pa.list_(pa.uint32()))
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        if by_words:
+            self._tokenizer.add_special_tokens([_SEPARATOR])
         if self.encode(Texts.of(pa.array([_PROBE])))[0][:-1].tolist() != whole:
             raise JobRefused(f"the tokens of {path} depend on neighbouring words; pass by_words=False")
 
@@ -76,7 +81,8 @@ class Encoder:
             pieces = self._recall(words.dictionary).take(words.indices)
             bounds = pieces.offsets.to_numpy()[np.searchsorted(cuts, texts.bounds)]
         else:
-            pieces = self._tokenize(binary_array(texts.data, texts.bounds))
+            whole = np.split(texts.data, texts.bounds[1:-1])
+            pieces = pa.array([self._ids(text.tobytes()) for text in whole], self._word_ids.type)
             bounds = pieces.offsets.to_numpy()
         ids = np.insert(pieces.values.to_numpy().astype(self.id_type), bounds[1:], self.end_id)
         return ids, bounds + np.arange(len(bounds))
@@ -94,11 +100,15 @@ class Encoder:
             self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), word_ids
         return word_ids.take(places)
 
-    def _tokenize(self, pieces: pa.Array) -> pa.ListArray:
-        parts = [pa.array([], self._word_ids.type)]
-        for first in range(0, len(pieces), _WORDS_PER_CALL):
-            raw = pieces[first : first + _WORDS_PER_CALL].to_numpy(zero_copy_only=False)
-            strings = [piece.decode(errors="replace") for piece in raw]
-            encoded = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            parts.append(pa.array([piece.ids for piece in encoded], self._word_ids.type))
-        return pa.concat_arrays(parts)
+    def _tokenize(self, words: pa.Array) -> pa.ListArray:
+        raw, separator = words.to_numpy(zero_copy_only=False), _SEPARATOR.encode()
+        calls = (raw[first : first + _WORDS_PER_CALL] for first in range(0, len(raw) + 1, _WORDS_PER_CALL))
+        ids = np.concatenate([self._ids(separator.join([*some, b""])) for some in calls])
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
+        offsets = pa.array(np.append(0, ends - np.arange(len(words))), pa.int32())
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
+
+    def _ids(self, text: bytes) -> np.ndarray:
+        """A batch of one is encoded without offsets, and on the task's own core."""
+        (encoded,) = self._tokenizer.encode_batch_fast([text.decode(errors="replace")], add_special_tokens=False)
+        return np.array(encoded.ids, np.uint32)
