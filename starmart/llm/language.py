@@ -32,6 +32,7 @@ UNDETERMINED = "und"
 # The model takes a megabyte per language in every worker.
 MAX_LANGUAGES = 256
 
+_VERDICT = "lang_pred string, score double, rejected boolean"
 _HAS_LETTER = r"\p{L}"
 _EXCERPT_WORDS = (1, 1, 2, 4, 12, 48)
 _MOST_CHARACTERS_PER_WORD = 12
@@ -54,12 +55,12 @@ def _excerpts(labelled: DataFrame, max_documents: int, seed: int) -> pa.Table:
 
     Documents are ranked by a hash of their text, so the sample doesn't depend on partitioning and holds no copies.
     """
-    counts = summarise(labelled, "lang", documents="count(1)").take(MAX_LANGUAGES + 1)
+    counts = summarise(labelled, "lang", texts="approx_count_distinct(xxhash64(text))").take(MAX_LANGUAGES + 1)
     if len(counts) > MAX_LANGUAGES:
         raise JobRefused(f"the labels name more than {MAX_LANGUAGES} languages")
     quota = max(max_documents // max(len(counts), 1), 1)
     # Only the documents with the lowest hashes can be in the sample, so the others needn't be cut or shuffled.
-    reach = commas(f"{literal(lang)}, {literal(4 * quota / documents)}" for lang, documents in counts)
+    reach = commas(f"{literal(lang)}, {literal(4 * quota / texts)}" for lang, texts in counts)
     drawn = derive(labelled, draw=f"shiftrightunsigned(xxhash64({seed}, text), 11) / {float(1 << 53)}")
     near = drawn.where(f"draw < map({reach})[lang]" if counts else "false").where(F.col("text").rlike(_HAS_LETTER))
     cuts = (_excerpt(words, f"xxhash64(draw, {n})") for n, words in enumerate(_EXCERPT_WORDS))
@@ -142,9 +143,7 @@ class LanguageModel:
         if not self.languages:
             return unknown
         shared = share(self)
-        predicted = per_text(
-            text, lambda texts: shared.value._judge(texts, min_score), "lang_pred string, score double, rejected boolean"
-        )
+        predicted = per_text(text, lambda texts: shared.value._judge(texts, min_score), _VERDICT)
         return F.when(has_letter, predicted).otherwise(unknown)
 
     def _judge(self, texts: Texts, min_score: float) -> pa.Array:
