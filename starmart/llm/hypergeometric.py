@@ -8,7 +8,7 @@ random numbers are hashes of the node, which makes a repeated task agree with th
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +22,9 @@ _REACH = 9
 _SPREAD_AT_LEVEL = 8
 
 
-def _let(value: Column, body) -> Column:
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.transform(F.array(value), body)[0]
 
 
 def hypergeometric(total: Column, marked: Column, drawn: Column, uniform: Column) -> Column:
@@ -40,8 +40,10 @@ def hypergeometric(total: Column, marked: Column, drawn: Column, uniform: Column
 
         def step(state: Column, outcome: Column) -> Column:
             ratio = (marked - outcome) / (outcome + 1) * (drawn - outcome) / (total - marked - drawn + outcome + 1)
-            moved = (outcome.alias("last"), (state.sum + state.weight).alias("sum"), (state.weight * ratio).alias("weight"))
-            return F.when(state.sum > limit, state).otherwise(F.struct(*moved))
+            moved = F.struct(
+                outcome.alias("last"), (state.sum + state.weight).alias("sum"), (state.weight * ratio).alias("weight")
+            )
+            return F.when(state.sum > limit, state).otherwise(moved)
 
         return F.aggregate(outcomes, F.expr("struct(0L AS last, 0D AS sum, 1D AS weight)"), step)
 
@@ -53,21 +55,24 @@ def hypergeometric(total: Column, marked: Column, drawn: Column, uniform: Column
 
 
 def _left_counts(seed: int) -> Column:
-    """A multivariate draw of ``room`` blocks from a node's ``counts``: each source in turn, against those after it."""
+    """A multivariate draw of ``room`` blocks from a node's ``counts``: each source in turn, against those after it.
+
+    The draws are appended to a text, which is far cheaper to extend than an array when there are many sources.
+    """
 
     def draw(state: Column, count: Column) -> Column:
-        bits = F.xxhash64(F.lit(seed), "low", "high", F.size(state.taken))
-        uniform = F.shiftrightunsigned(bits, 11) / float(1 << 53)
+        uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "low", "high", state.total), 11) / float(1 << 53)
         return _let(
-            hypergeometric(state.total, count, state.room, uniform),
+            F.when(count > 0, hypergeometric(state.total, count, state.room, uniform)).otherwise(0),
             lambda taken: F.struct(
                 (state.total - count).alias("total"),
                 (state.room - taken).alias("room"),
-                F.array_append(state.taken, taken).alias("taken"),
+                F.concat_ws(",", state.taken, taken.cast("string")).alias("taken"),
             ),
         )
 
-    return F.aggregate("counts", F.expr("struct(total, room, CAST(array() AS array<bigint>) AS taken)"), draw).taken
+    drawn = F.aggregate("counts", F.expr("struct(total, room, string(NULL) AS taken)"), draw)
+    return F.split(drawn.taken, ",").cast("array<bigint>")
 
 
 def split_quotas(spark: SparkSession, quotas: Sequence[int], shards: int, seed: int = 0) -> DataFrame:

@@ -20,7 +20,9 @@ def test_the_excess_of_a_capped_source_is_shared_again():
     assert capped_shares(Fraction(30), weights, caps) == {"a": 15, "b": 5, "c": 10, None: 0}
 
 
-@pytest.mark.parametrize(("total", "marked", "drawn"), [(20, 7, 12), (9, 9, 4), (5, 0, 2), (3000, 1000, 1500), (0, 0, 0)])
+@pytest.mark.parametrize(
+    ("total", "marked", "drawn"), [(20, 7, 12), (9, 9, 4), (5, 0, 2), (3000, 1000, 1500), (0, 0, 0)]
+)
 def test_draws_follow_the_hypergeometric_distribution(spark, total, marked, drawn):
     sizes = (F.lit(size).cast("bigint") for size in (total, marked, drawn))
     outcomes = spark.range(2000).select(hypergeometric(*sizes, (F.col("id") + 0.5) / 2000))
@@ -73,6 +75,12 @@ def test_a_mix_is_near_its_targets_shuffled_and_the_same_under_any_partitioning(
     assert mixed(5) == (targets, uses)
 
 
+def test_thousands_of_sources(spark):
+    inventory = Inventory.of(documents(spark, [(n, "two words", "en", f"host{n // 2}") for n in range(6000)]))
+    uses = Mixer().mix(inventory, inventory.targets(dict.fromkeys(inventory.sizes, 1), volume=1.5, max_epochs=2))
+    assert Counter(use.source for use in uses.collect()) == dict.fromkeys(inventory.sizes, 3)
+
+
 def test_the_standard_mix_of_the_sample(spark, sample):
     docs, found = stored_documents(sample), sorted(source_mix(spark, sample).collect())
     assert [(row.doc_id, row.size) for row in found] == [(doc["doc_id"], len(words_of(doc["text"]))) for doc in docs]
