@@ -39,7 +39,7 @@ def violations(value: str, schema: Mapping, path: str = "$") -> str:
     """
     if unknown := schema.keys() - _KEYWORDS - _ANNOTATIONS:
         raise ValueError(f"{path}: the keywords {sorted(unknown)} are not supported")
-    return f"concat({commas(['CAST(array() AS array<string>)', *_checks(value, schema, path)])})"
+    return f"concat({commas(['CAST(array() AS array<string>)', *_findings(value, schema, path)])})"
 
 
 def _has_type(value: str, *types: str) -> str:
@@ -47,7 +47,7 @@ def _has_type(value: str, *types: str) -> str:
     return f"schema_of_variant({value}) RLIKE {literal(f'^({pattern})')}"
 
 
-def _checks(value: str, schema: Mapping, path: str) -> Iterator[str]:
+def _findings(value: str, schema: Mapping, path: str) -> Iterator[str]:
     def report(broken: str, keyword: str, only_for: str | None = None) -> str:
         condition = f"if({_has_type(value, only_for)}, {broken}, false)" if only_for else broken
         return f"if({condition}, array({literal(f'{path}: {keyword}')}), array())"
@@ -68,11 +68,13 @@ def _checks(value: str, schema: Mapping, path: str) -> Iterator[str]:
     for name in schema.get("required", ()):
         yield report(f"NOT map_contains_key({members}, {literal(name)})", f"requires {name}")
     if (others := schema.get("additionalProperties", True)) is False:
-        yield report(f"size(array_except(map_keys({members}), {array(map(literal, properties))})) > 0", "extra property")
+        extra = f"array_except(map_keys({members}), {array(map(literal, properties))})"
+        yield report(f"size({extra}) > 0", "extra property")
     elif others is not True:
         raise ValueError(f"{path}: additionalProperties must be true or false")
     for name, inner in properties.items():
         yield violations(f"{members}[{literal(name)}]", inner, f"{path}.{name}")
     if "items" in schema:
-        each = f"transform(try_cast({value} AS array<variant>), item -> {violations('item', schema['items'], f'{path}[]')})"
-        yield f"coalesce(array_distinct(flatten({each})), array())"
+        of_item = violations("item", schema["items"], f"{path}[]")
+        of_all = f"flatten(transform(try_cast({value} AS array<variant>), item -> {of_item}))"
+        yield f"coalesce(array_distinct({of_all}), array())"

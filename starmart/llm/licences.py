@@ -144,8 +144,8 @@ class LicenceIndex:
         words = _words(texts)
         terms = _terms(words, self._vocabulary)
         nothing = (np.zeros(0, np.int64),) * 3 + (np.zeros(0),)
-        found = [nothing, *(self._matches(terms, words.bounds, *some) for some in self._candidates(terms, words.bounds))]
-        text, position, template, coverage = (np.concatenate(parts) for parts in zip(*found))
+        found = [self._matches(terms, words.bounds, *some) for some in self._candidates(terms, words.bounds)]
+        text, position, template, coverage = (np.concatenate(parts) for parts in zip(nothing, *found))
         # Candidates a few words apart can describe the same notice; the best of them stands for it.
         order = np.lexsort((-coverage, template, position, text))
         best = order[run_starts(text[order], position[order], template[order])]

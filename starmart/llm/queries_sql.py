@@ -13,8 +13,8 @@ NEAR_COPY_COMPONENTS = rf"""
 WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all({_FOLDED}, '[^\x20\x09-\x0D]+') AS words FROM documents
 ), sets AS (
-    SELECT doc_id, list_distinct([array_to_string(words[n:n + 4], ' ')
-                                  FOR n IN generate_series(1, least(len(words), greatest(len(words) - 4, 1)))]) AS members
+    SELECT doc_id, least(len(words), greatest(len(words) - 4, 1)) AS starts,
+        list_distinct([array_to_string(words[n:n + 4], ' ') FOR n IN generate_series(1, starts)]) AS members
     FROM worded
 ), shingles AS (
     SELECT doc_id, len(members) AS size, unnest(members) AS shingle FROM sets

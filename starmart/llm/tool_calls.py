@@ -44,7 +44,8 @@ _RELEASED = """aggregate(
     tool_calls,
     struct(
         CAST(array() AS array<int>) AS released,
-        transform(tool_calls, (call, n) -> struct(n, call.id AS id, array_compact(call.depends_on) AS waits)) AS pending,
+        transform(tool_calls, (call, n) -> struct(n, call.id AS id, array_compact(call.depends_on) AS waits))
+            AS pending,
         true AS moving),
     (state, round) -> if(NOT state.moving, state, transform(
         array(filter(state.pending, call -> arrays_overlap(call.waits, state.pending.id) IS NOT TRUE).n),
@@ -72,7 +73,7 @@ def _calls(messages: DataFrame) -> DataFrame:
     """One row per call, with its ``place``. Calls that a cycle blocks follow the others in their logged order."""
     released = derive(messages.where("size(tool_calls) > 0"), released=_RELEASED)
     ordered = "transform(array_union(released, sequence(0, size(tool_calls) - 1)), n -> tool_calls[n])"
-    calls = released.selectExpr("conversation", "message", "size(released) AS free", f"posexplode({ordered}) AS (step, call)")
+    calls = released.selectExpr("*", "size(released) AS free", f"posexplode({ordered}) AS (step, call)")
     return calls.selectExpr(
         "conversation",
         f"{_place('message', 'step')} AS place",
@@ -149,7 +150,8 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     """One row per message, call and result: ``conv_id``, ``position``, ``kind``, ``call_id``, ``faults``, ``json``.
 
     ``tools`` maps each tool's name to the JSON Schema of its arguments. The JSON has sorted keys at every level, no
-    spaces and no needless escapes or decimal zeros; arguments that aren't JSON are kept as a string.
+    spaces and no needless escapes or decimal zeros. A number with an exponent is written as a double, and arguments
+    that aren't JSON are kept as a string.
 
     Repeated rows count once. A null ``conv_id`` is a conversation of its own, a null turn comes last, and messages
     with the same turn are ordered by a hash of their content. A null text is empty and a null role is ``unknown``.

@@ -37,8 +37,8 @@ def _slide(values: str, width: int, join: Callable[[int], str]) -> str:
 
     def extended(runs: str, length: int, tails: str, tail_length: int) -> str:
         count = f"size(items) - {length + tail_length - 1}"
-        joined = f"zip_with(slice(runs, 1, {count}), slice({tails}, {length + 1}, {count}), (head, tail) -> %s)"
-        return _let("runs", runs, joined % join(tail_length))
+        halves = f"slice(runs, 1, {count}), slice({tails}, {length + 1}, {count})"
+        return _let("runs", runs, f"zip_with({halves}, (head, tail) -> {join(tail_length)})")
 
     def runs_of(length: int) -> str:
         if length == 1:
