@@ -18,10 +18,10 @@ from starmart.llm.exact_dedup import drop_copies
 from starmart.llm.jaccard_join import JaccardJoin
 from starmart.llm.language import LanguageModel, drop_unidentified
 from starmart.llm.mixing import Inventory, Mixer
-from starmart.llm.queries import standard_layout, standard_targets
+from starmart.llm.queries import standard_packing, standard_targets
 from starmart.session import build_session
-from starmart.sources.files import Folder
 from starmart.sources.scratch import scratch_folder
+from starmart.sources.stored import StoredTable
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +57,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row for each piece of each row, repeats included, with its place in a sequence. A null text is empty."""
-    return standard_layout(docs)
+    """Each piece of each row, repeats included, with its token ids and its place in a sequence. Null is empty."""
+    return standard_packing(docs).placed_pieces()
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
@@ -73,15 +73,16 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the documents in ``sf_dir``, and return the last one's rows.
 
-    Each stage is written to a subfolder of ``output``, by default a scratch folder. Stages that an earlier run has
-    completed there are not computed again.
+    Each stage is written as a Parquet table of its name in ``output``, by default a scratch folder, and takes effect
+    wholly or not at all. After a stop, the same call goes on behind the last complete stage.
     """
-    folder = Folder(spark, output or scratch_folder(spark, "corpus-pipeline"))
+    folder = output or scratch_folder(spark, "corpus-pipeline")
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        if not folder.exists(f"{name}/_SUCCESS"):
-            stage(spark, docs, sf_dir).write.option("compression", "zstd").parquet(f"{folder.path}/{name}")
-        docs = spark.read.parquet(f"{folder.path}/{name}")
+        table = StoredTable(spark, folder, name)
+        if not table.version.number:
+            table.replace(stage(spark, docs, sf_dir))
+        docs = table.read()
     return docs
 
 

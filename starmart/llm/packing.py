@@ -2,7 +2,7 @@
 
 Texts are encoded once and their pieces are stored. Packing itself moves only lengths: the pieces are dealt by hash
 into pools of bounded size, each a fair sample of the corpus, and every pool is packed by best fit and improved by
-exchanges; see :mod:`starmart.llm.bin_packing`. The ids are shuffled only if the sequences are asked for.
+exchanges; see :mod:`starmart.llm.bin_packing`. The ids are shuffled only if they are asked for.
 """
 
 from __future__ import annotations
@@ -69,10 +69,14 @@ class Packing:
     layout: DataFrame
     pieces: DataFrame
 
+    def placed_pieces(self) -> DataFrame:
+        """The layout with the ``ids`` of each piece, as bytes of the encoder's ``id_type``."""
+        return self.layout.join(self.pieces.select("piece_key", "ids"), "piece_key").drop("piece_key")
+
     def sequences(self) -> DataFrame:
-        """``sequence_id``, its ``ids`` as bytes of the encoder's ``id_type``, and its ``doc_ids`` and ``offsets``."""
-        placed = self.layout.join(self.pieces.select("piece_key", "ids"), "piece_key")
-        parts = summarise(placed, "sequence_id", parts="sort_array(collect_list(struct(offset, doc_id, ids)))")
+        """One row per ``sequence_id`` with all its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+        in_order = "sort_array(collect_list(struct(offset, doc_id, ids)))"
+        parts = summarise(self.placed_pieces(), "sequence_id", parts=in_order)
         ids = "aggregate(parts, binary(''), (ids, part) -> concat(ids, part.ids))"
         return parts.selectExpr("sequence_id", f"{ids} AS ids", "parts.doc_id AS doc_ids", "parts.offset AS offsets")
 

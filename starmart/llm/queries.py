@@ -16,7 +16,7 @@ from starmart.llm.language import LanguageModel, identify_languages
 from starmart.llm.licence_templates import BASE_PHRASES
 from starmart.llm.licences import scan_licences
 from starmart.llm.mixing import Inventory, Mixer, Source
-from starmart.llm.packing import pack_documents
+from starmart.llm.packing import Packing, pack_documents
 from starmart.llm.quality import score_quality
 from starmart.llm.token_files import TokenFiles
 from starmart.llm.tokenizer import Encoder, vocabulary_file
@@ -34,9 +34,9 @@ def standard_targets(inventory: Inventory) -> dict[Source, Fraction]:
     return inventory.targets(dict(zip(inventory.sizes, cycle((3, 1, 2)))), volume=1.5, max_epochs=2)
 
 
-def standard_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of a document lies in sequences of 2048 byte-level tokens."""
-    return pack_documents(docs, Encoder(vocabulary_file("byte_bpe_50k.json"), end_id=0)).layout.drop("piece_key")
+def standard_packing(docs: DataFrame) -> Packing:
+    """Documents in sequences of 2048 byte-level tokens."""
+    return pack_documents(docs, Encoder(vocabulary_file("byte_bpe_50k.json"), end_id=0))
 
 
 def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +95,7 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Each piece of each document with its place in a training sequence."""
-    return standard_layout(read_documents(spark, folder))
+    return standard_packing(read_documents(spark, folder)).layout.drop("piece_key")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

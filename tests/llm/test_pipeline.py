@@ -6,6 +6,7 @@ import pytest
 
 import corpus_pipeline
 from starmart.llm.corpus import DOCUMENT_COLUMNS
+from starmart.sources.stored import StoredTable
 from tests.llm.corpora import SYLLABLES, edited, prose, write_documents
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -22,13 +23,14 @@ def test_each_stage_removes_what_it_is_for_and_a_rerun_resumes(spark, tmp_path):
     ]
     source, output = write_documents(tmp_path, clean + planted), f"{tmp_path}/stages"
     layout = corpus_pipeline.run(spark, source, output).collect()
-    ids = {name: Counter(row.doc_id for row in spark.read.parquet(f"{output}/{name}").collect()) for name in STAGES}
+    ids = {name: Counter(row.doc_id for row in StoredTable(spark, output, name).read().collect()) for name in STAGES}
 
     assert ids["language_id"] == Counter([*range(90), 102, 103])
     assert ids["exact_dedup"] == Counter([*range(1, 90), 102, 103])
     assert ids["jaccard_join"] == Counter([*range(1, 90), 102])
     assert ids["source_mixing"].keys() < ids["jaccard_join"].keys() and set(ids["source_mixing"].values()) == {1, 2}
     assert Counter(row.doc_id for row in layout if row.piece == 0) == ids["source_mixing"]
+    assert all(len(row.ids) == 2 * row.length for row in layout)
     assert corpus_pipeline.run(spark, source, output).collect() == layout
 
 
