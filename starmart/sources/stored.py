@@ -61,6 +61,7 @@ class StoredTable:
         self.name = table.name if self.declaration else table
         self._folder = Folder(spark, f"{folder}/{self.name}")
         self._known = Version()
+        self._last_read: tuple[list[str], DataFrame | None] = ([], None)
 
     @property
     def version(self) -> Version:
@@ -92,8 +93,13 @@ class StoredTable:
             raise FileNotFoundError(f"there is no table at {self._folder.path}")
         if not version.folders:
             return inline_rows(self.spark, [], types)
-        reader = self.spark.read.schema(ddl({**types, _WRITE: "string"})).option("basePath", self._folder.path)
-        return reader.parquet(*(f"{self._folder.path}/{name}" for name in version.folders)).drop(_WRITE)
+        # Reading lists the files, which takes a Spark job for many folders. They never change, so once will do.
+        folders, rows = self._last_read
+        if folders != version.folders:
+            reader = self.spark.read.schema(ddl({**types, _WRITE: "string"})).option("basePath", self._folder.path)
+            rows = reader.parquet(*(f"{self._folder.path}/{name}" for name in version.folders)).drop(_WRITE)
+            self._last_read = version.folders, rows
+        return rows
 
     def read_partitions(self, partitions: Collection[object]) -> DataFrame:
         """The rows of some partitions. The files of the others aren't even listed."""
