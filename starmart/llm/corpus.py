@@ -19,7 +19,7 @@ IDENTITY = "struct(doc_id, xxhash64(text) AS text_hash)"
 # Words are separated by ASCII white space, which is what \s means to the JVM.
 WORD_COUNT = r"bigint(coalesce(regexp_count(text, '\\S+'), 0))"
 
-_SAMPLED_IDS_PER_RANGE = 32
+_SAMPLED_IDS_PER_RANGE = 64
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,17 +59,22 @@ class IdRanges:
     """Consecutive ranges of ``doc_id`` with about equally many rows. Each bound is the first id of a range.
 
     Spark's own range partitioning would compute the texts once more just to sample ids, and can't tell a
-    row which range it is in. Only a few ids per range are collected here.
+    row which range it is in. Here only the ids are sampled, a fixed number per range.
     """
 
     bounds: Sequence[int]
 
     @classmethod
-    def of(cls, docs: DataFrame, rows_per_range: int) -> IdRanges:
-        ids = docs.select("doc_id").dropna()
-        step = min(_SAMPLED_IDS_PER_RANGE, rows_per_range)
-        sampled = ids.sample(step / rows_per_range, seed=0).selectExpr("array_sort(collect_set(doc_id)) AS ids")
-        return cls(sampled.selectExpr(f"filter(ids, (id, place) -> place > 0 AND place % {step} = 0)").first()[0])
+    def of(cls, docs: DataFrame) -> IdRanges:
+        """One range for each shuffle partition, unless there are too few ids for that."""
+        ids, ranges = docs.select("doc_id").dropna(), shuffle_partitions(docs)
+        fraction = min(ranges * _SAMPLED_IDS_PER_RANGE / max(ids.count(), 1), 1.0)
+        sampled = ids.sample(fraction, seed=0).selectExpr("sort_array(collect_set(doc_id)) AS ids")
+        begins_a_range = f"place > 0 AND place * {ranges}L div size(ids) > (place - 1) * {ranges}L div size(ids)"
+        return cls(sampled.selectExpr(f"filter(ids, (id, place) -> {begins_a_range})").first()[0])
+
+    def __len__(self) -> int:
+        return len(self.bounds) + 1
 
     @property
     def number(self) -> str:

@@ -25,11 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starmart.llm.blocks import Texts, binary_array, bounds_of, run_starts, share
-from starmart.llm.corpus import IdRanges, shuffle_partitions
+from starmart.llm.blocks import Texts, binary_array, bounds_of, share
+from starmart.llm.corpus import IdRanges, dealt_in_turn
 from starmart.llm.elias_fano import SQL_TYPE, EliasFano
 from starmart.llm.tokenizer import Encoder
-from starmart.operators.rows import summarise
+from starmart.operators.rows import derive, summarise
 from starmart.operators.skew import lookup
 
 _SEGMENT = (
@@ -42,32 +42,27 @@ _DOCUMENT = "shard int, doc_id bigint, start bigint, n_tokens bigint, ids binary
 # Segments are large values, so Parquet must look at the size of its buffers after every row.
 _FILE_OPTIONS = {"compression": "zstd", "parquet.page.size.row.check.min": "1", "parquet.block.size": str(32 << 20)}
 
-_SHARDS_PER_PARTITION = 8
 _LOWEST_ID, _HIGHEST_ID = -(1 << 63), (1 << 63) - 1
 
 
 def _segments(batches: Iterable[pa.RecordBatch], encoder: Encoder, segment_bytes: int) -> Iterator[dict]:
-    """Encode rows that are sorted by shard and id."""
-    shard, shard_start = None, 0
+    """Encode the rows of one shard, which are sorted by id."""
+    shard_start = 0
     for batch in batches:
-        cuts = [*np.flatnonzero(run_starts(batch["shard"].to_numpy())), len(batch)]
-        for run in (batch[first:end] for first, end in zip(cuts, cuts[1:])):
-            if run["shard"][0].as_py() != shard:
-                shard, shard_start = run["shard"][0].as_py(), 0
-            for rows, texts in Texts.of(run["text"]).blocks(segment_bytes):
-                ids, bounds = encoder.encode(texts)
-                doc_ids = run["doc_id"][rows].to_numpy()
-                yield {
-                    "shard": shard,
-                    "shard_start": shard_start,
-                    "n_ids": len(ids),
-                    "id_bytes": ids.itemsize,
-                    "ids": ids.tobytes(),
-                    "boundaries": asdict(EliasFano.encode(bounds)),
-                    "doc_ids": asdict(EliasFano.encode(doc_ids)),
-                    "last_doc_id": doc_ids[-1],
-                }
-                shard_start += len(ids)
+        for rows, texts in Texts.of(batch["text"]).blocks(segment_bytes):
+            ids, bounds = encoder.encode(texts)
+            doc_ids = batch["doc_id"][rows].to_numpy()
+            yield {
+                "shard": batch["shard"][0].as_py(),
+                "shard_start": shard_start,
+                "n_ids": len(ids),
+                "id_bytes": ids.itemsize,
+                "ids": ids.tobytes(),
+                "boundaries": asdict(EliasFano.encode(bounds)),
+                "doc_ids": asdict(EliasFano.encode(doc_ids)),
+                "last_doc_id": doc_ids[-1],
+            }
+            shard_start += len(ids)
 
 
 def _documents(segment: dict, first_id: int, last_id: int) -> pa.RecordBatch:
@@ -107,14 +102,9 @@ class TokenFiles:
         is left out. Columns other than ``doc_id`` and ``text`` are ignored. No rows give an empty corpus.
         """
         docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
-        partitions = shuffle_partitions(docs)
-        shards = IdRanges.of(docs, max(docs.count() // (_SHARDS_PER_PARTITION * partitions), 1))
-        ordered = (
-            docs.selectExpr(f"{shards.number} AS shard", "doc_id", "text")
-            .repartition(partitions, "shard")
-            .selectExpr("*", "xxhash64(text) AS tie_breaker")
-            .sortWithinPartitions("shard", "doc_id", "tie_breaker")
-        )
+        shards = IdRanges.of(docs)
+        dealt = dealt_in_turn(derive(docs, shard=shards.number), "shard", len(shards))
+        ordered = derive(dealt, tie_breaker="xxhash64(text)").sortWithinPartitions("doc_id", "tie_breaker")
         shared = share(encoder)
         schema = to_arrow_schema(StructType.fromDDL(_SEGMENT))
 
@@ -123,7 +113,7 @@ class TokenFiles:
                 yield pa.RecordBatch.from_pylist([segment], schema)
 
         ordered.mapInArrow(encode, _SEGMENT).write.options(**_FILE_OPTIONS).parquet(f"{self.folder}/segments")
-        # The window sees one row per shard, and there are only a few shards per shuffle partition.
+        # The window sees one row per shard, and there is one shard per shuffle partition.
         sizes = summarise(self.segments(), "shard", n_ids="sum(n_ids)")
         starts = sizes.selectExpr("shard", "sum(n_ids) OVER (ORDER BY shard) - n_ids AS corpus_start")
         starts.write.parquet(f"{self.folder}/shards")
