@@ -5,7 +5,6 @@ from __future__ import annotations
 import re
 from datetime import date
 from functools import partial
-from threading import Event
 
 import pytest
 from pyspark.sql import DataFrame
@@ -18,11 +17,11 @@ from starmart.plans import staging
 from starmart.plans.settlement import store_priced_lines
 from starmart.reports import quality, revenue, segments, segments_sql
 from starmart.scenarios import dimensions, dimensions_sql, loads, loads_sql
-from starmart.session import concurrently
 from starmart.sources.extracts import Extracts
 from starmart.sources.operational import SOURCE_TABLES
 from tests.builders import rows_of, write_tables
 from tests.comparison import assert_matches_sql
+from tests.failures import losing_shuffle_files
 
 ROWS = 120_000
 
@@ -190,16 +189,6 @@ def test_numbering_is_spread_over_tasks_and_rests_on_a_reliable_checkpoint(skewe
 
 @pytest.mark.usefixtures("many_partitions")
 def test_keys_and_ranks_survive_the_loss_of_all_shuffle_files(spark, sample):
-    environment, finished = spark._jsc.sc().env(), Event()
-
-    def lose_executors() -> None:
-        for _ in range(20):
-            if not finished.wait(0.5):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    def work() -> None:
+    with losing_shuffle_files(spark):
         assert_matches_sql(dimensions.scd1_payment_merge(spark, sample), sample, dimensions_sql.SCD1_PAYMENT_MERGE)
         assert_matches_sql(segments.rfm_segments(spark, sample), sample, segments_sql.RFM_SEGMENTS)
-        finished.set()
-
-    concurrently(spark, work, lose_executors)
