@@ -1,84 +1,89 @@
 """An exact self-join on the Jaccard similarity of word shingles, and the groups that its links form.
 
 1. Documents with the same set are one class, for which its smallest id stands.
-2. Every set gets PartEnum signatures. Nearly all belong to a single set, so they are shuffled in packed form
-   through a sieve that lets only the shared ones become rows.
+2. Every set gets PartEnum signatures, of which a sieve keeps the shared ones.
 3. Each set ignores as many of its most frequent signatures as the scheme allows. That rids it of those that come
    from common lines and passages. The holders of a remaining signature form a candidate group.
-4. Groups are verified in tiles of bounded size, which return spanning links rather than pairs. In a group too large
-   for one tile, every tile also gets the group's most typical member. Those that link up with it needn't be
-   compared with one another, so a huge group of near copies takes linear work; only the rest meet all tiles.
-5. Connected components of the links and classes give the result.
+4. Groups are cut into blocks of bounded size, and verified in tiles of one or two blocks.
+
+For components, tiles return spanning links rather than pairs. Every block is first verified together with its
+group's most typical member, the anchor. Those that link up with it needn't be compared with one another, so a huge
+group of near copies takes linear work; only the rest meet all blocks.
 
 No signature, group or partner is capped. Shingles are compared by 64-bit hashes, and sets by 128-bit ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from starmart.llm.blocks import Texts, binary_array, per_text, run_starts
+from starmart.llm.blocks import Texts, per_text
 from starmart.llm.corpus import IDENTITY, chosen_documents
 from starmart.llm.partenum import PartEnum
-from starmart.llm.tiles import linked_groups
+from starmart.llm.sieve import BAND_MASK, shared_postings
+from starmart.llm.tiles import Tile
 from starmart.operators.components import connected_components
 from starmart.operators.rows import derive, summarise
 from starmart.operators.skew import lookup
-from starmart.sources.scratch import spool
-
-# A holder is a set in one band: the set's key with the band in place of its lowest bits.
-_BAND_MASK = 63
-
-# A sieve task holds a few arrays with about this many entries.
-_SHINGLES_PER_SIEVE = 1 << 20
+from starmart.sources.scratch import release_shuffle_files, spool
 
-_PACKED = "sieve bigint, signatures binary, holders binary, settled binary"
+_SET = ["set_key", "set_check"]
+_PAIR = "doc_id bigint, other_id bigint, intersection_size bigint, union_size bigint"
 
 
-def _pack(signatures: np.ndarray, holders: np.ndarray, sieves: int) -> pa.RecordBatch:
-    """A block's postings as one row per sieve. The sieve's number and 32 more bits stand for a signature.
+def _candidate_groups(postings: DataFrame, classes: DataFrame, scheme: PartEnum) -> DataFrame:
+    """Classes by ``group``, such that any two similar ones are together in at least one.
 
-    Two holders are enough to show that a signature is shared. Further ones are ``settled``, and travel with whichever
-    sieve their holder picks, so that a signature which half the corpus has doesn't flood its own.
+    Signatures with the same first holder make one group, and groups with the same least hash of a member are
+    merged. So the many signatures of a few near copies, which all have the same holders, are verified once.
     """
-    signatures = (signatures % np.uint64(sieves << 32)).astype(np.int64)
-    order = np.argsort(signatures)
-    signatures, holders = signatures[order], holders[order]
-    settled = np.zeros(len(order), bool)
-    settled[2:] = signatures[2:] == signatures[:-2]
-    bounds = np.searchsorted(signatures[~settled] >> 32, np.arange(sieves + 1))
-
-    carrier = (holders[settled] >> 6) % sieves
-    order = np.argsort(carrier)
-    passengers = np.column_stack([signatures[settled], holders[settled]])[order].ravel()
-    passenger_bounds = 2 * np.searchsorted(carrier[order], np.arange(sieves + 1))
-    packed = {
-        "sieve": np.arange(sieves),
-        "signatures": binary_array(signatures[~settled].astype(np.uint32), bounds),
-        "holders": binary_array(holders[~settled], bounds),
-        "settled": binary_array(passengers, passenger_bounds),
-    }
-    return pa.record_batch(packed).filter(np.diff(bounds + passenger_bounds) > 0)
-
-
-def _sieve(packed: pa.Table) -> pa.Table:
-    """The postings of one sieve whose signature has more than one holder, and the settled ones that it carries."""
-    signatures = Texts.of(packed["signatures"]).data.view(np.uint32)
-    order = np.argsort(signatures)
-    signatures, holders = signatures[order], Texts.of(packed["holders"]).data.view(np.int64)[order]
-    starts = run_starts(signatures)
-    run = np.cumsum(starts)
-    contested = np.zeros(len(run) + 1, bool)
-    contested[run[run_starts(holders) & ~starts]] = True
-    shared = contested[run]
-    settled = Texts.of(packed["settled"]).data.view(np.int64).reshape(-1, 2)
-    whole = packed["sieve"][0].as_py() << 32 | signatures[shared].astype(np.int64)
-    return pa.table({"signature": np.append(whole, settled[:, 0]), "holder": np.append(holders[shared], settled[:, 1])})
+    counts = summarise(postings, "signature", frequency="count(1)", pivot="min(holder)")
+    ranked = derive(
+        lookup(postings, counts, "signature", "inner"),
+        rarity="dense_rank() OVER (PARTITION BY holder ORDER BY frequency DESC, signature)",
+    )
+    by_pivot = summarise(ranked, ["holder", "pivot"], rarity="max(rarity)")
+    sizes = classes.selectExpr(f"set_key & {~BAND_MASK} AS member", "identity", "n_shingles")
+    held = lookup(derive(by_pivot, member=f"holder & {~BAND_MASK}"), sizes, "member", "inner")
+    needed = spool(held.where(f"rarity >= {scheme.overlap('n_shingles')}"), "candidates")
+    # A pair meets in the band of its larger set, so a group in which all come from lower bands has none to find.
+    in_own_band = f"any(n_shingles >= shiftleft(1L, int(holder & {BAND_MASK}) - 1))"
+    groups = summarise(needed, "pivot", group="min(xxhash64(member))", has_pairs=f"count(1) > 1 AND {in_own_band}")
+    members = lookup(needed, groups.where("has_pairs"), "pivot", "inner")
+    return summarise(members, ["group", "identity", "n_shingles"], typical="max(rarity / n_shingles)")
+
+
+def _spanning_links(members: DataFrame, tile: list[str], scheme: PartEnum) -> DataFrame:
+    """Each member of a tile with the ``root`` that it is linked to there, and whether the anchor is too."""
+
+    def link(rows: pa.Table) -> pa.Table:
+        root = Tile(scheme.sets(Texts.of(rows["text"])), scheme.percent).roots()
+        anchored = np.isin(root, root[rows["is_anchor"].to_numpy()])
+        linked = rows.select(["group", "identity", "doc_id"]).append_column("root", rows["doc_id"].take(root))
+        return linked.append_column("anchored", pa.array(anchored))
+
+    schema = members.selectExpr("group", "identity", "doc_id", "doc_id AS root", "is_anchor AS anchored").schema
+    tiles = members.select(*tile, "identity", "doc_id", "is_anchor", "text").groupBy(*tile)
+    return spool(tiles.applyInArrow(link, schema), "links")
+
+
+def _similar_pairs(members: DataFrame, scheme: PartEnum) -> DataFrame:
+    """The similar pairs within each group, from a tile for every two of its blocks."""
+
+    def pair(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("doc_id")
+        one, other, *sizes = Tile(scheme.sets(Texts.of(rows["text"])), scheme.percent).pairs()
+        names = ["doc_id", "other_id", "intersection_size", "union_size"]
+        return pa.table([rows["doc_id"].take(one), rows["doc_id"].take(other), *sizes], names)
+
+    tiles = derive(members, partner="explode(sequence(0, blocks - 1))").selectExpr(
+        "group", "least(block, partner) AS low", "greatest(block, partner) AS high", "doc_id", "text"
+    )
+    return tiles.groupBy("group", "low", "high").applyInArrow(pair, _PAIR).distinct()
 
 
 @dataclass(frozen=True)
@@ -86,8 +91,10 @@ class JaccardJoin:
     """Documents link if their sets of ``shingle_words``-word shingles share ``percent`` of their union or more.
 
     Words are separated by ASCII white space, and A to Z are lower-cased. A text with fewer words is one shingle. A
-    block of a large group has about ``block_documents`` documents and ``block_shingles`` shingles at most, and a
-    tile is one or two blocks; these bound a task's memory and have no effect on the result.
+    null text, one without words, and a row without an id link with nothing. Other columns are ignored.
+
+    A block has about ``block_documents`` documents and ``block_shingles`` shingles at most. These bound a task's
+    memory and have no effect on the result.
     """
 
     percent: int = 75
@@ -95,115 +102,83 @@ class JaccardJoin:
     block_documents: int = 1000
     block_shingles: int = 500_000
 
+    def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Every link between two classes, and the class of every row.
+
+        The first table has ``doc_id``, ``other_id``, ``intersection_size`` and ``union_size``. It grows with the square
+        of a group of near copies; :meth:`components` doesn't. The second has ``doc_id``, ``n_shingles`` and
+        ``class_id``, which is null for a row that can't link.
+        """
+        sets, members = self._candidates(docs)
+        return _similar_pairs(members, self._scheme), sets.drop("identity")
+
     def components(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``identity``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
-        There is one row for each of ``docs``. A null text, or one without words, links with nothing. So does a row
-        without an id, whose component is null. Rows that share an id are one vertex with the links of all their
-        texts. Other columns are ignored.
+        There is one row for each of ``docs``, and one without an id has a null component. Rows that share an id are
+        one vertex with the links of all their texts.
         """
-        summary = per_text("text", self._scheme.summary, "n_shingles bigint, set_key bigint, set_check bigint")
-        texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{IDENTITY} AS identity", "text")
-        sets = texts.select("doc_id", "identity", summary.alias("summary")).select("doc_id", "identity", "summary.*")
-        sets = spool(sets, "shingle-sets")
-
-        linkable = sets.where("doc_id IS NOT NULL AND n_shingles > 0")
-        classes = summarise(linkable, ["set_key", "set_check", "n_shingles"], identity="min(identity)")
-        classes = spool(derive(classes, root="bigint(identity.doc_id)"), "set-classes")
-        copies = lookup(linkable, classes.select("set_key", "set_check", "root"), ["set_key", "set_check"], "inner")
-
-        postings = self._shared_postings(texts.where("doc_id IS NOT NULL"), linkable)
-        edges = self._verified(self._candidate_groups(postings, classes), texts).union(copies.select("doc_id", "root"))
-        labelled = connected_components(sets.select("doc_id", "identity", "n_shingles"), "doc_id", edges)
-        labelled = spool(labelled, "components")
+        sets, members = self._candidates(docs)
+        edges = self._links(members).union(sets.select("doc_id", "class_id"))
+        labelled = spool(connected_components(sets.drop("class_id"), "doc_id", edges), "components")
         smallest = summarise(labelled, "component", component_id="min(doc_id)")
         return lookup(labelled, smallest, "component").drop("component")
 
     def drop_near_copies(self, docs: DataFrame) -> DataFrame:
         """One row of ``docs``, with all its columns, for each component: the one with the smallest id."""
         first = self.components(docs).where("doc_id <=> component_id")
+        release_shuffle_files(docs.sparkSession)
         return chosen_documents(docs, first.select("identity").distinct())
 
     @property
     def _scheme(self) -> PartEnum:
         return PartEnum(self.percent, self.shingle_words)
 
-    def _shared_postings(self, texts: DataFrame, sets: DataFrame) -> DataFrame:
-        """``signature`` and ``holder`` for every signature that several sets have, some of them more than once."""
-        sieves = 1 + (sets.selectExpr("sum(n_shingles)").first()[0] or 0) // _SHINGLES_PER_SIEVE
-        scheme = self._scheme
-
-        def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, block in (block for batch in batches for block in Texts.of(batch["text"].unique()).blocks()):
-                block_sets = scheme.sets(block)
-                signatures, member, band = scheme.signatures(block_sets)
-                yield _pack(signatures, block_sets.digests()[member, 0] & ~_BAND_MASK | band, sieves)
-
-        packed = texts.select("text").mapInArrow(sign, _PACKED)
-        return spool(packed.groupBy("sieve").applyInArrow(_sieve, "signature bigint, holder bigint"), "postings")
-
-    def _candidate_groups(self, postings: DataFrame, classes: DataFrame) -> DataFrame:
-        """Classes by ``group``, such that any two similar ones are together in at least one.
-
-        Signatures with the same first holder make one group, and groups with the same least hash of a member are
-        merged. So the many signatures of a few near copies, which all have the same holders, are verified once.
-        """
-        counts = summarise(postings, "signature", frequency="count(1)", pivot="min(holder)")
-        ranked = derive(
-            lookup(postings, counts, "signature", "inner"),
-            commonness="dense_rank() OVER (PARTITION BY holder ORDER BY frequency DESC, signature)",
-        )
-        by_pivot = summarise(ranked, ["holder", "pivot"], commonness="max(commonness)")
-        sizes = classes.selectExpr(f"set_key & {~_BAND_MASK} AS member", "identity", "n_shingles")
-        held = lookup(derive(by_pivot, member=f"holder & {~_BAND_MASK}"), sizes, "member", "inner")
-        needed = spool(held.where(f"commonness >= {self._scheme.overlap('n_shingles')}"), "candidates")
-        groups = summarise(needed, "pivot", group="min(xxhash64(member))", members="count(1)").where("members > 1")
-        members = lookup(needed, groups, "pivot", "inner")
-        return summarise(members, ["group", "identity", "n_shingles"], typical="max(commonness / n_shingles)")
-
-    def _verified(self, members: DataFrame, texts: DataFrame) -> DataFrame:
-        """Links ``doc_id``, ``root`` that connect exactly what the similar pairs within groups connect."""
-        members = spool(members, "group-members")
-        groups = summarise(members, "group", blocks=self._blocks, anchor="max(struct(typical, identity)).identity")
-        placed = lookup(members, groups, "group", "inner").selectExpr(
-            "group", "identity", "n_shingles", "blocks", "identity = anchor AS is_anchor"
-        )
-        placed = spool(placed.join(texts, "identity").dropDuplicates(["identity", "group"]), "candidate-texts")
-
-        own_block = "pmod(xxhash64(identity), blocks)"
-        tiles = derive(placed, tile=f"explode(if(is_anchor, sequence(0, blocks - 1), array({own_block})))")
-        within = spool(self._link(tiles, "group", "tile"), "links")
-        edges = within.select("doc_id", "root")
-
-        loose = within.where("NOT anchored").select("group", "identity")
-        large = placed.where("blocks > 1")
-        if large.isEmpty():
-            return edges
-        loose = lookup(large, loose, ["group", "identity"], "left_semi")
-        rows = summarise(loose, "group", rows=self._blocks)
-        across = derive(
-            lookup(loose, rows, "group", "inner"),
-            row="pmod(xxhash64(identity, 1), rows)",
-            tile="explode(sequence(0, blocks - 1))",
-        )
-        down = derive(lookup(large, rows, "group", "inner"), row="explode(sequence(0, rows - 1))", tile=own_block)
-        return edges.union(self._link(across.unionByName(down), "group", "row", "tile").select("doc_id", "root"))
-
     @property
     def _blocks(self) -> str:
         """The aggregate for the number of blocks that some members need."""
         by_size = f"least(ceil(sum(n_shingles) / {self.block_shingles}), count(1))"
         return f"greatest(ceil(count(1) / {self.block_documents}), {by_size})"
 
-    def _link(self, members: DataFrame, *tile: str) -> DataFrame:
-        """Each member of a tile with the ``root`` that it is linked to there, and whether the anchor is too."""
-        scheme = self._scheme
+    def _candidates(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Every row with its class, and the members of the candidate groups with their blocks and texts."""
+        spark, scheme = docs.sparkSession, self._scheme
+        texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{IDENTITY} AS identity", "text")
+        summary = per_text("text", scheme.summary, "n_shingles bigint, set_key bigint, set_check bigint")
+        sets = spool(texts.withColumn("summary", summary).select("doc_id", "identity", "summary.*"), "shingle-sets")
+        sets = derive(sets, can_link="doc_id IS NOT NULL AND n_shingles > 0")
+        classes = spool(summarise(sets.where("can_link"), [*_SET, "n_shingles"], identity="min(identity)"), "classes")
 
-        def link(rows: pa.Table) -> pa.Table:
-            root = linked_groups(scheme.sets(Texts.of(rows["text"])), scheme.percent)
-            anchored = np.isin(root, root[rows["is_anchor"].to_numpy()])
-            linked = rows.select(["group", "identity", "doc_id"]).append_column("root", rows["doc_id"].take(root))
-            return linked.append_column("anchored", pa.array(anchored))
+        shingles = sets.selectExpr("coalesce(sum(n_shingles), 0)").first()[0]
+        postings = spool(shared_postings(texts.where("doc_id IS NOT NULL"), scheme, shingles), "postings")
+        release_shuffle_files(spark)
+        members = spool(_candidate_groups(postings, classes, scheme), "group-members")
+        release_shuffle_files(spark)
 
-        schema = members.selectExpr("group", "identity", "doc_id", "doc_id AS root", "is_anchor AS anchored").schema
-        return members.select(*tile, "identity", "doc_id", "is_anchor", "text").groupBy(*tile).applyInArrow(link, schema)
+        groups = summarise(members, "group", blocks=self._blocks, anchor="max(struct(typical, identity)).identity")
+        placed = derive(
+            lookup(members, groups, "group", "inner"),
+            block="pmod(xxhash64(identity), blocks)",
+            is_anchor="identity = anchor",
+        ).drop("typical", "anchor")
+        with_texts = spool(placed.join(texts, "identity").dropDuplicates(["identity", "group"]), "candidate-texts")
+        class_ids = classes.selectExpr(*_SET, "bigint(identity.doc_id) AS class_id")
+        return lookup(sets, class_ids, _SET, where="can_link").drop(*_SET, "can_link"), with_texts
+
+    def _links(self, members: DataFrame) -> DataFrame:
+        """Links ``doc_id``, ``root`` that connect exactly what the similar pairs within groups connect."""
+        with_anchor = derive(members, tile="explode(if(is_anchor, sequence(0, blocks - 1), array(block)))")
+        links = _spanning_links(with_anchor, ["group", "tile"], self._scheme)
+        large = members.where("blocks > 1")
+        if not large.isEmpty():
+            unanchored = links.where("NOT anchored").select("group", "identity")
+            loose = lookup(large, unanchored, ["group", "identity"], "left_semi")
+            strips = summarise(loose, "group", strips=self._blocks)
+            visitors = derive(
+                lookup(loose, strips, "group", "inner"),
+                strip="pmod(xxhash64(identity, 1), strips)",
+                block="explode(sequence(0, blocks - 1))",
+            )
+            hosts = derive(lookup(large, strips, "group", "inner"), strip="explode(sequence(0, strips - 1))")
+            links = links.union(_spanning_links(visitors.unionByName(hosts), ["group", "strip", "block"], self._scheme))
+        return links.select("doc_id", "root")

@@ -62,6 +62,9 @@ class ShingleSets:
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def take(self, chosen: np.ndarray) -> ShingleSets:
+        return ShingleSets(self.shingles[spans(self.bounds[chosen], self.sizes[chosen])], bounds_of(self.sizes[chosen]))
+
     def digests(self) -> np.ndarray:
         """A 128-bit hash of each set, as two signed numbers."""
         digests = (xxhash.xxh3_128_digest(members) for members in np.split(self.shingles, self.bounds[1:-1]))
@@ -85,7 +88,8 @@ class PartEnum:
     def summary(self, texts: Texts) -> pa.Array:
         """The size of each text's set, and the halves of its digest."""
         sets = self.sets(texts)
-        return pa.StructArray.from_arrays([sets.sizes, *sets.digests().T.copy()], ["n_shingles", "set_key", "set_check"])
+        key, check = sets.digests().T.copy()
+        return pa.StructArray.from_arrays([sets.sizes, key, check], ["n_shingles", "set_key", "set_check"])
 
     def overlap(self, size: str) -> str:
         """SQL for the number of signatures that a set of ``size`` shares with any similar set, in one band."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from starmart.llm.blocks import owners, run_starts, scramble, spans
+from starmart.llm.blocks import bounds_of, owners, run_starts, scramble, spans
 from starmart.llm.partenum import ShingleSets
 
 _COLUMNS_AT_ONCE = 2048
@@ -31,23 +31,36 @@ def _intersections(sets: ShingleSets) -> np.ndarray:
     for first in range(0, len(columns), _COLUMNS_AT_ONCE):
         some = slice(first, first + _COLUMNS_AT_ONCE)
         incidence = np.zeros((count, len(weights[some])), exact)
-        incidence[holder[spans(starts[some], holders[some])], np.repeat(np.arange(incidence.shape[1]), holders[some])] = 1
+        incidence[holder[spans(starts[some], holders[some])], owners(bounds_of(holders[some]))] = 1
         intersections += (incidence * weights[some].astype(exact)) @ incidence.T
     return intersections
 
 
-def linked_groups(sets: ShingleSets, percent: int) -> np.ndarray:
-    """For each set, the first set that a chain of links leads to. No set may be empty."""
-    intersections, sizes = _intersections(sets), sets.sizes
-    root = np.full(len(sizes), -1)
-    for first in range(len(sizes)):
-        if root[first] >= 0:
-            continue
-        root[first], waiting = first, [first]
-        while waiting:
-            member = waiting.pop()
-            shared = intersections[member].astype(np.int64)
-            reached = np.flatnonzero((100 * shared >= percent * (sizes[member] + sizes - shared)) & (root < 0))
-            root[reached] = first
-            waiting.extend(reached)
-    return root
+class Tile:
+    """The links among some sets, none of them empty, that share at least ``percent`` of their union."""
+
+    def __init__(self, sets: ShingleSets, percent: int):
+        self._intersections, self._sizes, self._percent = _intersections(sets), sets.sizes, percent
+
+    def pairs(self) -> tuple[np.ndarray, ...]:
+        """For every link: its first and its second set, and the sizes of their intersection and union."""
+        one, other = np.triu([self._linked_with(member) for member in range(len(self._sizes))], 1).nonzero()
+        shared = self._intersections[one, other].astype(np.int64)
+        return one, other, shared, self._sizes[one] + self._sizes[other] - shared
+
+    def roots(self) -> np.ndarray:
+        """For each set, the first set that a chain of links leads to."""
+        root = np.full(len(self._sizes), -1)
+        for first in range(len(root)):
+            if root[first] >= 0:
+                continue
+            root[first], waiting = first, [first]
+            while waiting:
+                reached = np.flatnonzero(self._linked_with(waiting.pop()) & (root < 0))
+                root[reached] = first
+                waiting.extend(reached)
+        return root
+
+    def _linked_with(self, member: int) -> np.ndarray:
+        shared = self._intersections[member].astype(np.int64)
+        return 100 * shared >= self._percent * (self._sizes[member] + self._sizes - shared)

@@ -8,12 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from starmart.llm import queries_sql
+from starmart.llm import queries_sql, sieve
 from starmart.llm.blocks import Texts, bounds_of
 from starmart.llm.jaccard_join import JaccardJoin
 from starmart.llm.partenum import SHINGLES_PER_SPARE, PartEnum, ShingleSets
 from starmart.llm.queries import near_copy_components
-from starmart.llm.tiles import linked_groups
+from starmart.llm.tiles import Tile
 from tests.comparison import assert_matches_sql
 from tests.llm.corpora import CLASHING_NAMES, ODD_ROWS, documents, edited, fold, prose, words_of
 
@@ -64,7 +64,32 @@ def test_sets_at_the_threshold_share_the_promised_signatures(percent):
 def test_a_tile_links_exactly_at_the_threshold():
     words = [f"w{n}" for n in range(104)]
     texts = [" ".join(words), " ".join(words[:79]), " ".join(words[26:]), "other"]
-    assert linked_groups(PartEnum().sets(Texts.of(pa.array(texts))), 75).tolist() == [0, 0, 2, 3]
+    tile = Tile(PartEnum().sets(Texts.of(pa.array(texts))), 75)
+    assert tile.roots().tolist() == [0, 0, 2, 3] and np.array(tile.pairs()).T.tolist() == [[0, 1, 75, 100]]
+
+
+def test_the_sieve_keeps_exactly_the_shared_signatures(spark, configure, monkeypatch):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
+    monkeypatch.setattr(sieve, "_SHINGLES_PER_SIEVE", 1)
+    texts = [*families(), *[prose("hot", 50)] * 300, None]
+    sets = PartEnum().sets(Texts.of(pa.array(texts)))
+    signatures, member, band = PartEnum().signatures(sets)
+    holders = sets.digests()[member, 0] & ~sieve.BAND_MASK | band
+    postings = set(zip((signatures % np.uint64(9 << 32)).tolist(), holders.tolist()))
+    frequency = Counter(signature for signature, _ in postings)
+
+    found = Counter(map(tuple, sieve.shared_postings(documents(spark, enumerate(texts)), PartEnum(), 8).collect()))
+    assert found.keys() == {posting for posting in postings if frequency[posting[0]] > 1} and max(found.values()) <= 2
+
+
+def test_pairs_equal_those_of_all_pairs(spark):
+    texts = families()
+    sets = [shingles(text) for text in texts]
+    pairs, classes = JaccardJoin(block_documents=40).pairs(documents(spark, enumerate(texts)))
+    assert [row.class_id for row in sorted(classes.collect())] == [sets.index(members) for members in sets]
+    representatives = combinations(sorted({sets.index(members) for members in sets}), 2)
+    sizes = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in representatives]
+    assert sorted(pairs.collect()) == [pair for pair in sizes if 100 * pair[2] >= 75 * pair[3]]
 
 
 @pytest.mark.parametrize(

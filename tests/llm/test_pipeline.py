@@ -7,13 +7,14 @@ import pytest
 import corpus_pipeline
 from starmart.llm.corpus import DOCUMENT_COLUMNS
 from starmart.sources.stored import StoredTable
+from tests.failures import losing_shuffle_files
 from tests.llm.corpora import SYLLABLES, edited, prose, write_documents
 
 STAGES = dict(corpus_pipeline.STAGES)
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 
 
-def test_each_stage_removes_what_it_is_for_and_a_rerun_resumes(spark, tmp_path):
+def test_each_stage_does_its_part_although_executors_are_lost(spark, tmp_path):
     clean = [(n, prose(n, 100 + n, lang), lang, f"s{n % 4}") for n, lang in zip(range(90), 30 * list(SYLLABLES))]
     planted = [
         (100, "1234 5678", "en", "s0"),
@@ -22,7 +23,8 @@ def test_each_stage_removes_what_it_is_for_and_a_rerun_resumes(spark, tmp_path):
         (103, edited(clean[3][1], "near", 1) + " more", "en", "s1"),
     ]
     source, output = write_documents(tmp_path, clean + planted), f"{tmp_path}/stages"
-    layout = corpus_pipeline.run(spark, source, output).collect()
+    with losing_shuffle_files(spark, times=40):
+        layout = corpus_pipeline.run(spark, source, output).collect()
     ids = {name: Counter(row.doc_id for row in StoredTable(spark, output, name).read().collect()) for name in STAGES}
 
     assert ids["language_id"] == Counter([*range(90), 102, 103])
