@@ -14,7 +14,8 @@ from starmart.functions.sql import array, ddl
 DOCUMENT_COLUMNS = {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
 
 # Tells documents apart even where ids are null or repeated. Rows that agree in it are one document, repeated.
-IDENTITY = "struct(doc_id, xxhash64(text) AS text_hash)"
+# The cast gives it the type that it has when read back from files; a join would otherwise lose its partitioning.
+IDENTITY = "CAST(struct(doc_id, xxhash64(text)) AS struct<doc_id: bigint, text_hash: bigint>)"
 
 # Words are separated by ASCII white space, which is what \s means to the JVM.
 WORD_COUNT = r"bigint(coalesce(regexp_count(text, '\\S+'), 0))"

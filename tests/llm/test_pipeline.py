@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from starmart.llm.corpus import DOCUMENT_COLUMNS
+from starmart.llm.corpus import DOCUMENT_COLUMNS, IDENTITY, chosen_documents, read_documents
+from starmart.sources.scratch import spool
 from starmart.sources.stored import StoredTable
 from tests.failures import losing_shuffle_files
 from tests.llm.corpora import SYLLABLES, edited, prose, write_documents
@@ -36,6 +37,12 @@ def test_each_stage_does_its_part_although_executors_are_lost(spark, tmp_path):
     assert corpus_pipeline.run(spark, source, output).collect() == layout
 
 
+def test_choosing_documents_shuffles_their_texts_once(spark, sample, many_partitions):
+    docs = read_documents(spark, sample)
+    chosen = chosen_documents(docs, spool(docs.selectExpr(f"{IDENTITY} AS identity"), "chosen"))
+    assert chosen._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+
+
 @pytest.mark.parametrize(
     ("name", "staying", "leaving"),
     [
