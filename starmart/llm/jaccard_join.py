@@ -146,11 +146,11 @@ class JaccardJoin:
         texts = docs.selectExpr("bigint(doc_id) AS doc_id", f"{IDENTITY} AS identity", "text")
         summary = per_text("text", scheme.summary, "n_shingles bigint, set_key bigint, set_check bigint")
         sets = spool(texts.withColumn("summary", summary).select("doc_id", "identity", "summary.*"), "shingle-sets")
-        sets = derive(sets, can_link="doc_id IS NOT NULL AND n_shingles > 0")
-        classes = spool(summarise(sets.where("can_link"), [*_SET, "n_shingles"], identity="min(identity)"), "classes")
-
         shingles = sets.selectExpr("coalesce(sum(n_shingles), 0)").first()[0]
         postings = spool(shared_postings(texts.where("doc_id IS NOT NULL"), scheme, shingles), "postings")
+
+        sets = derive(sets, can_link="doc_id IS NOT NULL AND n_shingles > 0")
+        classes = spool(summarise(sets.where("can_link"), [*_SET, "n_shingles"], identity="min(identity)"), "classes")
         release_shuffle_files(spark)
         members = spool(_candidate_groups(postings, classes, scheme), "group-members")
         release_shuffle_files(spark)
@@ -162,7 +162,7 @@ class JaccardJoin:
             is_anchor="identity = anchor",
         ).drop("typical", "anchor")
         with_texts = spool(placed.join(texts, "identity").dropDuplicates(["identity", "group"]), "candidate-texts")
-        class_ids = classes.selectExpr(*_SET, "bigint(identity.doc_id) AS class_id")
+        class_ids = classes.selectExpr(*_SET, "identity.doc_id AS class_id")
         return lookup(sets, class_ids, _SET, where="can_link").drop(*_SET, "can_link"), with_texts
 
     def _links(self, members: DataFrame) -> DataFrame:
