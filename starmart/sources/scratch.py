@@ -57,6 +57,6 @@ def release_shuffle_files(spark: SparkSession) -> None:
     """Free the executors' disks of the shuffles behind results that have been stored.
 
     Spark removes them once its own garbage collection finds them unused, which it otherwise forces only every
-    half hour. A shuffle that any DataFrame still needs is left alone.
+    half hour. Those that a DataFrame still needs are left alone, and those of the very last job may be.
     """
     spark._jvm.System.gc()
