@@ -10,6 +10,9 @@ calls of one message need sorting, and a dependency on a later message is a faul
 
 Nothing is dropped. What is wrong with an event is listed in its ``faults``, for the caller to filter on. No step
 gathers a whole conversation, which may be of any length.
+
+Texts and arguments are most of a log, and have no bearing on the order. Linking therefore works on an outline
+without them, and they are shuffled just once, to meet their finished events.
 """
 
 from __future__ import annotations
@@ -20,9 +23,9 @@ from pyspark.sql import DataFrame
 
 from starmart.functions.sql import array, first_match, literal
 from starmart.llm.json_schema import violations
-from starmart.operators.rows import derive, summarise, union_all
+from starmart.operators.rows import derive, summarise
 from starmart.operators.skew import lookup
-from starmart.sources.scratch import spool
+from starmart.sources.scratch import release_shuffle_files, spool
 
 MESSAGE_COLUMNS = {
     "conv_id": "bigint",
@@ -36,6 +39,7 @@ MESSAGE_COLUMNS = {
 # Positions are counted within stretches of so many turns, and then shifted by the stretches before.
 _TURNS_PER_STRETCH = 1024
 
+_MESSAGE_KEY = ["conversation", "message"]
 _CALL_KEY = ["conversation", "call_id"]
 
 # Kahn's algorithm within a message. Each round releases the calls that wait for no call that is still pending, and
@@ -69,36 +73,74 @@ def _hash_join(rows: DataFrame, table: DataFrame) -> DataFrame:
     return lookup(rows, table.hint("shuffle_hash"), _CALL_KEY)
 
 
-def _calls(messages: DataFrame) -> DataFrame:
-    """One row per call, with its ``place``. Calls that a cycle blocks follow the others in their logged order."""
-    released = derive(messages.where("size(tool_calls) > 0"), released=_RELEASED)
-    ordered = "transform(array_union(released, sequence(0, size(tool_calls) - 1)), n -> tool_calls[n])"
-    calls = released.selectExpr("*", "size(released) AS free", f"posexplode({ordered}) AS (step, call)")
+def _keyed(messages: DataFrame) -> DataFrame:
+    """Messages under a key that no null can break, since structs compare null fields as equal.
+
+    The casts give the key the type that it has when read back from files, so that a join keeps its partitioning.
+    """
+    message = f"struct(nvl(turn, {(1 << 63) - 1}), xxhash64(to_json(struct(*))))"
+    return messages.select(*MESSAGE_COLUMNS).selectExpr(
+        "CAST(struct(conv_id) AS struct<conv_id: bigint>) AS conversation",
+        f"CAST({message} AS struct<turn: bigint, content: bigint>) AS message",
+        "nvl(role, 'unknown') AS role",
+        "nvl(text, '') AS text",
+        "tool_calls",
+        "tool_call_id",
+    )
+
+
+def _outline(keyed: DataFrame) -> DataFrame:
+    """What linking needs to know of each distinct message."""
+    calls = "transform(tool_calls, call -> struct(call.id AS id, call.name AS name, call.depends_on AS depends_on))"
+    return keyed.selectExpr(
+        *_MESSAGE_KEY,
+        "role = 'tool' AS is_result",
+        "text <> '' OR size(tool_calls) > 0 IS NOT TRUE AS has_content",
+        "tool_call_id AS call_id",
+        f"{calls} AS tool_calls",
+    ).distinct()
+
+
+def _calls(outline: DataFrame) -> DataFrame:
+    """One row per call, with its ``place`` and its ``call_index`` in the message as logged.
+
+    Calls that a cycle blocks follow the others in their logged order.
+    """
+    released = derive(outline.where("size(tool_calls) > 0"), released=_RELEASED)
+    ordered = "array_union(released, sequence(0, size(tool_calls) - 1))"
+    indexed = f"transform({ordered}, n -> struct(n, tool_calls[n] AS call))"
+    calls = released.selectExpr(*_MESSAGE_KEY, "size(released) AS free", f"posexplode({indexed}) AS (step, logged)")
     return calls.selectExpr(
         "conversation",
         f"{_place('message', 'step')} AS place",
-        "call.id AS call_id",
-        "call.name AS name",
-        "call.arguments AS logged_arguments",
-        "array_sort(array_distinct(array_compact(call.depends_on))) AS depends_on",
+        "logged.n AS call_index",
+        "logged.call.id AS call_id",
+        "logged.call.name AS name",
+        "array_distinct(array_compact(logged.call.depends_on)) AS depends_on",
         "step >= free AS blocked",
     )
 
 
-def _dependency_faults(calls: DataFrame, owners: DataFrame) -> DataFrame:
+def _links(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """Each id with the first call and the first result that have it."""
+    return summarise(
+        calls.unionByName(results, allowMissingColumns=True),
+        _CALL_KEY,
+        call_place="min(place)",
+        call_name="min_by(name, place)",
+        first_result="min(message)",
+    )
+
+
+def _dependency_faults(calls: DataFrame, links: DataFrame) -> DataFrame:
     """The calls that depend on an id which no call has, or which only a later message has."""
-    wanted = _hash_join(calls.selectExpr("conversation", "place", "explode(depends_on) AS call_id"), owners)
+    wanted = _hash_join(calls.selectExpr("conversation", "place", "explode(depends_on) AS call_id"), links)
     unmet = wanted.where("call_place IS NULL OR call_place.message > place.message")
     return summarise(unmet, ["conversation", "place"], unknown="any(call_place IS NULL)", later="count(call_place) > 0")
 
 
-def _checked_calls(calls: DataFrame, owners: DataFrame, answers: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    linked = _hash_join(_hash_join(calls, owners), answers)
-    linked = lookup(linked, _dependency_faults(calls, owners), ["conversation", "place"])
-    # Spark's parser stops after the first value. Inside brackets, trailing text shows as an error or a second element.
-    enclosed = "CAST(try_parse_json(concat('[', logged_arguments, ',0]')) AS array<variant>)"
-    parsed = derive(derive(linked, enclosed=enclosed), arguments="if(size(enclosed) = 2, enclosed[0], NULL)")
-    by_tool = ((f"name = {literal(name)}", violations("arguments", schema)) for name, schema in tools.items())
+def _call_events(calls: DataFrame, links: DataFrame) -> DataFrame:
+    unmet = spool(_dependency_faults(calls, links), "unmet-dependencies")
     faults = _faults(
         missing_id="call_id IS NULL",
         duplicate_call="call_place <> place",
@@ -106,43 +148,74 @@ def _checked_calls(calls: DataFrame, owners: DataFrame, answers: DataFrame, tool
         cyclic_dependency="blocked",
         unknown_dependency="unknown",
         later_dependency="later",
-        malformed_arguments="arguments IS NULL",
     )
-    fields = """'arguments', coalesce(arguments, CAST(logged_arguments AS variant)),
-        'depends_on', if(size(depends_on) > 0, depends_on, NULL), 'id', call_id, 'name', name, 'role', 'tool_call'"""
-    return parsed.selectExpr(
-        "conversation",
-        "place",
-        "'call' AS kind",
-        "call_id",
-        f"concat({faults}, {first_match(by_tool, array([literal('unknown_tool')]))}) AS faults",
-        f"to_json(named_struct({fields})) AS json",
+    return lookup(_hash_join(calls, links), unmet, ["conversation", "place"]).selectExpr(
+        "conversation", "place.message", "place", "'call' AS kind", "call_index", f"{faults} AS faults"
     )
 
 
-def _checked_results(results: DataFrame, owners: DataFrame, answers: DataFrame) -> DataFrame:
+def _result_events(results: DataFrame, links: DataFrame) -> DataFrame:
     """Results behind their calls. One without a call stays where it was logged."""
     place = _place("nvl(call_place.message, message)", "nvl(call_place.step, -1)", "message")
-    return _hash_join(_hash_join(results, owners), answers).selectExpr(
-        "conversation",
-        f"{place} AS place",
-        "'result' AS kind",
-        "call_id",
-        f"{_faults(orphan_result='call_place IS NULL', duplicate_result='first_result <> message')} AS faults",
-        "to_json(named_struct('content', text, 'id', call_id, 'name', call_name, 'role', 'tool')) AS json",
+    faults = _faults(orphan_result="call_place IS NULL", duplicate_result="first_result <> message")
+    return _hash_join(results, links).selectExpr(
+        *_MESSAGE_KEY, f"{place} AS place", "'result' AS kind", "call_name", f"{faults} AS faults"
+    )
+
+
+def _events(outline: DataFrame) -> DataFrame:
+    """Every message, call and result with its ``place``, the ``faults`` of its links, and the message that holds it."""
+    calls = spool(_calls(outline), "tool-calls")
+    results = outline.where("is_result").select(*_CALL_KEY, "message")
+    links = spool(_links(calls, results), "call-links")
+    spoken = outline.where("has_content AND NOT is_result").selectExpr(
+        *_MESSAGE_KEY, f"{_place('message', '-1')} AS place", "'message' AS kind", "array() AS faults"
     )
+    linked = _call_events(calls, links).unionByName(_result_events(results, links), allowMissingColumns=True)
+    return linked.unionByName(spoken, allowMissingColumns=True)
 
 
 def _numbered(events: DataFrame) -> DataFrame:
     """Replace each event's ``place`` by its ``position`` in the conversation."""
-    events = spool(derive(events, stretch=f"place.message.turn div {_TURNS_PER_STRETCH}"), "chat-events")
     keys = ["conversation", "stretch"]
-    stretches = summarise(events, keys, events="count(1)").selectExpr(
+    events = derive(events, stretch=f"place.message.turn div {_TURNS_PER_STRETCH}")
+    ranked = derive(events, position="row_number() OVER (PARTITION BY conversation, stretch ORDER BY place) - 1L")
+    ranked = spool(ranked.drop("place"), "chat-events")
+    stretches = summarise(ranked, keys, events="count(1)").selectExpr(
         *keys, "sum(events) OVER (PARTITION BY conversation ORDER BY stretch) - events AS events_before"
     )
-    position = "events_before + row_number() OVER (PARTITION BY conversation, stretch ORDER BY place) - 1"
-    return events.join(stretches, keys).selectExpr(
-        "conversation.conv_id", f"{position} AS position", "kind", "call_id", "faults", "json"
+    later = spool(stretches.where("events_before > 0"), "later-stretches")
+    return derive(lookup(ranked, later, keys), position="position + nvl(events_before, 0)")
+
+
+def _serialised(events: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+    """Validate the arguments of events that have met their messages, and write each event as JSON."""
+    # Spark's parser stops after the first value. Inside brackets, trailing text shows as an error or a second element.
+    enclosed = "CAST(try_parse_json(concat('[', call.arguments, ',0]')) AS array<variant>)"
+    parsed = derive(derive(events, call="tool_calls[call_index]"), enclosed=enclosed)
+    parsed = derive(
+        parsed,
+        arguments="if(size(enclosed) = 2, enclosed[0], NULL)",
+        depends_on="array_sort(array_distinct(array_compact(call.depends_on)))",
+    )
+    by_tool = ((f"call.name = {literal(name)}", violations("arguments", schema)) for name, schema in tools.items())
+    invalid = first_match(by_tool, array([literal("unknown_tool")]))
+    fields = {
+        "call": """'arguments', coalesce(arguments, CAST(call.arguments AS variant)),
+            'depends_on', if(size(depends_on) > 0, depends_on, NULL),
+            'id', call.id, 'name', call.name, 'role', 'tool_call'""",
+        "result": "'content', text, 'id', tool_call_id, 'name', call_name, 'role', 'tool'",
+        "message": "'content', text, 'role', role",
+    }
+    by_kind = ((f"kind = {literal(kind)}", f"to_json(named_struct({pairs}))") for kind, pairs in fields.items())
+    malformed = _faults(malformed_arguments="arguments IS NULL")
+    return parsed.selectExpr(
+        "conversation.conv_id",
+        "position",
+        "kind",
+        "if(kind = 'result', tool_call_id, call.id) AS call_id",
+        f"if(kind = 'call', concat(faults, {malformed}, {invalid}), faults) AS faults",
+        f"{first_match(by_kind)} AS json",
     )
 
 
@@ -155,33 +228,15 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
 
     Repeated rows count once. A null ``conv_id`` is a conversation of its own, a null turn comes last, and messages
     with the same turn are ordered by a hash of their content. A null text is empty and a null role is ``unknown``.
-    The first call with an id owns it. Columns beyond ``MESSAGE_COLUMNS`` are ignored.
+    The first call with an id owns it. Columns beyond ``MESSAGE_COLUMNS`` are ignored. ``messages`` is read twice, and
+    must give the same rows both times.
     """
-    # Structs compare null fields as equal, so wrapping the id keeps a null one together through the joins.
-    keyed = messages.select(*MESSAGE_COLUMNS).selectExpr(
-        "struct(conv_id) AS conversation",
-        f"struct(nvl(turn, {(1 << 63) - 1}) AS turn, xxhash64(to_json(struct(*))) AS content) AS message",
-        "nvl(role, 'unknown') AS role",
-        "nvl(text, '') AS text",
-        "tool_calls",
-        "tool_call_id AS call_id",
-    )
-    keyed = spool(keyed.distinct(), "chat-messages")
-    calls = spool(_calls(keyed), "tool-calls")
-    results = keyed.where("role = 'tool'").select(*_CALL_KEY, "message", "text")
-    owners = summarise(calls, _CALL_KEY, call_place="min(place)", call_name="min_by(name, place)")
-    answers = summarise(results, _CALL_KEY, first_result="min(message)")
-
-    spoken = keyed.where("role <> 'tool' AND (text <> '' OR size(tool_calls) > 0 IS NOT TRUE)").selectExpr(
-        "conversation",
-        f"{_place('message', '-1')} AS place",
-        "'message' AS kind",
-        "string(NULL) AS call_id",
-        "CAST(array() AS array<string>) AS faults",
-        "to_json(named_struct('content', text, 'role', role)) AS json",
-    )
-    checked = [_checked_calls(calls, owners, answers, tools), _checked_results(results, owners, answers)]
-    return _numbered(union_all([spoken, *checked]))
+    spark, keyed = messages.sparkSession, _keyed(messages)
+    events = _events(spool(_outline(keyed), "chat-outline"))
+    release_shuffle_files(spark)
+    events = _numbered(events)
+    release_shuffle_files(spark)
+    return _serialised(keyed.dropDuplicates(_MESSAGE_KEY).join(events, _MESSAGE_KEY), tools)
 
 
 def chat_records(events: DataFrame, events_per_record: int = 512) -> DataFrame:

@@ -8,8 +8,10 @@ import random
 import pytest
 
 from starmart.functions.sql import ddl
+from starmart.llm import tool_calls
 from starmart.llm.json_schema import violations
 from starmart.llm.tool_calls import MESSAGE_COLUMNS, chat_records, link_tool_calls
+from starmart.sources.scratch import spool
 from tests.llm.corpora import runs_python, with_clashing_columns
 
 TOOLS = {"look": {"type": "object", "properties": {"n": {"type": "integer"}}}}
@@ -125,6 +127,21 @@ def test_a_very_long_conversation_is_numbered_through_and_cut_into_parts(spark,
     assert [int(message["content"]) for part in parts for message in json.loads(part.json)["messages"]] == list(turns)
 
 
+def test_a_result_finds_its_call_across_a_long_conversation(spark, many_partitions):
+    messages = [answer(1, -5000, "b"), say(1, 0, "Go."), ask(1, 3000, call("b", "a"), call("a")), answer(1, 9000, "a")]
+    events = by_conversation(link(spark, [*messages, say(1, 6000, "Well?")] * 3))[1]
+    assert [event.call_id for event in events] == [None, "a", "a", "b", "b", None]
+    assert not any(event.faults for event in events)
+
+
+def test_texts_and_arguments_are_never_stored(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(tool_calls, "spool", lambda rows, label: stored.append(spool(rows, label)) or stored[-1])
+    messages = [say(1, 0, "bulky"), ask(1, 1, call("a", arguments='{"q": "bulky"}')), answer(1, 2, "a", "bulky")]
+    assert ["bulky" in event.json for event in link(spark, messages).collect()] == [True] * 3
+    assert stored and not any("bulky" in str(rows.collect()) for rows in stored)
+
+
 def test_schema_keywords(spark):
     schema = {
         "type": "object",
