@@ -105,6 +105,11 @@ class Texts:
             bounds = self.bounds[first : end + 1]
             yield slice(first, end), Texts(self.data[bounds[0] : bounds[-1]], bounds - bounds[0])
 
+    def take(self, chosen: np.ndarray) -> Texts:
+        """The texts that a mask or a list of numbers picks."""
+        lengths = np.diff(self.bounds)[chosen]
+        return Texts(self.data[spans(self.bounds[:-1][chosen], lengths)], bounds_of(lengths))
+
     def folded(self) -> Texts:
         """The texts with A to Z in lower case."""
         return Texts(LOWER_CASE[self.data], self.bounds)

@@ -7,13 +7,15 @@ each. The classifier is trained on four fifths of those documents, and calibrate
   then the probability that the prediction is right, for a single word as for a book.
 - A text is rejected if its score is too low, or if far fewer of its subwords were seen in training than is usual
   for the known languages. The latter catches other scripts, which a softmax alone must assign to something.
+- A text that quotes other known languages at length has a low score too, since their evidence cancels. It stays if
+  its words, taken one by one, are as certain as those of ordinary text.
 
 Prediction reads every whole text once, without a shuffle.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 
 import numpy as np
@@ -23,8 +25,8 @@ from pyspark.sql import functions as F
 
 from starmart.errors import JobRefused
 from starmart.functions.sql import array, commas, literal
-from starmart.llm.blocks import Texts, per_text, share
-from starmart.llm.subword_model import BUCKETS, Bags, Descent, letter_words, softmax, sum_over_subwords
+from starmart.llm.blocks import Texts, per_text, run_sums, share
+from starmart.llm.subword_model import BUCKETS, Bags, Descent, letter_words, softmax, sum_over_subwords, sums_by_word
 from starmart.operators.rows import derive, summarise
 
 UNDETERMINED = "und"
@@ -38,6 +40,10 @@ _EXCERPT_WORDS = (1, 1, 2, 4, 12, 48)
 _MOST_CHARACTERS_PER_WORD = 12
 _CALIBRATION_EVERY = 5
 
+# Word certainty is judged from so many words on, and must reach this quantile of held-back excerpts of that length.
+_PASSAGE_WORDS = 12
+_CERTAINTY_QUANTILE = 0.02
+
 # Candidates for the factor on a long text's logits, and for the number of subwords that earns half of it.
 _SCALES = np.geomspace(0.25, 8, 16)
 _HALF_POINTS = (0, 4, 8, 16, 32, 64, 128, 256)
@@ -81,7 +87,10 @@ class _Evidence:
 
     @classmethod
     def of(cls, table: np.ndarray, texts: Texts) -> _Evidence:
-        sums = sum_over_subwords(table, letter_words(texts))
+        return cls.from_sums(sum_over_subwords(table, letter_words(texts)))
+
+    @classmethod
+    def from_sums(cls, sums: np.ndarray) -> _Evidence:
         subwords = np.maximum(sums[:, -1:], 1)
         return cls(sums[:, :-2] / subwords, subwords, sums[:, -2] / subwords[:, 0])
 
@@ -98,6 +107,7 @@ class LanguageModel:
     scale: float = 1.0
     half_point: float = 0.0
     min_familiar: float = 0.0
+    min_word_certainty: float = 1.0
 
     @classmethod
     def fit(
@@ -117,17 +127,25 @@ class LanguageModel:
         logits = descent.fit(bags, labels[~held_back], len(languages), seed)
         seen = np.bincount(bags.buckets, minlength=BUCKETS) > 0
         table = np.column_stack([logits, seen, np.ones(BUCKETS)]).astype(np.float32)
+        model = cls(languages.tolist(), table)
         if not held_back.any():
-            return cls(languages.tolist(), table)
+            return model
+        return model._calibrated(Texts.of(sample["excerpt"].filter(held_back)), labels[held_back])
 
-        evidence = _Evidence.of(table, Texts.of(sample["excerpt"].filter(held_back)))
+    def _calibrated(self, texts: Texts, labels: np.ndarray) -> LanguageModel:
+        """The model with its scaling and its thresholds set on texts that training hasn't seen."""
+        evidence = _Evidence.of(self.table, texts)
 
         def surprise(setting: tuple[float, float]) -> float:
-            truth = evidence.probabilities(*setting)[np.arange(held_back.sum()), labels[held_back]]
+            truth = evidence.probabilities(*setting)[np.arange(len(labels)), labels]
             return -np.log(truth + 1e-9).mean()
 
         scale, half_point = min(product(_SCALES, _HALF_POINTS), key=surprise)
-        return cls(languages.tolist(), table, scale, half_point, min_familiar=np.median(evidence.familiar) / 2)
+        model = replace(self, scale=scale, half_point=half_point, min_familiar=np.median(evidence.familiar) / 2)
+        certainty = model._word_certainty(texts)
+        if not certainty.any():
+            return model
+        return replace(model, min_word_certainty=np.quantile(certainty[certainty > 0], _CERTAINTY_QUANTILE))
 
     def predict(self, text: Column | str, min_score: float = 0.5) -> Column:
         """A struct of ``lang_pred``, ``score`` and ``rejected``. Of tied languages the first in sort order wins.
@@ -150,10 +168,20 @@ class LanguageModel:
         evidence = _Evidence.of(self.table, texts)
         probabilities = evidence.probabilities(self.scale, self.half_point)
         score = probabilities.max(axis=1).round(6)
-        rejected = (score < min_score) | (evidence.familiar < self.min_familiar)
+        rejected, doubtful = evidence.familiar < self.min_familiar, score < min_score
+        if doubtful.any():
+            rejected[doubtful] |= self._word_certainty(texts.take(doubtful)) < max(self.min_word_certainty, min_score)
         predicted = pa.array(self.languages).take(probabilities.argmax(axis=1))
         return pa.StructArray.from_arrays([predicted, score, rejected], ["lang_pred", "score", "rejected"])
 
+    def _word_certainty(self, texts: Texts) -> np.ndarray:
+        """The mean score that each text's words would get as texts of their own; 0 if they are too few to tell."""
+        words = letter_words(texts)
+        evidence = _Evidence.from_sums(sums_by_word(self.table, words))
+        scores = evidence.probabilities(self.scale, self.half_point).max(axis=1)
+        totals = run_sums(scores[words.codes], words.bounds, np.float64)
+        return np.divide(totals, words.counts, out=np.zeros(len(texts)), where=words.counts >= _PASSAGE_WORDS)
+
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """``doc_id`` and the fields of :meth:`LanguageModel.predict` for every row, null ids and repeats included."""

@@ -42,10 +42,14 @@ def _subwords(distinct: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield subwords * np.uint32(0x9E3779B1) >> 32 - _BUCKET_BITS, bounds_of(counts)
 
 
+def sums_by_word(table: np.ndarray, words: Words) -> np.ndarray:
+    """For each distinct word, the sum of the rows of ``table`` that its subwords hash to."""
+    return sum(run_sums(table.take(buckets, axis=0), bounds) for buckets, bounds in _subwords(words.distinct))
+
+
 def sum_over_subwords(table: np.ndarray, words: Words) -> np.ndarray:
     """For each text, the sum of the rows of ``table`` that its subwords hash to."""
-    by_word = sum(run_sums(table.take(buckets, axis=0), bounds) for buckets, bounds in _subwords(words.distinct))
-    return run_sums(by_word.take(words.codes, axis=0), words.bounds, np.float64)
+    return run_sums(sums_by_word(table, words).take(words.codes, axis=0), words.bounds, np.float64)
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import random
 import zlib
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -63,6 +65,22 @@ def test_the_whole_text_decides_and_unknown_scripts_are_rejected(spark, model):
     assert (german.lang_pred, german.rejected, russian.rejected, chinese.rejected) == ("de", False, True, True)
 
 
+def test_a_mix_of_known_languages_stays_but_a_jumble_of_their_syllables_goes(spark, model):
+    mixes = [
+        " ".join(prose("mix", words, lang) for words, lang in zip(lengths, SYLLABLES))
+        for lengths in product([60], range(30, 100, 2), range(30, 100, 2))
+    ]
+    draws, syllables = random.Random(0), sum(SYLLABLES.values(), [])
+    jumbles = [" ".join("".join(draws.choices(syllables, k=4)) for _ in range(100)) for _ in range(300)]
+    for texts, rejected in ((mixes, False), (jumbles, True)):
+        found = identify_languages(documents(spark, enumerate(texts)), model, min_score=0.7).collect()
+        assert {row.rejected for row in found if row.score < 0.7} == {rejected}
+
+
+def test_a_block_without_any_word_is_rejected(spark, model):
+    assert [row[1:] for row in judge(spark, model, [None, "", "12 34"])] == [("und", 0, True)] * 3
+
+
 def test_the_sample_is_bounded_and_independent_of_partitioning(spark):
     one, other = (LanguageModel.fit(documents(spark, TRAINING, partitions), max_documents=30) for partitions in (1, 7))
     assert one.languages == ["de", "en", "es"] and np.array_equal(one.table, other.table)
