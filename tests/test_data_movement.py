@@ -14,6 +14,7 @@ from starmart.operators.skew import hot_keys
 from starmart.operators.sparse import latest_in_place, split_by_keys
 from starmart.plans import facts, staging, star
 from starmart.plans.schedule import FIRST_RUN, SECOND_RUN
+from starmart.reports import star_sales
 from starmart.scenarios import loads
 from starmart.sources.extracts import Extracts
 from starmart.sources.stored import StoredTable
@@ -103,3 +104,12 @@ def test_only_orders_that_differ_are_merged_line_by_line(spark, shop, monkeypatc
     result = facts.FactLoad(Extracts(spark, shop, SECOND_RUN), warehouse, SECOND_RUN).merge().store()
     assert sizes == [(ITEMS, ITEMS)] and result == facts.BatchResult(facts.SOURCE_NAME, LINES, 1, 0)
     assert rows_of(warehouse.read(star.FACT_ORDER_SALES), "count(1)", "sum(quantity)") == [(LINES, LINES + 1)]
+
+
+def test_the_monthly_summary_finds_orphans_without_shuffling_the_fact(warehouse, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "16"})
+    payments = warehouse.read(star.DIM_PAYMENT).where("payment_id <> 500")
+    monkeypatch.setattr(warehouse[star.DIM_PAYMENT], "read", lambda: payments)
+    summary = star_sales.monthly_fact_summary(warehouse)
+    assert sum(shuffled_rows(summary)) < LINES / 4
+    assert rows_of(summary) == [("2025-05", LINES, ORDERS, 1, 10 * LINES, ITEMS)]
