@@ -16,7 +16,7 @@ from starmart.plans import facts, staging, star
 from starmart.plans.schedule import FIRST_RUN, SECOND_RUN
 from starmart.reports import star_sales
 from starmart.scenarios import loads
-from starmart.sources.extracts import Extracts
+from starmart.sources.extracts import Extracts, OrderExtracts
 from starmart.sources.stored import StoredTable
 from starmart.tables import Field, Table
 from tests.builders import frame, rows_of, write_tables
@@ -113,3 +113,11 @@ def test_the_monthly_summary_finds_orphans_without_shuffling_the_fact(warehouse,
     summary = star_sales.monthly_fact_summary(warehouse)
     assert sum(shuffled_rows(summary)) < LINES / 4
     assert rows_of(summary) == [("2025-05", LINES, ORDERS, 1, 10 * LINES, ITEMS)]
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_chosen_orders_are_read_without_shuffling_the_others(spark, shop):
+    chosen = OrderExtracts(Extracts(spark, shop), frame(spark, "order_id bigint", [[7], [8]]))
+    lines = chosen.latest("order_item")
+    assert sum(shuffled_rows(lines)) < LINES / 4
+    assert rows_of(lines, "count(1)", "sum(quantity)") == [(2 * ITEMS, 2 * ITEMS + 1)]
