@@ -121,3 +121,10 @@ def test_chosen_orders_are_read_without_shuffling_the_others(spark, shop):
     lines = chosen.latest("order_item")
     assert sum(shuffled_rows(lines)) < LINES / 4
     assert rows_of(lines, "count(1)", "sum(quantity)") == [(2 * ITEMS, 2 * ITEMS + 1)]
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_reading_back_members_and_payments_shuffles_the_fact_once(warehouse):
+    rows = loads.read_back(warehouse, "order_id", "item_id", "member_id", "payment_id")
+    assert shuffled_rows(rows).count(LINES) == 1
+    assert rows_of(rows) == [(order, item, 1, 500 + order) for order in range(ORDERS) for item in range(ITEMS)]
