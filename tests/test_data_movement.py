@@ -12,7 +12,8 @@ from starmart.operators.merge import merge, overlay
 from starmart.operators.rows import latest_rows
 from starmart.operators.skew import hot_keys
 from starmart.operators.sparse import latest_in_place, split_by_keys
-from starmart.plans import facts, staging, star
+from starmart.plans import changes, facts, staging, star
+from starmart.plans.dimensions import FEEDS
 from starmart.plans.schedule import FIRST_RUN, SECOND_RUN
 from starmart.reports import star_sales
 from starmart.scenarios import loads
@@ -128,3 +129,12 @@ def test_reading_back_members_and_payments_shuffles_the_fact_once(warehouse):
     rows = loads.read_back(warehouse, "order_id", "item_id", "member_id", "payment_id")
     assert shuffled_rows(rows).count(LINES) == 1
     assert rows_of(rows) == [(order, item, 1, 500 + order) for order in range(ORDERS) for item in range(ITEMS)]
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_touched_orders_are_found_without_shuffling_old_lines(spark, shop, warehouse, monkeypatch):
+    monkeypatch.setattr(changes, "key_set", lambda keys: keys.distinct())
+    new, last_keys = Extracts(spark, shop, after=FIRST_RUN), {feed.name: 10**9 for feed in FEEDS}
+    touched = changes.touched_orders(Extracts(spark, shop), new, warehouse, FIRST_RUN, last_keys)
+    assert max(shuffled_rows(touched)) < LINES / 4
+    assert rows_of(touched) == [(7,)]
