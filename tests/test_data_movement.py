@@ -138,3 +138,10 @@ def test_touched_orders_are_found_without_shuffling_old_lines(spark, shop, wareh
     touched = changes.touched_orders(Extracts(spark, shop), new, warehouse, FIRST_RUN, last_keys)
     assert max(shuffled_rows(touched)) < LINES / 4
     assert rows_of(touched) == [(7,)]
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_net_sales_shuffle_lines_for_their_items_only(warehouse):
+    sales = star_sales.net_sales(warehouse)
+    assert shuffled_rows(sales).count(LINES) == 1
+    assert rows_of(sales, "line_count", "orders", "net_revenue") == [(LINES, ORDERS, 10 * LINES)]
