@@ -145,3 +145,11 @@ def test_net_sales_shuffle_lines_for_their_items_only(warehouse):
     sales = star_sales.net_sales(warehouse)
     assert shuffled_rows(sales).count(LINES) == 1
     assert rows_of(sales, "line_count", "orders", "net_revenue") == [(LINES, ORDERS, 10 * LINES)]
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_backfill_finds_member_versions_per_order(spark, shop, warehouse, monkeypatch):
+    monkeypatch.setattr(facts.FactLoad, "_batch", lambda load, lines, write: lines)
+    lines = facts.FactLoad(Extracts(spark, shop, FIRST_RUN), warehouse, FIRST_RUN).backfill()
+    assert shuffled_rows(lines).count(LINES) <= 4
+    assert rows_of(lines, "count(member_key)", "count(DISTINCT item_key)") == [(LINES, ITEMS)]
