@@ -17,6 +17,7 @@ from starmart.sources.scratch import checkpoint
 HOT_GROUP_ROWS = 20_000
 
 _SAMPLED_ROWS_PER_HOT_GROUP = 40
+_FEW_HOT_KEYS = 50_000
 
 
 def lookup(
@@ -108,6 +109,19 @@ def hot_keys(rows: DataFrame, key: str, member: str, hot_group_rows: int = HOT_G
     return HotKeys(keys, keys.count())
 
 
+def lookup_in_place(rows: DataFrame, table: DataFrame, on: str, hot: HotKeys) -> DataFrame:
+    """A left :func:`lookup` in which the rows of ``hot`` keys stay where they are.
+
+    Spark splits a partition only once it has hundreds of compressed megabytes. Below that, one task sorts it whole.
+    """
+    if not hot.count:
+        return lookup(rows, table, on)
+    of_hot = checkpoint(lookup(hot.keys, table, on))
+    of_hot = F.broadcast(of_hot) if hot.count <= _FEW_HOT_KEYS else broadcast_if_small(of_hot, hot.count)
+    ordinary = lookup(rows, of_hot.select(on), on, "left_anti")
+    return lookup(ordinary, table, on).unionByName(lookup(rows, of_hot, on, "inner"))
+
+
 Totals = Callable[..., DataFrame]
 
 

@@ -18,7 +18,7 @@ from starmart.functions.text import code, padded
 from starmart.operators.merge import update_where
 from starmart.operators.numbering import number_rows
 from starmart.operators.rows import derive, summarise
-from starmart.operators.skew import lookup
+from starmart.operators.skew import HotKeys, lookup, lookup_in_place
 from starmart.sources.operational import ORDER_AMOUNTS, ORDER_TOTAL
 
 IS_DELIVERY = "order_type = 'DELIVERY'"
@@ -126,9 +126,16 @@ def individual_orders(groups: DataFrame, participants: DataFrame, first_order_id
     ).drop("follows", "group_status", "created_datetime")
 
 
-def priced_lines(lines: DataFrame, menu: DataFrame) -> DataFrame:
-    """Order lines at their item's menu price. Those with an unknown item have no price, and an ``error``."""
-    found = lookup(lines, menu.selectExpr("item_id", "price"), "item_id")
+def priced_lines(lines: DataFrame, menu: DataFrame, best_sellers: HotKeys | None = None) -> DataFrame:
+    """Order lines at their item's menu price. Those with an unknown item have no price, and an ``error``.
+
+    The lines of ``best_sellers`` are priced where they are, instead of meeting in one task per item.
+    """
+    prices = menu.selectExpr("item_id", "price")
+    if best_sellers:
+        found = lookup_in_place(lines, prices, "item_id", best_sellers)
+    else:
+        found = lookup(lines, prices, "item_id")
     error = first_label({"UNKNOWN_ITEM": "price IS NULL"})
     return derive(found, unit_price="price", subtotal=wide("quantity * price"), error=error).drop("price")
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.sql import literal
 from starmart.operators.rows import derive, union_all
+from starmart.operators.skew import hot_keys
 from starmart.plans import order_rules as rules
 from starmart.session import concurrently
 from starmart.sources.extracts import Extracts
@@ -30,6 +31,9 @@ SOURCES = (
 
 _PRICED, _UNKNOWN_ITEM = "PRICED", "UNKNOWN_ITEM"
 
+# A task sorts all that it writes to a partitioned table, so it is given about this many lines at most.
+_LINES_PER_TASK = 500_000
+
 
 def lookup_errors(rows: DataFrame, table: Table, error: str = "error") -> DataFrame:
     """The rows of ``table`` for which a rule's lookup failed, as ``table_name``, ``row_id`` and ``error``."""
@@ -42,8 +46,12 @@ def store_priced_lines(extracts: Extracts, output_dir: str) -> tuple[DataFrame,
 
     The stored table is partitioned by ``outcome``, so each of the two reads only its own files.
     """
-    lines = rules.priced_lines(extracts.latest("order_item"), extracts.latest("menu_item"))
+    extracted = extracts.any_rows("order_item")
+    best_sellers = hot_keys(extracted, "item_id", "order_item_id")
+    lines = rules.priced_lines(extracts.latest_in_place("order_item"), extracts.latest("menu_item"), best_sellers)
     lines = derive(lines, outcome=f"coalesce(error, '{_PRICED}')").drop("error")
+    if full_tasks := extracted.count() // _LINES_PER_TASK:
+        lines = lines.repartition(max(full_tasks + 1, extracts.spark.sparkContext.defaultParallelism), "order_item_id")
     declaration = Table(ORDER_ITEM.name, [Field(*column) for column in lines.dtypes], partition_by="outcome")
     table = StoredTable(extracts.spark, output_dir, declaration).replace_partitions(lines, [_PRICED, _UNKNOWN_ITEM])
     errors = lookup_errors(table.read_partitions([_UNKNOWN_ITEM]), ORDER_ITEM, "outcome")

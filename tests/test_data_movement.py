@@ -15,6 +15,7 @@ from starmart.operators.sparse import latest_in_place, split_by_keys
 from starmart.plans import changes, facts, staging, star
 from starmart.plans.dimensions import FEEDS
 from starmart.plans.schedule import FIRST_RUN, SECOND_RUN
+from starmart.plans.settlement import store_priced_lines
 from starmart.reports import star_sales
 from starmart.scenarios import loads
 from starmart.sources.extracts import Extracts, OrderExtracts
@@ -147,9 +148,27 @@ def test_net_sales_shuffle_lines_for_their_items_only(warehouse):
     assert rows_of(sales, "line_count", "orders", "net_revenue") == [(LINES, ORDERS, 10 * LINES)]
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_the_lines_of_a_best_seller_are_not_priced_by_one_task(spark, tmp_path):
+    for start in range(0, 120_000, 30_000):
+        lines = [{"order_item_id": n, "item_id": n % 2 if n % 100 else 2} for n in range(start, start + 30_000)]
+        write_tables(tmp_path / "source", order_item=lines)
+    source = write_tables(tmp_path / "source", menu_item=[{"item_id": 1, "price": 3}, {"item_id": 2, "price": 5}])
+    priced, errors = store_priced_lines(Extracts(spark, source), tmp_path / "output")
+    assert rows_of(priced, "count(1)", "sum(subtotal)") == [(61_200, 186_000)] and errors.count() == 58_800
+    assert max(Counter(rows_of(priced, "input_file_name()")).values()) <= 30_000
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_a_backfill_finds_member_versions_per_order(spark, shop, warehouse, monkeypatch):
     monkeypatch.setattr(facts.FactLoad, "_batch", lambda load, lines, write: lines)
     lines = facts.FactLoad(Extracts(spark, shop, FIRST_RUN), warehouse, FIRST_RUN).backfill()
     assert shuffled_rows(lines).count(LINES) <= 4
     assert rows_of(lines, "count(member_key)", "count(DISTINCT item_key)") == [(LINES, ITEMS)]
+
+
+def test_priced_lines_are_written_by_more_tasks_as_they_grow(spark, shop, tmp_path, monkeypatch):
+    monkeypatch.setattr("starmart.plans.settlement._LINES_PER_TASK", 100)
+    priced, _ = store_priced_lines(Extracts(spark, shop), tmp_path)
+    sizes = Counter(rows_of(priced, "input_file_name()"))
+    assert sizes.total() == LINES and max(sizes.values()) < 150
