@@ -8,10 +8,11 @@ from functools import partial
 import pytest
 from pyspark.sql import DataFrame
 
+from starmart.operators import bitmaps
 from starmart.operators.merge import merge, overlay
 from starmart.operators.rows import latest_rows
-from starmart.operators.skew import hot_keys
-from starmart.operators.sparse import latest_in_place, split_by_keys
+from starmart.operators.skew import hot_keys, lookup
+from starmart.operators.sparse import latest_in_place, mark_known, split_by_keys
 from starmart.plans import changes, facts, staging, star
 from starmart.plans.dimensions import FEEDS
 from starmart.plans.schedule import FIRST_RUN, SECOND_RUN
@@ -172,3 +173,31 @@ def test_priced_lines_are_written_by_more_tasks_as_they_grow(spark, shop, tmp_pa
     priced, _ = store_priced_lines(Extracts(spark, shop), tmp_path)
     sizes = Counter(rows_of(priced, "input_file_name()"))
     assert sizes.total() == LINES and max(sizes.values()) < 150
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_lines_get_their_keys_with_one_shuffle(spark, shop, warehouse):
+    lines = facts.FactLoad(Extracts(spark, shop, FIRST_RUN), warehouse, FIRST_RUN).resolved()
+    moved = shuffled_rows(lines)
+    assert moved.count(LINES) == 1 and moved.count(ORDERS) <= 6
+    keys = ("order_id", "item_id", "payment_key - 10000", "item_key - 10000")
+    assert rows_of(lines, *keys) == [(order, item, order, item) for order in range(ORDERS) for item in range(ITEMS)]
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize(
+    ("further", "limit", "in_place"),
+    [([], 2**27, True), ([], 100, False), ([(3, 7), (3, 7), (None, 8), (999, None)], 2**27, False)],
+)
+def test_packed_keys_give_what_a_join_gives(spark, monkeypatch, further, limit, in_place):
+    monkeypatch.setattr(bitmaps, "BROADCAST_BYTES", limit)
+    ids = [-(2**63), *(n for n in range(-200, 400) if n % 7), 2**63 - 1]
+    pairs = [(n, 5000 - n if n % 11 == 0 else rank) for rank, n in enumerate(ids, -1)]
+    keys = frame(spark, "id bigint, key bigint", [*pairs, *further])
+    rows = frame(spark, "id bigint", [[n] for n in (None, *ids, *range(-300, 1000))])
+    for how in ("left", "inner"):
+        found = bitmaps.lookup_keys(rows, keys, "id", how)
+        assert (shuffled_rows(found) == []) == in_place
+        assert rows_of(found) == rows_of(lookup(rows, keys, "id", how))
+    known = {n for n, _ in (*pairs, *further)} - {None}
+    assert rows_of(mark_known(rows, keys, "id", "known", rows)) == [(n, n in known) for (n,) in rows_of(rows)]
