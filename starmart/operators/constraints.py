@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.sql import all_of, array, literal, row_each, struct
 from starmart.functions.text import tidy
+from starmart.operators.bitmaps import bit_of, block_of
 from starmart.operators.merge import update_where
 from starmart.operators.rows import derive, inline_rows, summarise, union_all
 from starmart.operators.skew import lookup
+from starmart.operators.sparse import mark_known, split_by_keys
 from starmart.session import concurrently
 from starmart.sources.scratch import checkpoint
 from starmart.tables import Field, Table
@@ -64,8 +66,21 @@ def rule_violations(rows: DataFrame, row_id: str, rules: Mapping[object, str]) -
     return named.where("rule_name IS NOT NULL")
 
 
-def duplicate_keys(rows: DataFrame, row_id: str, key: Sequence[str]) -> DataFrame:
-    """Key values that several rows hold. A wholly null key is exempt; in a partly null one, nulls are equal."""
+def _possible_duplicates(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Every row that shares its ``key`` of integers, and some others: those of groups with more rows than bits set."""
+    grouped = derive(rows, _group=key[0] if len(key) > 1 else block_of(key[0]))
+    tallies = summarise(grouped, "_group", size="count(1)", bits=f"bit_count(bit_or({bit_of(key[-1])}))")
+    suspects, _ = split_by_keys(grouped, tallies.where("size > coalesce(bits, 1)").select("_group"))
+    return suspects.drop("_group")
+
+
+def duplicate_keys(rows: DataFrame, row_id: str, key: Sequence[str], in_place: bool = False) -> DataFrame:
+    """Key values that several rows hold. A wholly null key is exempt; in a partly null one, nulls are equal.
+
+    ``in_place`` suits rows that are cheap to read twice: of a key made of ids, only the suspects are then shuffled.
+    """
+    if in_place and all(kind == "bigint" for _, kind in rows.select(*key).dtypes):
+        rows = _possible_duplicates(rows, key)
     keyed = rows.where(f"NOT {all_of(f'{column} IS NULL' for column in key)}")
     holders = summarise(keyed, key, first_id=f"min({row_id})", last_id=f"max({row_id})", row_count="count(1)")
     return holders.where("row_count > 1")
@@ -91,8 +106,14 @@ def orphans(children: Sequence[Table], read: Reader, read_ids: Reader) -> DataFr
     return union_all(of(table) for table in children if table.foreign_keys)
 
 
-def orphan_count(rows: DataFrame, column: str, parent_ids: DataFrame) -> DataFrame:
-    """One row with the number of ``violations`` of a foreign key. Rows are counted per key before the join."""
+def orphan_count(rows: DataFrame, column: str, parent_ids: DataFrame, in_place: bool = False) -> DataFrame:
+    """One row with the number of ``violations`` of a foreign key. Rows are counted per key before the join.
+
+    ``in_place`` suits integer keys in rows that are cheap to read twice: those are checked where they are.
+    """
+    if in_place:
+        marked = mark_known(rows.select(column), parent_ids.toDF(column), column, "_known", rows)
+        return marked.selectExpr(f"count_if({column} IS NOT NULL AND NOT _known) AS violations")
     uses = summarise(rows.where(f"{column} IS NOT NULL"), column, uses="count(1)")
     return uses.join(parent_ids.toDF(column), column, "left_anti").selectExpr("coalesce(sum(uses), 0) AS violations")
 
@@ -118,21 +139,22 @@ def _key_constraints(table: Table) -> Iterator[tuple[str, str, Sequence[str]]]:
         yield "UNIQUE", name, columns
 
 
-def audit_table(table: Table, rows: DataFrame, read_ids: Reader) -> DataFrame:
+def audit_table(table: Table, rows: DataFrame, read_ids: Reader, in_place: bool = False) -> DataFrame:
     """One row per declared constraint with the number of ``rows`` that violate it, zeros included.
 
     Every check yields only its offenders, and one aggregation counts them all. The not-null, length,
-    precision and check constraints share a single pass.
+    precision and check constraints share a single pass. Keys of a stored table are best checked ``in_place``.
     """
     kinds = {name: kind for kind, name, _ in (*_row_constraints(table), *_key_constraints(table))}
     rules = {name: rule for _, name, rule in _row_constraints(table)}
     findings = [rule_violations(rows, table.id, rules).selectExpr("rule_name", "1L")]
     for _, name, key in _key_constraints(table):
-        findings.append(duplicate_keys(rows, table.id, key).selectExpr(literal(name), "row_count"))
+        findings.append(duplicate_keys(rows, table.id, key, in_place).selectExpr(literal(name), "row_count"))
     for column in table.foreign_keys:
         name = f"fk_{column.name}"
         kinds[name] = "FOREIGN KEY"
-        findings.append(orphan_count(rows, column.name, read_ids(column.parent)).selectExpr(literal(name), "*"))
+        count = orphan_count(rows, column.name, read_ids(column.parent), in_place)
+        findings.append(count.selectExpr(literal(name), "*"))
 
     types = {"constraint_name": "string", "offenders": "bigint", "kind": "string"}
     declared = inline_rows(rows.sparkSession, [(name, 0, kind) for name, kind in kinds.items()], types)
@@ -143,10 +165,15 @@ def audit_table(table: Table, rows: DataFrame, read_ids: Reader) -> DataFrame:
     )
 
 
-def audit_constraints(spark: SparkSession, tables: Mapping[str, Table], read: Reader) -> DataFrame:
+def audit_constraints(
+    spark: SparkSession, tables: Mapping[str, Table], read: Reader, in_place: bool = False
+) -> DataFrame:
     """:func:`audit_table` for a whole schema. Each table is a job of its own, which keeps the plans small."""
 
+    def read_ids(name: str) -> DataFrame:
+        return read(name).selectExpr(tables[name].id)
+
     def audit(table: Table) -> DataFrame:
-        return checkpoint(audit_table(table, read(table.name), lambda name: read(name).selectExpr(tables[name].id)))
+        return checkpoint(audit_table(table, read(table.name), read_ids, in_place))
 
     return union_all(concurrently(spark, *(partial(audit, table) for table in tables.values())))

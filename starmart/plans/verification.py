@@ -89,7 +89,7 @@ def verify_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, r
 def audit_warehouse(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """The violations of every declared constraint of a stored warehouse, audit tables included."""
     warehouse = Warehouse(spark, warehouse_dir).require()
-    return audit_constraints(spark, star.WAREHOUSE_TABLES, warehouse.read)
+    return audit_constraints(spark, star.WAREHOUSE_TABLES, warehouse.read, in_place=True)
 
 
 def unresolved_ids(extracts: Extracts, warehouse: Warehouse, run_day: date) -> DataFrame:

@@ -8,12 +8,12 @@ from functools import partial
 import pytest
 from pyspark.sql import DataFrame
 
-from starmart.operators import bitmaps
+from starmart.operators import bitmaps, constraints
 from starmart.operators.merge import merge, overlay
 from starmart.operators.rows import latest_rows
 from starmart.operators.skew import hot_keys, lookup
 from starmart.operators.sparse import latest_in_place, mark_known, split_by_keys
-from starmart.plans import changes, facts, staging, star
+from starmart.plans import changes, facts, staging, star, verification
 from starmart.plans.dimensions import FEEDS
 from starmart.plans.schedule import FIRST_RUN, SECOND_RUN
 from starmart.plans.settlement import store_priced_lines
@@ -201,3 +201,22 @@ def test_packed_keys_give_what_a_join_gives(spark, monkeypatch, further, limit,
         assert rows_of(found) == rows_of(lookup(rows, keys, "id", how))
     known = {n for n, _ in (*pairs, *further)} - {None}
     assert rows_of(mark_known(rows, keys, "id", "known", rows)) == [(n, n in known) for (n,) in rows_of(rows)]
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_the_audit_does_not_shuffle_the_fact(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(constraints, "checkpoint", lambda rows: rows)
+    audit = verification.audit_warehouse(spark, warehouse.folder).where("table_name = 'fact_order_sales'")
+    assert sum(shuffled_rows(audit)) < ORDERS
+    assert rows_of(audit, "count_if(constraint_type LIKE '% KEY')", "sum(violations)") == [(8, 0)]
+
+
+@pytest.mark.parametrize("key", [["x"], ["x", "y"]])
+def test_keys_checked_in_place_have_the_same_violations(spark, key):
+    odd = [(1, 1), (2, 66), (-5, None), (-5, None), (None, 3), (None, 3), (None, None), (None, None), (700, None)]
+    values = [*((n, n) for n in range(500)), *odd]
+    rows = frame(spark, "id bigint, x bigint, y bigint", [(n, *pair) for n, pair in enumerate(values)])
+    shared = rows_of(constraints.duplicate_keys(rows, "id", key, in_place=True))
+    assert len(shared) == 3 and shared == rows_of(constraints.duplicate_keys(rows, "id", key))
+    orphans = partial(constraints.orphan_count, rows, key[-1], spark.range(2, 499))
+    assert rows_of(orphans(in_place=True)) == rows_of(orphans()) != [(0,)]
