@@ -220,3 +220,21 @@ def test_keys_checked_in_place_have_the_same_violations(spark, key):
     assert len(shared) == 3 and shared == rows_of(constraints.duplicate_keys(rows, "id", key))
     orphans = partial(constraints.orphan_count, rows, key[-1], spark.range(2, 499))
     assert rows_of(orphans(in_place=True)) == rows_of(orphans()) != [(0,)]
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_revenue_is_pooled_by_attributes_before_it_is_shuffled(spark, tmp_path, monkeypatch):
+    stored = star.Warehouse(spark, tmp_path)
+    keys = ("id % 51 AS restaurant_key", "id % 40 AS item_key", "id % 80 AS date_key")
+    tables = {
+        "fact_order_sales": spark.range(2040).selectExpr(*keys, "'2025-05' AS order_period", "1.0 AS total_amount"),
+        "dim_restaurant": spark.range(50).selectExpr("id AS restaurant_key", "if(id > 1, 'Thai', NULL) AS category"),
+        "dim_menu_item": spark.range(40).selectExpr("id AS item_key", "if(id < 10, 'Soup', 'Tea') AS item_category"),
+        "dim_date": spark.range(80).selectExpr("id AS date_key", "2 AS quarter_number"),
+    }
+    monkeypatch.setattr(stored, "read", lambda table: tables[table.name])
+    trend, quarters = star_sales.monthly_trend(stored), star_sales.category_by_quarter(stored)
+    assert max(shuffled_rows(trend) + shuffled_rows(quarters)) < 1000
+    details = rows_of(trend.where("row_level = 'DETAIL'"), "category", "item_category", "revenue")
+    assert set(details) == {(None, "Soup", 30), (None, "Tea", 90), ("Thai", "Soup", 480), ("Thai", "Tea", 1440)}
+    assert set(rows_of(quarters, "category", "q2")) == {(None, 120), ("Thai", 1920)}
