@@ -38,6 +38,11 @@ def id_bitmaps(rows: DataFrame, key: str) -> DataFrame:
     return summarise(rows, f"{block_of(key)} AS _block", _ids=f"bit_or({bit_of(key)})")
 
 
+def count_ids(rows: DataFrame, key: str, name: str) -> DataFrame:
+    """One row with the number of distinct values of ``key``. Null counts as a value."""
+    return id_bitmaps(rows, key).selectExpr(f"coalesce(sum(coalesce(bit_count(_ids), 1)), 0) AS {name}")
+
+
 def can_broadcast(blocks: int, runs: int = 0) -> bool:
     """Whether so many bitmaps, with so many runs of keys in all, stay within ``BROADCAST_BYTES``."""
     return _BLOCK_BYTES * blocks + _RUN_BYTES * runs <= BROADCAST_BYTES

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.money import total, wide
 from starmart.functions.sql import literal, row_each, struct
+from starmart.operators.bitmaps import count_ids
 from starmart.operators.constraints import audit_constraints, orphan_count
 from starmart.operators.merge import update_where
 from starmart.operators.rows import count_rows, derive, summarise, union_all
@@ -47,7 +48,7 @@ def reconciliation(extracts: Extracts, warehouse: Warehouse) -> DataFrame:
     """How far the fact is from the source, in lines and in order totals; skipped lines count too."""
     surplus = union_all(
         [
-            extracts.ids("order_item").selectExpr("count(1) AS lines"),
+            count_ids(extracts.any_rows("order_item"), "order_item_id", "lines"),
             warehouse.read(FACT_ORDER_SALES).selectExpr("-count(1) AS lines"),
         ]
     )
@@ -71,7 +72,7 @@ def verify_warehouse(spark: SparkSession, source_dir: str, warehouse_dir: str, r
     warehouse = Warehouse(spark, warehouse_dir).require()
     fact = warehouse.read(FACT_ORDER_SALES)
     orphans = (
-        orphan_count(fact, table.id, warehouse.read(table).selectExpr(table.id)).selectExpr(
+        orphan_count(fact, table.id, warehouse.read(table).selectExpr(table.id), in_place=True).selectExpr(
             f"{literal(check)} AS measure", "violations AS n"
         )
         for check, table in _ORPHAN_CHECKS.items()

@@ -238,3 +238,17 @@ def test_revenue_is_pooled_by_attributes_before_it_is_shuffled(spark, tmp_path,
     details = rows_of(trend.where("row_level = 'DETAIL'"), "category", "item_category", "revenue")
     assert set(details) == {(None, "Soup", 30), (None, "Tea", 90), ("Thai", "Soup", 480), ("Thai", "Tea", 1440)}
     assert set(rows_of(quarters, "category", "q2")) == {(None, 120), ("Thai", 1920)}
+
+
+@pytest.mark.usefixtures("many_partitions")
+def test_a_verification_shuffles_orders_but_no_lines(spark, shop, warehouse):
+    figures = verification.verify_warehouse(spark, shop, warehouse.folder, SECOND_RUN)
+    assert sum(shuffled_rows(figures)) < LINES / 4
+    assert rows_of(figures.where("section = 'CHECK'"), "count(1)", "sum(n)") == [(6, 0)]
+
+
+def test_ids_are_counted_once_each(spark):
+    ids = [None, None, -(2**63), -65, -64, -1, -1, 0, 63, 63, 64, 2**63 - 1]
+    rows = frame(spark, "id bigint", [[n] for n in ids])
+    assert rows_of(bitmaps.count_ids(rows, "id", "n")) == [(len(set(ids)),)]
+    assert rows_of(bitmaps.count_ids(rows.limit(0), "id", "n")) == [(0,)]
