@@ -39,7 +39,7 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _repeated_ids(rows: DataFrame, key: str) -> DataFrame:
-    """Every value of the integer ``key`` that occurs more than once, and possibly some neighbours.
+    """The bitmaps of every value of the integer ``key`` that occurs more than once, and possibly some neighbours.
 
     Ids are tallied 64 to a bitmap. All are returned, unless those seen an even number of times explain its count,
     or the places of its extra rows have no variance and so are one id's.
@@ -56,14 +56,27 @@ def _repeated_ids(rows: DataFrame, key: str) -> DataFrame:
     )
     mean = "(linear div nullif(size, 0))"
     one_or_all = f"if(linear = {mean} * size AND squared = {mean} * linear, shiftleft(1L, int({mean})), seen)"
-    repeats = extras.selectExpr("block", f"if(size = bit_count({even}), {even}, {one_or_all}) AS repeated")
-    places = "explode_outer(filter(sequence(0, 63), place -> getbit(repeated, place) = 1)) AS place"
-    return repeats.selectExpr("block", places).selectExpr(f"shiftleft(block, 6) | place AS {key}")
+    return extras.selectExpr("block AS _block", f"if(size = bit_count({even}), {even}, {one_or_all}) AS _ids")
+
+
+def _split_by_bitmaps(rows: DataFrame, bitmaps: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """:func:`split_by_keys` for the ids in ``bitmaps``.
+
+    A Bloom filter passes ever more other rows as it fills up, so it is used only for a null id or too many bitmaps.
+    """
+    bitmaps = checkpoint(bitmaps)
+    blocks, with_ids = bitmaps.selectExpr("count(1)", "count(_block)").first()
+    if blocks == with_ids and can_broadcast(blocks):
+        listed, passes = F.broadcast(bitmaps), F.expr(is_in_bitmap(key))
+        return rows.join(listed, passes, "left_semi"), rows.join(listed, passes, "left_anti")
+    places = "explode_outer(filter(sequence(0, 63), place -> getbit(_ids, place) = 1)) AS place"
+    ids = bitmaps.selectExpr("_block", places).selectExpr(f"shiftleft(_block, 6) | place AS {key}")
+    return split_by_keys(rows, ids)
 
 
 def latest_in_place(rows: DataFrame, key: str, version: str) -> DataFrame:
     """:func:`~starmart.operators.rows.latest_rows` for an integer ``key``, leaving ids with one row where they are."""
-    contested, single = split_by_keys(rows, _repeated_ids(rows, key))
+    contested, single = _split_by_bitmaps(rows, _repeated_ids(rows, key), key)
     return single.unionByName(latest_rows(contested, key, version))
 
 

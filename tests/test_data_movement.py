@@ -252,3 +252,13 @@ def test_ids_are_counted_once_each(spark):
     rows = frame(spark, "id bigint", [[n] for n in ids])
     assert rows_of(bitmaps.count_ids(rows, "id", "n")) == [(len(set(ids)),)]
     assert rows_of(bitmaps.count_ids(rows.limit(0), "id", "n")) == [(0,)]
+
+
+def test_more_repeated_ids_than_a_filter_holds_take_no_others_along(spark, monkeypatch):
+    monkeypatch.setattr("starmart.operators.sparse.split_by_keys", partial(split_by_keys, words=4))
+    rows = spark.range(-5000, 5000).selectExpr("id", "explode(sequence(0, int(id % 10 = 0))) AS version")
+    latest = latest_in_place(rows, "id", "version")
+    assert sum(shuffled_rows(latest)) <= 2000
+    monkeypatch.setattr(bitmaps, "BROADCAST_BYTES", 100)
+    expected = rows_of(latest_rows(rows, "id", "version"))
+    assert rows_of(latest) == expected == rows_of(latest_in_place(rows, "id", "version"))
