@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,9 @@ from starmart.tables import Field, Table, identifier
 
 RUN_DAYS = (FIRST_RUN, SECOND_RUN)
 
+# A session has one set of staging views, so a caller must resolve its own before another replaces them.
+_naming_views = Lock()
+
 
 def _scratch_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
@@ -151,7 +155,8 @@ def stage_dimensions(spark: SparkSession, source_dir: str, run_day: date = FIRST
         row_id, *columns = spark.table(view).columns
         return spark.table(view).selectExpr(f"{literal(view)} AS view_name", f"{row_id} AS row_id", *columns)
 
-    views = map(rows_of, dimensions.register_staging_views(spark, source_dir, run_day))
+    with _naming_views:
+        views = list(map(rows_of, dimensions.register_staging_views(spark, source_dir, run_day)))
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), views)
 
 
